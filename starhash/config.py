@@ -68,7 +68,8 @@ class Periods:
 
     ``incidents`` are inclusive (start, end) pairs that no model sees. Offer trends ignore
     ``incident_days``. ``as_of`` dates the published summaries. ``purge`` leaves out calibration
-    rows whose target already lies in another period.
+    rows whose target already lies in another period. ``fill_gaps`` gives silent half hours a row
+    of zeros, so that lags are clock times rather than row counts.
     """
 
     calibration_end: str = "2026-07-25 23:59:59"
@@ -76,6 +77,7 @@ class Periods:
     incident_days: tuple[str, ...] = ("2026-07-08", "2026-07-09")
     as_of: str = "2026-07-09 11:50:00"
     purge: bool = False
+    fill_gaps: bool = False
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starhash.sources.storage import materialise
 
-ONE_TASK_ROWS = 100_000
+ONE_TASK_ROWS = 10_000
 
 Order = Sequence[Column | str]
 

@@ -39,10 +39,10 @@ def split_lines(lines: DataFrame) -> DataFrame:
     return judged.withColumns({**values, "field_count": F.size(fields)}).drop("line", "fields")
 
 
-def accepted_records(split: DataFrame) -> DataFrame:
-    """The raw records on the accepted lines."""
-    accepted = split.where(F.col("verdict") == ACCEPTED)
-    return accepted.select(*RAW_FIELDS, F.col("file_name").alias("source_file"))
+def whole_records(split: DataFrame) -> DataFrame:
+    """The raw records on the lines that split cleanly. Cleaning deals with their invalid times."""
+    whole = split.where(F.col("verdict").isin(ACCEPTED, BAD_TIME))
+    return whole.select(*RAW_FIELDS, F.col("file_name").alias("source_file"))
 
 
 def rejected_lines(split: DataFrame, reasons: tuple[str, ...] = REJECTIONS) -> DataFrame:

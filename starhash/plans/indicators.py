@@ -25,7 +25,7 @@ def kpi_daily(run: Run) -> DataFrame:
 @stage(reconcile=True)
 def slot_series(run: Run) -> DataFrame:
     """The half-hourly series that forecasting is built on."""
-    return indicators.slot_series(run.events("price"))
+    return indicators.slot_series(run.events("price"), run.settings.periods.fill_gaps)
 
 
 @stage()

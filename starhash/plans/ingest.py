@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -34,9 +35,15 @@ def clean_events(run: Run) -> DataFrame:
         if counts.subscribers_before != counts.subscribers_after:
             raise CheckFailed(f"Hashing merged subscribers: {counts}")
 
+    def audit(_: object) -> None:
+        run.once("audit", lambda: run.side_by_side(quarantined_records, count_subscribers))
+
     def write(table: Table) -> DataFrame:
-        run.side_by_side(quarantined_records, count_subscribers)
-        return _write_events(run, table, records, lambda written: {"written": written})
+        # The audit runs while the events are written; as their check, it holds back the commit.
+        write_events = partial(_write_events, table=table, records=records, check=audit)
+        (stored, written), _ = run.side_by_side(write_events, audit)
+        run.report(CLEAN_EVENTS, {"written": written})
+        return stored
 
     return run.write_once(CLEAN_EVENTS, write).select(*EVENT_COLUMNS)
 
@@ -65,17 +72,16 @@ def ingest_files(run: Run, path: str, strict: bool = False) -> DataFrame:
         rejected = sum(lines[reason] for reason in validation.REJECTIONS)
         if strict and rejected:
             raise CheckFailed(f"{rejected} lines were rejected; see {quarantine.path}")
-
-        def figures(written: int) -> dict[str, int]:
-            return {
-                "read": lines["line_count"],
-                "blank": lines[validation.BLANK],
-                "rejected": rejected,
-                "repeated": lines[validation.ACCEPTED] - written,
-                "written": written,
-            }
-
-        return _write_events(run, table, validation.accepted_records(split), figures)
+        stored, written = _write_events(run, table, validation.whole_records(split))
+        figures = {
+            "read": lines["line_count"],
+            "blank": lines[validation.BLANK],
+            "rejected": rejected,
+            "repeated": lines[validation.ACCEPTED] - written,
+            "written": written,
+        }
+        run.report(CLEAN_EVENTS, figures)
+        return stored
 
     return run.write_once(CLEAN_EVENTS, write).select(*EVENT_COLUMNS)
 
@@ -93,14 +99,13 @@ def by_date(events: DataFrame) -> DataFrame:
 
 
 def _write_events(
-    run: Run, table: Table, records: DataFrame, figures: Callable[[int], dict[str, int]]
-) -> DataFrame:
-    # Pseudonyms and names are added last, which keeps them out of both shuffles.
+    run: Run, table: Table, records: DataFrame, check: Callable[[DataFrame], None] | None = None
+) -> tuple[DataFrame, int]:
+    """The stored events and their number. Pseudonyms and names are added after both shuffles."""
     events = by_date(cleaning.distinct_events(records))
     events = cleaning.pseudonymise(events, run.require_hash_key())
     events = cleaning.enrich(events, run.inputs.offer_catalog(), run.inputs.error_codes())
     written = Observation()
     counted = events.observe(written, F.count("*").alias("rows"))
-    stored = table.replace(counted, partition_by=["event_date"])
-    run.report(CLEAN_EVENTS, figures(written.get["rows"]))
-    return stored
+    stored = table.replace(counted, partition_by=["event_date"], check=check)
+    return stored, written.get["rows"]

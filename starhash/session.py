@@ -22,7 +22,9 @@ REQUIRED_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """A session ready for the jobs. Leave ``master`` out under spark-submit."""
     defaults = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
     builder = SparkSession.builder.appName("starhash").config(map=defaults | (settings or {}))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from starhash.sources.inputs import RECORD_SCHEMA
+from starhash.sources.storage import materialise
 
 # Only a line feed ends a line; a carriage return inside one is data.
 LINE_END = "\n"
@@ -17,6 +18,25 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _named(spark.read.text(path, lineSep=LINE_END))
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_lines``, with each line's ``line_no`` in its file, at the cost of a second scan.
+
+    A large file is still read in parallel blocks: the first scan counts the lines of each block,
+    and only those counts are put in order.
+    """
+    block = ["file_path", "file_block_start"]
+    lines = spark.read.text(path, lineSep=LINE_END).select(
+        *[f"_metadata.{name}" for name in ("file_name", *block)],
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("value").alias("line_text"),
+    )
+    sizes = lines.groupBy(*block).agg(F.count("*").alias("size"), F.max("row_id").alias("last_id"))
+    last_line = F.sum("size").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    shifts = sizes.select(*block, (last_line - F.col("last_id")).alias("shift"))
+    line_no = (F.col("row_id") + F.col("shift")).alias("line_no")
+    return lines.join(materialise(shifts), block, "left").select("file_name", line_no, "line_text")
+
+
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Like ``read_lines`` as a stream: first the files already there, then each new one."""
     return _named(_stream_reader(spark, files_per_batch).text(path, lineSep=LINE_END))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhash.sources.storage import Location
 from starhash.vocabulary import RAW_FIELDS
 
 RECORD_SCHEMA = ", ".join(f"{name} string" for name in (*RAW_FIELDS, "source_file"))
@@ -28,6 +29,7 @@ SCHEMAS = {
     ),
     "alert_store": ALERT_SCHEMA,
 }
+DICTIONARIES = ("offer_catalog", "error_codes", "cause_classes")
 
 
 def read_dictionary(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -53,12 +55,18 @@ def read_dictionary(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files."""
+    """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files.
+
+    A dictionary that is kept by hand can be given as ``<name>.csv`` instead.
+    """
 
     spark: SparkSession
     folder: str
 
     def path(self, name: str) -> str:
+        by_hand = f"{self.folder}/{name}.csv"
+        if name in DICTIONARIES and Location(self.spark, by_hand).exists():
+            return by_hand
         return f"{self.folder}/{name}.parquet"
 
     def records(self) -> DataFrame:

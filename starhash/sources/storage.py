@@ -65,8 +65,10 @@ def scratch_folder(spark: SparkSession) -> str:
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SCRATCH_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="starhash-"))
-        root = context.getCheckpointDir()
+        root = tempfile.mkdtemp(prefix="starhash-")
+    if not context.getCheckpointDir():
+        # Spark ML cuts the lineage of boosting rounds there.
+        context.setCheckpointDir(root)
     return f"{root.rstrip('/')}/starhash-{uuid.uuid4().hex}"
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +27,9 @@ def new_events(
     typed = cleaning.comparable_records(records, columns)
     if key:
         typed = cleaning.pseudonymise(typed, key)
+    identified = _without_nearby_copies(cleaning.with_digest(typed, typed.columns))
     if options.max_lateness:
-        typed = typed.withWatermark("event_time", options.max_lateness)
-    identified = cleaning.with_digest(typed, typed.columns)
+        identified = identified.withWatermark("event_time", options.max_lateness)
     first_seen = identified.dropDuplicates(["event_time", *cleaning.DIGEST])
     return cleaning.with_event_type(first_seen.drop(*cleaning.DIGEST))
 
@@ -59,5 +60,19 @@ def clean_events(
     return clean.with_side_output(append_to(run, "quarantine", rejected, options))
 
 
+def _without_nearby_copies(records: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch of a task. Only the digests pass through Python.
+
+    Streaming deduplication has no map-side step of its own, so a flood of copies of one record
+    would otherwise all be shuffled to the one task that holds its state.
+    """
+
+    @F.pandas_udf("boolean")
+    def is_first(digests: pd.DataFrame) -> pd.Series:
+        return ~digests.duplicated()
+
+    return records.where(is_first.asNondeterministic()(F.struct(*cleaning.DIGEST)))
+
+
 def _enriched(run: Run, events: DataFrame) -> DataFrame:
     return cleaning.enrich(events, run.inputs.offer_catalog(), run.inputs.error_codes())

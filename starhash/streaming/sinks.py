@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -105,7 +108,7 @@ def _start(run: Run, name: str, writer: DataStreamWriter, options: StreamOptions
     settings = dict(STATE_SETTINGS)
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
-    with _session_settings(run.spark, settings):
+    with _starting, _session_settings(run.spark, settings):
         return writer.start()
 
 

@@ -115,6 +115,7 @@ class Settings:
         """Read overrides from a TOML file that has one section per group of settings."""
         overrides = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         defaults = {group.name: group.default for group in fields(cls)}
-        if unknown := sorted(overrides.keys() - defaults.keys()):
-            raise ValueError(f"Unknown sections in {path}: {', '.join(unknown)}")
-        return cls(**{name: replace(defaults[name], **v) for name, v in overrides.items()})
+        try:
+            return cls(**{name: replace(defaults[name], **new) for name, new in overrides.items()})
+        except (KeyError, TypeError) as error:
+            raise ValueError(f"Unknown setting in {path}: {error}") from error

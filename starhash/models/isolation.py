@@ -81,7 +81,7 @@ def isolation_scores(
         sample = candidates.sort_values(["distance", key])[names].to_numpy()[:size]
         return pd.DataFrame([(tree, *grow_tree(sample, np.random.default_rng([seed, tree])))])
 
-    candidates = _candidates(rows.select(key, *values), key, population, settings)
+    candidates = sample_candidates(rows.select(key, *values), key, population, settings)
     grown = sorted(candidates.groupBy("tree").applyInPandas(grow, _TREE_SCHEMA).collect())
     forest = rows.sparkSession.sparkContext.broadcast([tuple(map(np.array, t[1:])) for t in grown])
 
@@ -94,7 +94,9 @@ def isolation_scores(
     return rows.withColumn("isolation_score", score(F.struct(*values)))
 
 
-def _candidates(rows: DataFrame, key: str, population: int, settings: ModelSettings) -> DataFrame:
+def sample_candidates(
+    rows: DataFrame, key: str, population: int, settings: ModelSettings
+) -> DataFrame:
     """Send each tree a few hundred random rows, without pairing every row with every tree.
 
     Rows are hashed onto a circle on which the trees stand evenly spaced, and a tree's sample is

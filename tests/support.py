@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import os
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -104,6 +106,12 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(table: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain(mode)
+    return printed.getvalue()
+
+
 def assert_same_rows(found: object, wanted: object) -> None:
     """Equal columns and equal rows in any order; doubles may differ in their last digits."""
     left, right = to_pandas(found), to_pandas(wanted)

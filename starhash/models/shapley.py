@@ -13,6 +13,7 @@ bits, so each task tabulates it per leaf and then looks its rows up.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -97,8 +98,8 @@ def read_trees(spark: SparkSession, forest: TreeModel) -> list[Tree]:
         raise ValueError("Save the forest before explaining it.")
     if forest.model.totalNumNodes > MAX_NODES or forest.model.getMaxDepth() > MAX_DEPTH:
         raise ValueError(f"Forests beyond depth {MAX_DEPTH} or {MAX_NODES} nodes are too large.")
-    nodes = spark.read.parquet(f"{forest.saved_at}/data").select(
-        "treeID",
+    saved = spark.read.parquet(f"{forest.saved_at}/data").select(
+        F.col("treeID").alias("tree"),
         "nodeData.id",
         "nodeData.prediction",
         F.col("nodeData.impurityStats")[0].alias("weight"),
@@ -107,9 +108,12 @@ def read_trees(spark: SparkSession, forest: TreeModel) -> list[Tree]:
         F.col("nodeData.split.featureIndex").alias("input"),
         F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
     )
+    nodes = defaultdict(dict)
+    for node in saved.toArrow().to_pandas().itertuples():
+        nodes[node.tree][node.id] = node
     trees = []
-    for _, tree in nodes.toArrow().to_pandas().groupby("treeID"):
-        values, limits = zip(*_leaves({node.id: node for node in tree.itertuples()}, 0, {}))
+    for tree in sorted(nodes):
+        values, limits = zip(*_leaves(nodes[tree], 0, {}))
         width = max(1, *map(len, limits))
         paths = [[(name, *limit) for name, limit in path.items()] for path in limits]
         padded = [path + [(0, *_UNCONSTRAINED)] * (width - len(path)) for path in paths]

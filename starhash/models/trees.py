@@ -19,10 +19,23 @@ from pyspark.sql import functions as F
 from starhash.config import ModelSettings
 from starhash.sources.tables import VersionedFolder
 
-TRAINING_ROWS_PER_TASK = 100_000
+TRAINING_ROWS_PER_TASK = 25_000
 MIN_FOREST_TASKS = 4
 
 
+class _ForestModel(RandomForestRegressionModel):
+    """Wraps its trees for Python on demand. PySpark does so at once, which takes a second."""
+
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+
+class _Forest(RandomForestRegressor):
+    def _create_model(self, java_model: object) -> RandomForestRegressionModel:
+        return _ForestModel(java_model)
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """A fitted ensemble and the columns it reads. Without training rows it predicts no rows."""
@@ -47,7 +60,7 @@ def fit_forest(
     key: Sequence[str] = ("slot",),
 ) -> TreeModel:
     """Fit a random forest on rows that ``key`` identifies."""
-    forest = RandomForestRegressor(
+    forest = _Forest(
         numTrees=settings.forest_trees,
         maxDepth=settings.forest_depth,
         minInstancesPerNode=settings.min_leaf_rows,

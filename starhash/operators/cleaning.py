@@ -1,6 +1,6 @@
 """From raw records to events: type, deduplicate, classify, pseudonymise and look up names.
 
-Apart from ``distinct_events`` and ``clean_events``, everything here also works on streams.
+Apart from the removal of repeats, everything here also works on streams.
 """
 
 from __future__ import annotations
@@ -88,6 +88,21 @@ def distinct_events(records: DataFrame, columns: Collection[str] = RAW_FIELDS) -
     return with_event_type(comparable_records(records, columns).distinct().drop(*DIGEST))
 
 
+def first_deliveries(records: DataFrame, key: HashKey) -> DataFrame:
+    """Each distinct valid record, typed, with its first ``source_file`` and a ``record_id``.
+
+    The id recognises the record in later deliveries, and is keyed so that it can be stored: with
+    a plain digest, a reader could find the subscriber's number by trying them all.
+    """
+    typed = comparable_records(records, ("source_file", *RAW_FIELDS))
+    digest = pseudonym(records.sparkSession, F.concat_ws(" ", *DIGEST), key)
+    record_id = F.unhex(F.substring(digest, 1, 32)).alias("record_id")
+    record = F.struct("source_file", *RAW_FIELDS).alias("record")
+    identified = with_digest(typed, (*RAW_FIELDS, *DIGEST)).select(record_id, record)
+    first = identified.groupBy("record_id").agg(F.min("record").alias("record"))
+    return first.select("record_id", "record.*")
+
+
 def invalid_records(records: DataFrame, key: HashKey) -> DataFrame:
     """The records to quarantine for their time, as delivered but with pseudonyms."""
     rejected = records.where(parsing.timestamp(F.col("event_time")).isNull())

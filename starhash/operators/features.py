@@ -26,6 +26,9 @@ CALENDAR = ("hour_of_day", "day_of_week", "is_weekend")
 VARIANTS = {"complet": HISTORY, "reduit": ("lag_1h", "mean_3h")}
 CHOSEN_VARIANT = {"revenue": "reduit", "transactions": "reduit", "failure_rate": "complet"}
 
+# Every series is rounded to a whole number of ten-thousandths.
+_UNITS = 10_000
+
 ROW_COLUMNS = ("slot", "target_slot", "period_type")
 DATASET_COLUMNS = (
     *ROW_COLUMNS,
@@ -49,7 +52,7 @@ def forecast_rows(slots: DataFrame, periods: Periods, keys: Sequence[str] = ())
 
     Offsets count rows, so fill the gaps first if they should be clock times. Beside
     ``DATASET_COLUMNS``, each series S has its own value ``S_now`` and ``S_day_earlier``, the value
-    one day before the target. Means are summed as decimals, so equal means are equal doubles.
+    one day before the target. Means are summed in whole units, so equal ones are equal doubles.
     """
     history = Window.partitionBy(*keys).orderBy("slot")
     columns = {
@@ -58,13 +61,13 @@ def forecast_rows(slots: DataFrame, periods: Periods, keys: Sequence[str] = ())
         **times.calendar_fields("slot"),
     }
     for series in SERIES:
-        value, decimal = F.col(series).cast("double"), exact.figure(series)
+        value = F.col(series).cast("double")
         columns[f"{series}_now"] = value
         for name, rows in {**LAGS, "day_earlier": times.SLOTS_PER_DAY - 1}.items():
             columns[f"{series}_{name}"] = F.lag(value, rows).over(history)
         for name, rows in MEANS.items():
-            total = F.sum(decimal).over(history.rowsBetween(-rows, -1))
-            columns[f"{series}_{name}"] = total.cast("double") / rows
+            total = F.sum(F.rint(value * _UNITS)).over(history.rowsBetween(-rows, -1))
+            columns[f"{series}_{name}"] = total / (rows * _UNITS)
         columns[f"{series}_target"] = F.lead(value).over(history)
 
     usable = F.col("revenue_lag_24h").isNotNull() & F.col("target_slot").isNotNull()

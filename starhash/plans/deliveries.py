@@ -15,7 +15,7 @@ from starhash.plans.ingest import by_date
 from starhash.plans.run import Run
 from starhash.sources.storage import materialise
 from starhash.sources.tables import Table
-from starhash.vocabulary import RAW_FIELDS, TRANSACTIONS
+from starhash.vocabulary import TRANSACTIONS
 
 LOADED_EVENTS = "loads/events"
 LOAD_LEDGER = "loads/ledger"
@@ -89,22 +89,14 @@ def _not_in(records: DataFrame, table: Table) -> DataFrame:
 
 
 def _add_events(run: Run, batch: DataFrame, dates: list) -> DataFrame:
-    """Append the records not yet stored, each under its first delivery; return those dates.
-
-    The stored digest is taken after pseudonymisation. One over the clear number would let a
-    reader of the table find that number by trying them all.
-    """
-    typed = cleaning.comparable_records(batch, (*RAW_FIELDS, "source_file"))
-    record = [name for name in typed.columns if name != "source_file"]
-    distinct = typed.groupBy(*record).agg(F.min("source_file").alias("source_file"))
-    new = cleaning.with_digest(cleaning.pseudonymise(distinct, run.require_hash_key()), record)
-
+    """Append the records not yet stored, and return the table's rows on these dates."""
+    key = run.require_hash_key()
+    new = cleaning.first_deliveries(batch, key)
     table, touched = run.table(LOADED_EVENTS), F.col("event_date").isin(dates)
     if table.exists():
-        new = new.join(table.read().where(touched), list(cleaning.DIGEST), "left_anti")
-    events = cleaning.enrich(
-        cleaning.with_event_type(by_date(new)), run.inputs.offer_catalog(), run.inputs.error_codes()
-    )
+        new = new.join(table.read().where(touched), "record_id", "left_anti")
+    events = cleaning.pseudonymise(cleaning.with_event_type(by_date(new)), key)
+    events = cleaning.enrich(events, run.inputs.offer_catalog(), run.inputs.error_codes())
     return table.append(events, partition_by=["event_date"]).where(touched)
 
 

@@ -67,7 +67,8 @@ def blocked_clients(
 ) -> LiveTable:
     """Keep the list of blocked clients: enough failures add one, a success removes it for good."""
     transactions = cleaning.records_of_type(records, TRANSACTIONS)
-    events = new_events(transactions, ["subscriber"], options, run.require_hash_key())
+    events = new_events(transactions, ["subscriber"], options)
+    events = cleaning.pseudonymise(events, run.require_hash_key())
     failing = F.col("failures") >= run.settings.clients.blocked_failures
     cleared = (F.col("successes") > 0).alias(DELETED)
     updates = clients.attempts(events).where(failing).select(*clients.BLOCKED_COLUMNS, cleared)

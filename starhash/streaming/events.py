@@ -9,24 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhash.functions import times
-from starhash.functions.privacy import HashKey
 from starhash.operators import cleaning, validation
 from starhash.plans.run import Run
 from starhash.streaming.sinks import LiveTable, StreamOptions, append_to
 from starhash.vocabulary import RAW_FIELDS
 
 
-def new_events(
-    records: DataFrame, columns: Collection[str], options: StreamOptions, key: HashKey | None = None
-) -> DataFrame:
+def new_events(records: DataFrame, columns: Collection[str], options: StreamOptions) -> DataFrame:
     """Each valid record as an event, the first time that it is delivered.
 
-    The state holds a time and a digest per record, never its text. With a ``key``, subscribers
-    are pseudonymised before anything reaches the state.
+    The state holds a time and a digest per record, never its text. The digest has no secret in it,
+    so the checkpoint folder needs the same protection as the input.
     """
     typed = cleaning.comparable_records(records, columns)
-    if key:
-        typed = cleaning.pseudonymise(typed, key)
     identified = _without_nearby_copies(cleaning.with_digest(typed, typed.columns))
     if options.max_lateness:
         identified = identified.withWatermark("event_time", options.max_lateness)
@@ -53,8 +48,8 @@ def clean_events(
 ) -> LiveTable:
     """Append new events to a clean, pseudonymised table, and quarantine invalid times."""
     key = run.require_hash_key()
-    events = _enriched(run, new_events(records, RAW_FIELDS, options, key))
-    dated = events.select("*", times.event_date())
+    events = cleaning.pseudonymise(new_events(records, RAW_FIELDS, options), key)
+    dated = _enriched(run, events).select("*", times.event_date())
     clean = append_to(run, "clean_events", dated, options, partition_by=["event_date"])
     rejected = cleaning.invalid_records(records, key)
     return clean.with_side_output(append_to(run, "quarantine", rejected, options))

@@ -38,10 +38,14 @@ class _Forest(RandomForestRegressor):
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted ensemble and the columns it reads. Without training rows it predicts no rows."""
+    """A fitted ensemble, the columns it reads, and the number and time range of its training rows.
+
+    Without training rows there is no ensemble, and it predicts no rows.
+    """
 
     model: RandomForestRegressionModel | GBTRegressionModel | None
     inputs: tuple[str, ...]
+    training: dict
     saved_at: str | None = None
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
@@ -92,7 +96,7 @@ def save_forest(forest: TreeModel, folder: VersionedFolder) -> TreeModel:
     number = folder.next_version()
     if forest.model is not None:
         forest.model.save(folder.version_path(number))
-    folder.commit(number, inputs=forest.inputs, fitted=forest.model is not None)
+    folder.commit(number, inputs=forest.inputs, training=forest.training)
     return replace(forest, saved_at=folder.version_path(number))
 
 
@@ -102,8 +106,8 @@ def load_forest(folder: VersionedFolder) -> TreeModel:
     if manifest is None:
         raise FileNotFoundError(f"There is no model at {folder.path}")
     path = folder.version_path(manifest["version"])
-    model = RandomForestRegressionModel.load(path) if manifest["fitted"] else None
-    return TreeModel(model, tuple(manifest["inputs"]), path)
+    model = RandomForestRegressionModel.load(path) if manifest["training"]["rows"] else None
+    return TreeModel(model, tuple(manifest["inputs"]), manifest["training"], path)
 
 
 def _vector(inputs: Sequence[str]) -> Column:
@@ -119,15 +123,17 @@ def _fit(
     min_tasks: int,
 ) -> TreeModel:
     """Spark draws bootstrap samples by partition and position, so both are set from the data."""
-    size, largest = rows.agg(F.count("*"), F.max(F.abs(target))).first()
+    ends = [extreme("slot").cast("string") for extreme in (F.min, F.max)]
+    size, largest, first, last = rows.agg(F.count("*"), F.max(F.abs(target)), *ends).first()
+    extent = {"rows": size, "from": first, "to": last}
     if size == 0:
-        return TreeModel(None, tuple(inputs))
+        return TreeModel(None, tuple(inputs), extent)
     step = _label_step(size, largest)
     tasks = max(min_tasks, math.ceil(size / TRAINING_ROWS_PER_TASK))
     label = (F.rint(F.col(target) / step) * step).alias("label")
     laid_out = rows.repartition(tasks, *key).sortWithinPartitions(*key)
     training = laid_out.select(_vector(inputs).alias("features"), label)
-    return TreeModel(estimator.fit(training), tuple(inputs))
+    return TreeModel(estimator.fit(training), tuple(inputs), extent)
 
 
 def _label_step(size: int, largest: float) -> float:

@@ -13,23 +13,9 @@ from starhash.vocabulary import DOUBLE_ALERT, NO_FAILURE, RATE_ALERT, REVENUE_AL
 
 NEW_STATUS = "active"
 
-REVENUE_COLUMNS = ("revenue_actual", "revenue_forecast", "revenue_gap", "revenue_gap_pct")
 RATE_COLUMNS = ("failure_rate_actual", "failure_rate_forecast", "failure_rate_gap")
 CLIENT_COLUMNS = ("impacted_clients", "retrying_clients")
 CAUSE_COLUMNS = ("dominant_cause", "cause_share_pct")
-ALERT_COLUMNS = (
-    "alert_id",
-    "slot",
-    "period_type",
-    "alert_type",
-    "revenue_gap_pct",
-    "revenue_gap",
-    "failures",
-    *CLIENT_COLUMNS,
-    *CAUSE_COLUMNS,
-    "revenue_outside",
-    *RATE_COLUMNS,
-)
 NO_CAUSE = {"failures": 0, "dominant_cause": NO_FAILURE, "cause_share_pct": 0.0}
 
 
@@ -92,8 +78,8 @@ def with_id(alerts: DataFrame) -> DataFrame:
 
 
 def as_new(alerts: DataFrame) -> DataFrame:
-    """Identified alerts in the shape of the alert table, with the status that new ones get."""
-    return alerts.select(*ALERT_COLUMNS, F.lit(NEW_STATUS).alias("alert_status"))
+    """Add the status that an alert gets unless it is already stored."""
+    return alerts.withColumn("alert_status", F.lit(NEW_STATUS))
 
 
 def merge(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -118,10 +118,7 @@ def backtest_scores(forecasts: DataFrame, drop_share: float) -> DataFrame:
         *drop_measures(drop_share),
         *error_measures(),
     )
-    extent = ("test_start", "test_end", "test_rows", "real_drops")
-    return round_columns(scores, mae=2, rmse=2, r2=3).select(
-        "fold", "model", *extent, "mae", "rmse", "r2", *DROP_SCORES
-    )
+    return round_columns(scores, mae=2, rmse=2, r2=3)
 
 
 def summarise_folds(scores: DataFrame) -> DataFrame:

@@ -2,16 +2,17 @@
 
 A join on time ranges alone would compare every event with every period. Periods are instead cut
 at bucket borders, so the join is on equal buckets and the range is only checked within them.
+The pieces are stored first, so that Spark decides on a broadcast from their true size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhash.functions import exact, times
 from starhash.operators import alerts, causes, indicators
-from starhash.operators.cleaning import events_of_type
+from starhash.operators.cleaning import events_of_type, with_error_description
 from starhash.sources.storage import materialise
 from starhash.vocabulary import FAILURES
 
@@ -19,8 +20,14 @@ PERIOD = ["starts_at", "ends_at"]
 
 
 def within_periods(events: DataFrame, periods: DataFrame, bucket_seconds: int) -> DataFrame:
-    """Each event once per distinct period (``starts_at``, ``ends_at``, inclusive) holding it."""
-    return _join_pieces(events, _pieces(periods, bucket_seconds), bucket_seconds, "inner")
+    """Each event once per distinct period (``starts_at``, ``ends_at``, inclusive) holding it.
+
+    The semi join changes no result, but Spark moves it ahead of the removal of repeats, so that
+    records outside all periods are never shuffled. It does not move it past other joins, so look
+    dictionaries up afterwards.
+    """
+    pieces, holds = materialise(_pieces(periods, bucket_seconds)), _holds_event(bucket_seconds)
+    return events.join(pieces, holds, "left_semi").join(pieces, holds).drop("bucket")
 
 
 def mark_covered(events: DataFrame, periods: DataFrame, bucket_seconds: int) -> DataFrame:
@@ -33,14 +40,15 @@ def mark_covered(events: DataFrame, periods: DataFrame, bucket_seconds: int) ->
     taken = F.max("ends_at").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     free_from = F.greatest("starts_at", taken + F.expr("INTERVAL 1 MICROSECOND"))
     pieces = _pieces(periods, bucket_seconds).withColumn("starts_at", free_from)
-    disjoint = pieces.where(F.col("starts_at") <= F.col("ends_at"))
-    joined = _join_pieces(events, disjoint, bucket_seconds, "left")
-    return joined.withColumn("covered", F.col("starts_at").isNotNull()).drop(*PERIOD)
+    disjoint = materialise(pieces.where(F.col("starts_at") <= F.col("ends_at")))
+    joined = events.join(disjoint, _holds_event(bucket_seconds), "left")
+    return joined.withColumn("covered", F.col("bucket").isNotNull()).drop(*PERIOD, "bucket")
 
 
-def incident_impact(events: DataFrame, incidents: DataFrame) -> DataFrame:
+def incident_impact(events: DataFrame, incidents: DataFrame, error_codes: DataFrame) -> DataFrame:
     """Traffic, failures, revenue, clients hit and the main cause within each incident."""
-    impact = causes.impact(within_periods(events, incidents, times.DAY_SECONDS), PERIOD)
+    inside = within_periods(events, incidents, times.DAY_SECONDS)
+    impact = causes.impact(with_error_description(inside, error_codes), PERIOD)
     counts = ["events", "transactions", "failures"]
     measured = incidents.join(impact, PERIOD, "left").fillna(0, [*counts, "impacted_clients"])
     revenue = exact.money("amount").alias("revenue")
@@ -67,7 +75,9 @@ def kpi_outside(events: DataFrame, incidents: DataFrame) -> DataFrame:
     )
 
 
-def recount_alert_causes(events: DataFrame, stored_alerts: DataFrame) -> DataFrame:
+def recount_alert_causes(
+    events: DataFrame, stored_alerts: DataFrame, error_codes: DataFrame
+) -> DataFrame:
     """The present dominant cause in the 30 minutes from each alert's slot, aligned or not."""
     last_instant = F.timestamp_micros(F.unix_micros("slot") + (times.SLOT_SECONDS * 10**6 - 1))
     windows = stored_alerts.select(
@@ -79,7 +89,8 @@ def recount_alert_causes(events: DataFrame, stored_alerts: DataFrame) -> DataFra
         last_instant.alias("ends_at"),
     )
     inside = within_periods(events_of_type(events, FAILURES), windows, times.SLOT_SECONDS)
-    found = causes.dominant_cause(causes.count_causes(inside, *PERIOD), PERIOD)
+    counts = causes.count_causes(with_error_description(inside, error_codes), *PERIOD)
+    found = causes.dominant_cause(counts, PERIOD)
     recounted = windows.join(found, PERIOD, "left").fillna(alerts.NO_CAUSE)
     changed = (~F.col("stored_cause").eqNullSafe(F.col("dominant_cause"))).alias("cause_changed")
     return recounted.select(
@@ -94,8 +105,6 @@ def _pieces(periods: DataFrame, bucket_seconds: int) -> DataFrame:
     return real.withColumn("bucket", F.explode(F.sequence(first, last)))
 
 
-def _join_pieces(events: DataFrame, pieces: DataFrame, bucket_seconds: int, how: str) -> DataFrame:
-    # Spark does not foresee how far explode grows a table; stored, the pieces have a true size.
+def _holds_event(bucket_seconds: int) -> Column:
     same_bucket = F.floor(F.unix_seconds("event_time") / bucket_seconds) == F.col("bucket")
-    inside = F.col("event_time").between(F.col("starts_at"), F.col("ends_at"))
-    return events.join(materialise(pieces), same_bucket & inside, how).drop("bucket")
+    return same_bucket & F.col("event_time").between(F.col("starts_at"), F.col("ends_at"))

@@ -14,6 +14,7 @@ from starhash.plans.indicators import slot_causes
 from starhash.plans.offers import offers_ranking
 from starhash.plans.run import Run
 from starhash.plans.stage import stage
+from starhash.sources.inputs import ALERT_FIELDS
 from starhash.sources.tables import Table
 from starhash.vocabulary import (
     BLIND_TEST,
@@ -37,19 +38,26 @@ def _alerts_by_type() -> list[Column]:
     return [F.count_if(F.col("alert_type") == kind).alias(kind) for kind in kinds]
 
 
-@stage()
+@stage(
+    """slot timestamp, revenue_actual double, revenue_forecast double, revenue_gap double,
+    revenue_gap_pct double, failures bigint, impacted_clients bigint, retrying_clients bigint,
+    dominant_cause string, cause_share_pct double"""
+)
 def alerts_incident(run: Run) -> DataFrame:
     """Revenue alerts over the known incident, with their client impact and cause."""
     rules = run.settings.alerts
     dataset, causes, clients = alert_inputs(run)
     raised = alerts.assess(_incident_forecasts(run, dataset), rules).where(alerts.is_raised())
-    described = alerts.with_clients(alerts.with_cause(raised, causes, rules), clients, rules)
-    return described.select(
-        "slot", *alerts.REVENUE_COLUMNS, "failures", *alerts.CLIENT_COLUMNS, *alerts.CAUSE_COLUMNS
-    )
+    return alerts.with_clients(alerts.with_cause(raised, causes, rules), clients, rules)
 
 
-@stage(figures=_alerts_by_type)
+@stage(
+    """slot timestamp, alert_type string, revenue_actual double, revenue_forecast double,
+    revenue_gap double, revenue_gap_pct double, failure_rate_actual double,
+    failure_rate_forecast double, failure_rate_gap double, failures bigint, dominant_cause string,
+    cause_share_pct double""",
+    figures=_alerts_by_type,
+)
 def alerts_blind(run: Run) -> DataFrame:
     """Revenue and failure-rate alerts after the cutoff; reports how many of each type."""
     rules = run.settings.alerts
@@ -57,18 +65,17 @@ def alerts_blind(run: Run) -> DataFrame:
     _, causes = run.from_one_scan([forecast_dataset, slot_causes], "price", "error_description")
     blind = features.in_period(forecasting.forecast_slots.rows(run), BLIND_TEST)
     raised = alerts.assess(blind, rules).where(alerts.is_raised())
-    figures = (*alerts.REVENUE_COLUMNS, *alerts.RATE_COLUMNS, "failures", *alerts.CAUSE_COLUMNS)
-    return alerts.with_cause(raised, causes, rules).select("slot", "alert_type", *figures)
+    return alerts.with_cause(raised, causes, rules)
 
 
-@stage(figures=_alerts_by_type)
+@stage(ALERT_FIELDS, figures=_alerts_by_type)
 def baseline_alerts(run: Run) -> DataFrame:
     """Fully described alerts of both periods, from the day-earlier forecast."""
     rules = run.settings.alerts
     _, causes, clients = alert_inputs(run)
     raised = assessed_baseline(run).where(alerts.is_raised())
     described = alerts.with_clients(alerts.with_cause(raised, causes, rules), clients, rules)
-    return alerts.with_id(described).select(*alerts.ALERT_COLUMNS)
+    return alerts.with_id(described)
 
 
 def assessed_baseline(run: Run) -> DataFrame:
@@ -83,7 +90,7 @@ def upsert_alerts(run: Run, table: Table, new: DataFrame) -> DataFrame:
     return table.replace(alerts.merge(stored, new).drop("outcome"))
 
 
-@stage()
+@stage("line_no int, section string, slot timestamp, line_text string")
 def incident_report(run: Run) -> DataFrame:
     """The numbered lines of the report on the known incident."""
     run.settings.alerts.revenue_threshold()

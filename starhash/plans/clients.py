@@ -15,20 +15,20 @@ def _peak_impact() -> list[Column]:
     return [F.count("*").alias("slots"), F.max("impacted_clients").alias("peak_impacted_clients")]
 
 
-@stage(figures=_peak_impact)
+@stage("slot timestamp, impacted_clients bigint, retrying_clients bigint", figures=_peak_impact)
 def client_impact_slots(run: Run) -> DataFrame:
     """The failing and the retrying clients of each half hour; reports the peak."""
     return clients.impact_by_slot(run.events("subscriber", only=FAILURES), run.settings.clients)
 
 
-@stage()
+@stage("subscriber string, failures bigint, first_attempt timestamp, last_attempt timestamp")
 def blocked_clients(run: Run) -> DataFrame:
     """The clients who keep failing and have never completed a purchase."""
     events = run.events("subscriber", only=TRANSACTIONS)
     return run.protected(clients.blocked(events, run.settings.clients))
 
 
-@stage()
+@stage("subscriber string, transactions bigint, revenue double, success_rate double")
 def client_purchases(run: Run) -> DataFrame:
     """Volume, revenue and success rate per client, for ranking and anomaly scores."""
     return run.protected(clients.purchases(run.events("subscriber", "price", only=TRANSACTIONS)))

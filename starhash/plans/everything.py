@@ -58,7 +58,7 @@ def _run_id(run: Run, record_files: str | None) -> str:
     """An id that stays the same until the run completes, or its input, key or settings change."""
     paths = [run.inputs.path(name) for name in SCHEMAS] + ([record_files] if record_files else [])
     places = {path: Location(run.spark, path) for path in paths}
-    inputs = [(path, at.size(), at.modified()) for path, at in places.items() if at.exists()]
+    inputs = [(path, at.size(), at.modified()) for path, at in places.items()]
     last_completed = run.table(COMPLETED_RUNS).manifest()
     identity = (inputs, run.settings, run.require_hash_key().fingerprint(), last_completed)
     return hashlib.sha256(repr(identity).encode()).hexdigest()[:32]

@@ -20,10 +20,23 @@ from starhash.plans.stage import stage
 from starhash.sources.tables import VersionedFolder
 from starhash.vocabulary import CALIBRATION, SERIES
 
+
+def _per_series(*fields: str) -> str:
+    return ", ".join(f"{series}_{field}" for series in SERIES for field in fields)
+
+
 BY_PERIOD = ("period_type",)
+_ROW_FIELDS = "slot timestamp, target_slot timestamp, period_type string"
+_VALUE_FIELDS = [f"{name} double" for name in (*features.HISTORY, "target", "now", "day_earlier")]
+DATASET_SCHEMA = (
+    f"{_ROW_FIELDS}, hour_of_day int, day_of_week int, is_weekend int, "
+    f"{_per_series(*_VALUE_FIELDS)}"
+)
+FORECAST_SCHEMA = f"{_ROW_FIELDS}, {_per_series('actual double', 'forecast double', 'gap double')}"
+OUTSIDE_FIELDS = _per_series("outside int", "outside_features string")
 
 
-@stage(partition_by=BY_PERIOD, figures=features.period_extents)
+@stage(DATASET_SCHEMA, partition_by=BY_PERIOD, figures=features.period_extents)
 def forecast_dataset(run: Run) -> DataFrame:
     """Model inputs and targets, one set per period; reports each set's size and time range."""
     return features.forecast_rows(slot_series.rows(run), run.settings.periods)
@@ -36,7 +49,9 @@ def saved_forest(run: Run, name: str, fit: Callable[[], TreeModel]) -> TreeModel
     def load_or_fit() -> TreeModel:
         if folder.written_by_this_run():
             return trees.load_forest(folder)
-        return trees.save_forest(fit(), folder)
+        forest = trees.save_forest(fit(), folder)
+        run.report(f"models/{name}", forest.training)
+        return forest
 
     return run.once(f"models/{name}", load_or_fit)
 
@@ -59,13 +74,13 @@ def for_each_series(run: Run, job: Callable[..., object]) -> dict:
     return dict(zip(SERIES, run.side_by_side(*[partial(job, series=name) for name in SERIES])))
 
 
-@stage(partition_by=BY_PERIOD)
+@stage(FORECAST_SCHEMA, partition_by=BY_PERIOD)
 def forecast_slots(run: Run) -> DataFrame:
     """The forests' forecasts for the incident and the blind period, beside what happened."""
     rows = features.outside_calibration(forecast_dataset(run))
     for series, forest in for_each_series(run, series_forest).items():
         rows = forest.predict(rows, f"{series}_prediction")
-    return forecasts.with_gaps(rows).select(*forecasts.FORECAST_COLUMNS)
+    return forecasts.with_gaps(rows)
 
 
 def revenue_forecasts(forest: TreeModel, rows: DataFrame) -> DataFrame:
@@ -73,11 +88,10 @@ def revenue_forecasts(forest: TreeModel, rows: DataFrame) -> DataFrame:
     return forecasts.with_gaps(forest.predict(rows, "revenue_prediction"), series=["revenue"])
 
 
-@stage(partition_by=BY_PERIOD)
+@stage(f"slot timestamp, period_type string, {OUTSIDE_FIELDS}", partition_by=BY_PERIOD)
 def forecast_confidence(run: Run) -> DataFrame:
     """Per forecast: the inputs that lie outside the range seen in training."""
-    flagged = features.flag_outside(forecast_dataset.rows(run))
-    return flagged.select("slot", "period_type", *features.outside_columns())
+    return features.flag_outside(forecast_dataset.rows(run))
 
 
 def contributions(run: Run, series: str) -> DataFrame:
@@ -91,25 +105,25 @@ def shap_values(run: Run) -> DataFrame:
     return merging.stack(for_each_series(run, contributions), "series")
 
 
-@stage(partition_by=("series",))
+@stage(
+    "series string, feature string, importance double, importance_rank int, rows_explained bigint",
+    partition_by=("series",),
+)
 def shap_importance(run: Run) -> DataFrame:
     """Each model's inputs, the most important first."""
     ranked = shapley.importance(features.in_period(shap_values(run), CALIBRATION))
     return ranked.sortWithinPartitions("series", "importance_rank")
 
 
-@stage(partition_by=BY_PERIOD)
+@stage(
+    """slot timestamp, period_type string, revenue_actual double, lowering_feature string,
+    lowering_impact double, raising_feature string, raising_impact double""",
+    partition_by=BY_PERIOD,
+)
 def shap_slot_extremes(run: Run) -> DataFrame:
     """The inputs that lowered and raised each revenue forecast most."""
     forest = series_forest(run, "revenue")
     explained = shapley.explain(forest, features.outside_calibration(forecast_dataset(run)))
-    extremes = shapley.with_extremes(explained, forest.inputs).select(
-        "slot",
-        "period_type",
-        F.col("revenue_target").alias("revenue_actual"),
-        "lowering_feature",
-        "lowering_impact",
-        "raising_feature",
-        "raising_impact",
-    )
-    return evaluation.round_columns(extremes, lowering_impact=1, raising_impact=1)
+    extremes = shapley.with_extremes(explained, forest.inputs)
+    rounded = evaluation.round_columns(extremes, lowering_impact=1, raising_impact=1)
+    return rounded.withColumnRenamed("revenue_target", "revenue_actual")

@@ -16,25 +16,35 @@ def _event_type_totals() -> list[Column]:
     return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
 
 
-@stage(figures=_event_type_totals)
+@stage(
+    """event_date date, events bigint, consultations bigint, transactions bigint, successes bigint,
+    failures bigint, unknowns bigint, success_rate double, failure_rate double, revenue double,
+    distinct_offers bigint""",
+    figures=_event_type_totals,
+)
 def kpi_daily(run: Run) -> DataFrame:
     """The daily indicators; reports each event type's total over all days."""
     return indicators.kpi_daily(run.events("offer", "price"))
 
 
-@stage(reconcile=True)
+@stage(
+    """slot timestamp, hour_of_day int, day_of_week int, is_weekend int, events bigint,
+    consultations bigint, transactions bigint, successes bigint, failures bigint,
+    failure_rate double, revenue double, slot_index bigint""",
+    reconcile=True,
+)
 def slot_series(run: Run) -> DataFrame:
     """The half-hourly series that forecasting is built on."""
     return indicators.slot_series(run.events("price"), run.settings.periods.fill_gaps)
 
 
-@stage()
+@stage("slot timestamp, failures bigint, dominant_cause string, cause_share_pct double")
 def slot_causes(run: Run) -> DataFrame:
     """The failures and the dominant cause of each half hour, for describing alerts."""
     return causes.slot_causes(run.events("error_description", only=FAILURES))
 
 
-@stage()
+@stage("row_count bigint, successes bigint, failures bigint, revenue double")
 def event_totals(run: Run) -> DataFrame:
     """The one row of totals that derived tables are reconciled with."""
     return audits.event_totals(run.events("price"))

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from starhash.functions import times
 from starhash.operators import audits, cleaning, validation
 from starhash.plans.run import Run
-from starhash.plans.stage import CheckFailed
+from starhash.plans.stage import CheckFailed, as_declared
+from starhash.session import widen_shuffles
 from starhash.sources import files
+from starhash.sources.storage import Location
 from starhash.sources.tables import Table
 from starhash.vocabulary import EVENT_COLUMNS
 
@@ -20,6 +22,10 @@ CLEAN_EVENTS = "clean_events"
 REJECTED_RECORDS = "quarantine/records"
 REJECTED_LINES = "quarantine/lines"
 
+EVENT_SCHEMA = """event_time timestamp, service_class string, subscriber string, offer string,
+    price double, result_code int, msg string, short_code string, params string, event_type string,
+    offer_name string, error_description string, event_date date"""
+
 
 def clean_events(run: Run) -> DataFrame:
     """Replace the clean event table with the distinct, valid records of the input.
@@ -61,6 +67,7 @@ def ingest_files(run: Run, path: str, strict: bool = False) -> DataFrame:
     files. With ``strict``, a single rejected line fails the job and leaves the old table.
     """
     run.require_hash_key()
+    widen_shuffles(run.spark, Location(run.spark, path).size())
     split = validation.split_lines(files.read_lines(run.spark, path))
 
     def write(table: Table) -> DataFrame:
@@ -106,6 +113,6 @@ def _write_events(
     events = cleaning.pseudonymise(events, run.require_hash_key())
     events = cleaning.enrich(events, run.inputs.offer_catalog(), run.inputs.error_codes())
     written = Observation()
-    counted = events.observe(written, F.count("*").alias("rows"))
+    counted = as_declared(events, EVENT_SCHEMA).observe(written, F.count("*").alias("rows"))
     stored = table.replace(counted, partition_by=["event_date"], check=check)
     return stored, written.get["rows"]

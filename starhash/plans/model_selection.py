@@ -11,6 +11,7 @@ from starhash.models import smoothing, trees
 from starhash.models.trees import TreeModel
 from starhash.operators import evaluation, features, forecasts, merging
 from starhash.plans.forecasting import (
+    DATASET_SCHEMA,
     fit_series_forest,
     for_each_series,
     forecast_dataset,
@@ -54,16 +55,18 @@ def smoothing_forecast(run: Run) -> DataFrame:
     return blind.dropna(subset="forecast").select(*PREDICTION_COLUMNS)
 
 
-@stage()
+@stage(
+    "series string, variant string, feature_count int, test_rows bigint, mae double, rmse double"
+)
 def compare_feature_sets(run: Run) -> DataFrame:
     """Blind-period errors of forests with the complete and with the reduced inputs."""
     fits = [partial(forest_forecast, variant=variant) for variant in features.VARIANTS]
     both = merging.stack(dict(zip(features.VARIANTS, run.side_by_side(*fits))), "variant")
-    scores = evaluation.accuracy(both, ["series", "variant", "feature_count"]).drop("r2")
+    scores = evaluation.accuracy(both, ["series", "variant", "feature_count"])
     return evaluation.round_columns(scores, mae=4, rmse=4)
 
 
-@stage()
+@stage("series string, model string, test_rows bigint, mae double, rmse double, r2 double")
 def compare_models(run: Run) -> DataFrame:
     """Blind-period errors of the three kinds of model; no rows unless all could be fitted."""
     forecast_dataset(run)
@@ -71,11 +74,11 @@ def compare_models(run: Run) -> DataFrame:
     predictions = merging.stack(dict(zip(jobs, run.side_by_side(*jobs.values()))), "model")
     scores = evaluation.accuracy(predictions, ["series", "model"])
     fitted = scores.withColumn("models", F.count("*").over(Window.partitionBy("series")))
-    complete = fitted.where(F.col("models") == len(jobs)).drop("models")
+    complete = fitted.where(F.col("models") == len(jobs))
     return evaluation.round_columns(complete, mae=4, rmse=4, r2=4)
 
 
-@stage()
+@stage(f"scheme string, fold int, is_test boolean, {DATASET_SCHEMA}")
 def fold_rows(run: Run) -> DataFrame:
     """The dataset's rows, once for each expanding fold and for the holdout."""
     dataset, settings = forecast_dataset(run), run.settings.models
@@ -83,7 +86,11 @@ def fold_rows(run: Run) -> DataFrame:
     return expanding.unionByName(evaluation.holdout(dataset, settings.training_share))
 
 
-@stage()
+@stage(
+    """fold int, model string, test_start timestamp, test_end timestamp, test_rows bigint,
+    real_drops bigint, mae double, rmse double, r2 double, drop_precision double,
+    drop_recall double, drop_f1 double"""
+)
 def backtest_scores(run: Run) -> DataFrame:
     """Revenue scores of forest and smoothing, both fitted anew on each expanding fold."""
     folded = fold_rows(run).where(F.col("scheme") == "expanding")
@@ -124,7 +131,7 @@ def backtest_summary(run: Run) -> DataFrame:
     return evaluation.summarise_folds(scores.unionByName(baseline, allowMissingColumns=True))
 
 
-@stage()
+@stage("slot timestamp, revenue_actual double, revenue_forecast double, gap_pct double")
 def holdout_gaps(run: Run) -> DataFrame:
     """The misses of a revenue forest on the calibration rows that it was not shown."""
     split = evaluation.holdout(forecast_dataset(run), run.settings.models.training_share)

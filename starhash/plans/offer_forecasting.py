@@ -11,26 +11,29 @@ from starhash.models import offer_scaling, shapley, smoothing, trees
 from starhash.models.trees import TreeModel
 from starhash.operators import features, forecasts, monitoring
 from starhash.operators.monitoring import OFFER_SLOT
-from starhash.plans.forecasting import BY_PERIOD, saved_forest
+from starhash.plans.forecasting import BY_PERIOD, DATASET_SCHEMA, saved_forest
 from starhash.plans.run import Run
 from starhash.plans.stage import stage
 from starhash.vocabulary import CALIBRATION, TRANSACTIONS
 
 
-@stage()
+@stage(
+    """offer_code string, slot timestamp, transactions bigint, failures bigint,
+    failure_rate double, revenue double"""
+)
 def offer_slot_series(run: Run) -> DataFrame:
     """A gap-free half-hourly series for every reliable offer."""
     events = run.events("offer", "price", only=TRANSACTIONS)
     return monitoring.offer_series(events, run.settings.offers)
 
 
-@stage(partition_by=BY_PERIOD)
+@stage(f"offer_code string, {DATASET_SCHEMA}", partition_by=BY_PERIOD)
 def offer_forecast_features(run: Run) -> DataFrame:
     """Model inputs and targets from each offer's own series."""
     return features.forecast_rows(offer_slot_series.rows(run), run.settings.periods, ["offer_code"])
 
 
-@stage()
+@stage("offer_code string, revenue_scale double, transactions_scale double")
 def offer_scales(run: Run) -> DataFrame:
     """Part of the offer model: later scoring needs these scales beside the saved forest."""
     return offer_scaling.fit_scales(offer_forecast_features(run))
@@ -49,14 +52,16 @@ def offer_forest(run: Run) -> TreeModel:
     return saved_forest(run, "offer_revenue", fit)
 
 
-@stage(partition_by=BY_PERIOD)
+@stage(
+    """offer_code string, slot timestamp, period_type string, revenue_actual double,
+    revenue_forecast double, revenue_gap double""",
+    partition_by=BY_PERIOD,
+)
 def offer_forecasts(run: Run) -> DataFrame:
     """Each offer's next-slot revenue forecasts outside calibration."""
     scored = offer_forest(run).predict(features.outside_calibration(_scaled_rows(run)), "scaled")
     predicted = scored.withColumn("revenue_prediction", offer_scaling.in_money(F.col("scaled")))
-    return forecasts.with_gaps(predicted, series=["revenue"]).select(
-        *OFFER_SLOT, "period_type", "revenue_actual", "revenue_forecast", "revenue_gap"
-    )
+    return forecasts.with_gaps(predicted, series=["revenue"])
 
 
 def offer_forecast_confidence(run: Run) -> DataFrame:
@@ -64,7 +69,7 @@ def offer_forecast_confidence(run: Run) -> DataFrame:
     flagged = features.flag_outside(offer_forecast_features.rows(run), ["revenue"], ["offer_code"])
     verdicts = [
         F.when(F.col("calibrated"), F.col(name)).alias(name)
-        for name in features.outside_columns(["revenue"])
+        for name in ("revenue_outside", "revenue_outside_features")
     ]
     return flagged.select(*OFFER_SLOT, "period_type", *verdicts)
 

@@ -11,6 +11,8 @@ from starhash.plans.stage import stage
 from starhash.sources.storage import materialise
 from starhash.vocabulary import TRANSACTIONS
 
+RANKING_SCHEMA = """offer_code string, offer_name string, revenue double, transactions bigint,
+    successes bigint, failures bigint, active_days bigint, success_rate double, reliable boolean"""
 Z_SCORES = {
     "z_revenue": "revenue",
     "z_success_rate": "success_rate",
@@ -19,37 +21,57 @@ Z_SCORES = {
 }
 
 
-@stage(reconcile=True)
+@stage(
+    """event_date date, offer_code string, offer_name string, transactions bigint,
+    successes bigint, failures bigint, success_rate double, revenue double""",
+    reconcile=True,
+)
 def offers_daily(run: Run) -> DataFrame:
     """Volume, success and revenue of each offer per day."""
     return offers.daily(run.events("offer", "price", only=TRANSACTIONS), run.inputs.offer_catalog())
 
 
-@stage(figures=offers.usability)
+@stage(
+    f"""{RANKING_SCHEMA}, normal_days bigint, normal_transactions bigint, trend_reliable boolean,
+    volume_change decimal(38,18), revenue_change decimal(38,18), revenue_mean_start double,
+    revenue_mean_end double""",
+    figures=offers.usability,
+)
 def offer_profiles(run: Run) -> DataFrame:
     """Totals and trend of each offer; reports how many are indexed and how many left out."""
     return offers.profiles(offers_daily.rows(run), run.settings.offers, run.settings.periods)
 
 
-@stage()
+@stage(RANKING_SCHEMA)
 def offers_ranking(run: Run) -> DataFrame:
     """Whole-period totals per offer."""
     return offers.ranking(offer_profiles.rows(run))
 
 
-@stage()
+@stage(
+    """offer_code string, offer_name string, active_days bigint, transactions bigint,
+    reliable boolean, volume_change_pct double, volume_trend string, revenue_change_pct double,
+    revenue_trend string, revenue_mean_start double, revenue_mean_end double"""
+)
 def offers_trend(run: Run) -> DataFrame:
     """Which way each offer's volume and revenue are heading."""
     return offers.trend(offer_profiles.rows(run), run.settings.offers)
 
 
-@stage()
+@stage(
+    """offer_code string, offer_name string, revenue double, success_rate double,
+    transactions bigint, revenue_change_pct double, revenue_rank double, success_rank double,
+    volume_rank double, trend_rank double, performance_index double"""
+)
 def offer_performance_index(run: Run) -> DataFrame:
     """The score of each offer whose totals and trend are both reliable."""
     return offers.performance_index(offers.indexed(offer_profiles(run)), run.settings.offers)
 
 
-@stage()
+@stage(
+    """offer_code string, failures bigint, dominant_cause string, cause_failures bigint,
+    cause_share_pct double, cause_status string"""
+)
 def offer_causes(run: Run) -> DataFrame:
     """The main reason each offer's purchases fail."""
     events = run.events("offer", "error_description", only=TRANSACTIONS)
@@ -61,13 +83,11 @@ def offer_zscores(run: Run) -> DataFrame:
     return isolation.standardise(offers.indexed(offer_profiles(run)), Z_SCORES, ["offer_code"])
 
 
-@stage()
+@stage("offer_code string, isolation_score double, anomaly_margin double, is_anomaly int")
 def offer_anomaly_scores(run: Run) -> DataFrame:
     """How unusual each indexed offer's mix of metrics is."""
-    scored = isolation.flag_anomalies(
-        offer_zscores(run), "offer_code", list(Z_SCORES), run.settings.models
-    )
-    return scored.drop(*Z_SCORES)
+    scaled = offer_zscores(run)
+    return isolation.flag_anomalies(scaled, "offer_code", list(Z_SCORES), run.settings.models)
 
 
 def offer_work_list(run: Run) -> DataFrame:
@@ -77,7 +97,12 @@ def offer_work_list(run: Run) -> DataFrame:
     return findings.work_list(triaged)
 
 
-@stage(order_by=("priority_order", "offer_code"))
+@stage(
+    """offer_code string, offer_name string, performance_index double, is_anomaly int,
+    dominant_cause string, cause_share_pct double, priority string, priority_order int,
+    finding string""",
+    order_by=("priority_order", "offer_code"),
+)
 def offer_findings(run: Run) -> DataFrame:
     """A priority and a written finding for each indexed offer, the most urgent first."""
     _, dominant = _profiles_and_causes(run)

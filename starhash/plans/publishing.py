@@ -29,8 +29,7 @@ class Declaration:
 OFFERS = Declaration(
     "serving/offers",
     ("offer_code",),
-    """offer_code string, offer_name string, revenue double, transactions bigint, successes bigint,
-    failures bigint, active_days bigint, success_rate double, reliable boolean,
+    f"""{offers.RANKING_SCHEMA},
     volume_change_pct double, volume_trend string, revenue_change_pct double, revenue_trend string,
     performance_index double, priority string, finding string, is_anomaly int""",
 )
@@ -48,15 +47,7 @@ CLIENTS = Declaration(
     blocked_count bigint, blocked_total bigint, mean_failures double, max_failures bigint""",
 )
 FORECASTS = Declaration(
-    "serving/forecasts",
-    ("slot",),
-    """slot timestamp, target_slot timestamp, period_type string,
-    revenue_actual double, revenue_forecast double, revenue_gap double,
-    transactions_actual double, transactions_forecast double, transactions_gap double,
-    failure_rate_actual double, failure_rate_forecast double, failure_rate_gap double,
-    revenue_outside int, revenue_outside_features string,
-    transactions_outside int, transactions_outside_features string,
-    failure_rate_outside int, failure_rate_outside_features string""",
+    "serving/forecasts", ("slot",), f"{forecasting.FORECAST_SCHEMA}, {forecasting.OUTSIDE_FIELDS}"
 )
 EXPLANATIONS = Declaration(
     "serving/explanations",
@@ -68,13 +59,7 @@ EXPLANATIONS = Declaration(
 REPORT = Declaration(
     "serving/report", ("generated_at",), "generated_at timestamp, report_text string"
 )
-KPI_DAILY = Declaration(
-    "serving/kpi_daily",
-    ("event_date",),
-    """event_date date, events bigint, consultations bigint, transactions bigint, successes bigint,
-    failures bigint, unknowns bigint, success_rate double, failure_rate double, revenue double,
-    distinct_offers bigint""",
-)
+KPI_DAILY = Declaration("serving/kpi_daily", ("event_date",), indicators.kpi_daily.schema)
 NEW_ALERTS = Declaration("new_alerts", ("alert_id",), ALERT_SCHEMA)
 ALERTS_PATH = "serving/alerts"
 

@@ -60,9 +60,7 @@ class Run:
     ) -> Run:
         """Prepare the session and begin. Without an output folder, a scratch folder is used."""
         inputs = Inputs(prepare(spark), input_folder)
-        records = Location(spark, inputs.path("cdr_records"))
-        if records.exists():
-            widen_shuffles(spark, records.size())
+        widen_shuffles(spark, Location(spark, inputs.path("cdr_records")).size())
         return cls(spark, inputs, output_folder or scratch_folder(spark), settings, key)
 
     def require_hash_key(self) -> HashKey:

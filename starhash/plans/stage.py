@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starhash.plans.run import Run
 from starhash.sources.tables import Table
@@ -25,11 +26,13 @@ class CheckFailed(RuntimeError):
 class Stage:
     """Calling a stage writes its table, once per run, and returns the stored rows.
 
-    ``figures`` gives aggregates that are measured while writing and then reported. ``reconcile``
-    publishes the table only if its successes and failures add up to those of the events.
+    The table has the columns that ``schema`` declares. ``figures`` gives aggregates that are
+    measured while writing and then reported. ``reconcile`` publishes the table only if its
+    successes and failures add up to those of the events.
     """
 
     build: Callable[[Run], DataFrame]
+    schema: str
     order_by: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     figures: Callable[[], list[Column]] | None = None
@@ -45,10 +48,13 @@ class Stage:
     def rows(self, run: Run) -> DataFrame:
         """The rows for a job that reads them once: stored if they are or must be, else lazy."""
         stored = run.write_every_stage or run.has_finished(self.name)
-        return self(run) if stored else self.build(run)
+        return self(run) if stored else self._plan(run)
+
+    def _plan(self, run: Run) -> DataFrame:
+        return as_declared(self.build(run), self.schema)
 
     def _write(self, run: Run, table: Table) -> DataFrame:
-        rows, check = self._reconciled(run) if self.reconcile else (self.build(run), None)
+        rows, check = self._reconciled(run) if self.reconcile else (self._plan(run), None)
         if self.order_by:
             rows = rows.orderBy(*self.order_by)
         measured = Observation()
@@ -69,7 +75,7 @@ class Stage:
         counts = [F.count_if(F.col("event_type") == kind).alias(n) for n, kind in kinds.items()]
         sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in kinds]
         read, written = Observation(), Observation()
-        rows = self.build(run.observing(lambda events: events.observe(read, *counts)))
+        rows = self._plan(run.observing(lambda events: events.observe(read, *counts)))
 
         def check(stored: DataFrame) -> None:
             if any(written.get.values()) and written.get == read.get:
@@ -81,6 +87,14 @@ class Stage:
         return rows.observe(written, *sums), check
 
 
-def stage(**options: object) -> Callable[[Callable[[Run], DataFrame]], Stage]:
+def stage(schema: str, **options: object) -> Callable[[Callable[[Run], DataFrame]], Stage]:
     """Decorator that makes a ``Stage`` of a function."""
-    return partial(Stage, **options)
+    return partial(Stage, schema=schema, **options)
+
+
+def as_declared(rows: DataFrame, schema: str) -> DataFrame:
+    """The declared columns in their order. One that is missing or of another type is an error."""
+    declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+    if wrong := declared.items() - set(rows.dtypes):
+        raise CheckFailed(f"The rows lack the declared columns {sorted(wrong)}")
+    return rows.select(*declared)

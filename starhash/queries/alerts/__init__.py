@@ -61,5 +61,5 @@ def alert_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_alert_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored alert's failures, recounted to see whether its recorded cause still holds."""
     run = Run.start(spark, data_dir)
-    failures = run.events("error_description", only=FAILURES)
-    return intervals.recount_alert_causes(failures, run.inputs.alert_store())
+    inputs, failures = run.inputs, run.events("result_code", "msg", only=FAILURES)
+    return intervals.recount_alert_causes(failures, inputs.alert_store(), inputs.error_codes())

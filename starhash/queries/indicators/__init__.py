@@ -34,8 +34,8 @@ def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic, failures, revenue, clients hit and the main cause within each logged incident."""
     run = Run.start(spark, data_dir)
-    events = run.events("price", "subscriber", "error_description")
-    return intervals.incident_impact(events, run.inputs.incident_log())
+    events = run.events("price", "subscriber", "result_code", "msg")
+    return intervals.incident_impact(events, run.inputs.incident_log(), run.inputs.error_codes())
 
 
 def kpi_outside_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def ingest_cdr_files(spark: SparkSession, data_dir: str, strict: bool = False) -
     run = Run.start(spark, data_dir)
     run.require_hash_key()
     landing = f"{run.output}/landing"
-    replay.lay_out_lines(run.inputs.lines(), landing)
+    replay.lay_out_lines(run.inputs, landing)
     return ingest.ingest_files(run, landing, strict)
 
 

@@ -5,7 +5,8 @@ WITH trimmed AS (
     SELECT *,
         regexp_full_match(line || ';', '(("([^"]|"")*"|[^";][^;]*|);)*') AS well_quoted,
         [CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
-            FOR field IN regexp_extract_all(line || ';', '("([^"]|"")*"|[^";][^;]*|);', 1)] AS fields
+            FOR field IN regexp_extract_all(line || ';', '("([^"]|"")*"|[^";][^;]*|);', 1)
+        ] AS fields
     FROM trimmed
 ), timed AS (
     SELECT *, try_strptime(fields[1], '%Y-%m-%d %H:%M:%S') AS parsed_time FROM split

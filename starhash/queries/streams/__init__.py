@@ -18,7 +18,7 @@ from starhash.vocabulary import EVENT_COLUMNS
 def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live log: every readable line of the record files, typed and enriched."""
     run = Run.start(spark, data_dir)
-    lines = replay.replay_lines(run.inputs.lines(), f"{run.output}/landing")
+    lines = replay.replay_lines(run.inputs, f"{run.output}/landing")
     return events.record_log(run, lines).wait()
 
 
@@ -57,8 +57,7 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backfill(run: Run, job: Callable[[Run, DataFrame, StreamOptions], LiveTable]) -> DataFrame:
-    landing = f"{run.output}/landing"
-    records = replay.replay_records(run.inputs.records(), landing)
-    needed = partitions_for(Location(run.spark, landing).size())
+    records = replay.replay_records(run.inputs, f"{run.output}/landing")
+    needed = partitions_for(Location(run.spark, run.inputs.path("cdr_records")).size())
     partitions = max(needed, run.spark.sparkContext.defaultParallelism)
     return job(run, records, StreamOptions(state_partitions=partitions)).wait()

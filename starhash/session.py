@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 INPUT_BYTES_PER_SHUFFLE_PARTITION = 64 << 20
+MAX_SHUFFLE_PARTITIONS = 100_000
 
 # Records carry UTC times, and joins on hot keys depend on adaptive skew splitting.
 REQUIRED_SETTINGS = {
@@ -39,8 +40,11 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def partitions_for(input_bytes: int) -> int:
-    """How many shuffle partitions keep tasks within memory for an input of this size."""
-    return input_bytes // INPUT_BYTES_PER_SHUFFLE_PARTITION + 1
+    """How many shuffle partitions keep tasks within memory for an input of this size.
+
+    Beyond the maximum, letting tasks spill is cheaper than tracking ever smaller shuffle blocks.
+    """
+    return min(input_bytes // INPUT_BYTES_PER_SHUFFLE_PARTITION + 1, MAX_SHUFFLE_PARTITIONS)
 
 
 def widen_shuffles(spark: SparkSession, input_bytes: int) -> None:

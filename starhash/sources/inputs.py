@@ -11,12 +11,12 @@ from starhash.sources.storage import Location
 from starhash.vocabulary import RAW_FIELDS
 
 RECORD_SCHEMA = ", ".join(f"{name} string" for name in (*RAW_FIELDS, "source_file"))
-ALERT_SCHEMA = """
+ALERT_FIELDS = """
     alert_id string, slot timestamp, period_type string, alert_type string,
     revenue_gap_pct double, revenue_gap double, failures bigint, impacted_clients bigint,
     retrying_clients bigint, dominant_cause string, cause_share_pct double, revenue_outside int,
-    failure_rate_actual double, failure_rate_forecast double, failure_rate_gap double,
-    alert_status string"""
+    failure_rate_actual double, failure_rate_forecast double, failure_rate_gap double"""
+ALERT_SCHEMA = f"{ALERT_FIELDS}, alert_status string"
 
 SCHEMAS = {
     "cdr_records": RECORD_SCHEMA,

@@ -1,4 +1,4 @@
-"""Lay archived rows out as files again, to backfill through the jobs that read landing folders."""
+"""Feed the archived input tables to the jobs that read landing folders, for a backfill."""
 
 from __future__ import annotations
 
@@ -7,28 +7,36 @@ import math
 from pyspark.sql import DataFrame
 
 from starhash.sources import files
+from starhash.sources.inputs import Inputs
 from starhash.sources.storage import Location
 
 BATCHES = 3
+MAX_FILES_PER_BATCH = 2000
 MIN_FILES = 4 * BATCHES
 MAX_ROWS_PER_FILE = 5_000_000
 
 
-def lay_out_lines(lines: DataFrame, folder: str) -> None:
-    """Write each ``line_text`` as a line of a text file in a new folder."""
-    _write(lines.select("line_text"), folder, "text")
+def lay_out_lines(inputs: Inputs, folder: str) -> None:
+    """Restore the archived lines as text files in a new folder."""
+    _write(inputs.lines().select("line_text"), folder, "text")
 
 
-def replay_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """A stream of the lines, in several batches, by way of a new folder."""
-    lay_out_lines(lines, folder)
-    return files.stream_lines(lines.sparkSession, folder, _files_per_batch(lines, folder))
+def replay_lines(inputs: Inputs, folder: str) -> DataFrame:
+    """A stream of the archived lines in several batches, by way of a new folder."""
+    lay_out_lines(inputs, folder)
+    return files.stream_lines(inputs.spark, folder, _files_per_batch(inputs, folder))
 
 
-def replay_records(records: DataFrame, folder: str) -> DataFrame:
-    """A stream of the records, in several batches, by way of a new folder."""
-    _write(records, folder, "parquet")
-    return files.stream_records(records.sparkSession, folder, _files_per_batch(records, folder))
+def replay_records(inputs: Inputs, folder: str) -> DataFrame:
+    """A stream of the archived records in several batches.
+
+    The archive is streamed where it lies. Only one of too few files is first cut into ``folder``.
+    """
+    source = inputs.path("cdr_records")
+    if Location(inputs.spark, source).file_count() <= BATCHES:
+        _write(inputs.records(), folder, "parquet")
+        source = folder
+    return files.stream_records(inputs.spark, source, _files_per_batch(inputs, source))
 
 
 def _write(rows: DataFrame, folder: str, file_format: str) -> None:
@@ -37,6 +45,7 @@ def _write(rows: DataFrame, folder: str, file_format: str) -> None:
     rows.write.format(file_format).option("maxRecordsPerFile", rows_per_file).save(folder)
 
 
-def _files_per_batch(rows: DataFrame, folder: str) -> int:
-    names = Location(rows.sparkSession, folder).children()
-    return math.ceil(sum(name.startswith("part-") for name in names) / BATCHES)
+def _files_per_batch(inputs: Inputs, folder: str) -> int:
+    """One of the files counted is usually Spark's success marker."""
+    data_files = max(Location(inputs.spark, folder).file_count() - 1, 1)
+    return min(math.ceil(data_files / BATCHES), MAX_FILES_PER_BATCH)

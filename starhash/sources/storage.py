@@ -11,7 +11,7 @@ SCRATCH_SETTING = "spark.checkpoint.dir"
 
 
 class Location:
-    """A file or folder, accessed through the session's Hadoop configuration."""
+    """A file, folder or glob, accessed through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._jvm = spark._jvm
@@ -28,12 +28,15 @@ class Location:
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
     def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+        """The bytes in all files at or below this path."""
+        return sum(summary.getLength() for summary in self._summaries())
+
+    def file_count(self) -> int:
+        return sum(summary.getFileCount() for summary in self._summaries())
 
     def modified(self) -> int:
-        """The time of the last change, in milliseconds."""
-        return self._fs.getFileStatus(self._path).getModificationTime()
+        """The time of the last change in milliseconds; 0 if nothing is there."""
+        return max((match.getModificationTime() for match in self._matches()), default=0)
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -53,6 +56,12 @@ class Location:
         if not self._fs.rename(draft, self._path):
             raise OSError(f"Could not create {self._path.toString()}")
 
+    def _matches(self) -> list:
+        return list(self._fs.globStatus(self._path) or ())
+
+    def _summaries(self) -> list:
+        return [self._fs.getContentSummary(match.getPath()) for match in self._matches()]
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new path below the shared folder that the cluster names in ``spark.checkpoint.dir``.

@@ -19,8 +19,14 @@ PRICES = [
     *["1.005", "0.125", "2.675", "0.015", "1e0", "+.5", "3.", " 2.50\t", "2.5", "-1.115", "0"],
     *["", None, "NaN", "Infinity", "1e999", "1f", "0x10", "1,5", "--"],
 ]
-CODES = ["12", "12.0", " 0012", "1.2e1", "13", "77", "88", "-1", "1.5", "2147483648", "ERR", "", None]
-FAILURE_MESSAGES = ["refused", "Success", "success ", " ", "Délai", "Délai", "￮", "😀"]
+CODES = [
+    *["12", "12.0", " 0012", "1.2e1", "13", "77", "88", "-1"],
+    *["1.5", "2147483648", "ERR", "", None],
+]
+FAILURE_MESSAGES = [
+    *["refused", "Success", "success ", " "],
+    *["Délai", "De\N{COMBINING ACUTE ACCENT}lai", "\N{HALFWIDTH WHITE CIRCLE}", "\N{FIRE}"],
+]
 
 # Offer code to (transactions, first day, last day, share of successes).
 OFFERS = {
@@ -48,7 +54,7 @@ def tables() -> dict[str, list]:
             ("No credit", "metier_stable", None),
             ("Délai", "technique_ponctuelle", "Slow relay."),
             ("refused", None, "Unclear."),
-            ("😀", "something else", "Odd."),
+            ("\N{FIRE}", "something else", "Odd."),
             ("never seen", "a_verifier", ""),
         ],
         "incident_log": [

@@ -79,7 +79,7 @@ def test_daily_offer_documents_are_typed_json_lines(spark, tmp_path):
     run = Run.start(spark, write_inputs(tmp_path / "in", cdr_records=records), str(tmp_path))
     publishing.publish_offers_daily(run)
     (folder,) = run.table(publishing.OFFERS_DAILY.path).folders()
-    lines = [line for file in Path(folder).glob("part-*") for line in file.read_bytes().splitlines()]
+    lines = b"".join(file.read_bytes() for file in Path(folder).glob("part-*")).splitlines()
     documents = {document["offer_code"]: document for document in map(json.loads, lines)}
     assert set(documents) == {"", "0450", 'é "x" '}
     assert documents[""] == {

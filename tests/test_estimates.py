@@ -39,7 +39,7 @@ def test_live_client_impact(spark, folder):
 def test_gap_quantiles_are_within_half_a_point_of_rank(spark, folder):
     pairs = expected("offer_day_over_day", folder).query("earlier_cents > 100")
     deviations = (100 * pairs["gap_cents"] / pairs["earlier_cents"]).abs()
-    found = to_pandas(monitoring.approx_gap_quantiles(spark, folder)).sort_values("percentile_level")
+    found = to_pandas(monitoring.approx_gap_quantiles(spark, folder).orderBy("percentile_level"))
     assert list(found["percentile_level"]) == [50, 75, 80, 85, 90, 95, 99]
     assert found["abs_gap_pct"].is_monotonic_increasing
     for level, count, estimate in found.itertuples(index=False):

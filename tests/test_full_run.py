@@ -14,7 +14,7 @@ from starhash.config import ModelSettings
 from starhash.operators import alerts, indicators, report
 from starhash.plans import indicators as indicator_stages
 from starhash.plans.everything import SERVING_TABLES
-from starhash.plans.stage import CheckFailed
+from starhash.plans.stage import CheckFailed, as_declared
 from tests.support import KEY, assert_same_rows, duckdb_over, expected, to_pandas
 
 SETTINGS = Settings(models=ModelSettings(forest_trees=10))
@@ -101,7 +101,10 @@ def test_alerts_follow_from_the_served_forecasts(history, odd_dir):
     kinds = {1: "ca", 2: "taux_echec", 3: "ca_et_taux_echec"}
     rows["alert_type"] = (by_revenue + 2 * by_rate).map(kinds)
     blind = rows.period_type == "test_aveugle"
-    raised = {"alerts_blind": blind & (by_revenue | by_rate), "alerts_incident": ~blind & by_revenue}
+    raised = {
+        "alerts_blind": blind & (by_revenue | by_rate),
+        "alerts_incident": ~blind & by_revenue,
+    }
     for name, chosen in raised.items():
         found = history.read(name)
         assert len(found) > 0
@@ -135,6 +138,20 @@ def test_the_report_file_holds_the_lines_in_order(spark, history):
     assert list(history.served["report"].report_text) == ["\n".join(lines.line_text)]
 
 
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [("offer_findings", "priority_order"), ("shap_importance", "importance_rank")],
+)
+def test_ranked_tables_are_written_in_order(history, name, column):
+    files = list((history.output / name).rglob("part-*.parquet"))
+    assert files and all(pd.read_parquet(file)[column].is_monotonic_increasing for file in files)
+
+
+def test_rows_must_have_the_declared_types(spark):
+    with pytest.raises(CheckFailed, match="declared"):
+        as_declared(spark.range(1), "id int")
+
+
 def test_a_table_that_loses_events_is_not_published(spark, odd_dir, monkeypatch):
     complete = indicators.slot_series
     monkeypatch.setattr(

@@ -26,7 +26,8 @@ def run(spark, folder) -> Run:
 
 @pytest.fixture(scope="module")
 def dataset(folder) -> dict[str, pd.DataFrame]:
-    return dict(list(expected("forecast_dataset", folder).sort_values("slot").groupby("period_type")))
+    rows = expected("forecast_dataset", folder).sort_values("slot")
+    return dict(list(rows.groupby("period_type")))
 
 
 @pytest.fixture(scope="module")
@@ -80,8 +81,8 @@ def test_forecasts_stay_in_range_and_are_fully_explained(run, dataset):
         assert np.allclose(prediction[forecast.index], forecast, rtol=0, atol=0.0050001)
         assert forecast.between(seen.min(), seen.max()).all()
 
-    calibration = values[values.period_type == "calibration"]
-    wanted = calibration.contribution.abs().groupby([calibration.series, calibration.feature]).mean()
+    calibration = values[values.period_type == "calibration"].set_index(["series", "feature"])
+    wanted = calibration.contribution.abs().groupby(["series", "feature"]).mean()
     importance = forecasting.shap_importance(run).select("series", "feature", "importance")
     assert_same_rows(importance, wanted.reset_index(name="importance"))
 

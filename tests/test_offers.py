@@ -53,8 +53,9 @@ def days(spark):
 
 def test_trends_compare_first_and_last_normal_days(days):
     trend = offers.trend(offers.profiles(days, RULES, Periods()), RULES)
-    found = rows_of(trend, "offer_code", "revenue_change_pct", "revenue_trend", "revenue_mean_start")
-    assert found == sorted((code, *wanted) for code, (_, wanted) in HISTORIES.items())
+    columns = ("offer_code", "revenue_change_pct", "revenue_trend", "revenue_mean_start")
+    wanted = [(code, *figures) for code, (_, figures) in HISTORIES.items()]
+    assert rows_of(trend, *columns) == sorted(wanted)
 
 
 def test_without_incident_days_every_day_counts(days):
@@ -71,7 +72,8 @@ def test_findings_follow_the_decision_table(spark):
         revenue double, revenue_change_pct double, failures long, cause_failures long,
         cause_share_pct double, dominant_cause string, cause_status string, is_anomaly int"""
     table = frame(spark, rows, schema)
-    index, causes = table.select(table.columns[:6]), table.select("offer_code", *table.columns[6:11])
+    index = table.select(table.columns[:6])
+    causes = table.select("offer_code", *table.columns[6:11])
     triaged = findings.apply_rules(index, causes, RULES)
     found = findings.findings(triaged, table.select("offer_code", "is_anomaly"), RULES)
 

@@ -36,6 +36,12 @@ def test_deduplication_shuffles_only_the_wanted_rows_and_columns(spark, odd_dir)
     assert "PushedFilters: [Not(In(msg" in plan
 
 
+@pytest.mark.parametrize("name", ["incident_impact", "stored_alert_causes"])
+def test_records_outside_all_periods_are_dropped_before_the_shuffle(spark, odd_dir, name):
+    plan = plan_of(catalog()[name](spark, odd_dir))
+    assert plan.index("LeftSemi") > re.search("Exchange hashpartitioning.*digest", plan).start()
+
+
 def test_dictionaries_are_broadcast_only_while_they_are_small(spark, odd_dir):
     session = spark.newSession()
     assert "BroadcastHashJoin" in plan_of(Run.start(session, odd_dir).events("error_description"))

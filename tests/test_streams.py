@@ -10,11 +10,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starhash import Run, Table
-from starhash.sources import files
+from starhash.sources import files, replay
 from starhash.sources.inputs import RECORD_SCHEMA
 from starhash.streaming import aggregates, events
 from starhash.streaming.sinks import StreamOptions
-from tests.support import arrow_table, failure, half_hours, record, rows_of, write_inputs
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    expected,
+    failure,
+    half_hours,
+    record,
+    rows_of,
+    write_inputs,
+)
 
 JULY, AUGUST = "2026-07-01 10:00:00", "2026-08-30 10:00:00"
 
@@ -49,8 +58,8 @@ def test_copies_are_dropped_and_new_records_kept_however_late(spark, run, delive
 def test_a_lateness_limit_gives_up_older_records(deliver):
     options = StreamOptions(max_lateness="7 days", state_partitions=2)
     deliver(aggregates.slot_kpi, [record(JULY), record(AUGUST)], options)
-    late = [record(JULY, subscriber="too late"), record(AUGUST, subscriber="in time"), record(AUGUST)]
-    table = deliver(aggregates.slot_kpi, late, options)
+    late = [record(JULY, subscriber="too late"), record(AUGUST, subscriber="in time")]
+    table = deliver(aggregates.slot_kpi, [*late, record(AUGUST)], options)
     assert [total for _, total in rows_of(table, "slot", "events")] == [1, 2]
 
 
@@ -96,6 +105,16 @@ def test_client_impact_counts_a_client_once_across_restarts(deliver):
     assert rows_of(table, "impacted_clients", "last_failure") == wanted
 
 
+def test_an_archive_of_many_files_is_replayed_where_it_lies(spark, odd_dir, tmp_path):
+    records = Run.start(spark, odd_dir).inputs.records()
+    records.repartition(6).write.parquet(str(tmp_path / "cdr_records.parquet"))
+    run = Run.start(spark, str(tmp_path))
+    live = aggregates.slot_kpi(run, replay.replay_records(run.inputs, str(tmp_path / "copy")))
+    assert_same_rows(live.wait(), expected("stream_slot_kpi", odd_dir))
+    assert live.queries[0].lastProgress["batchId"] == 2
+    assert not (tmp_path / "copy").exists()
+
+
 def test_the_log_takes_each_line_once_while_running_and_after_a_restart(spark, run, tmp_path):
     landing = tmp_path / "files"
     landing.mkdir()

@@ -94,7 +94,9 @@ def test_the_forest_does_not_depend_on_row_order_or_partitions(rows, forest):
 
 
 def test_a_saved_forest_predicts_the_same_after_loading(rows, forest, folder):
-    assert rows_of(trees.load_forest(folder).predict(rows, "p")) == rows_of(forest.predict(rows, "p"))
+    loaded = trees.load_forest(folder)
+    assert loaded.training == {"rows": 300, "from": "0", "to": "299"}
+    assert rows_of(loaded.predict(rows, "p")) == rows_of(forest.predict(rows, "p"))
 
 
 def test_an_oversized_forest_is_not_broadcast(rows, forest, monkeypatch):

@@ -21,7 +21,7 @@ from starhash.session import build_session
 from starhash.sources import files
 from starhash.sources.tables import Table
 from starhash.streaming import aggregates, events
-from starhash.streaming.sinks import StreamOptions
+from starhash.streaming.sinks import StreamOptions, append_to
 
 RECORD_STREAMS = {
     "clean_events": events.clean_events,
@@ -70,19 +70,30 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return deliveries.load_deliveries(run, run.inputs.records())
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring the daily offer table up to date, on the dates that new deliveries touch."""
+    run = _start(spark, args)
+    records = run.inputs.records()
+    new_records = records.where(records["source_file"] >= args.since)
+    return deliveries.refresh_offers_daily(run, records, new_records)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Follow a folder of record files and keep one live table current."""
     run, options = _start(spark, args), StreamOptions(args.interval, args.max_lateness)
     lines = files.stream_lines(spark, args.files, args.files_per_batch)
     if args.table == "record_log":
         return events.record_log(run, lines, options).wait().groupBy("event_type").count()
-    records = validation.whole_records(validation.split_lines(lines))
-    return RECORD_STREAMS[args.table](run, records, options).wait()
+    split = validation.split_lines(lines)
+    live = RECORD_STREAMS[args.table](run, validation.whole_records(split), options)
+    rejected = validation.rejected_lines(split)
+    return live.with_side_output(append_to(run, f"{args.table}_rejects", rejected, options)).wait()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer one ready-made question straight from the input tables."""
-    return queries.catalog()[args.name](spark, args.input)
+    answer = queries.catalog()[args.name](spark, args.input)
+    return Table(spark, args.save).replace(answer) if args.save else answer
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -119,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     add("run", _run).add_argument("--files", help=f"{record_files}, instead of cdr_records")
     add("validate", _validate).add_argument("--files", required=True, help=record_files)
     add("load", _load)
+    add("refresh", _refresh).add_argument("--since", required=True, help="first new source_file")
 
     ingesting = add("ingest", _ingest)
     ingesting.add_argument("--files", required=True, help=record_files)
@@ -134,5 +146,6 @@ def _parser() -> argparse.ArgumentParser:
     asking = add("query", _query, writes=False)
     asking.add_argument("name", choices=sorted(queries.catalog()), metavar="name")
     asking.add_argument("--input", required=True, help="folder of input tables")
+    asking.add_argument("--save", help="table to replace with the answer")
     add("show", _show, writes=False).add_argument("path")
     return parser

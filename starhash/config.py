@@ -82,8 +82,13 @@ class Periods:
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Sizes of the models and of their backtest."""
+    """Sizes of the models and of their backtest.
 
+    ``reuse_from`` is the output folder of an earlier run. Forecasts and explanations then come
+    from the forests saved there, and none is fitted for them.
+    """
+
+    reuse_from: str | None = None
     seed: int = 42
     forest_trees: int = 200
     forest_depth: int = 6

@@ -124,11 +124,12 @@ def _fit(
 ) -> TreeModel:
     """Spark draws bootstrap samples by partition and position, so both are set from the data."""
     ends = [extreme("slot").cast("string") for extreme in (F.min, F.max)]
-    size, largest, first, last = rows.agg(F.count("*"), F.max(F.abs(target)), *ends).first()
+    usual_bits = F.percentile(F.ceil(F.log2(F.abs(target))), 0.95)
+    size, bits, first, last = rows.agg(F.count("*"), usual_bits, *ends).first()
     extent = {"rows": size, "from": first, "to": last}
     if size == 0:
         return TreeModel(None, tuple(inputs), extent)
-    step = _label_step(size, largest)
+    step = _label_step(size, bits or 0)
     tasks = max(min_tasks, math.ceil(size / TRAINING_ROWS_PER_TASK))
     label = (F.rint(F.col(target) / step) * step).alias("label")
     laid_out = rows.repartition(tasks, *key).sortWithinPartitions(*key)
@@ -136,12 +137,11 @@ def _fit(
     return TreeModel(estimator.fit(training), tuple(inputs), extent)
 
 
-def _label_step(size: int, largest: float) -> float:
-    """The finest power-of-two grid on which ``size`` squared labels add up without rounding.
+def _label_step(size: int, bits: float) -> float:
+    """A grid on which the squares of ``size`` labels of about ``2**bits`` add up without rounding.
 
     A forest's partial sums arrive in any order on a cluster. If they were rounded, two equally
-    good splits could swap places from run to run. For a month of slots the step is about a
-    millionth of the largest label.
+    good splits could swap places from run to run. For a month of slots the step is a few
+    millionths of a large label. It ignores the very largest, so junk cannot flatten the others.
     """
-    label_bits = (52 - size.bit_length()) // 2
-    return 2.0 ** (math.frexp(largest)[1] - label_bits)
+    return 2.0 ** (math.ceil(bits) - (50 - size.bit_length()) // 2)

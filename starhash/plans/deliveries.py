@@ -57,11 +57,13 @@ def refresh_offers_daily(run: Run, records: DataFrame, new_records: DataFrame) -
     """Recompute the dates on which ``new_records`` hold transactions, and leave the others alone.
 
     ``records`` are all deliveries so far. Dates are rebuilt from them rather than incremented,
-    so neither repeated records nor a repeated refresh count twice.
+    so neither repeated records nor a repeated refresh count twice. A missing table is started.
     """
+    table = run.table(OFFERS_DAILY)
+    if not table.exists():
+        return write_offers_daily(run, records)
     day = F.to_date(parsing.timestamp(F.col("event_time"))).cast("string")
     (dates,) = cleaning.records_of_type(new_records, TRANSACTIONS).agg(F.collect_set(day)).first()
-    table = run.table(OFFERS_DAILY)
     if not dates:
         return table.read()
     written = F.col("event_time")

@@ -43,10 +43,12 @@ def forecast_dataset(run: Run) -> DataFrame:
 
 
 def saved_forest(run: Run, name: str, fit: Callable[[], TreeModel]) -> TreeModel:
-    """The forest under ``models/<name>``: fitted and saved now, unless this run did so before."""
+    """The forest under ``models/<name>``: fitted and saved now, unless there is one to reuse."""
     folder = VersionedFolder(run.spark, f"{run.output}/models/{name}", run.run_id)
 
     def load_or_fit() -> TreeModel:
+        if earlier := run.settings.models.reuse_from:
+            return trees.load_forest(VersionedFolder(run.spark, f"{earlier}/models/{name}"))
         if folder.written_by_this_run():
             return trees.load_forest(folder)
         forest = trees.save_forest(fit(), folder)

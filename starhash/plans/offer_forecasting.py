@@ -14,6 +14,7 @@ from starhash.operators.monitoring import OFFER_SLOT
 from starhash.plans.forecasting import BY_PERIOD, DATASET_SCHEMA, saved_forest
 from starhash.plans.run import Run
 from starhash.plans.stage import stage
+from starhash.sources.tables import Table
 from starhash.vocabulary import CALIBRATION, TRANSACTIONS
 
 
@@ -36,6 +37,8 @@ def offer_forecast_features(run: Run) -> DataFrame:
 @stage("offer_code string, revenue_scale double, transactions_scale double")
 def offer_scales(run: Run) -> DataFrame:
     """Part of the offer model: later scoring needs these scales beside the saved forest."""
+    if earlier := run.settings.models.reuse_from:
+        return Table(run.spark, f"{earlier}/{offer_scales.name}").read()
     return offer_scaling.fit_scales(offer_forecast_features(run))
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
@@ -15,17 +17,21 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def children(self) -> list[str]:
-        """The names in this folder; none if it is absent."""
+    def numbered(self, prefix: str) -> list[int]:
+        """The numbers N of this folder's entries ``<prefix>N``, in order; none if it is absent."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+        # One text, {path,path}: fetching entries one by one costs three round trips each.
+        entries = self._fs.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(map(int, re.findall(rf"/{re.escape(prefix)}(\d+)[,}}]", listing)))
 
     def size(self) -> int:
         """The bytes in all files at or below this path."""
@@ -41,7 +47,7 @@ class Location:
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
-            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+            return self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 
@@ -56,6 +62,9 @@ class Location:
         if not self._fs.rename(draft, self._path):
             raise OSError(f"Could not create {self._path.toString()}")
 
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self._jvm, class_name)
+
     def _matches(self) -> list:
         return list(self._fs.globStatus(self._path) or ())
 

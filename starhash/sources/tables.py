@@ -20,6 +20,7 @@ VERSION = "version"
 DELETED = "is_deleted"
 MAX_UPSERT_VERSIONS = 20
 
+_NO_TABLE = {"parts": [], "key": []}
 _WRITE_OPTIONS = {"json": {"ignoreNullFields": "false"}}
 _READ_OPTIONS = {"json": {"mode": "FAILFAST"}, "text": {"wholetext": "true"}}
 
@@ -34,14 +35,13 @@ class VersionedFolder:
         self.spark = spark
         self.path = path.rstrip("/")
         self.run_id = run_id
-        self._newest_seen = 0
 
     def version_path(self, number: int) -> str:
         return f"{self.path}/{VERSION}={number}"
 
     def manifest(self) -> dict | None:
         """The manifest of the newest complete version, if there is one."""
-        for number in range(self._newest(), 0, -1):
+        for number in reversed(self._versions()):
             file = self._manifest_file(number)
             if file.exists():
                 return json.loads(file.read_text())
@@ -56,7 +56,7 @@ class VersionedFolder:
 
     def next_version(self) -> int:
         """A number that no write has used, not even one that stopped half way."""
-        return self._newest() + 1
+        return max(self._versions(), default=0) + 1
 
     def commit(self, number: int, **notes: object) -> None:
         """Make a fully written version the current one."""
@@ -67,15 +67,7 @@ class VersionedFolder:
         return Location(self.spark, f"{self.version_path(number)}/_manifest.json")
 
     def _versions(self) -> list[int]:
-        names = (name.partition("=") for name in Location(self.spark, self.path).children())
-        return sorted(int(number) for prefix, _, number in names if prefix == VERSION)
-
-    def _newest(self) -> int:
-        number = self._newest_seen or max(self._versions(), default=0)
-        while number and Location(self.spark, self.version_path(number + 1)).exists():
-            number += 1
-        self._newest_seen = number
-        return number
+        return Location(self.spark, self.path).numbered(f"{VERSION}=")
 
 
 class Table(VersionedFolder):
@@ -105,7 +97,10 @@ class Table(VersionedFolder):
 
     def append(self, rows: DataFrame, *, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add rows without touching the stored ones."""
-        return self._write(rows, self._parts(), partition_by)
+        layout = self.manifest() or _NO_TABLE
+        if layout["key"]:
+            raise ValueError(f"{self.path} is keyed by {layout['key']}; upsert into it instead.")
+        return self._write(rows, layout["parts"], partition_by)
 
     def upsert(
         self, changes: DataFrame, key: Sequence[str], *, partition_by: Sequence[str] = ()
@@ -115,11 +110,13 @@ class Table(VersionedFolder):
         Only the changes are written, and readers take the newest row of each key, so repeating
         an upsert is harmless. When the changes pile up they are first folded into one version.
         """
-        if len(self._parts()) >= MAX_UPSERT_VERSIONS:
+        parts = (self.manifest() or _NO_TABLE)["parts"]
+        if len(parts) >= MAX_UPSERT_VERSIONS:
             self.replace(self.read(), partition_by=partition_by)
+            parts = self._layout()["parts"]
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        return self._write(changes, self._parts(), partition_by, key=key)
+        return self._write(changes, parts, partition_by, key=key)
 
     def last_changes(self) -> DataFrame:
         """The rows that the latest write brought, deletions included."""
@@ -127,7 +124,7 @@ class Table(VersionedFolder):
         return self._load({**layout, "parts": layout["parts"][-1:], "key": []})
 
     def folders(self) -> list[str]:
-        """The folders that hold the current rows, for tools that read the files themselves."""
+        """The folders behind the table. Unless it takes upserts, any tool can read them as is."""
         return [self.version_path(number) for number in self._layout()["parts"]]
 
     def superseded(self) -> list[str]:
@@ -141,9 +138,6 @@ class Table(VersionedFolder):
             raise FileNotFoundError(f"There is no table at {self.path}")
         return manifest
 
-    def _parts(self) -> list[int]:
-        return (self.manifest() or {}).get("parts", [])
-
     def _write(
         self,
         rows: DataFrame,

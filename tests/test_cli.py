@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from starhash import Settings
+from starhash import Settings, Table
 from starhash.cli import main
 from starhash.functions.privacy import KEY_VARIABLE
+from tests.support import assert_same_rows, expected, rows_of
 
 
 @pytest.fixture
@@ -29,12 +30,28 @@ def test_validation_names_the_first_bad_line(folders, capsys):
     assert "|a.cdr|3|0|0|0|1|2|2|3|" in capsys.readouterr().out.replace(" ", "")
 
 
-def test_a_stream_follows_the_settings_file(folders, tmp_path, capsys):
+def test_loads_refreshes_and_saved_answers_leave_tables(spark, odd_dir, tmp_path):
+    places = ["--input", odd_dir, "--output", str(tmp_path)]
+    assert main(["load", *places]) == 0
+    assert main(["refresh", *places, "--since", "cdr_20260730"]) == 0
+    assert main(["query", "top_offers", *places[:2], "--save", str(tmp_path / "top")]) == 0
+    written = {
+        "loads/ledger": "incremental_ingest",
+        "loads/offers_daily": "offers_daily",
+        "top": "top_offers",
+    }
+    for path, name in written.items():
+        assert_same_rows(Table(spark, str(tmp_path / path)).read(), expected(name, odd_dir))
+
+
+def test_a_stream_follows_the_settings_and_keeps_rejected_lines(spark, folders, tmp_path, capsys):
     (tmp_path / "settings.toml").write_text("[clients]\nblocked_failures = 2\n")
     settings = ["--settings", str(tmp_path / "settings.toml")]
     assert main(["stream", "blocked_clients", *folders, *settings]) == 0
     shown = capsys.readouterr().out
     assert "2026-07-01 10:02:00" in shown and "555123" not in shown
+    rejected = spark.read.parquet(str(tmp_path / "out/live/blocked_clients_rejects"))
+    assert rows_of(rejected, "line_text") == [("broken",)]
 
 
 def test_refusals_end_with_a_message_and_a_status(folders, monkeypatch, capsys):

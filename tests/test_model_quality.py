@@ -6,7 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from starhash import Run
+from starhash import Run, Settings
+from starhash.config import ModelSettings
+from starhash.models import trees
 from starhash.operators import features
 from starhash.plans import forecasting, model_selection, offer_forecasting, offers
 from starhash.queries import clients, models
@@ -155,6 +157,14 @@ def test_every_offer_is_forecast_and_explained_even_without_calibration(spark, o
     assert (rows.lowering_feature == shares.sort_index(axis=1).idxmin(axis=1)).all()
 
 
+@pytest.mark.parametrize("job", [forecasting.forecast_slots, offer_forecasting.offer_forecasts])
+def test_a_later_run_forecasts_with_the_saved_models(spark, run, folder, monkeypatch, job):
+    wanted = job(run)
+    monkeypatch.delattr(trees, "fit_forest")
+    settings = Settings(models=ModelSettings(reuse_from=run.output))
+    assert_same_rows(job(Run.start(spark, folder, settings=settings)), wanted)
+
+
 def test_anomalies_are_the_unusual_offers_and_clients(spark, run, folder):
     scored = to_pandas(offers.offer_anomaly_scores(run)).merge(expected("offer_zscores", folder))
     distance = (scored.filter(like="z_") ** 2).sum(axis=1) ** 0.5

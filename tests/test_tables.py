@@ -69,6 +69,13 @@ def test_upserts_and_deletions_survive_folding(spark, table, monkeypatch):
         assert len(table.folders()) <= 3
 
 
+def test_appending_cannot_bring_back_rows_that_an_upsert_replaced(spark, table):
+    rows = frame(spark, [("a", 1)], SCHEMA)
+    table.upsert(rows, ["id"])
+    with pytest.raises(ValueError, match="keyed"):
+        table.append(rows)
+
+
 def test_reading_a_missing_table_says_so(table):
     with pytest.raises(FileNotFoundError):
         table.read()

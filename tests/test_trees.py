@@ -93,6 +93,18 @@ def test_the_forest_does_not_depend_on_row_order_or_partitions(rows, forest):
     assert rows_of(refitted.predict(rows, "p")) == rows_of(forest.predict(rows, "p"))
 
 
+def test_rounding_labels_costs_no_accuracy_even_beside_an_absurd_one(rows, monkeypatch):
+    spoiled = rows.withColumn("y", F.when(F.col("slot") == 0, 1e12).otherwise(F.col("y")))
+
+    def typical_miss() -> float:
+        predicted = trees.fit_forest(spoiled, INPUTS, "y", SETTINGS).predict(rows, "p")
+        return predicted.agg(F.median(F.abs(F.col("p") - F.col("y")))).first()[0]
+
+    with_rounding = typical_miss()
+    monkeypatch.setattr(trees, "_label_step", lambda *_: 2.0**-80)
+    assert with_rounding == pytest.approx(typical_miss(), rel=0.05)
+
+
 def test_a_saved_forest_predicts_the_same_after_loading(rows, forest, folder):
     loaded = trees.load_forest(folder)
     assert loaded.training == {"rows": 300, "from": "0", "to": "299"}

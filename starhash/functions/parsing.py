@@ -23,6 +23,7 @@ _TIME = rf"\A{_DATE} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 _NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
 _TYPE_BY_MESSAGE = {CONSULTATION_MESSAGE: CONSULTATION, SUCCESS_MESSAGE: SUCCESS, "": UNKNOWN}
+_TYPES = [CONSULTATION, SUCCESS, FAILURE, UNKNOWN]
 
 
 def timestamp(text: Column) -> Column:
@@ -45,16 +46,21 @@ def whole(value: Column) -> Column:
     return F.when((value % 1 == 0) & value.between(-(2**31), 2**31 - 1), value.try_cast("int"))
 
 
-def event_type(msg: Column) -> Column:
-    """Classify a record by its exact message; every message not known otherwise is a failure."""
-    result = F.when(msg.isNull(), UNKNOWN)
+def type_code(msg: Column) -> Column:
+    """A record's event type as a small number. Any message not known otherwise is a failure."""
+    code = F.when(msg.isNull(), _TYPES.index(UNKNOWN))
     for message, label in _TYPE_BY_MESSAGE.items():
-        result = result.when(msg == message, label)
-    return result.otherwise(FAILURE)
+        code = code.when(msg == message, _TYPES.index(label))
+    return code.otherwise(_TYPES.index(FAILURE))
+
+
+def event_type(code: Column) -> Column:
+    """The label behind a ``type_code``."""
+    return F.lit(_TYPES)[code]
 
 
 def has_event_type(msg: Column, types: Collection[str]) -> Column:
-    """``event_type(msg) in types``, in a form that file scans can apply themselves."""
+    """Whether a message means one of these types, in a form that file scans can apply."""
     wanted = [message for message, label in _TYPE_BY_MESSAGE.items() if label in types]
     unwanted = [message for message in _TYPE_BY_MESSAGE if message not in wanted]
     matches = ~msg.isin(unwanted) if FAILURE in types else msg.isin(wanted)

@@ -32,7 +32,7 @@ def fill_missing(records: DataFrame) -> DataFrame:
 
 
 def parse_fields(records: DataFrame) -> DataFrame:
-    """Give the time, price and result code their types; what cannot be read becomes null."""
+    """Type the time, price and result code, with null for junk, and add the ``type_code``."""
     numbers = {name: parsing.number(F.col(name)) for name in _NUMERIC_FIELDS}
     return (
         computed_once(records, "event_time", parsing.timestamp(F.col("event_time")))
@@ -41,6 +41,7 @@ def parse_fields(records: DataFrame) -> DataFrame:
             {
                 "price": parsing.finite(F.col("price")),
                 "result_code": parsing.whole(F.col("result_code")),
+                "type_code": parsing.type_code(F.col("msg")),
             }
         )
     )
@@ -53,20 +54,22 @@ def with_digest(records: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def comparable_records(records: DataFrame, columns: Collection[str]) -> DataFrame:
-    """Typed records with a valid time, cut down to the time, the message and ``columns``.
+    """Typed records with a valid time, cut down to the time, the type and ``columns``.
 
     Two rows are equal when their raw records were: the fields left out, and the spelling of the
     two numbers, live on in the digest. That halves the shuffle that removes repeats, and keeps
     free text of any length out of it.
     """
-    kept = list(dict.fromkeys(("event_time", "msg", *columns)))
+    kept = list(dict.fromkeys(("event_time", *columns)))
     digested = [name for name in RAW_FIELDS if name in _NUMERIC_FIELDS or name not in kept]
     typed = parse_fields(with_digest(fill_missing(records), digested))
-    return typed.where(F.col("event_time").isNotNull()).select(*kept, *DIGEST)
+    return typed.where(F.col("event_time").isNotNull()).select(*kept, "type_code", *DIGEST)
 
 
 def with_event_type(records: DataFrame) -> DataFrame:
-    return records.withColumn("event_type", parsing.event_type(F.col("msg")))
+    """Spell the ``type_code`` out as ``event_type``."""
+    label = parsing.event_type(F.col("type_code"))
+    return records.withColumn("event_type", label).drop("type_code")
 
 
 def records_of_type(records: DataFrame, types: Collection[str] | None) -> DataFrame:
@@ -97,7 +100,7 @@ def first_deliveries(records: DataFrame, key: HashKey) -> DataFrame:
     typed = comparable_records(records, ("source_file", *RAW_FIELDS))
     digest = pseudonym(records.sparkSession, F.concat_ws(" ", *DIGEST), key)
     record_id = F.unhex(F.substring(digest, 1, 32)).alias("record_id")
-    record = F.struct("source_file", *RAW_FIELDS).alias("record")
+    record = F.struct("source_file", *RAW_FIELDS, "type_code").alias("record")
     identified = with_digest(typed, (*RAW_FIELDS, *DIGEST)).select(record_id, record)
     first = identified.groupBy("record_id").agg(F.min("record").alias("record"))
     return first.select("record_id", "record.*")

@@ -144,5 +144,5 @@ class Run:
         records = cleaning.records_of_type(self.inputs.records(), only)
         if "error_description" not in columns:
             return cleaning.distinct_events(records, fields)
-        events = cleaning.distinct_events(records, [*fields, "result_code"])
+        events = cleaning.distinct_events(records, [*fields, "result_code", "msg"])
         return cleaning.with_error_description(events, self.inputs.error_codes())

@@ -51,7 +51,9 @@ def test_the_scan_filter_agrees_with_the_event_type(spark):
     choices = [c for size in (1, 2, 3, 4) for c in combinations(set(types.values()), size)]
     msg = F.col("msg")
     rows = frame(spark, [(text,) for text in types], "msg string").select(
-        msg, parsing.event_type(msg), F.array(*[parsing.has_event_type(msg, c) for c in choices])
+        msg,
+        parsing.event_type(parsing.type_code(msg)),
+        F.array(*[parsing.has_event_type(msg, choice) for choice in choices]),
     )
     for text, kind, matches in rows.collect():
         assert kind == types[text]

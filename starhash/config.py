@@ -9,7 +9,7 @@ from pathlib import Path
 
 @dataclass(frozen=True)
 class OfferRules:
-    """When an offer can be judged, and what counts as good or bad for it."""
+    """When an offer can be assessed, and what counts as good or bad for it."""
 
     min_transactions: int = 1000
     min_days: int = 10
@@ -52,7 +52,7 @@ class AlertRules:
         if self.describe_at not in ("slot", "target_slot"):
             raise ValueError("describe_at must be 'slot' or 'target_slot'")
 
-    def revenue_threshold(self) -> float:
+    def require_threshold(self) -> float:
         """The revenue threshold in percent; alerting refuses to run until one is chosen."""
         if self.revenue_gap_pct is None:
             raise ValueError(
@@ -64,7 +64,7 @@ class AlertRules:
 
 @dataclass(frozen=True)
 class Periods:
-    """The evaluation protocol: what models may learn from and what they are judged on.
+    """The evaluation protocol: what models may learn from and what they are tested on.
 
     ``incidents`` are inclusive (start, end) pairs that no model sees. Offer trends ignore
     ``incident_days``. ``as_of`` dates the published summaries. ``purge`` leaves out calibration

@@ -19,7 +19,7 @@ CAUSE_COLUMNS = ("dominant_cause", "cause_share_pct")
 NO_CAUSE = {"failures": 0, "dominant_cause": NO_FAILURE, "cause_share_pct": 0.0}
 
 
-def assess(forecasts: DataFrame, rules: AlertRules) -> DataFrame:
+def assess(forecasts: DataFrame, rules: AlertRules, revenue_only: bool = False) -> DataFrame:
     """Add ``revenue_gap_pct`` and the ``alert_type``, which is null for a quiet slot.
 
     Revenue alerts go both ways, but not against a forecast so small that any sale would be a huge
@@ -27,8 +27,8 @@ def assess(forecasts: DataFrame, rules: AlertRules) -> DataFrame:
     """
     comparable = F.col("revenue_forecast") > rules.min_forecast
     gap_pct = F.when(comparable, exact.percent(exact.ratio("revenue_gap", "revenue_forecast")))
-    revenue = F.abs("revenue_gap_pct") >= rules.revenue_threshold()
-    rate = F.col("failure_rate_gap") >= rules.failure_rate_gap
+    revenue = F.abs("revenue_gap_pct") >= rules.require_threshold()
+    rate = F.lit(False) if revenue_only else F.col("failure_rate_gap") >= rules.failure_rate_gap
     kind = F.when(revenue & rate, DOUBLE_ALERT).when(revenue, REVENUE_ALERT).when(rate, RATE_ALERT)
     measured = forecasts.withColumn("revenue_gap_pct", gap_pct.otherwise(0.0))
     return measured.withColumn("alert_type", kind)
@@ -38,10 +38,6 @@ def is_raised() -> Column:
     return F.col("alert_type").isNotNull()
 
 
-def is_revenue_alert() -> Column:
-    return F.col("alert_type").isin(REVENUE_ALERT, DOUBLE_ALERT)
-
-
 def compare(slots: DataFrame, rules: AlertRules) -> DataFrame:
     """Assess slots whose own ``revenue`` and ``failure_rate`` stand beside their forecasts."""
     columns = {}
@@ -97,14 +93,14 @@ def summarise(assessed: DataFrame) -> DataFrame:
         F.count_if(kind == RATE_ALERT).alias("rate_alerts"),
         F.count_if(kind == DOUBLE_ALERT).alias("both_alerts"),
         (alerts * times.SLOT_HOURS).alias("alert_hours"),
-        cumulated_gap(is_raised()).alias("cumulated_gap"),
+        cumulated_gap().alias("cumulated_gap"),
         F.sum("revenue_outside").alias("outside_slots"),
     )
 
 
-def cumulated_gap(counted: Column) -> Column:
-    """Aggregate: the signed sum of the counted slots' revenue gaps."""
-    return exact.money(F.sum(F.when(counted, exact.figure("revenue_gap"))))
+def cumulated_gap() -> Column:
+    """Aggregate over assessed slots: the signed sum of the alerts' revenue gaps."""
+    return exact.money(F.sum(F.when(is_raised(), exact.figure("revenue_gap"))))
 
 
 def _join_slot(

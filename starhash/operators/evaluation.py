@@ -1,4 +1,4 @@
-"""Time folds, error measures and gap statistics for judging forecasts.
+"""Time folds, error measures and gap statistics for scoring forecasts.
 
 Folds and exact percentiles are taken over the service-wide series, which has 48 rows a day.
 """

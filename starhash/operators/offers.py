@@ -38,7 +38,7 @@ _COUNTS = ("transactions", "successes", "failures")
 
 
 def is_reliable(transactions: Column, active_days: Column, rules: OfferRules) -> Column:
-    """Whether there is enough data to judge an offer."""
+    """Whether there is enough data to assess an offer."""
     return (transactions >= rules.min_transactions) & (active_days >= rules.min_days)
 
 
@@ -107,7 +107,7 @@ def profiles(
 
 
 def ranking(offer_profiles: DataFrame) -> DataFrame:
-    """Whole-period totals, with the flag for offers that can be judged."""
+    """Whole-period totals, with the flag for offers that can be assessed."""
     return offer_profiles.select(
         *OFFER, "revenue", *_COUNTS, "active_days", "success_rate", "reliable"
     )
@@ -195,7 +195,7 @@ def trend_lists(offer_trend: DataFrame) -> DataFrame:
 
 
 def usability() -> list[Column]:
-    """Aggregates over profiles: how many offers can be judged, and how many are left out."""
+    """Aggregates over profiles: how many offers can be assessed, and how many are left out."""
     has_trend = F.col("normal_days") > 0
     is_indexed = F.col("reliable") & F.col("trend_reliable")
     return [

@@ -30,11 +30,11 @@ def incident_report(
     ``forecasts`` are those of the incident, with ``revenue_outside``. The report has at most one
     line for each of their half hours, plus eight.
     """
-    assessed = alerts.assess(forecasts, rules)
+    assessed = alerts.assess(forecasts, rules, revenue_only=True)
     leading = importance.where((F.col("series") == "revenue") & (F.col("importance_rank") == 1))
     best = (*offers.OFFER, _whole("score"))
     details = {
-        "alert": assessed.where(alerts.is_revenue_alert()).select("slot", _alert_line()),
+        "alert": assessed.where(alerts.is_raised()).select("slot", _alert_line()),
         "main_factor": leading.select(_line("The revenue forecast depends most on %s.", "feature")),
         "best_revenue": offers.leaderboard(ranking, "revenue", 1).select(
             _line("Highest revenue: offer %s (%s) with %s.", *best)
@@ -51,14 +51,14 @@ def incident_report(
 
 
 def _overview(assessed: DataFrame, rules: AlertRules) -> DataFrame:
-    raised, outside = F.count_if(alerts.is_revenue_alert()), F.sum("revenue_outside")
-    gap = _whole(alerts.cumulated_gap(alerts.is_revenue_alert()))
+    raised, outside = F.count_if(alerts.is_raised()), F.sum("revenue_outside")
+    gap = _whole(alerts.cumulated_gap())
     hours = raised * times.SLOT_HOURS
     warning = "Caution: %s revenue forecasts rest on inputs outside the range seen in training."
     texts = {
         "title": F.lit("Incident report"),
         "threshold": F.lit(
-            f"A half hour is in alert when revenue is {rules.revenue_threshold()}% or more "
+            f"A half hour is in alert when revenue is {rules.require_threshold()}% or more "
             "away from its forecast."
         ),
         "alert_count": _line("Alerts: %s of %s slots, %.1f hours.", raised, F.count("*"), hours),

@@ -22,7 +22,7 @@ VERDICTS = (BLANK, *REJECTIONS, ACCEPTED)
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add the nine raw fields, ``field_count`` and a ``verdict`` to rows with a ``line_text``.
 
-    Each line is judged alone, so an unclosed quote never swallows the lines after it.
+    Each line is checked alone, so an unclosed quote never swallows the lines after it.
     """
     line, fields = F.col("line"), F.col("fields")
     values = {name: line_format.field_value(fields, i) for i, name in enumerate(RAW_FIELDS)}
@@ -35,8 +35,8 @@ def split_lines(lines: DataFrame) -> DataFrame:
     )
     trimmed = lines.withColumn("line", line_format.without_carriage_return(F.col("line_text")))
     split = computed_once(trimmed, "fields", line_format.split_fields(line))
-    judged = computed_once(split, "verdict", verdict)
-    return judged.withColumns({**values, "field_count": F.size(fields)}).drop("line", "fields")
+    checked = computed_once(split, "verdict", verdict)
+    return checked.withColumns({**values, "field_count": F.size(fields)}).drop("line", "fields")
 
 
 def whole_records(split: DataFrame) -> DataFrame:

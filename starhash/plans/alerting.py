@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhash.models import shapley
 from starhash.operators import alerts, features, forecasts, report
 from starhash.plans import forecasting
 from starhash.plans.clients import client_impact_slots
@@ -16,19 +15,12 @@ from starhash.plans.run import Run
 from starhash.plans.stage import stage
 from starhash.sources.inputs import ALERT_FIELDS
 from starhash.sources.tables import Table
-from starhash.vocabulary import (
-    BLIND_TEST,
-    CALIBRATION,
-    DOUBLE_ALERT,
-    KNOWN_INCIDENT,
-    RATE_ALERT,
-    REVENUE_ALERT,
-)
+from starhash.vocabulary import BLIND_TEST, DOUBLE_ALERT, KNOWN_INCIDENT, RATE_ALERT, REVENUE_ALERT
 
 
 def alert_inputs(run: Run) -> list[DataFrame]:
     """The forecast dataset, slot causes and client impact. Refuses to run without a threshold."""
-    run.settings.alerts.revenue_threshold()
+    run.settings.alerts.require_threshold()
     stages = [forecast_dataset, slot_causes, client_impact_slots]
     return run.from_one_scan(stages, "price", "subscriber", "error_description")
 
@@ -47,7 +39,8 @@ def alerts_incident(run: Run) -> DataFrame:
     """Revenue alerts over the known incident, with their client impact and cause."""
     rules = run.settings.alerts
     dataset, causes, clients = alert_inputs(run)
-    raised = alerts.assess(_incident_forecasts(run, dataset), rules).where(alerts.is_raised())
+    assessed = alerts.assess(_incident_forecasts(run, dataset), rules, revenue_only=True)
+    raised = assessed.where(alerts.is_raised())
     return alerts.with_clients(alerts.with_cause(raised, causes, rules), clients, rules)
 
 
@@ -61,7 +54,7 @@ def alerts_incident(run: Run) -> DataFrame:
 def alerts_blind(run: Run) -> DataFrame:
     """Revenue and failure-rate alerts after the cutoff; reports how many of each type."""
     rules = run.settings.alerts
-    rules.revenue_threshold()
+    rules.require_threshold()
     _, causes = run.from_one_scan([forecast_dataset, slot_causes], "price", "error_description")
     blind = features.in_period(forecasting.forecast_slots.rows(run), BLIND_TEST)
     raised = alerts.assess(blind, rules).where(alerts.is_raised())
@@ -93,11 +86,10 @@ def upsert_alerts(run: Run, table: Table, new: DataFrame) -> DataFrame:
 @stage("line_no int, section string, slot timestamp, line_text string")
 def incident_report(run: Run) -> DataFrame:
     """The numbered lines of the report on the known incident."""
-    run.settings.alerts.revenue_threshold()
+    run.settings.alerts.require_threshold()
     dataset, ranking = run.from_one_scan([forecast_dataset, offers_ranking], "offer", "price")
     incident = _incident_forecasts(run, features.flag_outside(dataset, ["revenue"]))
-    explained = features.in_period(forecasting.contributions(run, "revenue"), CALIBRATION)
-    importance = shapley.importance(explained)
+    importance = forecasting.series_importance(run, "revenue")
     return report.incident_report(incident, importance, ranking, run.settings.alerts)
 
 
@@ -113,7 +105,5 @@ def report_file(run: Run) -> DataFrame:
 
 
 def _incident_forecasts(run: Run, dataset: DataFrame) -> DataFrame:
-    """The known incident is judged on revenue alone."""
     forest = forecasting.series_forest(run, "revenue")
-    predicted = forecasting.revenue_forecasts(forest, features.in_period(dataset, KNOWN_INCIDENT))
-    return predicted.withColumn("failure_rate_gap", F.lit(None).cast("double"))
+    return forecasting.revenue_forecasts(forest, features.in_period(dataset, KNOWN_INCIDENT))

@@ -30,7 +30,7 @@ def load_deliveries(run: Run, records: DataFrame) -> DataFrame:
     Each step skips what is already stored and the ledger is written last, so a load that stopped
     anywhere is completed by the next one. Only the dates that the deliveries touch are read.
     """
-    run.require_hash_key()
+    run.require_same_hash_key()
     ledger = run.table(LOAD_LEDGER)
     pending = _not_in(records, ledger)
     day = F.to_date(parsing.timestamp(F.col("event_time"))).alias("event_date")
@@ -105,7 +105,7 @@ def _add_events(run: Run, batch: DataFrame, dates: list) -> DataFrame:
 def _add_rejected(run: Run, batch: DataFrame) -> DataFrame:
     table = run.table(LOAD_QUARANTINE)
     rejected = cleaning.invalid_records(batch, run.require_hash_key())
-    return table.append(_not_in(rejected, table))
+    return table.append(_not_in(rejected, table).hint("rebalance"))
 
 
 def _ledger_rows(arrivals: DataFrame, events: DataFrame) -> DataFrame:

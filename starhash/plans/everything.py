@@ -43,7 +43,7 @@ def run_all(
     settings continues with the unfinished stages; after a completed run it starts afresh.
     """
     run = Run.start(spark, input_folder, output_folder, settings, key)
-    settings.alerts.revenue_threshold()
+    settings.alerts.require_threshold()
     run = replace(run, run_id=_run_id(run, record_files), write_every_stage=True)
 
     events = ingest.ingest_files(run, record_files) if record_files else ingest.clean_events(run)

@@ -16,8 +16,8 @@ from starhash.models.trees import TreeModel
 from starhash.operators import evaluation, features, forecasts, merging
 from starhash.plans.indicators import slot_series
 from starhash.plans.run import Run
-from starhash.plans.stage import stage
-from starhash.sources.tables import VersionedFolder
+from starhash.plans.stage import as_declared, stage
+from starhash.sources.tables import Table, VersionedFolder
 from starhash.vocabulary import CALIBRATION, SERIES
 
 
@@ -34,6 +34,9 @@ DATASET_SCHEMA = (
 )
 FORECAST_SCHEMA = f"{_ROW_FIELDS}, {_per_series('actual double', 'forecast double', 'gap double')}"
 OUTSIDE_FIELDS = _per_series("outside int", "outside_features string")
+IMPORTANCE_SCHEMA = (
+    "series string, feature string, importance double, importance_rank int, rows_explained bigint"
+)
 
 
 @stage(DATASET_SCHEMA, partition_by=BY_PERIOD, figures=features.period_extents)
@@ -107,14 +110,19 @@ def shap_values(run: Run) -> DataFrame:
     return merging.stack(for_each_series(run, contributions), "series")
 
 
-@stage(
-    "series string, feature string, importance double, importance_rank int, rows_explained bigint",
-    partition_by=("series",),
-)
+def series_importance(run: Run, series: str) -> DataFrame:
+    """Write one model's inputs, the most important first."""
+
+    def write(table: Table) -> DataFrame:
+        ranked = shapley.importance(features.in_period(contributions(run, series), CALIBRATION))
+        ordered = ranked.coalesce(1).sortWithinPartitions("importance_rank")
+        return table.replace(as_declared(ordered, IMPORTANCE_SCHEMA))
+
+    return run.write_once(f"shap_importance/{series}", write)
+
+
 def shap_importance(run: Run) -> DataFrame:
-    """Each model's inputs, the most important first."""
-    ranked = shapley.importance(features.in_period(shap_values(run), CALIBRATION))
-    return ranked.sortWithinPartitions("series", "importance_rank")
+    return merging.stack(for_each_series(run, series_importance), "series")
 
 
 @stage(

@@ -33,16 +33,11 @@ def clean_events(run: Run) -> DataFrame:
     Records with an invalid time go to quarantine. Nothing is published if hashing merged two
     subscribers into one pseudonym.
     """
-    key, records = run.require_hash_key(), run.inputs.records()
-
-    def count_subscribers(run: Run) -> None:
-        counts = audits.subscriber_counts(records, key).first()
-        run.report("subscribers", counts.asDict())
-        if counts.subscribers_before != counts.subscribers_after:
-            raise CheckFailed(f"Hashing merged subscribers: {counts}")
+    run.require_hash_key()
+    records = run.inputs.records()
 
     def audit(_: object) -> None:
-        run.once("audit", lambda: run.side_by_side(quarantined_records, count_subscribers))
+        run.once("audit", lambda: run.side_by_side(quarantined_records, _check_subscribers))
 
     def write(table: Table) -> DataFrame:
         # The audit runs while the events are written; as their check, it holds back the commit.
@@ -57,7 +52,7 @@ def clean_events(run: Run) -> DataFrame:
 def quarantined_records(run: Run) -> DataFrame:
     """The records whose time is invalid, with pseudonyms, for someone to look into."""
     rejected = cleaning.invalid_records(run.inputs.records(), run.require_hash_key())
-    return run.write_once(REJECTED_RECORDS, lambda table: table.replace(rejected))
+    return run.write_once(REJECTED_RECORDS, lambda table: table.replace(rejected.hint("rebalance")))
 
 
 def ingest_files(run: Run, path: str, strict: bool = False) -> DataFrame:
@@ -105,6 +100,13 @@ def by_date(events: DataFrame) -> DataFrame:
     return events.select("*", times.event_date()).hint("rebalance", "event_date")
 
 
+def _check_subscribers(run: Run) -> None:
+    counts = audits.subscriber_counts(run.inputs.records(), run.require_hash_key()).first()
+    run.report("subscribers", counts.asDict())
+    if counts.subscribers_before != counts.subscribers_after:
+        raise CheckFailed(f"Hashing merged subscribers: {counts}")
+
+
 def _write_events(
     run: Run, table: Table, records: DataFrame, check: Callable[[DataFrame], None] | None = None
 ) -> tuple[DataFrame, int]:

@@ -19,7 +19,7 @@ from starhash.operators import cleaning
 from starhash.session import concurrently, prepare, widen_shuffles
 from starhash.sources.inputs import Inputs
 from starhash.sources.storage import Location, scratch_folder
-from starhash.sources.tables import Table
+from starhash.sources.tables import Table, VersionedFolder
 from starhash.vocabulary import RAW_FIELDS
 
 T = TypeVar("T")
@@ -67,6 +67,15 @@ class Run:
         """The key given to the run, else the environment's. Raises if there is none."""
         return self.key or HashKey.from_environment()
 
+    def require_same_hash_key(self) -> HashKey:
+        """The key for adding to tables of earlier runs. Another key would split every client."""
+        key, record = self.require_hash_key(), VersionedFolder(self.spark, f"{self.output}/key")
+        if not record.exists():
+            record.commit(record.next_version(), fingerprint=key.fingerprint())
+        if record.manifest()["fingerprint"] != key.fingerprint():
+            raise ValueError(f"The tables in {self.output} were started with another hash key.")
+        return key
+
     def over(self, clean_events: DataFrame) -> Run:
         """The same run, with its jobs reading a clean event table instead of raw records."""
         return replace(self, _events=clean_events, _pseudonymised=True)

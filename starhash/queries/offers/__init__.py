@@ -31,7 +31,7 @@ def offers_daily_refresh(
 
 
 def offers_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole-period totals per offer, and whether there is enough data to judge it."""
+    """Whole-period totals per offer, and whether there is enough data to assess it."""
     return stages.offers_ranking(Run.start(spark, data_dir))
 
 

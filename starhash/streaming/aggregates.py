@@ -68,7 +68,7 @@ def blocked_clients(
     """Keep the list of blocked clients: enough failures add one, a success removes it for good."""
     transactions = cleaning.records_of_type(records, TRANSACTIONS)
     events = new_events(transactions, ["subscriber"], options)
-    events = cleaning.pseudonymise(events, run.require_hash_key())
+    events = cleaning.pseudonymise(events, run.require_same_hash_key())
     failing = F.col("failures") >= run.settings.clients.blocked_failures
     cleared = (F.col("successes") > 0).alias(DELETED)
     updates = clients.attempts(events).where(failing).select(*clients.BLOCKED_COLUMNS, cleared)
@@ -84,7 +84,7 @@ def slot_alerts(
     soon as further records disprove it. The typical day is computed at the first start only.
     """
     rules = run.settings.alerts
-    rules.revenue_threshold()
+    rules.require_threshold()
     expectations = run.table("typical_day")
     if not expectations.exists():
         expectations.replace(forecasts.typical_day(forecast_dataset.rows(run)))

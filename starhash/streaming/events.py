@@ -47,7 +47,7 @@ def clean_events(
     run: Run, records: DataFrame, options: StreamOptions = StreamOptions()
 ) -> LiveTable:
     """Append new events to a clean, pseudonymised table, and quarantine invalid times."""
-    key = run.require_hash_key()
+    key = run.require_same_hash_key()
     events = cleaning.pseudonymise(new_events(records, RAW_FIELDS, options), key)
     dated = _enriched(run, events).select("*", times.event_date())
     clean = append_to(run, "clean_events", dated, options, partition_by=["event_date"])

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from starhash import Run
+from starhash import HashKey, Run
 from starhash.plans import deliveries
 from starhash.vocabulary import EVENT_COLUMNS
 from tests.support import assert_same_rows, expected, frame, record, rows_of
@@ -38,6 +38,14 @@ def test_a_load_stopped_before_its_ledger_is_completed_by_the_next(spark, odd_di
     assert [table.manifest() for table in tables] == before
 
 
+def test_a_load_under_another_key_is_refused(spark, empty_dir):
+    first = Run.start(spark, empty_dir)
+    deliveries.load_deliveries(first, frame(spark, [record()]))
+    second = Run.start(spark, empty_dir, first.output, key=HashKey("another made-up key"))
+    with pytest.raises(ValueError, match="another hash key"):
+        deliveries.load_deliveries(second, frame(spark, [record(source_file="second.cdr")]))
+
+
 def test_a_refresh_writes_only_the_dates_with_new_transactions(spark, empty_dir):
     days = [f"2026-07-0{day} 10:00:00" for day in range(1, 5)]
     earlier = [record(day) for day in days[:3]]

@@ -128,8 +128,8 @@ def test_the_report_file_holds_the_lines_in_order(spark, history):
     assert list(lines.slot.dropna()) == list(raised.slot)
     assert f"{len(raised)} of " in texts["alert_count"]
     assert f" {round(raised.revenue_gap.sum())} " in texts["cumulated_gap"]
-    importance = history.read("shap_importance").set_index(["series", "importance_rank"])
-    assert importance.feature["revenue", 1] in texts["main_factor"]
+    importance = history.read("shap_importance/revenue").set_index("importance_rank")
+    assert importance.feature[1] in texts["main_factor"]
     assert "0450 (Twin)" in texts["best_volume"]
 
     (folder,) = Table(spark, str(history.output / "report_file")).folders()

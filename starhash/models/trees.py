@@ -22,6 +22,9 @@ from starhash.sources.tables import VersionedFolder
 TRAINING_ROWS_PER_TASK = 25_000
 MIN_FOREST_TASKS = 4
 
+# From fewer rows, Spark's bootstrap can draw an empty sample, whose tree then predicts 0.
+MIN_BOOTSTRAP_ROWS = 20
+
 
 class _ForestModel(RandomForestRegressionModel):
     """Wraps its trees for Python on demand. PySpark does so at once, which takes a second."""
@@ -129,6 +132,8 @@ def _fit(
     extent = {"rows": size, "from": first, "to": last}
     if size == 0:
         return TreeModel(None, tuple(inputs), extent)
+    if isinstance(estimator, RandomForestRegressor):
+        estimator.setBootstrap(size >= MIN_BOOTSTRAP_ROWS)
     step = _label_step(size, bits or 0)
     tasks = max(min_tasks, math.ceil(size / TRAINING_ROWS_PER_TASK))
     label = (F.rint(F.col(target) / step) * step).alias("label")

@@ -6,42 +6,58 @@ Folds and exact percentiles are taken over the service-wide series, which has 48
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhash.config import AlertRules
+from starhash.config import AlertRules, ModelSettings
 from starhash.functions import exact
-from starhash.operators import features
 from starhash.vocabulary import CALIBRATION, KNOWN_INCIDENT
 
+# Values of scheme.
+EXPANDING = "expanding"
+HOLDOUT = "holdout"
+
 QUARTILES = (25, 50, 75)
 GAP_PERCENTILES = (50, 75, 80, 85, 90, 95, 99)
 DROP_COUNTS = ("real_drops", "predicted_drops", "caught_drops")
 DROP_SCORES = ("drop_precision", "drop_recall", "drop_f1")
 
 
-def expanding_folds(dataset: DataFrame, folds: int) -> DataFrame:
-    """Each row once per ``fold`` that uses it, with ``is_test``; known incidents are left out.
+def assign_folds(dataset: DataFrame, settings: ModelSettings, *schemes: str) -> DataFrame:
+    """Each row once per ``scheme`` and ``fold`` that uses it, with ``is_test``.
 
-    The last ``folds`` equal stretches are tested in turn, each after training on all before it.
+    Known incidents are left out. Expanding folds test the last equal stretches in turn, each after
+    training on all before it. The holdout trains on the earlier share of calibration and tests on
+    the rest of it.
     """
-    numbered = _numbered(dataset.where(F.col("period_type") != KNOWN_INCIDENT))
-    position, width = F.col("position"), F.floor(F.col("length") / (folds + 1))
-    training_rows = F.col("length") - (folds + 1 - F.col("fold")) * width
-    return (
-        numbered.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds))))
-        .where((width > 0) & (position <= training_rows + width))
-        .withColumns({"scheme": F.lit("expanding"), "is_test": position > training_rows})
-    )
-
-
-def holdout(dataset: DataFrame, training_share: float) -> DataFrame:
-    """The calibration rows as one fold: the earlier share trains and the rest tests."""
-    training_rows = F.floor(F.col("length") * exact.constant(training_share))
-    return _numbered(features.in_period(dataset, CALIBRATION)).withColumns(
-        {"fold": F.lit(1), "scheme": F.lit("holdout"), "is_test": F.col("position") > training_rows}
+    in_time = Window.orderBy("slot")
+    whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = dataset.where(F.col("period_type") != KNOWN_INCIDENT).withColumns(
+        {
+            "position": F.row_number().over(in_time),
+            "all_rows": F.count("*").over(whole),
+            "calibration_rows": F.count_if(F.col("period_type") == CALIBRATION).over(whole),
+        }
     )
+    folds = settings.backtest_folds
+    length, calibration = F.col("all_rows"), F.col("calibration_rows")
+    ends = [length - (folds - fold) * F.floor(length / (folds + 1)) for fold in range(folds + 1)]
+    holdout_start = F.floor(calibration * exact.constant(settings.training_share))
+    cuts = {EXPANDING: pairwise(ends), HOLDOUT: [(holdout_start, calibration)]}
+    entries = [
+        F.struct(
+            F.lit(scheme).alias("scheme"),
+            F.lit(fold).alias("fold"),
+            (F.col("position") > last_trained).alias("is_test"),
+            ((F.col("position") <= last_tested) & (last_tested > last_trained)).alias("is_used"),
+        )
+        for scheme in schemes
+        for fold, (last_trained, last_tested) in enumerate(cuts[scheme], start=1)
+    ]
+    folded = numbered.select(*dataset.columns, F.inline(F.array(*entries)))
+    return folded.where("is_used").drop("is_used")
 
 
 def fold_extents(folded: DataFrame) -> DataFrame:
@@ -100,13 +116,13 @@ def drop_measures(drop_share: float) -> list[Column]:
     return [measure.alias(name) for measure, name in measures]
 
 
-def baseline_drop_detection(baseline: DataFrame, folds: int, drop_share: float) -> DataFrame:
+def baseline_drop_detection(baseline: DataFrame, settings: ModelSettings) -> DataFrame:
     """Per expanding fold: the revenue drops that a rounded forecast caught, and its mean miss."""
-    tested = expanding_folds(baseline, folds).where("is_test")
+    tested = assign_folds(baseline, settings, EXPANDING).where("is_test")
     named = tested.withColumnsRenamed({"revenue_actual": "actual", "revenue_forecast": "forecast"})
     mean_miss = exact.ratio(F.sum(F.abs(exact.figure("revenue_gap"))), F.count("*"))
     mae = exact.rounded(mean_miss, 2).alias("mae")
-    return named.groupBy("fold").agg(*drop_measures(drop_share), mae)
+    return named.groupBy("fold").agg(*drop_measures(settings.drop_share), mae)
 
 
 def backtest_scores(forecasts: DataFrame, drop_share: float) -> DataFrame:
@@ -154,11 +170,3 @@ def describe_misses(misses: DataFrame) -> DataFrame:
     }
     summary = misses.agg(*[value.alias(name) for name, value in statistics.items()])
     return summary.unpivot([], list(statistics), "statistic", "stat_value")
-
-
-def _numbered(rows: DataFrame) -> DataFrame:
-    in_time = Window.orderBy("slot")
-    whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.withColumns(
-        {"position": F.row_number().over(in_time), "length": F.count("*").over(whole)}
-    )

@@ -11,7 +11,6 @@ from starhash.models import smoothing, trees
 from starhash.models.trees import TreeModel
 from starhash.operators import evaluation, features, forecasts, merging
 from starhash.plans.forecasting import (
-    DATASET_SCHEMA,
     fit_series_forest,
     for_each_series,
     forecast_dataset,
@@ -19,6 +18,7 @@ from starhash.plans.forecasting import (
 )
 from starhash.plans.run import Run
 from starhash.plans.stage import stage
+from starhash.sources.storage import materialise
 from starhash.vocabulary import BLIND_TEST, CALIBRATION
 
 PREDICTION_COLUMNS = ("series", "slot", "target_slot", "actual", "forecast")
@@ -78,14 +78,6 @@ def compare_models(run: Run) -> DataFrame:
     return evaluation.round_columns(complete, mae=4, rmse=4, r2=4)
 
 
-@stage(f"scheme string, fold int, is_test boolean, {DATASET_SCHEMA}")
-def fold_rows(run: Run) -> DataFrame:
-    """The dataset's rows, once for each expanding fold and for the holdout."""
-    dataset, settings = forecast_dataset(run), run.settings.models
-    expanding = evaluation.expanding_folds(dataset, settings.backtest_folds)
-    return expanding.unionByName(evaluation.holdout(dataset, settings.training_share))
-
-
 @stage(
     """fold int, model string, test_start timestamp, test_end timestamp, test_rows bigint,
     real_drops bigint, mae double, rmse double, r2 double, drop_precision double,
@@ -93,20 +85,24 @@ def fold_rows(run: Run) -> DataFrame:
 )
 def backtest_scores(run: Run) -> DataFrame:
     """Revenue scores of forest and smoothing, both fitted anew on each expanding fold."""
-    folded = fold_rows(run).where(F.col("scheme") == "expanding")
+    dataset = forecast_dataset(run)
+    folded = evaluation.assign_folds(dataset, run.settings.models, evaluation.EXPANDING)
+    inputs = features.model_inputs("revenue")
+    folded = materialise(folded.select("fold", "is_test", "slot", "revenue_target", *inputs))
     tested = folded.where("is_test").withColumnRenamed("revenue_target", "actual")
 
+    def smoothing_folds(run: Run) -> DataFrame:
+        return materialise(tested.join(_smoothing_by_fold(run, folded), ["fold", "slot"]))
+
     def forest_fold(run: Run, fold: int) -> DataFrame:
         in_fold = F.col("fold") == fold
         forest = fit_series_forest(run, folded.where(in_fold & ~F.col("is_test")), "revenue")
         return forest.predict(tested.where(in_fold), "forecast")
 
     folds = range(1, run.settings.models.backtest_folds + 1)
-    forests = run.side_by_side(*[partial(forest_fold, fold=fold) for fold in folds])
-    predictions = {
-        "forest": reduce(DataFrame.unionByName, forests),
-        "smoothing": tested.join(_smoothing_by_fold(run, folded), ["fold", "slot"]),
-    }
+    fits = [partial(forest_fold, fold=fold) for fold in folds]
+    smoothed, *forests = run.side_by_side(smoothing_folds, *fits)
+    predictions = {"forest": reduce(DataFrame.unionByName, forests), "smoothing": smoothed}
     both = merging.stack(predictions, "model")
     return evaluation.backtest_scores(both, run.settings.models.drop_share)
 
@@ -120,8 +116,8 @@ def backtest_models(run: Run) -> DataFrame:
 
 def baseline_drop_detection(run: Run) -> DataFrame:
     """The day-earlier forecast's scores on the same folds."""
-    baseline, models = forecasts.baseline(forecast_dataset.rows(run)), run.settings.models
-    return evaluation.baseline_drop_detection(baseline, models.backtest_folds, models.drop_share)
+    baseline = forecasts.baseline(forecast_dataset.rows(run))
+    return evaluation.baseline_drop_detection(baseline, run.settings.models)
 
 
 def backtest_summary(run: Run) -> DataFrame:
@@ -134,7 +130,7 @@ def backtest_summary(run: Run) -> DataFrame:
 @stage("slot timestamp, revenue_actual double, revenue_forecast double, gap_pct double")
 def holdout_gaps(run: Run) -> DataFrame:
     """The misses of a revenue forest on the calibration rows that it was not shown."""
-    split = evaluation.holdout(forecast_dataset(run), run.settings.models.training_share)
+    split = evaluation.assign_folds(forecast_dataset(run), run.settings.models, evaluation.HOLDOUT)
     forest = fit_series_forest(run, split.where(~F.col("is_test")), "revenue")
     predicted = revenue_forecasts(forest, split.where("is_test"))
     return evaluation.revenue_misses(predicted, run.settings.alerts)

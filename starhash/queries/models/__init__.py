@@ -32,7 +32,9 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes and time ranges of the expanding backtest folds and of the holdout."""
-    return evaluation.fold_extents(jobs.fold_rows.rows(Run.start(spark, data_dir)))
+    run, schemes = Run.start(spark, data_dir), (evaluation.EXPANDING, evaluation.HOLDOUT)
+    folded = evaluation.assign_folds(forecast_dataset.rows(run), run.settings.models, *schemes)
+    return evaluation.fold_extents(folded)
 
 
 def backtest_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +62,7 @@ def baseline_drop_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of the day-earlier forecast's revenue misses in normal times."""
     run = Run.start(spark, data_dir)
-    split = evaluation.holdout(_baseline(run), run.settings.models.training_share)
+    split = evaluation.assign_folds(_baseline(run), run.settings.models, evaluation.HOLDOUT)
     misses = evaluation.revenue_misses(split.where("is_test"), run.settings.alerts)
     return evaluation.describe_misses(misses)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from starhash.config import Periods
+from starhash.config import ModelSettings, Periods
 from starhash.operators import evaluation, features, indicators
 from tests.support import assert_same_rows, frame, half_hours, rows_of, to_pandas
 
@@ -63,7 +63,8 @@ def test_gaps_longer_than_a_chunk_are_filled_whole(spark):
 @pytest.mark.parametrize(("size", "wanted"), [(5, []), (20, [(n, 3) for n in (5, 8, 11, 14, 17)])])
 def test_expanding_folds_end_with_the_data(spark, size, wanted):
     rows = [(slot, "calibration") for slot in half_hours(size)]
-    folded = evaluation.expanding_folds(frame(spark, rows, "slot timestamp, period_type string"), 5)
+    dataset = frame(spark, rows, "slot timestamp, period_type string")
+    folded = evaluation.assign_folds(dataset, ModelSettings(), evaluation.EXPANDING)
     assert rows_of(evaluation.fold_extents(folded), "train_rows", "test_rows") == wanted
 
 

@@ -38,6 +38,16 @@ def event_date() -> Column:
     return F.to_date("event_time").alias("event_date")
 
 
+def distinct_dates(time: Column | str) -> Column:
+    """Aggregate: the different dates as text, which Python handles safely whatever the year."""
+    return F.collect_set(F.to_date(time)).cast("array<string>")
+
+
+def on_dates(dates: Iterable[str]) -> Column:
+    """Whether ``event_date`` is one of these; scans use it to skip the other dates."""
+    return F.col("event_date").isin([F.lit(str(date)).cast("date") for date in dates])
+
+
 def iso_text(time: Column | str) -> Column:
     """A time as it appears in document ids and JSON documents."""
     return F.date_format(time, "yyyy-MM-dd'T'HH:mm:ss")

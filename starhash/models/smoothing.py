@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from itertools import product
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from starhash.functions import times
@@ -29,9 +30,14 @@ SERIES_GRID = np.array(
 OFFER_GRID = np.array(list(product((0.05, 0.2, 0.5), (0.0, 0.001), (0.05, 0.2))))
 
 _TIE = 1e-9
-_OFFER_FIT_SCHEMA = """
-    offer_code string, alpha double, beta double, gamma double, fit_sse double,
-    test_slots bigint, test_mae double, test_rmse double"""
+_OFFER_FIT = pa.schema(
+    {
+        "offer_code": pa.string(),
+        **dict.fromkeys(["alpha", "beta", "gamma", "fit_sse"], pa.float64()),
+        "test_slots": pa.int64(),
+        **dict.fromkeys(["test_mae", "test_rmse"], pa.float64()),
+    }
+)
 
 
 def forecast_next(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,19 +48,19 @@ def forecast_next(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     forecast. A series with less than two days to fit on gets none.
     """
 
-    def forecast(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values("slot")
-        training = np.flatnonzero(series["is_training"])
+    def forecast(series: pa.Table) -> pa.Table:
+        series = series.sort_by("slot")
+        training = np.flatnonzero(series["is_training"].to_numpy())
         foreseen = np.full(len(series), np.nan)
         if len(training) and training[-1] + 1 - training[0] >= MIN_FIT_ROWS:
             first, end = training[0], training[-1] + 1
-            values = series["value"].to_numpy(float)
+            values = series["value"].to_numpy()
             predictions = one_step_predictions(values[first:], *fit(values[first:end]))
             foreseen[end:] = predictions[end - first + 1 :, 0]
-        return series.assign(forecast=foreseen)
+        return series.append_column("forecast", pa.array(foreseen, mask=np.isnan(foreseen)))
 
     schema = StructType([*rows.schema]).add("forecast", "double")
-    return rows.groupBy(*keys).applyInPandas(forecast, schema)
+    return rows.groupBy(*keys).applyInArrow(forecast, schema)
 
 
 def fit_offers(offer_series: DataFrame, cutoff: str) -> DataFrame:
@@ -64,22 +70,22 @@ def fit_offers(offer_series: DataFrame, cutoff: str) -> DataFrame:
     are left out.
     """
 
-    def fit_offer(series: pd.DataFrame) -> pd.DataFrame:
-        fitted = int(series["is_training"].sum())
+    def fit_offer(series: pa.Table) -> pa.Table:
+        fitted = series["is_training"].to_numpy().sum()
         if fitted < MIN_OFFER_ROWS:
-            return pd.DataFrame()
-        first_day, values = np.split(series.sort_values("slot")["revenue"].to_numpy(), [SEASON])
+            return _OFFER_FIT.empty_table()
+        first_day, values = np.split(series.sort_by("slot")["revenue"].to_numpy(), [SEASON])
         errors = one_step_errors(values, state_of_day(first_day), OFFER_GRID)
         before, after = np.split(errors, [fitted - SEASON])
         best = _least_squares_column(before)
-        misses = pd.Series(after[:, best])
-        scores = len(misses), misses.abs().mean(), (misses**2).mean() ** 0.5
-        code, sse = series["offer_code"].iloc[0], before[:, best] @ before[:, best]
-        return pd.DataFrame([(code, *OFFER_GRID[best], sse, *scores)])
+        sse, misses = (before[:, best] ** 2).sum(), np.abs(after[:, best])
+        mae, rmse = (misses.mean(), np.sqrt((misses**2).mean())) if len(misses) else (None, None)
+        row = (series["offer_code"][0].as_py(), *OFFER_GRID[best], sse, len(misses), mae, rmse)
+        return pa.table([[value] for value in row], schema=_OFFER_FIT)
 
     is_training = (F.col("slot") <= times.moment(cutoff)).alias("is_training")
     marked = offer_series.select("offer_code", "slot", "revenue", is_training)
-    return marked.groupBy("offer_code").applyInPandas(fit_offer, _OFFER_FIT_SCHEMA)
+    return marked.groupBy("offer_code").applyInArrow(fit_offer, from_arrow_schema(_OFFER_FIT))
 
 
 def state_of_day(day: np.ndarray) -> np.ndarray:

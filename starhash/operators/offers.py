@@ -68,7 +68,7 @@ def profiles(
     compare the mean of the first ``trend_days`` with that of the last, or the first half of a
     shorter history with the rest. Changes are unrounded decimals.
     """
-    normal = ~F.col("event_date").isin([F.lit(day).cast("date") for day in periods.incident_days])
+    normal = ~times.on_dates(periods.incident_days)
     history = Window.partitionBy(*keys)
     length = F.count_if(normal).over(history)
     position = F.when(normal, F.count_if(normal).over(history.orderBy("event_date")))

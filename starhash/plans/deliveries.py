@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhash.functions import parsing
+from starhash.functions import parsing, times
 from starhash.operators import cleaning, merging, offers
 from starhash.plans.ingest import by_date
 from starhash.plans.run import Run
@@ -36,7 +36,8 @@ def load_deliveries(run: Run, records: DataFrame) -> DataFrame:
     day = F.to_date(parsing.timestamp(F.col("event_time"))).alias("event_date")
     arrivals = materialise(pending.groupBy("source_file", day).count())
     name = F.col("source_file")
-    first, last, dates = arrivals.agg(F.min(name), F.max(name), F.collect_set("event_date")).first()
+    extent = arrivals.agg(F.min(name), F.max(name), times.distinct_dates("event_date"))
+    first, last, dates = extent.first()
     if first is None and ledger.exists():
         return ledger.read()
 
@@ -62,11 +63,11 @@ def refresh_offers_daily(run: Run, records: DataFrame, new_records: DataFrame) -
     table = run.table(OFFERS_DAILY)
     if not table.exists():
         return write_offers_daily(run, records)
-    day = F.to_date(parsing.timestamp(F.col("event_time"))).cast("string")
-    (dates,) = cleaning.records_of_type(new_records, TRANSACTIONS).agg(F.collect_set(day)).first()
+    written = F.col("event_time")
+    transactions = cleaning.records_of_type(new_records, TRANSACTIONS)
+    (dates,) = transactions.agg(times.distinct_dates(parsing.timestamp(written))).first()
     if not dates:
         return table.read()
-    written = F.col("event_time")
     affected = records.where((written >= min(dates)) & F.substring(written, 1, 10).isin(dates))
     return table.upsert(_offer_days(run, affected), OFFER_DAY, partition_by=["event_date"])
 
@@ -90,11 +91,11 @@ def _not_in(records: DataFrame, table: Table) -> DataFrame:
     return records.join(loaded, "source_file", "left_anti").select(*records.columns)
 
 
-def _add_events(run: Run, batch: DataFrame, dates: list) -> DataFrame:
+def _add_events(run: Run, batch: DataFrame, dates: list[str]) -> DataFrame:
     """Append the records not yet stored, and return the table's rows on these dates."""
     key = run.require_hash_key()
     new = cleaning.first_deliveries(batch, key)
-    table, touched = run.table(LOADED_EVENTS), F.col("event_date").isin(dates)
+    table, touched = run.table(LOADED_EVENTS), times.on_dates(dates)
     if table.exists():
         new = new.join(table.read().where(touched), "record_id", "left_anti")
     events = cleaning.pseudonymise(cleaning.with_event_type(by_date(new)), key)

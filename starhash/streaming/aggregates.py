@@ -34,8 +34,8 @@ def kpi_daily(run: Run, records: DataFrame, options: StreamOptions = StreamOptio
 
     def whole_dates(changes: DataFrame) -> DataFrame:
         current = tallies.upsert(changes, ["event_date", "offer"])
-        (dates,) = tallies.last_changes().agg(F.collect_set("event_date")).first()
-        return current.where(F.col("event_date").isin(dates))
+        (dates,) = tallies.last_changes().agg(times.distinct_dates("event_date")).first()
+        return current.where(times.on_dates(dates))
 
     events = new_events(records, ("offer", "price"), options)
     updates = indicators.tally(events, times.event_date(), "offer")

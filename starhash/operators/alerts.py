@@ -14,8 +14,6 @@ from starhash.vocabulary import DOUBLE_ALERT, NO_FAILURE, RATE_ALERT, REVENUE_AL
 NEW_STATUS = "active"
 
 RATE_COLUMNS = ("failure_rate_actual", "failure_rate_forecast", "failure_rate_gap")
-CLIENT_COLUMNS = ("impacted_clients", "retrying_clients")
-CAUSE_COLUMNS = ("dominant_cause", "cause_share_pct")
 NO_CAUSE = {"failures": 0, "dominant_cause": NO_FAILURE, "cause_share_pct": 0.0}
 
 
@@ -55,14 +53,11 @@ def against_typical_day(slots: DataFrame, typical_day: DataFrame, rules: AlertRu
     return assessed.select("slot", "alert_type", *shown)
 
 
-def with_cause(alerts: DataFrame, slot_causes: DataFrame, rules: AlertRules) -> DataFrame:
-    """Add the failures and the dominant cause of each alert's half hour."""
-    return _join_slot(alerts, slot_causes, ("failures", *CAUSE_COLUMNS), rules).fillna(NO_CAUSE)
-
-
-def with_clients(alerts: DataFrame, client_impact: DataFrame, rules: AlertRules) -> DataFrame:
-    """Add the clients who failed in each alert's half hour."""
-    return _join_slot(alerts, client_impact, CLIENT_COLUMNS, rules).fillna(0, list(CLIENT_COLUMNS))
+def describe(alerts: DataFrame, slot_impact: DataFrame, rules: AlertRules) -> DataFrame:
+    """Add the failures, the failing clients and the dominant cause of each alert's half hour."""
+    quiet = {**NO_CAUSE, "impacted_clients": 0, "retrying_clients": 0}
+    figures = slot_impact.select(F.col("slot").alias(rules.describe_at), *quiet)
+    return alerts.join(figures, rules.describe_at, "left").fillna(quiet)
 
 
 def with_id(alerts: DataFrame) -> DataFrame:
@@ -101,10 +96,3 @@ def summarise(assessed: DataFrame) -> DataFrame:
 def cumulated_gap() -> Column:
     """Aggregate over assessed slots: the signed sum of the alerts' revenue gaps."""
     return exact.money(F.sum(F.when(is_raised(), exact.figure("revenue_gap"))))
-
-
-def _join_slot(
-    alerts: DataFrame, by_slot: DataFrame, columns: tuple[str, ...], rules: AlertRules
-) -> DataFrame:
-    figures = by_slot.select(F.col("slot").alias(rules.describe_at), *columns)
-    return alerts.join(figures, rules.describe_at, "left")

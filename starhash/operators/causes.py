@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starhash.config import ClientRules
 from starhash.functions import exact, times
 from starhash.operators import indicators, ordering
 from starhash.operators.cleaning import events_of_type
@@ -35,13 +36,7 @@ def dominant_cause(counts: DataFrame, keys: Sequence[str], *extra: Column) -> Da
     totals = counts.groupBy(*keys).agg(
         F.sum("failures").alias("failures"), _leader("cause").alias("leader"), *extra
     )
-    share = exact.percent(exact.ratio("leader.failures", "failures"))
-    described = {
-        "dominant_cause": F.col("leader.cause"),
-        "cause_failures": F.coalesce("leader.failures", F.lit(0)),
-        "cause_share_pct": F.coalesce(share, F.lit(0.0)),
-    }
-    return totals.withColumns(described).drop("leader")
+    return _spell_out_leader(totals)
 
 
 def with_status(rows: DataFrame, classes: DataFrame, cause: str = "cause") -> DataFrame:
@@ -90,14 +85,8 @@ def peak_shares(events: DataFrame, classes: DataFrame) -> DataFrame:
     return with_status(peaks, classes)
 
 
-def slot_causes(events: DataFrame) -> DataFrame:
-    """The dominant cause of every half hour with a failure."""
-    counts = count_causes(events_of_type(events, FAILURES), times.event_slot())
-    return dominant_cause(counts, ["slot"]).drop("cause_failures")
-
-
-def classified_slot_causes(events: DataFrame, classes: DataFrame) -> DataFrame:
-    """``slot_causes`` with the cause's status and the number of technical failures."""
+def slot_causes(events: DataFrame, classes: DataFrame) -> DataFrame:
+    """Per half hour with a failure: the dominant cause, its status and the technical failures."""
     counts = count_causes(events_of_type(events, FAILURES), times.event_slot())
     technical = F.when(F.col("cause_status") == TECHNICAL_CAUSE, F.col("failures")).otherwise(0)
     slots = dominant_cause(
@@ -120,22 +109,41 @@ def offer_causes(events: DataFrame, classes: DataFrame) -> DataFrame:
     return with_status(dominant_cause(counts, ["offer_code"]), classes, "dominant_cause")
 
 
-def impact(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per keys: tallies, ``impacted_clients`` and ``dominant_cause``, in one pass.
+def impact(
+    events: DataFrame, keys: Sequence[str], rules: ClientRules = ClientRules()
+) -> DataFrame:
+    """Per keys: tallies, impacted and retrying clients, and the dominant cause, in one pass.
 
-    One shuffle groups by failing client and by cause at once. A busy key is thus spread over its
-    clients, and a busy client collapses on the map side.
+    Every event is tallied under its cause, and a failure a second time under its client, in the
+    same shuffle. A busy key is thus spread over its clients, and a busy client shrinks map-side.
     """
-    failing_client = F.when(F.col("event_type") == FAILURE, F.col("subscriber"))
-    marked = events.withColumns({"client": failing_client, "cause": F.col("error_description")})
-    groups = marked.groupingSets([[*keys, "client"], [*keys, "cause"]], *keys, "client", "cause")
-    tallies = groups.agg(*indicators.tally_aggregates(), F.grouping("client").alias("by_cause"))
-    by_cause = F.col("by_cause") == 1
-    return tallies.groupBy(*keys).agg(
+    nobody = F.lit(None).cast("string")
+    clients = F.when(F.col("event_type") == FAILURE, F.array(nobody, "subscriber"))
+    by_cause = F.col("client").isNull()
+    tallies = indicators.tally(
+        events.withColumn("client", F.explode(clients.otherwise(F.array(nobody)))),
+        *keys,
+        "client",
+        F.when(by_cause, F.col("error_description")).alias("cause"),
+    )
+    retrying = ~by_cause & (F.col("failures") >= rules.retry_failures)
+    totals = tallies.groupBy(*keys).agg(
         *[F.sum(F.when(by_cause, F.col(name))).alias(name) for name in indicators.TALLIES],
         F.count("client").alias("impacted_clients"),
-        _leader("cause")["cause"].alias("dominant_cause"),
+        F.count_if(retrying).alias("retrying_clients"),
+        _leader("cause").alias("leader"),
     )
+    return _spell_out_leader(totals)
+
+
+def _spell_out_leader(totals: DataFrame) -> DataFrame:
+    share = exact.percent(exact.ratio("leader.failures", "failures"))
+    described = {
+        "dominant_cause": F.col("leader.cause"),
+        "cause_failures": F.coalesce("leader.failures", F.lit(0)),
+        "cause_share_pct": F.coalesce(share, F.lit(0.0)),
+    }
+    return totals.withColumns(described).drop("leader")
 
 
 def _leader(candidate: str) -> Column:

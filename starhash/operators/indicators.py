@@ -73,12 +73,15 @@ def with_slot_figures(tallies: DataFrame) -> DataFrame:
     return tallies.withColumns({"failure_rate": failure_rate, "revenue": exact.money("amount")})
 
 
-def slot_series(events: DataFrame, fill_gaps: bool = False) -> DataFrame:
-    """One row per half hour with an event, or per half hour of the whole span with ``fill_gaps``.
+def slot_tallies(events: DataFrame) -> DataFrame:
+    return tally(events, times.event_slot())
+
+
+def slot_series(tallies: DataFrame, fill_gaps: bool = False) -> DataFrame:
+    """The half-hourly series from tallies by ``slot``; ``fill_gaps`` adds the silent half hours.
 
     The series has 48 rows a day however many events there are, so one task can number it.
     """
-    tallies = tally(events, times.event_slot())
     if fill_gaps:
         tallies = fill_slot_gaps(tallies).fillna(0, list(COUNTS))
     return with_slot_figures(tallies).select(

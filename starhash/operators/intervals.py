@@ -93,9 +93,8 @@ def recount_alert_causes(
     found = causes.dominant_cause(counts, PERIOD)
     recounted = windows.join(found, PERIOD, "left").fillna(alerts.NO_CAUSE)
     changed = (~F.col("stored_cause").eqNullSafe(F.col("dominant_cause"))).alias("cause_changed")
-    return recounted.select(
-        "alert_id", "slot", "alert_status", "failures", *alerts.CAUSE_COLUMNS, changed
-    )
+    figures = ("failures", "dominant_cause", "cause_share_pct")
+    return recounted.select("alert_id", "slot", "alert_status", *figures, changed)
 
 
 def _pieces(periods: DataFrame, bucket_seconds: int) -> DataFrame:

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from starhash.operators import alerts, features, forecasts, report
 from starhash.plans import forecasting
-from starhash.plans.clients import client_impact_slots
 from starhash.plans.forecasting import forecast_dataset
-from starhash.plans.indicators import slot_causes
+from starhash.plans.indicators import slot_impact
 from starhash.plans.offers import offers_ranking
 from starhash.plans.run import Run
 from starhash.plans.stage import stage
@@ -18,11 +17,10 @@ from starhash.sources.tables import Table
 from starhash.vocabulary import BLIND_TEST, DOUBLE_ALERT, KNOWN_INCIDENT, RATE_ALERT, REVENUE_ALERT
 
 
-def alert_inputs(run: Run) -> list[DataFrame]:
-    """The forecast dataset, slot causes and client impact. Refuses to run without a threshold."""
+def alert_context(run: Run) -> DataFrame:
+    """What happened in each half hour. Alerting starts here, and refuses without a threshold."""
     run.settings.alerts.require_threshold()
-    stages = [forecast_dataset, slot_causes, client_impact_slots]
-    return run.from_one_scan(stages, "price", "subscriber", "error_description")
+    return slot_impact(run)
 
 
 def _alerts_by_type() -> list[Column]:
@@ -37,11 +35,10 @@ def _alerts_by_type() -> list[Column]:
 )
 def alerts_incident(run: Run) -> DataFrame:
     """Revenue alerts over the known incident, with their client impact and cause."""
-    rules = run.settings.alerts
-    dataset, causes, clients = alert_inputs(run)
-    assessed = alerts.assess(_incident_forecasts(run, dataset), rules, revenue_only=True)
-    raised = assessed.where(alerts.is_raised())
-    return alerts.with_clients(alerts.with_cause(raised, causes, rules), clients, rules)
+    context, rules = alert_context(run), run.settings.alerts
+    incident = _incident_forecasts(run, forecast_dataset(run))
+    raised = alerts.assess(incident, rules, revenue_only=True).where(alerts.is_raised())
+    return alerts.describe(raised, context, rules)
 
 
 @stage(
@@ -53,22 +50,18 @@ def alerts_incident(run: Run) -> DataFrame:
 )
 def alerts_blind(run: Run) -> DataFrame:
     """Revenue and failure-rate alerts after the cutoff; reports how many of each type."""
-    rules = run.settings.alerts
-    rules.require_threshold()
-    _, causes = run.from_one_scan([forecast_dataset, slot_causes], "price", "error_description")
+    context, rules = alert_context(run), run.settings.alerts
     blind = features.in_period(forecasting.forecast_slots.rows(run), BLIND_TEST)
     raised = alerts.assess(blind, rules).where(alerts.is_raised())
-    return alerts.with_cause(raised, causes, rules)
+    return alerts.describe(raised, context, rules)
 
 
 @stage(ALERT_FIELDS, figures=_alerts_by_type)
 def baseline_alerts(run: Run) -> DataFrame:
     """Fully described alerts of both periods, from the day-earlier forecast."""
-    rules = run.settings.alerts
-    _, causes, clients = alert_inputs(run)
+    context = alert_context(run)
     raised = assessed_baseline(run).where(alerts.is_raised())
-    described = alerts.with_clients(alerts.with_cause(raised, causes, rules), clients, rules)
-    return alerts.with_id(described)
+    return alerts.with_id(alerts.describe(raised, context, run.settings.alerts))
 
 
 def assessed_baseline(run: Run) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starhash.functions import times
 from starhash.operators import audits, causes, indicators
 from starhash.plans.run import Run
 from starhash.plans.stage import stage
-from starhash.vocabulary import FAILURES
 
 
 def _event_type_totals() -> list[Column]:
@@ -35,13 +35,22 @@ def kpi_daily(run: Run) -> DataFrame:
 )
 def slot_series(run: Run) -> DataFrame:
     """The half-hourly series that forecasting is built on."""
-    return indicators.slot_series(run.events("price"), run.settings.periods.fill_gaps)
+    if run.has_finished(slot_impact.name):
+        tallies = slot_impact(run)
+    else:
+        tallies = indicators.slot_tallies(run.events("price"))
+    return indicators.slot_series(tallies, run.settings.periods.fill_gaps)
 
 
-@stage("slot timestamp, failures bigint, dominant_cause string, cause_share_pct double")
-def slot_causes(run: Run) -> DataFrame:
-    """The failures and the dominant cause of each half hour, for describing alerts."""
-    return causes.slot_causes(run.events("error_description", only=FAILURES))
+@stage(
+    """slot timestamp, events bigint, consultations bigint, transactions bigint, successes bigint,
+    failures bigint, amount decimal(38,10), impacted_clients bigint, retrying_clients bigint,
+    dominant_cause string, cause_share_pct double"""
+)
+def slot_impact(run: Run) -> DataFrame:
+    """All that alerts need to know of each half hour. Written first, it also feeds the series."""
+    events = run.events("price", "subscriber", "error_description").select("*", times.event_slot())
+    return causes.impact(events, ["slot"], run.settings.clients)
 
 
 @stage("row_count bigint, successes bigint, failures bigint, revenue double")

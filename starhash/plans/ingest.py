@@ -12,7 +12,7 @@ from starhash.functions import times
 from starhash.operators import audits, cleaning, validation
 from starhash.plans.run import Run
 from starhash.plans.stage import CheckFailed, as_declared
-from starhash.session import widen_shuffles
+from starhash.session import size_tasks
 from starhash.sources import files
 from starhash.sources.storage import Location
 from starhash.sources.tables import Table
@@ -62,7 +62,7 @@ def ingest_files(run: Run, path: str, strict: bool = False) -> DataFrame:
     files. With ``strict``, a single rejected line fails the job and leaves the old table.
     """
     run.require_hash_key()
-    widen_shuffles(run.spark, Location(run.spark, path).size())
+    size_tasks(run.spark, Location(run.spark, path).size())
     split = validation.split_lines(files.read_lines(run.spark, path))
 
     def write(table: Table) -> DataFrame:

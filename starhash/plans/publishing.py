@@ -155,7 +155,7 @@ def publish_alerts(run: Run) -> DataFrame:
     """Upsert rather than replace: the alert table also holds what operators have entered."""
 
     def build() -> DataFrame:
-        alerting.alert_inputs(run)
+        alerting.alert_context(run)
         stages = alerting.alerts_incident, alerting.alerts_blind, forecasting.forecast_confidence
         return documents.alert_documents(*run.side_by_side(*stages))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starhash.config import Settings
 from starhash.functions.privacy import HashKey
 from starhash.operators import cleaning
-from starhash.session import concurrently, prepare, widen_shuffles
+from starhash.session import concurrently, prepare, size_tasks
 from starhash.sources.inputs import Inputs
 from starhash.sources.storage import Location, scratch_folder
 from starhash.sources.tables import Table, VersionedFolder
@@ -60,7 +60,7 @@ class Run:
     ) -> Run:
         """Prepare the session and begin. Without an output folder, a scratch folder is used."""
         inputs = Inputs(prepare(spark), input_folder)
-        widen_shuffles(spark, Location(spark, inputs.path("cdr_records")).size())
+        size_tasks(spark, Location(spark, inputs.path("cdr_records")).size())
         return cls(spark, inputs, output_folder or scratch_folder(spark), settings, key)
 
     def require_hash_key(self) -> HashKey:

@@ -74,17 +74,20 @@ class Stage:
         kinds = {"successes": SUCCESS, "failures": FAILURE}
         counts = [F.count_if(F.col("event_type") == kind).alias(n) for n, kind in kinds.items()]
         sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in kinds]
-        read, written = Observation(), Observation()
-        rows = self._plan(run.observing(lambda events: events.observe(read, *counts)))
+        reads, written = [], Observation()
+
+        def count(events: DataFrame) -> DataFrame:
+            reads.append(Observation())
+            return events.observe(reads[-1], *counts)
 
         def check(stored: DataFrame) -> None:
-            if any(written.get.values()) and written.get == read.get:
+            if any(written.get.values()) and any(read.get == written.get for read in reads):
                 return
             expected, found = run.events().agg(*counts).first(), stored.agg(*sums).first()
             if found != expected:
                 raise CheckFailed(f"{self.name} holds {found}, but the events give {expected}.")
 
-        return rows.observe(written, *sums), check
+        return self._plan(run.observing(count)).observe(written, *sums), check
 
 
 def stage(schema: str, **options: object) -> Callable[[Callable[[Run], DataFrame]], Stage]:

@@ -30,7 +30,7 @@ def cause_peak_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def slot_dominant_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per half hour: the main cause, and how many of the failures were technical."""
     run = Run.start(spark, data_dir)
-    return causes.classified_slot_causes(_failures(run), run.inputs.cause_classes())
+    return causes.slot_causes(_failures(run), run.inputs.cause_classes())
 
 
 def offer_dominant_cause(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ def slot_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slot_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """``slot_series`` with zeros for silent half hours, so that outages show."""
-    return indicators.slot_series(Run.start(spark, data_dir).events("price"), fill_gaps=True)
+    tallies = indicators.slot_tallies(Run.start(spark, data_dir).events("price"))
+    return indicators.slot_series(tallies, fill_gaps=True)
 
 
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,10 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-INPUT_BYTES_PER_SHUFFLE_PARTITION = 64 << 20
-MAX_SHUFFLE_PARTITIONS = 100_000
+# About a million compressed records.
+INPUT_BYTES_PER_TASK = 32 << 20
+MAX_SPLIT_BYTES = 256 << 20
+MAX_TASKS = 100_000
 
 # Records carry UTC times, and joins on hot keys depend on adaptive skew splitting.
 REQUIRED_SETTINGS = {
@@ -44,11 +46,19 @@ def partitions_for(input_bytes: int) -> int:
 
     Beyond the maximum, letting tasks spill is cheaper than tracking ever smaller shuffle blocks.
     """
-    return min(input_bytes // INPUT_BYTES_PER_SHUFFLE_PARTITION + 1, MAX_SHUFFLE_PARTITIONS)
+    return min(input_bytes // INPUT_BYTES_PER_TASK + 1, MAX_TASKS)
 
 
-def widen_shuffles(spark: SparkSession, input_bytes: int) -> None:
-    """Let shuffles start wide enough for the input; Spark merges the partitions that stay small."""
+def size_tasks(spark: SparkSession, input_bytes: int) -> None:
+    """Size tasks so that the records of one fit in memory while repeats are removed.
+
+    Shuffles start wide enough for the input, and Spark merges the partitions that stay small.
+    Files are read in smaller splits than usual, unless the session names a size of its own.
+    """
+    split = "spark.sql.files.maxPartitionBytes"
+    if input_bytes > INPUT_BYTES_PER_TASK and spark.conf.get(split, None) is None:
+        split_bytes = max(INPUT_BYTES_PER_TASK, input_bytes // MAX_TASKS)
+        spark.conf.set(split, min(split_bytes, MAX_SPLIT_BYTES))
     setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     current = spark.conf.get(setting, None) or spark.conf.get("spark.sql.shuffle.partitions")
     if partitions_for(input_bytes) > int(current):

@@ -101,5 +101,5 @@ def slot_alerts(
 
 
 def _slot_figures(records: DataFrame, options: StreamOptions) -> DataFrame:
-    tallies = indicators.tally(new_events(records, ["price"], options), times.event_slot())
+    tallies = indicators.slot_tallies(new_events(records, ["price"], options))
     return indicators.with_slot_figures(tallies).select("slot", *indicators.SLOT_FIGURES)

@@ -21,7 +21,7 @@ def folders(spark, empty_dir, tmp_path) -> list[str]:
 
 def test_a_run_from_record_files_can_be_shown(folders, tmp_path, capsys):
     assert main(["run", *folders]) == 0
-    assert main(["show", str(tmp_path / "out/slot_causes")]) == 0
+    assert main(["show", str(tmp_path / "out/slot_impact")]) == 0
     assert "Code non documente (12)" in capsys.readouterr().out
 
 

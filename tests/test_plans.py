@@ -8,10 +8,10 @@ import pytest
 
 from starhash import Run
 from starhash.plans import ingest
-from starhash.plans.indicators import slot_series
+from starhash.plans.indicators import slot_impact, slot_series
 from starhash.queries import catalog
 from starhash.vocabulary import FAILURES
-from tests.support import plan_of
+from tests.support import assert_same_rows, expected, plan_of
 
 LAZY_QUERIES = [
     *["event_type_counts", "dictionary_gaps", "incident_impact", "kpi_outside_incidents"],
@@ -55,6 +55,13 @@ def test_jobs_over_the_clean_table_read_only_their_columns(spark, odd_dir):
     assert "ReadSchema: struct<event_time:timestamp,price:double,event_type:string>" in plan
 
 
+def test_the_series_is_taken_from_the_alert_context_without_another_scan(spark, odd_dir):
+    run = Run.start(spark, odd_dir)
+    slot_impact(run)
+    assert "digest" not in plan_of(slot_series.rows(run))
+    assert_same_rows(slot_series(run), expected("slot_series", odd_dir))
+
+
 def test_sharing_a_scan_leaves_nothing_cached(spark, odd_dir):
     run = Run.start(spark, odd_dir)
     (inside,) = run.from_one_scan([lambda shared: plan_of(shared.events())], "price")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhash import Table
-from starhash.session import widen_shuffles
+from starhash.session import size_tasks
 from starhash.sources import tables
 from starhash.sources.storage import scratch_folder
 from tests.support import frame, rows_of
@@ -97,12 +97,23 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         scratch_folder(cluster_session({}))
 
 
+def test_scan_splits_follow_the_input_unless_the_session_names_a_size(spark):
+    setting = "spark.sql.files.maxPartitionBytes"
+    for input_bytes, split_bytes in [(2**30, 32 << 20), (2**47, 256 << 20)]:
+        session = spark.newSession()
+        size_tasks(session, input_bytes)
+        assert int(session.conf.get(setting)) == split_bytes
+    session.conf.set(setting, "1g")
+    size_tasks(session, 2**30)
+    assert session.conf.get(setting) == "1g"
+
+
 def test_shuffles_widen_with_the_input_but_never_narrow(spark):
     session = spark.newSession()
     setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-    widen_shuffles(session, 2**20)
+    size_tasks(session, 2**20)
     assert session.conf.get(setting, None) is None
-    widen_shuffles(session, 2**40)
+    size_tasks(session, 2**40)
     wide = int(session.conf.get(setting))
-    widen_shuffles(session, 2**32)
+    size_tasks(session, 2**32)
     assert int(session.conf.get(setting)) == wide > 1000

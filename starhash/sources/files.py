@@ -48,7 +48,8 @@ def stream_records(spark: SparkSession, path: str, files_per_batch: int | None =
 
 
 def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    # By default Spark skips a file whose timestamp is a week behind the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

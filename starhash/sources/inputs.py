@@ -81,7 +81,9 @@ class Inputs:
         return self._table("incident_log")
 
     def alert_store(self) -> DataFrame:
-        """The alert table as earlier runs and operators left it."""
+        """The alert table as earlier runs and operators left it; empty for a new installation."""
+        if not Location(self.spark, self.path("alert_store")).exists():
+            return self.spark.createDataFrame([], ALERT_SCHEMA)
         return self._table("alert_store")
 
     def offer_catalog(self) -> DataFrame:

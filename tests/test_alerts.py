@@ -12,6 +12,7 @@ from starhash import Run, Settings
 from starhash.config import AlertRules
 from starhash.operators import alerts, merging
 from starhash.plans import alerting, publishing
+from starhash.sources.inputs import ALERT_SCHEMA
 from tests.support import assert_same_rows, frame, record, rows_of, write_inputs
 
 # Revenue forecast, revenue gap, failure-rate gap; gap in percent, alert type.
@@ -62,6 +63,12 @@ def test_later_upserts_keep_what_operators_entered_meanwhile(spark, odd_dir):
     assert_same_rows(alerting.upsert_alerts(run, table, new), edited)
 
 
+def test_without_an_alert_store_the_table_starts_empty(spark, tmp_path):
+    run = Run.start(spark, str(tmp_path))
+    new = frame(spark, [{"alert_id": "first", "alert_status": "active"}], ALERT_SCHEMA)
+    assert rows_of(alerting.upsert_alerts(run, run.table("alerts"), new)) == rows_of(new)
+
+
 def test_publishing_refuses_rows_that_do_not_fit(spark, empty_dir):
     rows = [("a", "1", float("nan")), ("b", "many", 1.0), (None, "2", 1.0), ("c", None, 2.0)]
     table = frame(spark, rows, "id string, n string, x double")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 from itertools import count
 
@@ -40,8 +41,11 @@ def deliver(run, tmp_path):
     landing, numbers = tmp_path / "landing", count()
     landing.mkdir()
 
-    def restart(job, records, options=StreamOptions(state_partitions=2)):
-        pq.write_table(arrow_table(records, RECORD_SCHEMA), landing / f"{next(numbers)}.parquet")
+    def restart(job, records, options=StreamOptions(state_partitions=2), modified=None):
+        file = landing / f"{next(numbers)}.parquet"
+        pq.write_table(arrow_table(records, RECORD_SCHEMA), file)
+        if modified is not None:
+            os.utime(file, (modified, modified))
         return job(run, files.stream_records(run.spark, str(landing)), options).wait()
 
     return restart
@@ -55,6 +59,11 @@ def test_copies_are_dropped_and_new_records_kept_however_late(spark, run, delive
     assert (rejected.event_time, len(rejected.subscriber)) == ("never", 64)
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_is_still_read(deliver):
+    deliver(aggregates.slot_kpi, [record(AUGUST)])
+    assert deliver(aggregates.slot_kpi, [record(JULY)], modified=0).count() == 2
+
+
 def test_a_lateness_limit_gives_up_older_records(deliver):
     options = StreamOptions(max_lateness="7 days", state_partitions=2)
     deliver(aggregates.slot_kpi, [record(JULY), record(AUGUST)], options)

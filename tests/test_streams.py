@@ -20,6 +20,7 @@ from tests.support import (
     assert_same_rows,
     expected,
     failure,
+    frame,
     half_hours,
     record,
     rows_of,
@@ -59,6 +60,16 @@ def test_copies_are_dropped_and_new_records_kept_however_late(spark, run, delive
     assert (rejected.event_time, len(rejected.subscriber)) == ("never", 64)
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, run, tmp_path):
+    flood = tmp_path / "flood"
+    frame(spark, [record(JULY)] * 30_000).write.parquet(str(flood))
+    live = aggregates.slot_kpi(run, files.stream_records(spark, str(flood)))
+    assert rows_of(live.wait(), "events") == [(1,)]
+    states = live.queries[0].lastProgress.stateOperators
+    (seen,) = [state for state in states if state.operatorName == "dedupe"]
+    assert seen.customMetrics["numDroppedDuplicateRows"] < 300
+
+
 def test_a_file_that_arrives_with_an_old_timestamp_is_still_read(deliver):
     deliver(aggregates.slot_kpi, [record(AUGUST)])
     assert deliver(aggregates.slot_kpi, [record(JULY)], modified=0).count() == 2

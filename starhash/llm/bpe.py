@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from starhash.llm.bpe_vocabulary import Vocabulary
 from starhash.llm.frames import batch_function, readable_text, values
+from starhash.llm.tokenizing import packed
 
 CHUNK = 1 << 14
 CACHED_PIECES = 1 << 19
@@ -52,7 +53,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         def text(ids: bytes | None) -> str:
             return "".join([*map(decoder.feed, _chunks(ids or b"")), decoder.finish()])
 
-        return lambda packed: pa.array(map(text, values(packed)), pa.string())
+        return lambda batch: pa.array(map(text, values(batch)), pa.string())
 
     return rows.withColumn("decoded", batch_function(start, "string")("ids"))
 
@@ -81,7 +82,7 @@ class Encoder:
         *closed, rest = vocabulary.special.split(self._maybe_special + chunk)
         ids = []
         for ordinary, special in zip(closed[::2], closed[1::2]):
-            ids += [self._ordinary(ordinary, ends=True), _pack([vocabulary.specials[special]])]
+            ids += [self._ordinary(ordinary, ends=True), packed([vocabulary.specials[special]])]
         cut = vocabulary.start_of_possible_special(rest)
         self._maybe_special = rest[cut:]
         return b"".join([*ids, self._ordinary(rest[:cut], ends=False)])
@@ -107,7 +108,7 @@ class Encoder:
             certain = self._unmerged + undecided[0][:-_SPLIT_LOOKAHEAD].encode()
             tokens, self._unmerged = _stable_tokens(vocabulary, certain)
             undecided[0] = undecided[0][-_SPLIT_LOOKAHEAD:]
-            ids += _pack(tokens)
+            ids += packed(tokens)
         self._unsplit = "".join(undecided)
         return ids
 
@@ -122,10 +123,10 @@ class Decoder:
         self._token_bytes = token_bytes
         self._utf8 = codecs.getincrementaldecoder("utf-8")(errors="replace")
 
-    def feed(self, packed: bytes) -> str:
+    def feed(self, chunk: bytes) -> str:
         table = self._token_bytes
         known = len(table)
-        ids = struct.unpack(f"<{len(packed) // 4}I", packed)
+        ids = struct.unpack(f"<{len(chunk) // 4}I", chunk)
         return self._utf8.decode(b"".join([table[token] for token in ids if token < known]))
 
     def finish(self) -> str:
@@ -150,7 +151,7 @@ class _PieceIds(dict):
 
 def _piece_ids(vocabulary: Vocabulary, data: bytes) -> bytes:
     tokens, rest = _stable_tokens(vocabulary, data)
-    return _pack(tokens + _merged(vocabulary, rest))
+    return packed(tokens + _merged(vocabulary, rest))
 
 
 def _stable_tokens(vocabulary: Vocabulary, data: bytes) -> tuple[list[int], bytes]:
@@ -183,9 +184,5 @@ def _merged(vocabulary: Vocabulary, data: bytes) -> list[int]:
     return tokens[1:-1]
 
 
-def _pack(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 def _chunks(whole: str | bytes) -> Iterator:
     return (whole[start : start + CHUNK] for start in range(0, len(whole), CHUNK))

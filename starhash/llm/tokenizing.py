@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import struct
-from functools import partial
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,10 +11,11 @@ from tokenizers import Tokenizer
 
 from starhash.llm.frames import batch_function, readable_text, values
 
-CACHED_WORDS = 1 << 19
-CACHED_WORD_BYTES = 64
-_TEXTS_AT_ONCE = 1024
-_PROBE = " Two  words,\tit's 42\nÉté ́x 's\r\n"
+CACHED_WORDS = 1 << 20
+CACHED_WORD_BYTES = 48
+# Latin, Greek and Cyrillic letters end here.
+_ALPHABETS_END = 0x530
+_PROBE = " Two  words,\tit's 42\nÉté. \N{COMBINING ACUTE ACCENT}x 's ΟΔΟΣ., Straße\r\n"
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -26,57 +26,71 @@ def tokenize(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    worker = _WordByWord if _ignores_white_space(tokenizer) else _TextByText
-    ids = batch_function(partial(worker, tokenizer.to_str()), "binary")
-    return docs.withColumn("ids", ids(readable_text().cast("binary")))
+    word_by_word = _ignores_white_space(tokenizer)
+
+    def start() -> Callable[[pa.Array], pa.Array]:
+        words = _WordIds(tokenizer)
+        encode = words.one_by_one if word_by_word else words.all_at_once
+        return lambda texts: pa.array(map(encode, values(texts)), pa.binary())
+
+    return docs.withColumn("ids", batch_function(start, "binary")(readable_text().cast("binary")))
+
+
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _ignores_white_space(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer marks word ends itself, so that words can be encoded one by one."""
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if not getattr(tokenizer.model, "end_of_word_suffix", None) or any(map(str.isalpha, added)):
+        return False
+    probe, words = " ".join([_PROBE, *added]).encode(), _WordIds(tokenizer)
+    return words.one_by_one(probe) == words.all_at_once(probe)
 
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
 
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    probe = " ".join([_PROBE, *added])
-    marks_ends = bool(getattr(tokenizer.model, "end_of_word_suffix", None))
-    return marks_ends and ids(probe) == [token for word in probe.split() for token in ids(word)]
-
-
-class _TextByText:
-    def __init__(self, definition: str) -> None:
-        # Spark already runs one task on each core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        return pa.array(self._encoded(values(texts)), pa.binary())
-
-    def _encoded(self, texts: list[bytes]) -> list[bytes]:
-        packed = []
-        for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            some = [text.decode() for text in texts[start : start + _TEXTS_AT_ONCE]]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            packed += [struct.pack(f"<{len(one)}I", *one.ids) for one in encodings]
-        return packed
-
-
-class _WordByWord(_TextByText):
-    """Encodes each distinct word once, and remembers a bounded number of them."""
-
-    def __init__(self, definition: str) -> None:
-        super().__init__(definition)
-        self._known: dict[bytes, bytes] = {}
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        known = self._known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        split = [text.split() for text in values(texts)]
-        new = [word for word in set().union(*split) if word not in known]
-        known.update(zip(new, self._encoded(new)))
-        ids = [b"".join(map(known.__getitem__, words)) for words in split]
-        for word in new:
-            if len(word) > CACHED_WORD_BYTES:
-                del known[word]
-        return pa.array(ids, pa.binary())
+class _WordIds(dict):
+    """The packed ids of words, of which a bounded number is remembered.
+
+    The library spends most of its time on normalising and splitting. So it is asked once how it
+    spells each common letter, and words made of those go straight to its model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        self._merge = tokenizer.model.tokenize
+        self._spellings = _letter_spellings(tokenizer)
+        self._letters = frozenset(map(chr, self._spellings))
+
+    def all_at_once(self, text: bytes) -> bytes:
+        return packed(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+
+    def one_by_one(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(b".,")
+        letters = stem.decode()
+        if not (letters and self._letters.issuperset(letters)):
+            ids = self.all_at_once(word)
+        elif stem != word:
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            ids = packed([token.id for token in self._merge(letters.translate(self._spellings))])
+        if len(word) <= CACHED_WORD_BYTES:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model gets for each letter that does not divide a word."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    spellings = {}
+    for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END if splitter else 0))):
+        word = normalizer.normalize_str(f"a{letter}a") if normalizer else f"a{letter}a"
+        (spelled, _), *more = splitter.pre_tokenize_str(word)
+        if not more and spelled[0] == spelled[-1] == "a":
+            spellings[ord(letter)] = spelled[1:-1]
+    return spellings

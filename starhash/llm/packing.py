@@ -39,12 +39,11 @@ def pack(
     Null or empty ids give the separator alone. Repeated rows are each packed, and a null id is
     carried along. Equal scores go to the smaller id.
     """
-    ids = F.coalesce("ids", F.lit(b""))
-    documents = tokenized.select(F.col("doc_id").cast("long"), ids.alias("ids"))
-    described = documents.select(
-        "doc_id",
-        "ids",
-        batch_function(lambda: _topics, "int")("ids").alias("topic"),
+    # As the only reader of the ids, this shares the Python worker of a tokenizer before it.
+    with_topic = batch_function(lambda: _with_topics, "struct<ids: binary, topic: int>")
+    documents = tokenized.select(F.col("doc_id").cast("long"), with_topic("ids").alias("found"))
+    described = documents.select("doc_id", "found.*").select(
+        "*",
         (F.length("ids") / _ID.itemsize + DOCUMENT_WEIGHT).cast("long").alias("weight"),
         F.xxhash64("doc_id", "ids").alias("lot"),
     )
@@ -95,11 +94,12 @@ class Bm25Index:
         return np.bincount(self._postings[entries], self._impacts[entries], len(self._starts) - 1)
 
 
-def _topics(packed: pa.Array) -> pa.Array:
-    """A min-hash of each vocabulary, which two documents share as often as they share terms."""
-    multiplier = np.uint32(0x9E3779B1)
+def _with_topics(packed: pa.Array) -> pa.Array:
+    """The ids with a min-hash of them, which two documents share as often as they share terms."""
+    packed, multiplier = packed.fill_null(b""), np.uint32(0x9E3779B1)
     hashed = ((np.frombuffer(ids, _ID) + 1) * multiplier for ids in values(packed))
-    return pa.array([int(ids.min(initial=2**32 - 1)) % TOPICS for ids in hashed], pa.int32())
+    topics = pa.array([int(ids.min(initial=2**32 - 1)) % TOPICS for ids in hashed], pa.int32())
+    return pa.StructArray.from_arrays([packed, topics], ["ids", "topic"])
 
 
 def _sharded(rows: DataFrame, shard_tokens: int) -> DataFrame:

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from starhash.llm.frames import batch_function, readable_text, values
 
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1_300_000
 CACHED_WORD_BYTES = 48
 # Latin, Greek and Cyrillic letters end here.
 _ALPHABETS_END = 0x530
@@ -27,9 +27,14 @@ def tokenize(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     word_by_word = _ignores_white_space(tokenizer)
+    # A Python worker keeps a broadcast between tasks, and with it the words it has encoded.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": tokenizer.to_str()})
 
     def start() -> Callable[[pa.Array], pa.Array]:
-        words = _WordIds(tokenizer)
+        kept = per_worker.value
+        if "words" not in kept:
+            kept["words"] = _WordIds(Tokenizer.from_str(kept["definition"]))
+        words = kept["words"]
         encode = words.one_by_one if word_by_word else words.all_at_once
         return lambda texts: pa.array(map(encode, values(texts)), pa.binary())
 

@@ -13,12 +13,13 @@ from starhash import queries
 from starhash.config import Settings
 from starhash.functions.privacy import KEY_VARIABLE
 from starhash.operators import validation
-from starhash.plans import deliveries, ingest
+from starhash.plans import deliveries, exports, ingest, rerun
 from starhash.plans.everything import run_all
-from starhash.plans.run import Run
+from starhash.plans.run import Run, run_defaults
 from starhash.plans.stage import CheckFailed
 from starhash.session import build_session
 from starhash.sources import files
+from starhash.sources.serving import read_published
 from starhash.sources.tables import Table
 from starhash.streaming import aggregates, events
 from starhash.streaming.sinks import StreamOptions, append_to
@@ -50,7 +51,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run everything from raw records to the serving tables; resumes a run that stopped."""
-    return run_all(spark, args.input, args.output, None, _settings(args), args.files)
+    return run_all(spark, args.input, args.output, None, _settings(args), args.files, args.events)
+
+
+def _stage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run one stage again from the stored tables, for instance with other settings."""
+    return rerun.run_stage(_start(spark, args), args.name, _events(spark, args))
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the main result tables as sorted CSV files."""
+    with run_defaults(_settings(args), _events(spark, args)):
+        return exports.export_tables(_start(spark, args))["kpi_daily"]
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -91,14 +103,20 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Answer one ready-made question straight from the input tables."""
-    answer = queries.catalog()[args.name](spark, args.input)
+    """Answer one ready-made question from the input tables, or from stored events."""
+    with run_defaults(_settings(args), _events(spark, args)):
+        answer = queries.catalog()[args.name](spark, args.input)
     return Table(spark, args.save).replace(answer) if args.save else answer
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Print the current rows of a written table."""
-    return Table(spark, args.path).read()
+    published = read_published(spark, args.path)
+    return Table(spark, args.path).read() if published is None else published
+
+
+def _events(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    return Table(spark, args.events).read() if args.events else None
 
 
 def _settings(args: argparse.Namespace) -> Settings:
@@ -113,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="starhash", epilog=f"Jobs that handle subscribers read their key from {KEY_VARIABLE}."
     )
+    settings = "TOML file with thresholds and periods"
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Command, writes: bool = True) -> argparse.ArgumentParser:
@@ -123,11 +142,12 @@ def _parser() -> argparse.ArgumentParser:
         if writes:
             options.add_argument("--input", required=True, help="folder of input tables")
             options.add_argument("--output", required=True, help="folder for the written tables")
-            options.add_argument("--settings", help="TOML file with thresholds and periods")
+            options.add_argument("--settings", help=settings)
         return options
 
     record_files = "folder of record files"
-    add("run", _run).add_argument("--files", help=f"{record_files}, instead of cdr_records")
+    running = add("run", _run)
+    running.add_argument("--files", help=f"{record_files}, instead of cdr_records")
     add("validate", _validate).add_argument("--files", required=True, help=record_files)
     add("load", _load)
     add("refresh", _refresh).add_argument("--since", required=True, help="first new source_file")
@@ -147,5 +167,11 @@ def _parser() -> argparse.ArgumentParser:
     asking.add_argument("name", choices=sorted(queries.catalog()), metavar="name")
     asking.add_argument("--input", required=True, help="folder of input tables")
     asking.add_argument("--save", help="table to replace with the answer")
+    asking.add_argument("--settings", help=settings)
+
+    rerunning = add("stage", _stage)
+    rerunning.add_argument("name", choices=sorted(rerun.STAGES), metavar="name")
+    for options in (running, rerunning, asking, add("export", _export)):
+        options.add_argument("--events", help="event table that load or ingest wrote")
     add("show", _show, writes=False).add_argument("path")
     return parser

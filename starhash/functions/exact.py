@@ -2,7 +2,8 @@
 
 Sums of doubles depend on row order, and a double cannot tell whether a value sits exactly on a
 half or on a threshold. Figures are therefore computed as decimals, rounded half to even, and
-become doubles only when they are final.
+become doubles only when they are final. Beyond the range of a decimal, where a double has no cents
+anyway, the same figures are computed as doubles.
 """
 
 from __future__ import annotations
@@ -12,6 +13,10 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+AMOUNT_TYPE = "decimal(38,18)"
+_HUGE_PRICE = 1e9
+_HUGE_FIGURE = 1e18
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -23,13 +28,34 @@ def constant(value: float) -> Column:
 
 
 def amount(price: Column | str) -> Column:
-    """A price ready for summing, to ten decimals. From 10^15 on it is junk and becomes null."""
-    return _column(price).try_cast("decimal(25,10)")
+    """The part of a price that is summed as a decimal: all of it, less its ``excess``."""
+    price, wide = _column(price), "decimal(30,10)"
+    fraction = price.try_cast(wide) - F.rint(price).try_cast(wide)
+    usual = F.when(F.abs(price) < _HUGE_PRICE, price.try_cast(AMOUNT_TYPE))
+    return usual.otherwise(fraction.cast(AMOUNT_TYPE))
+
+
+def excess(price: Column | str) -> Column:
+    """The whole units of a price so large that enough of them would overflow a decimal sum."""
+    return F.when(F.abs(price) >= _HUGE_PRICE, F.rint(price))
+
+
+def revenue() -> Column:
+    """The sums ``amount`` and ``excess`` together, to the cent; the sum of nothing is 0."""
+    cents = F.coalesce(F.bround("amount", 2), F.lit(0))
+    units = F.coalesce("excess", F.lit(0.0))
+    return _or_else(cents + units.try_cast("decimal(30,0)"), units)
+
 
+def total(figures: Column | str) -> Column:
+    """Aggregate: the sum of figures that were rounded to at most four places."""
+    fits = F.max(F.abs(figures)) < _HUGE_FIGURE
+    return _or_else(F.when(fits, F.sum(_figure(figures))), F.sum(_column(figures).cast("double")))
 
-def figure(value: Column | str) -> Column:
-    """The decimal behind a double that was rounded to at most four places."""
-    return _column(value).cast("decimal(22,4)")
+
+def product(value: Column | str, factor: Column | int) -> Column:
+    """A rounded figure times a count or a ``constant``."""
+    return _or_else(_figure(value) * factor, _column(value) * factor)
 
 
 def rounded(value: Column | str, places: int) -> Column:
@@ -37,15 +63,16 @@ def rounded(value: Column | str, places: int) -> Column:
     return F.bround(value, places).cast("double")
 
 
-def money(total: Column | str) -> Column:
+def money(value: Column | str) -> Column:
     """A sum of money to the cent; the sum of nothing is 0."""
-    return F.coalesce(rounded(total, 2), F.lit(0.0))
+    return F.coalesce(rounded(value, 2), F.lit(0.0))
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient of two counts or sums of cents to 18 decimals; null on a zero denominator."""
-    operand = "decimal(20,2)"
-    return F.try_divide(_column(numerator).cast(operand), _column(denominator).cast(operand))
+    operands = [_column(numerator), _column(denominator)]
+    exact = F.try_divide(*(operand.try_cast("decimal(20,2)") for operand in operands))
+    return _or_else(exact, F.try_divide(*(operand.cast("double") for operand in operands)))
 
 
 def rate(part: Column | str, whole: Column | str) -> Column:
@@ -54,15 +81,25 @@ def rate(part: Column | str, whole: Column | str) -> Column:
 
 
 def percent(share: Column | str, places: int = 1) -> Column:
-    """A decimal share as a rounded percentage."""
-    return (F.bround(share, places + 2) * 100).cast("double")
+    """A share as a rounded percentage."""
+    return rounded(F.bround(share, places + 2) * 100, places)
 
 
 def difference(value: Column | str, base: Column | str) -> Column:
-    """``value - base`` of two rounded figures, as a decimal."""
-    return figure(value) - figure(base)
+    """``value - base`` of two rounded figures."""
+    return _or_else(_figure(value) - _figure(base), _column(value) - _column(base))
 
 
 def relative_change(value: Column | str, base: Column | str) -> Column:
     """``(value - base) / base`` of two sums of money; null on a zero base."""
     return ratio(difference(value, base), base)
+
+
+def _figure(value: Column | str) -> Column:
+    """The decimal behind a double that was rounded to at most four places; null if too large."""
+    return _column(value).try_cast("decimal(22,4)")
+
+
+def _or_else(exact: Column, approximate: Column) -> Column:
+    """The nearest double, which Spark rounds by its shortest digits, so a half stays a half."""
+    return F.coalesce(exact.cast("double"), approximate)

@@ -21,6 +21,10 @@ from starhash.vocabulary import (
 _DATE = r"(?!0000)\d{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
 _TIME = rf"\A{_DATE} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 _NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+# A double is whole although its text is not if the text has too many digits or, as 1e-400, is tiny.
+_NOT_ZERO = r"\A[^1-9eE]*+[1-9]"
+_MANY_DIGITS = rf"{_NOT_ZERO}[\d.]{{11}}[0.]*+[1-9]"
+_SHORTEST_INEXACT = len("1e-400")
 
 _TYPE_BY_MESSAGE = {CONSULTATION_MESSAGE: CONSULTATION, SUCCESS_MESSAGE: SUCCESS, "": UNKNOWN}
 _TYPES = [CONSULTATION, SUCCESS, FAILURE, UNKNOWN]
@@ -41,9 +45,11 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def whole(value: Column) -> Column:
-    """The number as a 32-bit integer, if it is one."""
-    return F.when((value % 1 == 0) & value.between(-(2**31), 2**31 - 1), value.try_cast("int"))
+def whole(text: Column, value: Column) -> Column:
+    """The ``number`` of a text as a 32-bit integer, if its digits spell exactly that."""
+    only_nearly = text.rlike(_MANY_DIGITS) | ((value == 0) & text.rlike(_NOT_ZERO))
+    is_whole = (value % 1 == 0) & ((F.octet_length(text) < _SHORTEST_INEXACT) | ~only_nearly)
+    return F.when(is_whole & value.between(-(2**31), 2**31 - 1), value.try_cast("int"))
 
 
 def type_code(msg: Column) -> Column:

@@ -33,6 +33,11 @@ def event_slot() -> Column:
     return floor_time("event_time", SLOT_SECONDS).alias("slot")
 
 
+def slot_number(time: str) -> Column:
+    """The number of whole half hours since 1970."""
+    return F.floor(F.unix_seconds(time) / SLOT_SECONDS)
+
+
 def event_date() -> Column:
     """The UTC date of an event."""
     return F.to_date("event_time").alias("event_date")

@@ -48,7 +48,7 @@ def explain(forest: TreeModel, rows: DataFrame) -> DataFrame:
         return pd.Series(list(forest_contributions(shared.value, inputs.to_numpy(float))))
 
     columns = {
-        "base_value": F.lit(float(base_value)),
+        "base_value": F.lit(float(base_value) + forest.offset),
         "contributions": contributions(F.struct(*forest.inputs)),
     }
     return predicted.withColumns(columns)

@@ -30,6 +30,7 @@ SERIES_GRID = np.array(
 OFFER_GRID = np.array(list(product((0.05, 0.2, 0.5), (0.0, 0.001), (0.05, 0.2))))
 
 _TIE = 1e-9
+_SLOTS_AT_ONCE = 100 * SEASON
 _OFFER_FIT = pa.schema(
     {
         "offer_code": pa.string(),
@@ -67,25 +68,40 @@ def fit_offers(offer_series: DataFrame, cutoff: str) -> DataFrame:
     """Per offer: the weights that fit its revenue best up to the cutoff, and their errors after.
 
     The first day gives the starting state. Offers with less than three days before the cutoff
-    are left out.
+    are left out. Half hours without a row have no revenue; they are filled in a stretch at a time
+    and only running sums are kept, so memory does not grow with a gap.
     """
 
     def fit_offer(series: pa.Table) -> pa.Table:
-        fitted = series["is_training"].to_numpy().sum()
-        if fitted < MIN_OFFER_ROWS:
+        series = series.sort_by("step")
+        steps, revenues = series["step"].to_numpy(), series["revenue"].to_numpy()
+        first, end = int(steps[0]), int(steps[-1]) + 1
+        if min(end, 0) - first < MIN_OFFER_ROWS:
             return _OFFER_FIT.empty_table()
-        first_day, values = np.split(series.sort_by("slot")["revenue"].to_numpy(), [SEASON])
-        errors = one_step_errors(values, state_of_day(first_day), OFFER_GRID)
-        before, after = np.split(errors, [fitted - SEASON])
-        best = _least_squares_column(before)
-        sse, misses = (before[:, best] ** 2).sum(), np.abs(after[:, best])
-        mae, rmse = (misses.mean(), np.sqrt((misses**2).mean())) if len(misses) else (None, None)
-        row = (series["offer_code"][0].as_py(), *OFFER_GRID[best], sse, len(misses), mae, rmse)
+
+        def filled(start: int, stop: int) -> np.ndarray:
+            values, present = np.zeros(stop - start), slice(*np.searchsorted(steps, [start, stop]))
+            values[steps[present] - start] = revenues[present]
+            return values
+
+        states = state_of_day(filled(first, first + SEASON))
+        sums = np.zeros((3, len(OFFER_GRID)))
+        for start in range(first + SEASON, end, _SLOTS_AT_ONCE):
+            values = filled(start, min(start + _SLOTS_AT_ONCE, end))
+            predictions, states = _advance(values, states, OFFER_GRID)
+            before, after = np.split(values[:, None] - predictions[:-1], [max(-start, 0)])
+            sums += [part.sum(axis=0) for part in (before**2, np.abs(after), after**2)]
+        best, tested = _least_of(sums[0]), max(end, 0)
+        sse, absolute, squared = sums[:, best]
+        mae, rmse = (absolute / tested, np.sqrt(squared / tested)) if tested else (None, None)
+        row = (series["offer_code"][0].as_py(), *OFFER_GRID[best], sse, tested, mae, rmse)
         return pa.table([[value] for value in row], schema=_OFFER_FIT)
 
-    is_training = (F.col("slot") <= times.moment(cutoff)).alias("is_training")
-    marked = offer_series.select("offer_code", "slot", "revenue", is_training)
-    return marked.groupBy("offer_code").applyInArrow(fit_offer, from_arrow_schema(_OFFER_FIT))
+    # Steps count half hours from the first one after the cutoff.
+    marked = offer_series.withColumn("cutoff", times.moment(cutoff))
+    step = (times.slot_number("slot") - times.slot_number("cutoff") - 1).alias("step")
+    by_offer = marked.select("offer_code", step, "revenue").groupBy("offer_code")
+    return by_offer.applyInArrow(fit_offer, from_arrow_schema(_OFFER_FIT))
 
 
 def state_of_day(day: np.ndarray) -> np.ndarray:
@@ -98,16 +114,7 @@ def one_step_predictions(values: np.ndarray, states: np.ndarray, weights: np.nda
 
     There is one column for each of several starting ``states``, or of several ``weights``.
     """
-    alpha, beta, gamma = np.atleast_2d(weights).T
-    level, trend, *season = np.atleast_2d(states).T + np.zeros_like(alpha)
-    predictions = np.empty((len(values) + 1, len(level)))
-    for step, value in enumerate([*values, np.nan]):
-        predictions[step] = level + trend + season[step % SEASON]
-        error = value - predictions[step]
-        level = level + trend + alpha * error
-        trend = trend + beta * error
-        season[step % SEASON] = season[step % SEASON] + gamma * error
-    return predictions
+    return _advance(values, states, weights)[0]
 
 
 def one_step_errors(values: np.ndarray, states: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -132,5 +139,26 @@ def fit(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _least_squares_column(errors: np.ndarray) -> int:
     """The column with the least squared error; the first one among those that nearly tie."""
-    sums = (errors**2).sum(axis=0)
-    return int(np.argmax(sums <= sums.min() + _TIE * (1 + sums.min())))
+    return _least_of((errors**2).sum(axis=0))
+
+
+def _least_of(sums: np.ndarray) -> int:
+    least = np.fmin.reduce(sums)
+    return int(np.argmax(sums <= least + _TIE * (1 + least)))
+
+
+def _advance(
+    values: np.ndarray, states: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The one-step predictions, and the states to go on from if the values were whole days."""
+    alpha, beta, gamma = np.atleast_2d(weights).T
+    level, trend, *season = np.atleast_2d(states).T + np.zeros_like(alpha)
+    predictions = np.empty((len(values) + 1, len(level)))
+    for step, value in enumerate(values):
+        predictions[step] = level + trend + season[step % SEASON]
+        error = value - predictions[step]
+        level = level + trend + alpha * error
+        trend = trend + beta * error
+        season[step % SEASON] = season[step % SEASON] + gamma * error
+    predictions[-1] = level + trend + season[len(values) % SEASON]
+    return predictions, np.column_stack([level, trend, *season])

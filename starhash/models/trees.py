@@ -22,8 +22,9 @@ from starhash.sources.tables import VersionedFolder
 TRAINING_ROWS_PER_TASK = 25_000
 MIN_FOREST_TASKS = 4
 
-# From fewer rows, Spark's bootstrap can draw an empty sample, whose tree then predicts 0.
-MIN_BOOTSTRAP_ROWS = 20
+# Finer than the unit of any series. Sums of its multiples are not rounded, so the order in which a
+# cluster adds them up cannot make two equally good splits swap places.
+LABEL_STEP = 2.0**-14
 
 
 class _ForestModel(RandomForestRegressionModel):
@@ -43,20 +44,23 @@ class _Forest(RandomForestRegressor):
 class TreeModel:
     """A fitted ensemble, the columns it reads, and the number and time range of its training rows.
 
-    Without training rows there is no ensemble, and it predicts no rows.
+    The ensemble predicts the distance from ``offset``, a typical label. Without training rows there
+    is no ensemble, and it predicts no rows.
     """
 
     model: RandomForestRegressionModel | GBTRegressionModel | None
     inputs: tuple[str, ...]
     training: dict
     saved_at: str | None = None
+    offset: float = 0.0
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the prediction as column ``output``."""
         if self.model is None:
             return rows.where(F.lit(False)).withColumn(output, F.lit(None).cast("double"))
         scored = self.model.transform(rows.withColumn("features", _vector(self.inputs)))
-        return scored.withColumnRenamed("prediction", output).drop("features")
+        shifted = scored.withColumn("prediction", F.col("prediction") + self.offset)
+        return shifted.withColumnRenamed("prediction", output).drop("features")
 
 
 def fit_forest(
@@ -99,7 +103,7 @@ def save_forest(forest: TreeModel, folder: VersionedFolder) -> TreeModel:
     number = folder.next_version()
     if forest.model is not None:
         forest.model.save(folder.version_path(number))
-    folder.commit(number, inputs=forest.inputs, training=forest.training)
+    folder.commit(number, inputs=forest.inputs, training=forest.training, offset=forest.offset)
     return replace(forest, saved_at=folder.version_path(number))
 
 
@@ -110,7 +114,8 @@ def load_forest(folder: VersionedFolder) -> TreeModel:
         raise FileNotFoundError(f"There is no model at {folder.path}")
     path = folder.version_path(manifest["version"])
     model = RandomForestRegressionModel.load(path) if manifest["training"]["rows"] else None
-    return TreeModel(model, tuple(manifest["inputs"]), manifest["training"], path)
+    offset = manifest.get("offset", 0.0)
+    return TreeModel(model, tuple(manifest["inputs"]), manifest["training"], path, offset)
 
 
 def _vector(inputs: Sequence[str]) -> Column:
@@ -125,28 +130,23 @@ def _fit(
     key: Sequence[str],
     min_tasks: int,
 ) -> TreeModel:
-    """Spark draws bootstrap samples by partition and position, so both are set from the data."""
+    """Spark draws bootstrap samples by partition and position, so both are set from the data.
+
+    A sample of few rows can be empty, and its tree predicts 0. Labels are therefore centred on
+    their median, which unlike the mean is not carried off by one absurd price.
+    """
     ends = [extreme("slot").cast("string") for extreme in (F.min, F.max)]
-    usual_bits = F.percentile(F.ceil(F.log2(F.abs(target))), 0.95)
-    size, bits, first, last = rows.agg(F.count("*"), usual_bits, *ends).first()
+    typical = F.least(F.greatest(F.median(F.round(target, 2)), F.min(target)), F.max(target))
+    size, offset, first, last = rows.agg(F.count("*"), _on_grid(typical), *ends).first()
     extent = {"rows": size, "from": first, "to": last}
     if size == 0:
         return TreeModel(None, tuple(inputs), extent)
-    if isinstance(estimator, RandomForestRegressor):
-        estimator.setBootstrap(size >= MIN_BOOTSTRAP_ROWS)
-    step = _label_step(size, bits or 0)
     tasks = max(min_tasks, math.ceil(size / TRAINING_ROWS_PER_TASK))
-    label = (F.rint(F.col(target) / step) * step).alias("label")
+    label = (_on_grid(F.col(target)) - offset).alias("label")
     laid_out = rows.repartition(tasks, *key).sortWithinPartitions(*key)
     training = laid_out.select(_vector(inputs).alias("features"), label)
-    return TreeModel(estimator.fit(training), tuple(inputs), extent)
+    return TreeModel(estimator.fit(training), tuple(inputs), extent, offset=offset)
 
 
-def _label_step(size: int, bits: float) -> float:
-    """A grid on which the squares of ``size`` labels of about ``2**bits`` add up without rounding.
-
-    A forest's partial sums arrive in any order on a cluster. If they were rounded, two equally
-    good splits could swap places from run to run. For a month of slots the step is a few
-    millionths of a large label. It ignores the very largest, so junk cannot flatten the others.
-    """
-    return 2.0 ** (math.ceil(bits) - (50 - size.bit_length()) // 2)
+def _on_grid(value: Column) -> Column:
+    return F.rint(value / LABEL_STEP) * LABEL_STEP

@@ -95,4 +95,4 @@ def summarise(assessed: DataFrame) -> DataFrame:
 
 def cumulated_gap() -> Column:
     """Aggregate over assessed slots: the signed sum of the alerts' revenue gaps."""
-    return exact.money(F.sum(F.when(is_raised(), exact.figure("revenue_gap"))))
+    return exact.money(exact.total(F.when(is_raised(), F.col("revenue_gap"))))

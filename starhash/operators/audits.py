@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starhash.functions import exact, parsing
 from starhash.functions.privacy import HashKey
 from starhash.operators import cleaning, indicators, merging, offers
-from starhash.vocabulary import FAILURE, RAW_FIELDS
+from starhash.vocabulary import FAILURE
 
 _RECORD_COUNTS = (
     "rows_read",
@@ -28,12 +28,12 @@ def ingest_audit(records: DataFrame, key: HashKey) -> DataFrame:
     The counts are rolled up from records to subscribers to pseudonyms, so each number is hashed
     once and no distinct count needs a shuffle of its own.
     """
-    filled = cleaning.with_digest(cleaning.fill_missing(records), RAW_FIELDS)
+    filled = cleaning.with_digest(cleaning.fill_missing(records))
     given = {"has_price": F.col("price") != "", "has_code": F.col("result_code") != ""}
     typed = cleaning.parse_fields(filled.withColumns(given))
     valid = F.col("event_time").isNotNull()
     copies = typed.groupBy(
-        *cleaning.DIGEST,
+        cleaning.DIGEST,
         "subscriber",
         valid.alias("valid"),
         (valid & F.col("has_price") & F.col("price").isNull()).alias("bad_price"),
@@ -65,16 +65,32 @@ def ingest_audit(records: DataFrame, key: HashKey) -> DataFrame:
     return audit.select(file_count.alias("file_count"), "*")
 
 
-def subscriber_counts(records: DataFrame, key: HashKey) -> DataFrame:
+def intake(records: DataFrame, key: HashKey) -> DataFrame:
+    """From one pass: a row for each number in the valid records, and the ``rejected`` records.
+
+    Subscribers are pseudonyms, so the rows can be stored. ``count`` says how often a row occurred.
+    """
+    others = F.struct(*(name for name in records.columns if name != "subscriber"))
+    rejected = F.when(parsing.timestamp(F.col("event_time")).isNull(), others).alias("rejected")
+    numbers = records.fillna("", ["subscriber"]).groupBy("subscriber", rejected).count()
+    return cleaning.pseudonymise(numbers, key)
+
+
+def subscriber_counts(intake_rows: DataFrame) -> DataFrame:
     """One row: the different subscribers of the valid records, before and after hashing."""
-    valid = records.where(parsing.timestamp(F.col("event_time")).isNotNull())
-    numbers = cleaning.fill_missing(valid).select("subscriber").distinct()
-    return cleaning.pseudonymise(numbers, key).agg(
+    return intake_rows.where(F.col("rejected").isNull()).agg(
         F.count("*").alias("subscribers_before"),
         F.count_distinct("subscriber").alias("subscribers_after"),
     )
 
 
+def rejected_records(intake_rows: DataFrame) -> DataFrame:
+    """The records with an invalid time, each as often as it was delivered."""
+    rejected = intake_rows.where(F.col("rejected").isNotNull())
+    copies = rejected.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    return copies.select("subscriber", "rejected.*", F.lit("bad_time").alias("reason"))
+
+
 def dictionary_gaps(
     events: DataFrame, catalog: DataFrame, error_codes: DataFrame, classes: DataFrame
 ) -> DataFrame:
@@ -115,15 +131,15 @@ def table_totals(table: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"),
         _total("successes").alias("successes"),
         _total("failures").alias("failures"),
-        exact.money(F.sum(exact.figure("revenue"))).alias("revenue"),
+        exact.money(exact.total("revenue")).alias("revenue"),
     )
 
 
-def event_totals(events: DataFrame) -> DataFrame:
-    """The figures of ``table_totals``, straight from the events."""
-    revenue = exact.money("amount").alias("revenue")
-    tallies = indicators.tally(events)
-    return tallies.select(F.col("events").alias("row_count"), "successes", "failures", revenue)
+def event_totals(tallies: DataFrame) -> DataFrame:
+    """The figures of ``table_totals`` for the events themselves, from any tallies of them."""
+    figures = F.col("events").alias("row_count"), "successes", "failures"
+    totals = indicators.roll_up(tallies, []).select(*figures, exact.revenue().alias("revenue"))
+    return totals.fillna(0)
 
 
 def reconcile(totals_of_events: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:

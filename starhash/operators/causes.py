@@ -105,8 +105,14 @@ def slot_causes(events: DataFrame, classes: DataFrame) -> DataFrame:
 def offer_causes(events: DataFrame, classes: DataFrame) -> DataFrame:
     """The dominant cause and its status for every offer with a transaction."""
     sold = events_of_type(events, TRANSACTIONS).where(F.col("offer") != "")
-    counts = count_causes(sold, F.col("offer").alias("offer_code"))
-    return with_status(dominant_cause(counts, ["offer_code"]), classes, "dominant_cause")
+    return _main_offer_causes(count_causes(sold, F.col("offer").alias("offer_code")), classes)
+
+
+def tallied_offer_causes(tallies: DataFrame, classes: DataFrame) -> DataFrame:
+    """The same from tallies that have an ``offer`` and an ``error_description``."""
+    sold = tallies.where((F.col("offer") != "") & (F.col("transactions") > 0))
+    counts = sold.groupBy("offer", "error_description").agg(F.sum("failures"))
+    return _main_offer_causes(counts.toDF("offer_code", "cause", "failures"), classes)
 
 
 def impact(
@@ -136,6 +142,10 @@ def impact(
     return _spell_out_leader(totals)
 
 
+def _main_offer_causes(counts: DataFrame, classes: DataFrame) -> DataFrame:
+    return with_status(dominant_cause(counts, ["offer_code"]), classes, "dominant_cause")
+
+
 def _spell_out_leader(totals: DataFrame) -> DataFrame:
     share = exact.percent(exact.ratio("leader.failures", "failures"))
     described = {

@@ -14,8 +14,7 @@ from starhash.functions import parsing
 from starhash.functions.privacy import HashKey, pseudonym
 from starhash.vocabulary import EVENT_COLUMNS, FAILURE, RAW_FIELDS, UNDOCUMENTED_CODE
 
-DIGEST = ("digest_high", "digest_low")
-_NUMERIC_FIELDS = ("price", "result_code")
+DIGEST = "digest"
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -33,24 +32,26 @@ def fill_missing(records: DataFrame) -> DataFrame:
 
 def parse_fields(records: DataFrame) -> DataFrame:
     """Type the time, price and result code, with null for junk, and add the ``type_code``."""
-    numbers = {name: parsing.number(F.col(name)) for name in _NUMERIC_FIELDS}
+    code = F.col("result_code")
+    numbers = {"price": parsing.number(F.col("price")), "_code": parsing.number(code)}
     return (
         computed_once(records, "event_time", parsing.timestamp(F.col("event_time")))
         .withColumns(numbers)
         .withColumns(
             {
                 "price": parsing.finite(F.col("price")),
-                "result_code": parsing.whole(F.col("result_code")),
+                "result_code": parsing.whole(code, F.col("_code")),
                 "type_code": parsing.type_code(F.col("msg")),
             }
         )
+        .drop("_code")
     )
 
 
-def with_digest(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add a 128-bit digest of the fields, which stands in for them when records are compared."""
-    halves = F.xxhash64(*fields), F.xxhash64(F.lit(len(fields)), *reversed(fields))
-    return records.withColumns(dict(zip(DIGEST, halves)))
+def with_digest(records: DataFrame) -> DataFrame:
+    """Add 16 bytes of the SHA-256 of the nine fields and their lengths, to compare records by."""
+    spelled = F.concat_ws(";", *map(F.octet_length, RAW_FIELDS), *RAW_FIELDS)
+    return records.withColumn(DIGEST, F.unhex(F.substring(F.sha2(spelled, 256), 1, 32)))
 
 
 def comparable_records(records: DataFrame, columns: Collection[str]) -> DataFrame:
@@ -61,9 +62,8 @@ def comparable_records(records: DataFrame, columns: Collection[str]) -> DataFram
     free text of any length out of it.
     """
     kept = list(dict.fromkeys(("event_time", *columns)))
-    digested = [name for name in RAW_FIELDS if name in _NUMERIC_FIELDS or name not in kept]
-    typed = parse_fields(with_digest(fill_missing(records), digested))
-    return typed.where(F.col("event_time").isNotNull()).select(*kept, "type_code", *DIGEST)
+    typed = parse_fields(with_digest(fill_missing(records)))
+    return typed.where(F.col("event_time").isNotNull()).select(*kept, "type_code", DIGEST)
 
 
 def with_event_type(records: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def distinct_events(records: DataFrame, columns: Collection[str] = RAW_FIELDS) -
     Copies are merged on the map side, so a record repeated a billion times leaves one row per
     task. Subscribers are still in the clear.
     """
-    return with_event_type(comparable_records(records, columns).distinct().drop(*DIGEST))
+    return with_event_type(comparable_records(records, columns).distinct().drop(DIGEST))
 
 
 def first_deliveries(records: DataFrame, key: HashKey) -> DataFrame:
@@ -98,10 +98,10 @@ def first_deliveries(records: DataFrame, key: HashKey) -> DataFrame:
     a plain digest, a reader could find the subscriber's number by trying them all.
     """
     typed = comparable_records(records, ("source_file", *RAW_FIELDS))
-    digest = pseudonym(records.sparkSession, F.concat_ws(" ", *DIGEST), key)
+    digest = pseudonym(records.sparkSession, F.hex(DIGEST), key)
     record_id = F.unhex(F.substring(digest, 1, 32)).alias("record_id")
     record = F.struct("source_file", *RAW_FIELDS, "type_code").alias("record")
-    identified = with_digest(typed, (*RAW_FIELDS, *DIGEST)).select(record_id, record)
+    identified = typed.select(record_id, record)
     first = identified.groupBy("record_id").agg(F.min("record").alias("record"))
     return first.select("record_id", "record.*")
 
@@ -109,7 +109,8 @@ def first_deliveries(records: DataFrame, key: HashKey) -> DataFrame:
 def invalid_records(records: DataFrame, key: HashKey) -> DataFrame:
     """The records to quarantine for their time, as delivered but with pseudonyms."""
     rejected = records.where(parsing.timestamp(F.col("event_time")).isNull())
-    return pseudonymise(fill_missing(rejected), key).withColumn("reason", F.lit("bad_time"))
+    protected = pseudonymise(rejected.fillna("", ["subscriber"]), key)
+    return protected.withColumn("reason", F.lit("bad_time"))
 
 
 def pseudonymise(rows: DataFrame, key: HashKey) -> DataFrame:

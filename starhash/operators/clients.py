@@ -64,7 +64,7 @@ def purchases(events: DataFrame) -> DataFrame:
     return indicators.tally(events_of_type(events, TRANSACTIONS), "subscriber").select(
         "subscriber",
         "transactions",
-        exact.money("amount").alias("revenue"),
+        exact.revenue().alias("revenue"),
         exact.rate("successes", "transactions").alias("success_rate"),
     )
 

@@ -85,3 +85,24 @@ def explanation_documents(importance: DataFrame, extremes: DataFrame) -> DataFra
         SLOT_EXPLANATION: extremes.withColumn("doc_id", times.iso_text("slot")),
     }
     return merging.stack(kinds, "document_type")
+
+
+def replacement_counts(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row: a table's size before and after it was replaced, and the keys that it lost."""
+    tables = {
+        "rows_before": before,
+        "rows_after": after,
+        "keys_removed": before.join(after, list(key), "left_anti"),
+    }
+    rows = merging.stack({name: table.select(*key) for name, table in tables.items()}, "counted")
+    return rows.agg(*(F.count_if(F.col("counted") == name).alias(name) for name in tables))
+
+
+def upsert_counts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: the alerts that an upsert kept and added, and those that are active after it."""
+    marked = after.join(before.select("alert_id", F.lit(True).alias("known")), "alert_id", "left")
+    return marked.agg(
+        F.count("known").alias("alerts_kept"),
+        F.count_if(F.col("known").isNull()).alias("alerts_added"),
+        F.count_if(F.col("alert_status") == alerts.NEW_STATUS).alias("active_alerts"),
+    )

@@ -97,11 +97,11 @@ def drop_measures(drop_share: float) -> list[Column]:
     A value is a drop when it lies at least ``drop_share`` below ``revenue_lag_1h``. Scores are
     null without real drops or without forecasts, and otherwise 0 on a zero denominator.
     """
-    base = exact.figure("revenue_lag_1h")
-    limit = base * (1 - exact.constant(drop_share))
+    base = F.col("revenue_lag_1h")
+    bound = exact.product(base, 1 - exact.constant(drop_share))
 
     def is_drop(column: str) -> Column:
-        value, bound = F.col(column), limit.cast("double")
+        value = F.col(column)
         return ((base > 0) & (value <= bound)) | ((base < 0) & (value >= bound))
 
     real, predicted = F.count_if(is_drop("actual")), F.count_if(is_drop("forecast"))
@@ -120,7 +120,7 @@ def baseline_drop_detection(baseline: DataFrame, settings: ModelSettings) -> Dat
     """Per expanding fold: the revenue drops that a rounded forecast caught, and its mean miss."""
     tested = assign_folds(baseline, settings, EXPANDING).where("is_test")
     named = tested.withColumnsRenamed({"revenue_actual": "actual", "revenue_forecast": "forecast"})
-    mean_miss = exact.ratio(F.sum(F.abs(exact.figure("revenue_gap"))), F.count("*"))
+    mean_miss = exact.ratio(exact.total(F.abs("revenue_gap")), F.count("*"))
     mae = exact.rounded(mean_miss, 2).alias("mae")
     return named.groupBy("fold").agg(*drop_measures(settings.drop_share), mae)
 

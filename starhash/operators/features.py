@@ -1,7 +1,8 @@
 """Inputs and targets for forecasting the next half hour.
 
 Every operator takes ``keys``: none for the service as a whole, or for instance the offer. A
-series has 48 rows a day whatever the traffic, so the calendar bounds each window partition.
+series has at most 48 rows for each day with traffic. One whose gaps were filled can span centuries,
+and is windowed in blocks of time.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starhash.config import Periods
 from starhash.functions import times
+from starhash.sources.storage import materialise
 from starhash.vocabulary import BLIND_TEST, CALIBRATION, KNOWN_INCIDENT, SERIES
 
 # Input name to the number of rows that it looks back.
@@ -28,6 +30,7 @@ CHOSEN_VARIANT = {"revenue": "reduit", "transactions": "reduit", "failure_rate":
 
 # Every series is rounded to a whole number of ten-thousandths.
 _UNITS = 10_000
+_BLOCK_SLOTS = 4096
 
 ROW_COLUMNS = ("slot", "target_slot", "period_type")
 DATASET_COLUMNS = (
@@ -47,7 +50,20 @@ def model_inputs(series: str, variant: str | None = None) -> list[str]:
     ]
 
 
-def forecast_rows(slots: DataFrame, periods: Periods, keys: Sequence[str] = ()) -> DataFrame:
+def in_time_blocks(series: DataFrame) -> DataFrame:
+    """Rows of a gap-free series by ``block``, each block with the day before and the slot after it.
+
+    ``is_own`` is false for those borrowed rows.
+    """
+    number = times.slot_number("slot")
+    own, *near = (F.floor((number + step) / _BLOCK_SLOTS) for step in (0, times.SLOTS_PER_DAY, -1))
+    placed = series.withColumn("block", F.explode(F.array_distinct(F.array(own, *near))))
+    return placed.withColumn("is_own", F.col("block") == own)
+
+
+def forecast_rows(
+    slots: DataFrame, periods: Periods, keys: Sequence[str] = (), gap_free: bool = False
+) -> DataFrame:
     """Lags, rolling means and the next value, for every slot with a day before and a row after.
 
     Offsets count rows, so fill the gaps first if they should be clock times. Beside
@@ -55,6 +71,10 @@ def forecast_rows(slots: DataFrame, periods: Periods, keys: Sequence[str] = ())
     one day before the target. Means are summed in whole units, so equal ones are equal doubles.
     """
     history = Window.partitionBy(*keys).orderBy("slot")
+    is_own = F.lit(True)
+    if gap_free:
+        slots, is_own = in_time_blocks(slots), F.col("is_own")
+        history = history.partitionBy(*keys, "block")
     columns = {
         "target_slot": F.lead("slot").over(history),
         "period_type": times.period_type("slot", periods),
@@ -75,7 +95,8 @@ def forecast_rows(slots: DataFrame, periods: Periods, keys: Sequence[str] = ())
         stays = times.period_type("target_slot", periods) == CALIBRATION
         usable &= (F.col("period_type") != CALIBRATION) | stays
     named = [value.alias(name) for name, value in columns.items()]
-    return slots.select(*keys, "slot", *named).where(usable)
+    described = slots.select(*keys, "slot", *named, is_own.alias("is_own"))
+    return described.where(usable & F.col("is_own")).drop("is_own")
 
 
 def in_period(rows: DataFrame, period_type: str) -> DataFrame:
@@ -122,20 +143,26 @@ def flag_outside(
     """The rows outside calibration, with the inputs that leave the range seen in calibration.
 
     Trees cannot extrapolate, so such forecasts deserve less trust. Adds ``S_outside`` and
-    ``S_outside_features`` per series, and ``calibrated``: whether there is a range at all.
+    ``S_outside_features`` per series, and ``calibrated``: whether there is a range at all. With
+    ``keys`` the ranges are aggregated and joined, which reads the dataset twice.
     """
-    group = Window.partitionBy(*keys)
     seen = F.col("period_type") == CALIBRATION
-    strays = {}
+    bounds, strays = {"calibrated": F.max(seen)}, {}
     for name in dict.fromkeys(name for one in series for name in model_inputs(one)):
-        value = F.col(name)
-        known = F.when(seen, value)
-        inside = value.between(F.min(known).over(group), F.max(known).over(group))
+        known = F.when(seen, F.col(name))
+        bounds |= {f"{name}_min": F.min(known), f"{name}_max": F.max(known)}
+        inside = F.col(name).between(F.col(f"{name}_min"), F.col(f"{name}_max"))
         strays[name] = F.when(~inside, name)
+    if keys:
+        ranges = dataset.groupBy(*keys).agg(*(bound.alias(name) for name, bound in bounds.items()))
+        bounded = dataset.join(materialise(ranges), list(keys), "left")
+    else:
+        whole = Window.partitionBy()
+        bounded = dataset.withColumns({name: bound.over(whole) for name, bound in bounds.items()})
     lists = {
         f"{one}_outside_features": F.concat_ws(", ", *[strays[name] for name in model_inputs(one)])
         for one in series
     }
     flags = {name.removesuffix("_features"): (F.col(name) != "").cast("int") for name in lists}
-    listed = dataset.withColumns({**lists, "calibrated": F.max(seen).over(group)})
+    listed = bounded.withColumns(lists).select(*dataset.columns, *lists, "calibrated")
     return outside_calibration(listed).withColumns(flags)

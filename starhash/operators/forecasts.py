@@ -55,7 +55,7 @@ def typical_day(dataset: DataFrame) -> DataFrame:
     """The mean revenue and failure rate of each of the 48 half hours, over calibration."""
 
     def mean(series: str) -> Column:
-        hundredths = F.sum(exact.figure(f"{series}_now")) * 100
+        hundredths = exact.product(exact.total(f"{series}_now"), 100)
         return exact.rounded(exact.ratio(hundredths, F.count("*") * 100), 2)
 
     calibration = features.in_period(dataset, CALIBRATION)

@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhash.functions import exact, times
+from starhash.session import shuffle_width
 from starhash.vocabulary import CONSULTATION, FAILURE, SUCCESS, TRANSACTIONS, UNKNOWN
 
 COUNTS = ("events", "consultations", "transactions", "successes", "failures")
-TALLIES = (*COUNTS, "unknowns", "amount")
+TALLIES = (*COUNTS, "unknowns", "amount", "excess")
+TALLY_FIELDS = f"""events bigint, consultations bigint, transactions bigint, successes bigint,
+    failures bigint, unknowns bigint, amount {exact.AMOUNT_TYPE}, excess double"""
 SLOT_FIGURES = (*COUNTS, "failure_rate", "revenue")
 
 _FILL_CHUNK = 4096
@@ -32,6 +35,7 @@ def tally_aggregates() -> list[Column]:
         F.count_if(kind == FAILURE).alias("failures"),
         F.count_if(kind == UNKNOWN).alias("unknowns"),
         F.sum(F.when(kind == SUCCESS, exact.amount("price"))).alias("amount"),
+        F.sum(F.when(kind == SUCCESS, exact.excess("price"))).alias("excess"),
     ]
 
 
@@ -62,7 +66,7 @@ def daily_figures(offer_tallies: DataFrame) -> DataFrame:
         "unknowns",
         exact.rate("successes", "transactions").alias("success_rate"),
         exact.rate("failures", "transactions").alias("failure_rate"),
-        exact.money("amount").alias("revenue"),
+        exact.revenue().alias("revenue"),
         "distinct_offers",
     )
 
@@ -70,7 +74,7 @@ def daily_figures(offer_tallies: DataFrame) -> DataFrame:
 def with_slot_figures(tallies: DataFrame) -> DataFrame:
     """Add ``revenue`` and a ``failure_rate`` that is 0, not null, without transactions."""
     failure_rate = F.coalesce(exact.rate("failures", "transactions"), F.lit(0.0))
-    return tallies.withColumns({"failure_rate": failure_rate, "revenue": exact.money("amount")})
+    return tallies.withColumns({"failure_rate": failure_rate, "revenue": exact.revenue()})
 
 
 def slot_tallies(events: DataFrame) -> DataFrame:
@@ -80,15 +84,19 @@ def slot_tallies(events: DataFrame) -> DataFrame:
 def slot_series(tallies: DataFrame, fill_gaps: bool = False) -> DataFrame:
     """The half-hourly series from tallies by ``slot``; ``fill_gaps`` adds the silent half hours.
 
-    The series has 48 rows a day however many events there are, so one task can number it.
+    There are at most 48 tallies a day however many events there are, so one task can number them.
+    A filled series can be far longer, and is numbered by the clock.
     """
+    index = F.row_number().over(Window.orderBy("slot")) - 1
     if fill_gaps:
-        tallies = fill_slot_gaps(tallies).fillna(0, list(COUNTS))
+        tallies = tallies.withColumn("first_slot", F.min("slot").over(Window.partitionBy()))
+        tallies = fill_slot_gaps(tallies, ["first_slot"]).fillna(0, list(COUNTS))
+        index = times.slot_number("slot") - times.slot_number("first_slot")
     return with_slot_figures(tallies).select(
         "slot",
         *[value.alias(name) for name, value in times.calendar_fields("slot").items()],
         *SLOT_FIGURES,
-        (F.row_number().over(Window.orderBy("slot")) - 1).cast("long").alias("slot_index"),
+        index.cast("long").alias("slot_index"),
     )
 
 
@@ -96,7 +104,8 @@ def fill_slot_gaps(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Insert a row of nulls for each half hour missing between a series' first and last slot.
 
     Each row emits the gap that follows it, which needs no join with a calendar. Gaps are
-    expanded in chunks, so a stray date centuries away builds no giant array.
+    cut into chunks and dealt out before they are expanded, so that all tasks share the rows up to
+    a stray date. The number of tasks is fixed, or Spark would merge them for their small input.
     """
     start, chunk, step = F.unix_seconds("slot"), F.col("_chunk"), F.col("_step")
     following = F.lead(start).over(Window.partitionBy(*keys).orderBy("slot"))
@@ -107,6 +116,7 @@ def fill_slot_gaps(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return (
         series.withColumn("_missing", missing)
         .withColumn("_chunk", F.explode(chunks))
+        .repartition(shuffle_width(series.sparkSession), *keys, "slot", "_chunk")
         .withColumn("_step", F.explode(steps))
         .select(
             *keys,

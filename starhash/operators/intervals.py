@@ -51,7 +51,7 @@ def incident_impact(events: DataFrame, incidents: DataFrame, error_codes: DataFr
     impact = causes.impact(with_error_description(inside, error_codes), PERIOD)
     counts = ["events", "transactions", "failures"]
     measured = incidents.join(impact, PERIOD, "left").fillna(0, [*counts, "impacted_clients"])
-    revenue = exact.money("amount").alias("revenue")
+    revenue = exact.revenue().alias("revenue")
     return measured.select(
         "incident_id", "incident_name", *counts, revenue, "impacted_clients", "dominant_cause"
     )
@@ -71,7 +71,7 @@ def kpi_outside(events: DataFrame, incidents: DataFrame) -> DataFrame:
         "transactions",
         "failures",
         exact.rate("failures", "transactions").alias("failure_rate"),
-        exact.money("amount").alias("revenue"),
+        exact.revenue().alias("revenue"),
     )
 
 

@@ -1,7 +1,7 @@
 """Half-hourly series of single offers, to catch trouble that service-wide figures hide.
 
-After one aggregation by offer and slot, the rows are shuffled by offer once. Choosing the
-reliable offers, filling gaps and looking back in time all reuse that partitioning.
+After one aggregation by offer and slot, an offer has at most 48 rows for each day on which it sold.
+Only those rows meet in one task; the filled series is spread by blocks of time.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starhash.config import AlertRules, OfferRules
 from starhash.functions import exact, times
-from starhash.operators import alerts, causes, indicators, offers
+from starhash.operators import alerts, causes, features, indicators, offers
 from starhash.operators.cleaning import events_of_type
 from starhash.operators.evaluation import GAP_PERCENTILES
 from starhash.vocabulary import TRANSACTIONS
@@ -19,9 +19,10 @@ from starhash.vocabulary import TRANSACTIONS
 OFFER_SLOT = ("offer_code", "slot")
 
 
-def offer_series(events: DataFrame, rules: OfferRules) -> DataFrame:
-    """A gap-free series for each reliable offer, from its first transaction to its last."""
-    series = _reliable_series(indicators.tally(_offer_transactions(events), *OFFER_SLOT), rules)
+def offer_series(events: DataFrame, rules: OfferRules, fill_gaps: bool = True) -> DataFrame:
+    """The series of each reliable offer, from its first transaction to its last."""
+    tallies = indicators.tally(_offer_transactions(events), *OFFER_SLOT)
+    series = _reliable_series(tallies, rules, fill_gaps)
     return series.select(*OFFER_SLOT, "transactions", "failures", "failure_rate", "revenue")
 
 
@@ -41,7 +42,7 @@ def gap_quantiles(series: DataFrame, rules: AlertRules) -> DataFrame:
     Spark's default accuracy keeps each estimate within 0.01 points of the rank asked for.
     """
     comparable = _beside_day_before(series).where(F.col("revenue_forecast") > rules.min_forecast)
-    gap = exact.difference("revenue", "revenue_forecast").cast("double")
+    gap = exact.difference("revenue", "revenue_forecast")
     deviation = F.abs(100 * gap / F.col("revenue_forecast"))
     sketch = comparable.agg(
         F.count("*").alias("gap_count"),
@@ -57,7 +58,7 @@ def _offer_transactions(events: DataFrame) -> DataFrame:
     return sold.select("*", F.col("offer").alias("offer_code"), times.event_slot())
 
 
-def _reliable_series(tallies: DataFrame, rules: OfferRules) -> DataFrame:
+def _reliable_series(tallies: DataFrame, rules: OfferRules, fill_gaps: bool = True) -> DataFrame:
     history = Window.partitionBy("offer_code").orderBy("slot")
     whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     opens_day = ~F.to_date("slot").eqNullSafe(F.to_date(F.lag("slot").over(history)))
@@ -68,15 +69,16 @@ def _reliable_series(tallies: DataFrame, rules: OfferRules) -> DataFrame:
         .where("reliable")
         .select(*tallies.columns)
     )
-    filled = indicators.fill_slot_gaps(reliable, ["offer_code"])
+    filled = indicators.fill_slot_gaps(reliable, ["offer_code"]) if fill_gaps else reliable
     return indicators.with_slot_figures(filled.fillna(0, list(indicators.COUNTS)))
 
 
 def _beside_day_before(series: DataFrame) -> DataFrame:
     """Use each offer's figures of 24 hours earlier as its forecast; its first day has none."""
-    history = Window.partitionBy("offer_code").orderBy("slot")
+    history = Window.partitionBy("offer_code", "block").orderBy("slot")
     earlier = {
         f"{name}_forecast": F.lag(name, times.SLOTS_PER_DAY).over(history)
         for name in ("revenue", "failure_rate")
     }
-    return series.withColumns(earlier).where(F.col("revenue_forecast").isNotNull())
+    compared = features.in_time_blocks(series).withColumns(earlier)
+    return compared.where(F.col("is_own") & F.col("revenue_forecast").isNotNull())

@@ -50,7 +50,7 @@ def day_tallies(events: DataFrame, *keys: str) -> DataFrame:
 
 def with_day_figures(tallies: DataFrame) -> DataFrame:
     success_rate = exact.rate("successes", "transactions")
-    return tallies.withColumns({"success_rate": success_rate, "revenue": exact.money("amount")})
+    return tallies.withColumns({"success_rate": success_rate, "revenue": exact.revenue()})
 
 
 def daily(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def profiles(
 
     Totals cover all days. The ``normal_`` figures and the changes leave incident days out: they
     compare the mean of the first ``trend_days`` with that of the last, or the first half of a
-    shorter history with the rest. Changes are unrounded decimals.
+    shorter history with the rest. Changes are unrounded.
     """
     normal = ~times.on_dates(periods.incident_days)
     history = Window.partitionBy(*keys)
@@ -76,17 +76,17 @@ def profiles(
     end_days = F.least(length - start_days, F.lit(rules.trend_days))
     sides = {"start": position <= start_days, "end": position > length - end_days}
 
-    revenue, volume = exact.figure("revenue"), F.col("transactions")
+    revenue, volume = F.col("revenue"), F.col("transactions")
     marked = days.where(F.col("offer_code") != "").withColumns(sides)
     sums = marked.groupBy(*keys).agg(
-        exact.money(F.sum(revenue)).alias("revenue"),
+        exact.money(exact.total(revenue)).alias("revenue"),
         *[F.sum(name).alias(name) for name in _COUNTS],
         F.count("*").alias("active_days"),
         F.count_if(normal).alias("normal_days"),
         F.sum(F.when(normal, volume).otherwise(0)).alias("normal_transactions"),
         *[F.count_if(side).alias(f"days_{side}") for side in sides],
         *[F.sum(F.when(F.col(side), volume)).alias(f"volume_{side}") for side in sides],
-        *[F.sum(F.when(F.col(side), revenue)).alias(f"revenue_{side}") for side in sides],
+        *[exact.total(F.when(F.col(side), revenue)).alias(f"revenue_{side}") for side in sides],
     )
     normal_volume, normal_days = F.col("normal_transactions"), F.col("normal_days")
     means = {side: exact.ratio(f"revenue_{side}", f"days_{side}") for side in sides}
@@ -214,8 +214,8 @@ def _index_metrics(offer_profiles: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _change_of_mean(measure: str) -> Column:
     """Relative change between the two sides' means, on a common denominator to stay exact."""
-    start = exact.figure(f"{measure}_start") * F.col("days_end")
-    end = exact.figure(f"{measure}_end") * F.col("days_start")
+    start = exact.product(f"{measure}_start", F.col("days_end"))
+    end = exact.product(f"{measure}_end", F.col("days_start"))
     return F.when(start == 0, 0).otherwise(exact.relative_change(end, start))
 
 

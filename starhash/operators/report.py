@@ -87,4 +87,4 @@ def _line(template: str, *values: Column | str) -> Column:
 
 
 def _whole(value: Column | str) -> Column:
-    return exact.rounded(value, 0).cast("long")
+    return F.format_string("%.0f", exact.rounded(value, 0))

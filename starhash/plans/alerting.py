@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhash.operators import alerts, features, forecasts, report
+from starhash.operators import alerts, episodes, features, forecasts, report
 from starhash.plans import forecasting
 from starhash.plans.forecasting import forecast_dataset
 from starhash.plans.indicators import slot_impact
@@ -13,13 +13,25 @@ from starhash.plans.offers import offers_ranking
 from starhash.plans.run import Run
 from starhash.plans.stage import stage
 from starhash.sources.inputs import ALERT_FIELDS
+from starhash.sources.serving import ServingTable
+from starhash.sources.storage import materialise
 from starhash.sources.tables import Table
-from starhash.vocabulary import BLIND_TEST, DOUBLE_ALERT, KNOWN_INCIDENT, RATE_ALERT, REVENUE_ALERT
+from starhash.vocabulary import (
+    BLIND_TEST,
+    DOUBLE_ALERT,
+    FAILURES,
+    KNOWN_INCIDENT,
+    RATE_ALERT,
+    REVENUE_ALERT,
+)
+
+REPORT_FILE = "report_file"
 
 
 def alert_context(run: Run) -> DataFrame:
     """What happened in each half hour. Alerting starts here, and refuses without a threshold."""
     run.settings.alerts.require_threshold()
+    run.share(slot_impact.name)
     return slot_impact(run)
 
 
@@ -56,6 +68,23 @@ def alerts_blind(run: Run) -> DataFrame:
     return alerts.describe(raised, context, rules)
 
 
+@stage(
+    """starts_at timestamp, ends_at timestamp, alerts bigint, cumulated_gap double, failures bigint,
+    impacted_clients bigint, dominant_cause string, is_technical boolean, logged_incidents bigint"""
+)
+def incident_episodes(run: Run) -> DataFrame:
+    """The alerts of both periods, joined into episodes by the half hours that deviated."""
+    alert_context(run)
+    targets = forecasting.forecast_slots(run).select("slot", "target_slot")
+    incident, blind = run.side_by_side(alerts_incident, alerts_blind)
+    raised = incident.unionByName(blind, allowMissingColumns=True).join(targets, "slot")
+    deviations = raised.select(F.col("target_slot").alias("slot"), "revenue_gap")
+    slots = materialise(episodes.assign_episodes(deviations))
+    failures = run.events("price", "subscriber", "error_description", only=FAILURES)
+    classes, log = run.inputs.cause_classes(), run.inputs.incident_log()
+    return episodes.describe_episodes(slots, failures, classes, log)
+
+
 @stage(ALERT_FIELDS, figures=_alerts_by_type)
 def baseline_alerts(run: Run) -> DataFrame:
     """Fully described alerts of both periods, from the day-earlier forecast."""
@@ -70,7 +99,7 @@ def assessed_baseline(run: Run) -> DataFrame:
     return alerts.assess(forecasts.baseline(flagged), run.settings.alerts)
 
 
-def upsert_alerts(run: Run, table: Table, new: DataFrame) -> DataFrame:
+def upsert_alerts(run: Run, table: Table | ServingTable, new: DataFrame) -> DataFrame:
     """Merge alerts into a table that starts as a copy of the input's alert store."""
     stored = table.create_if_absent(run.inputs.alert_store())
     return table.replace(alerts.merge(stored, new).drop("outcome"))
@@ -80,7 +109,7 @@ def upsert_alerts(run: Run, table: Table, new: DataFrame) -> DataFrame:
 def incident_report(run: Run) -> DataFrame:
     """The numbered lines of the report on the known incident."""
     run.settings.alerts.require_threshold()
-    dataset, ranking = run.from_one_scan([forecast_dataset, offers_ranking], "offer", "price")
+    dataset, ranking = run.side_by_side(forecast_dataset, offers_ranking)
     incident = _incident_forecasts(run, features.flag_outside(dataset, ["revenue"]))
     importance = forecasting.series_importance(run, "revenue")
     return report.incident_report(incident, importance, ranking, run.settings.alerts)
@@ -89,12 +118,13 @@ def incident_report(run: Run) -> DataFrame:
 def report_file(run: Run) -> DataFrame:
     """Write the report's lines in order as one UTF-8 file, and return its text as read back."""
 
-    def write(table: Table) -> DataFrame:
+    def write(table: ServingTable) -> DataFrame:
         lines = incident_report(run).coalesce(1).sortWithinPartitions("line_no")
-        return table.replace(lines.select(F.col("line_text").alias("value")), file_format="text")
+        return table.replace(lines.select(F.col("line_text").alias("value")))
 
     content = F.regexp_replace("value", r"\n\z", "").alias("report_text")
-    return run.write_once("report_file", write).select(content)
+    place = run.serving_table(REPORT_FILE, "value string", "text")
+    return run.write_once(REPORT_FILE, write, place).select(content)
 
 
 def _incident_forecasts(run: Run, dataset: DataFrame) -> DataFrame:

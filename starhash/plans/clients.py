@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhash.operators import clients
+from starhash.plans.indicators import slot_impact
 from starhash.plans.run import Run
 from starhash.plans.stage import stage
 from starhash.vocabulary import FAILURES, TRANSACTIONS
@@ -18,6 +19,8 @@ def _peak_impact() -> list[Column]:
 @stage("slot timestamp, impacted_clients bigint, retrying_clients bigint", figures=_peak_impact)
 def client_impact_slots(run: Run) -> DataFrame:
     """The failing and the retrying clients of each half hour; reports the peak."""
+    if run.shares(slot_impact.name):
+        return slot_impact(run).where(F.col("failures") > 0)
     return clients.impact_by_slot(run.events("subscriber", only=FAILURES), run.settings.clients)
 
 
@@ -35,5 +38,4 @@ def client_purchases(run: Run) -> DataFrame:
 
 
 def impact_and_blocked(run: Run) -> list[DataFrame]:
-    stages = [client_impact_slots, blocked_clients]
-    return run.from_one_scan(stages, "subscriber", only=TRANSACTIONS)
+    return run.side_by_side(client_impact_slots, blocked_clients)

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from starhash.config import Settings
 from starhash.functions.privacy import HashKey
 from starhash.operators import merging
-from starhash.plans import ingest, publishing
+from starhash.plans import indicators, ingest, publishing
 from starhash.plans.run import Run
 from starhash.sources.inputs import SCHEMAS
 from starhash.sources.storage import Location
+from starhash.sources.tables import Table
 
 SERVING_TABLES = {
     "offers": publishing.publish_offers,
@@ -33,20 +34,36 @@ def run_all(
     input_folder: str,
     output_folder: str | None = None,
     key: HashKey | None = None,
-    settings: Settings = Settings(),
+    settings: Settings | None = None,
     record_files: str | None = None,
+    stored_events: str | None = None,
 ) -> DataFrame:
     """Clean the records once, derive every table from them, publish, and count what is served.
 
-    Records come from the input's ``cdr_records``, or from the folder ``record_files``. Independent
+    Records come from the input's ``cdr_records`` or from the folder ``record_files``. Given the
+    table ``stored_events`` that a load or an ingestion wrote, no record is read at all. Independent
     branches run side by side. If the run stops, calling this again with the same input, key and
     settings continues with the unfinished stages; after a completed run it starts afresh.
     """
     run = Run.start(spark, input_folder, output_folder, settings, key)
-    settings.alerts.require_threshold()
-    run = replace(run, run_id=_run_id(run, record_files), write_every_stage=True)
+    return complete(run, record_files, stored_events)
 
-    events = ingest.ingest_files(run, record_files) if record_files else ingest.clean_events(run)
+
+def complete(
+    run: Run, record_files: str | None = None, stored_events: str | None = None
+) -> DataFrame:
+    """Do ``run_all`` for a run that has just been started."""
+    run.settings.alerts.require_threshold()
+    run_id = _run_id(run, record_files, stored_events)
+    run = replace(run, run_id=run_id, write_every_stage=True)
+    run.share(indicators.offer_tallies.name, indicators.slot_impact.name)
+
+    if stored_events:
+        events = Table(run.spark, stored_events).read()
+    elif record_files:
+        events = ingest.ingest_files(run, record_files)
+    else:
+        events = ingest.clean_events(run)
     served = run.over(events).side_by_side(*SERVING_TABLES.values(), publishing.publish_kpi_daily)
 
     sizes = [table.agg(F.count("*").alias("row_count")) for table in served]
@@ -54,11 +71,12 @@ def run_all(
     return run.table(COMPLETED_RUNS).replace(summary.select("table_name", "row_count"))
 
 
-def _run_id(run: Run, record_files: str | None) -> str:
+def _run_id(run: Run, record_files: str | None, stored_events: str | None) -> str:
     """An id that stays the same until the run completes, or its input, key or settings change."""
-    paths = [run.inputs.path(name) for name in SCHEMAS] + ([record_files] if record_files else [])
+    paths = [*map(run.inputs.path, SCHEMAS), *filter(None, (record_files, stored_events))]
     places = {path: Location(run.spark, path) for path in paths}
     inputs = [(path, at.size(), at.modified()) for path, at in places.items()]
     last_completed = run.table(COMPLETED_RUNS).manifest()
-    identity = (inputs, run.settings, run.require_hash_key().fingerprint(), last_completed)
+    key = None if stored_events else run.require_hash_key().fingerprint()
+    identity = (inputs, run.inputs.delivered_before, run.settings, key, last_completed)
     return hashlib.sha256(repr(identity).encode()).hexdigest()[:32]

@@ -42,7 +42,8 @@ IMPORTANCE_SCHEMA = (
 @stage(DATASET_SCHEMA, partition_by=BY_PERIOD, figures=features.period_extents)
 def forecast_dataset(run: Run) -> DataFrame:
     """Model inputs and targets, one set per period; reports each set's size and time range."""
-    return features.forecast_rows(slot_series.rows(run), run.settings.periods)
+    periods = run.settings.periods
+    return features.forecast_rows(slot_series.rows(run), periods, gap_free=periods.fill_gaps)
 
 
 def saved_forest(run: Run, name: str, fit: Callable[[], TreeModel]) -> TreeModel:
@@ -52,7 +53,7 @@ def saved_forest(run: Run, name: str, fit: Callable[[], TreeModel]) -> TreeModel
     def load_or_fit() -> TreeModel:
         if earlier := run.settings.models.reuse_from:
             return trees.load_forest(VersionedFolder(run.spark, f"{earlier}/models/{name}"))
-        if folder.written_by_this_run():
+        if not run.may_write(f"models/{name}") or folder.written_by_this_run():
             return trees.load_forest(folder)
         forest = trees.save_forest(fit(), folder)
         run.report(f"models/{name}", forest.training)

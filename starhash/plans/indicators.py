@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhash.functions import times
-from starhash.operators import audits, causes, indicators
+from starhash.operators import audits, causes, cleaning, indicators
 from starhash.plans.run import Run
 from starhash.plans.stage import stage
+from starhash.vocabulary import FAILURE
 
 
 def _event_type_totals() -> list[Column]:
@@ -16,6 +17,39 @@ def _event_type_totals() -> list[Column]:
     return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
 
 
+@stage(
+    f"event_date date, offer string, result_code int, msg string, {indicators.TALLY_FIELDS}",
+    reconcile=True,
+)
+def offer_tallies(run: Run) -> DataFrame:
+    """Tallies by date, offer and kind of failure, from which every daily or offer table follows."""
+    failed, code = F.col("event_type") == FAILURE, F.col("result_code")
+    return indicators.tally(
+        run.events("offer", "price", "result_code", "msg"),
+        times.event_date(),
+        "offer",
+        F.when(failed, code).alias("result_code"),
+        F.when(failed & code.isNull(), F.col("msg")).alias("msg"),
+    )
+
+
+def offer_cause_tallies(run: Run) -> DataFrame:
+    """The ``offer_tallies`` with the ``error_description`` of those that count failures."""
+    typed = offer_tallies(run).withColumn("event_type", F.when(F.col("failures") > 0, FAILURE))
+    return cleaning.with_error_description(typed, run.inputs.error_codes())
+
+
+@stage(
+    f"""slot timestamp, {indicators.TALLY_FIELDS}, impacted_clients bigint,
+    retrying_clients bigint, dominant_cause string, cause_share_pct double""",
+    reconcile=True,
+)
+def slot_impact(run: Run) -> DataFrame:
+    """All that alerts need to know of each half hour; the series and client counts follow."""
+    events = run.events("price", "subscriber", "error_description").select("*", times.event_slot())
+    return causes.impact(events, ["slot"], run.settings.clients)
+
+
 @stage(
     """event_date date, events bigint, consultations bigint, transactions bigint, successes bigint,
     failures bigint, unknowns bigint, success_rate double, failure_rate double, revenue double,
@@ -24,6 +58,9 @@ def _event_type_totals() -> list[Column]:
 )
 def kpi_daily(run: Run) -> DataFrame:
     """The daily indicators; reports each event type's total over all days."""
+    if run.shares(offer_tallies.name):
+        days = indicators.roll_up(offer_tallies(run), ["event_date", "offer"])
+        return indicators.daily_figures(days)
     return indicators.kpi_daily(run.events("offer", "price"))
 
 
@@ -32,28 +69,18 @@ def kpi_daily(run: Run) -> DataFrame:
     consultations bigint, transactions bigint, successes bigint, failures bigint,
     failure_rate double, revenue double, slot_index bigint""",
     reconcile=True,
+    tallies=slot_impact,
 )
 def slot_series(run: Run) -> DataFrame:
     """The half-hourly series that forecasting is built on."""
-    if run.has_finished(slot_impact.name):
+    if run.shares(slot_impact.name):
         tallies = slot_impact(run)
     else:
         tallies = indicators.slot_tallies(run.events("price"))
     return indicators.slot_series(tallies, run.settings.periods.fill_gaps)
 
 
-@stage(
-    """slot timestamp, events bigint, consultations bigint, transactions bigint, successes bigint,
-    failures bigint, amount decimal(38,10), impacted_clients bigint, retrying_clients bigint,
-    dominant_cause string, cause_share_pct double"""
-)
-def slot_impact(run: Run) -> DataFrame:
-    """All that alerts need to know of each half hour. Written first, it also feeds the series."""
-    events = run.events("price", "subscriber", "error_description").select("*", times.event_slot())
-    return causes.impact(events, ["slot"], run.settings.clients)
-
-
 @stage("row_count bigint, successes bigint, failures bigint, revenue double")
 def event_totals(run: Run) -> DataFrame:
     """The one row of totals that derived tables are reconciled with."""
-    return audits.event_totals(run.events("price"))
+    return audits.event_totals(offer_tallies(run))

@@ -14,7 +14,7 @@ from starhash.plans.run import Run
 from starhash.plans.stage import CheckFailed, as_declared
 from starhash.session import size_tasks
 from starhash.sources import files
-from starhash.sources.storage import Location
+from starhash.sources.storage import Location, materialise
 from starhash.sources.tables import Table
 from starhash.vocabulary import EVENT_COLUMNS
 
@@ -36,8 +36,13 @@ def clean_events(run: Run) -> DataFrame:
     run.require_hash_key()
     records = run.inputs.records()
 
+    def quarantine_and_check() -> None:
+        intake = materialise(audits.intake(records, run.require_hash_key()))
+        rejected = audits.rejected_records(intake).select(*records.columns, "reason")
+        run.side_by_side(partial(_quarantine, rejected), partial(_check_subscribers, intake))
+
     def audit(_: object) -> None:
-        run.once("audit", lambda: run.side_by_side(quarantined_records, _check_subscribers))
+        run.once("audit", quarantine_and_check)
 
     def write(table: Table) -> DataFrame:
         # The audit runs while the events are written; as their check, it holds back the commit.
@@ -51,15 +56,15 @@ def clean_events(run: Run) -> DataFrame:
 
 def quarantined_records(run: Run) -> DataFrame:
     """The records whose time is invalid, with pseudonyms, for someone to look into."""
-    rejected = cleaning.invalid_records(run.inputs.records(), run.require_hash_key())
-    return run.write_once(REJECTED_RECORDS, lambda table: table.replace(rejected.hint("rebalance")))
+    return _quarantine(cleaning.invalid_records(run.inputs.records(), run.require_hash_key()), run)
 
 
 def ingest_files(run: Run, path: str, strict: bool = False) -> DataFrame:
     """Replace the clean event table with the records in a folder or glob of record files.
 
     Rejected lines go to quarantine as they are, so that table needs the same protection as the
-    files. With ``strict``, a single rejected line fails the job and leaves the old table.
+    files. With ``strict``, a single rejected line fails the job and leaves the old table, as do
+    two subscribers that hashing merges.
     """
     run.require_hash_key()
     size_tasks(run.spark, Location(run.spark, path).size())
@@ -74,7 +79,9 @@ def ingest_files(run: Run, path: str, strict: bool = False) -> DataFrame:
         rejected = sum(lines[reason] for reason in validation.REJECTIONS)
         if strict and rejected:
             raise CheckFailed(f"{rejected} lines were rejected; see {quarantine.path}")
-        stored, written = _write_events(run, table, validation.whole_records(split))
+        records = validation.whole_records(split)
+        _check_subscribers(audits.intake(records, run.require_hash_key()), run)
+        stored, written = _write_events(run, table, records)
         figures = {
             "read": lines["line_count"],
             "blank": lines[validation.BLANK],
@@ -100,8 +107,12 @@ def by_date(events: DataFrame) -> DataFrame:
     return events.select("*", times.event_date()).hint("rebalance", "event_date")
 
 
-def _check_subscribers(run: Run) -> None:
-    counts = audits.subscriber_counts(run.inputs.records(), run.require_hash_key()).first()
+def _quarantine(rejected: DataFrame, run: Run) -> DataFrame:
+    return run.write_once(REJECTED_RECORDS, lambda table: table.replace(rejected.hint("rebalance")))
+
+
+def _check_subscribers(intake: DataFrame, run: Run) -> None:
+    counts = audits.subscriber_counts(intake).first()
     run.report("subscribers", counts.asDict())
     if counts.subscribers_before != counts.subscribers_after:
         raise CheckFailed(f"Hashing merged subscribers: {counts}")

@@ -31,7 +31,8 @@ def offer_slot_series(run: Run) -> DataFrame:
 @stage(f"offer_code string, {DATASET_SCHEMA}", partition_by=BY_PERIOD)
 def offer_forecast_features(run: Run) -> DataFrame:
     """Model inputs and targets from each offer's own series."""
-    return features.forecast_rows(offer_slot_series.rows(run), run.settings.periods, ["offer_code"])
+    series = offer_slot_series.rows(run)
+    return features.forecast_rows(series, run.settings.periods, ["offer_code"], gap_free=True)
 
 
 @stage("offer_code string, revenue_scale double, transactions_scale double")
@@ -69,7 +70,7 @@ def offer_forecasts(run: Run) -> DataFrame:
 
 def offer_forecast_confidence(run: Run) -> DataFrame:
     """The inputs outside each offer's own calibration range; null if it has none."""
-    flagged = features.flag_outside(offer_forecast_features.rows(run), ["revenue"], ["offer_code"])
+    flagged = features.flag_outside(offer_forecast_features(run), ["revenue"], ["offer_code"])
     verdicts = [
         F.when(F.col("calibrated"), F.col(name)).alias(name)
         for name in ("revenue_outside", "revenue_outside_features")
@@ -92,7 +93,9 @@ def offer_forecast_contributions(run: Run) -> DataFrame:
 
 def offer_smoothing_fit(run: Run) -> DataFrame:
     """Seasonal smoothing, fitted to every offer's revenue and scored after the cutoff."""
-    return smoothing.fit_offers(offer_slot_series.rows(run), run.settings.periods.calibration_end)
+    events = run.events("offer", "price", only=TRANSACTIONS)
+    sales = monitoring.offer_series(events, run.settings.offers, fill_gaps=False)
+    return smoothing.fit_offers(sales, run.settings.periods.calibration_end)
 
 
 def _scaled_rows(run: Run) -> DataFrame:

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starhash.models import isolation
-from starhash.operators import causes, findings, offers
+from starhash.operators import causes, cleaning, findings, indicators, offers
+from starhash.plans.indicators import offer_cause_tallies, offer_tallies
 from starhash.plans.run import Run
 from starhash.plans.stage import stage
 from starhash.sources.storage import materialise
 from starhash.vocabulary import TRANSACTIONS
 
-RANKING_SCHEMA = """offer_code string, offer_name string, revenue double, transactions bigint,
-    successes bigint, failures bigint, active_days bigint, success_rate double, reliable boolean"""
+_TOTALS = """revenue double, transactions bigint, successes bigint, failures bigint,
+    active_days bigint, success_rate double, reliable boolean"""
+_DAY_FIGURES = """transactions bigint, successes bigint, failures bigint, success_rate double,
+    revenue double"""
+_BY_CODE = ["offer_code"]
+RANKING_SCHEMA = f"offer_code string, offer_name string, {_TOTALS}"
 Z_SCORES = {
     "z_revenue": "revenue",
     "z_success_rate": "success_rate",
@@ -21,31 +27,43 @@ Z_SCORES = {
 }
 
 
+@stage(f"event_date date, offer_code string, {_DAY_FIGURES}")
+def offer_days(run: Run) -> DataFrame:
+    """The daily figures by code. Names are joined only where they are returned."""
+    if not run.shares(offer_tallies.name):
+        events = run.events("offer", "price", only=TRANSACTIONS)
+        return offers.with_day_figures(offers.day_tallies(events))
+    keys = ["event_date", F.col("offer").alias("offer_code")]
+    days = indicators.roll_up(offer_tallies(run), keys)
+    return offers.with_day_figures(days.where(F.col("transactions") > 0))
+
+
 @stage(
-    """event_date date, offer_code string, offer_name string, transactions bigint,
-    successes bigint, failures bigint, success_rate double, revenue double""",
+    f"event_date date, offer_code string, offer_name string, {_DAY_FIGURES}",
     reconcile=True,
+    tallies=offer_tallies,
 )
 def offers_daily(run: Run) -> DataFrame:
     """Volume, success and revenue of each offer per day."""
-    return offers.daily(run.events("offer", "price", only=TRANSACTIONS), run.inputs.offer_catalog())
+    return _named(run, offer_days.rows(run))
 
 
 @stage(
-    f"""{RANKING_SCHEMA}, normal_days bigint, normal_transactions bigint, trend_reliable boolean,
-    volume_change decimal(38,18), revenue_change decimal(38,18), revenue_mean_start double,
-    revenue_mean_end double""",
+    f"""offer_code string, {_TOTALS}, normal_days bigint, normal_transactions bigint,
+    trend_reliable boolean, volume_change double, revenue_change double,
+    revenue_mean_start double, revenue_mean_end double""",
     figures=offers.usability,
 )
 def offer_profiles(run: Run) -> DataFrame:
     """Totals and trend of each offer; reports how many are indexed and how many left out."""
-    return offers.profiles(offers_daily.rows(run), run.settings.offers, run.settings.periods)
+    days = offer_days.rows(run)
+    return offers.profiles(days, run.settings.offers, run.settings.periods, _BY_CODE)
 
 
 @stage(RANKING_SCHEMA)
 def offers_ranking(run: Run) -> DataFrame:
     """Whole-period totals per offer."""
-    return offers.ranking(offer_profiles.rows(run))
+    return offers.ranking(_named(run, offer_profiles.rows(run)))
 
 
 @stage(
@@ -55,7 +73,7 @@ def offers_ranking(run: Run) -> DataFrame:
 )
 def offers_trend(run: Run) -> DataFrame:
     """Which way each offer's volume and revenue are heading."""
-    return offers.trend(offer_profiles.rows(run), run.settings.offers)
+    return offers.trend(_named(run, offer_profiles.rows(run)), run.settings.offers)
 
 
 @stage(
@@ -65,7 +83,7 @@ def offers_trend(run: Run) -> DataFrame:
 )
 def offer_performance_index(run: Run) -> DataFrame:
     """The score of each offer whose totals and trend are both reliable."""
-    return offers.performance_index(offers.indexed(offer_profiles(run)), run.settings.offers)
+    return _named(run, offers.performance_index(_indexed(run), run.settings.offers))
 
 
 @stage(
@@ -74,13 +92,15 @@ def offer_performance_index(run: Run) -> DataFrame:
 )
 def offer_causes(run: Run) -> DataFrame:
     """The main reason each offer's purchases fail."""
+    if run.shares(offer_tallies.name):
+        return causes.tallied_offer_causes(offer_cause_tallies(run), run.inputs.cause_classes())
     events = run.events("offer", "error_description", only=TRANSACTIONS)
     return causes.offer_causes(events, run.inputs.cause_classes())
 
 
 def offer_zscores(run: Run) -> DataFrame:
     """The index metrics on a common scale."""
-    return isolation.standardise(offers.indexed(offer_profiles(run)), Z_SCORES, ["offer_code"])
+    return isolation.standardise(_indexed(run), Z_SCORES, _BY_CODE)
 
 
 @stage("offer_code string, isolation_score double, anomaly_margin double, is_anomaly int")
@@ -92,8 +112,8 @@ def offer_anomaly_scores(run: Run) -> DataFrame:
 
 def offer_work_list(run: Run) -> DataFrame:
     """The indexed offers in working order, by the business rules alone."""
-    profiles, dominant = _profiles_and_causes(run)
-    triaged = findings.apply_rules(offers.indexed(profiles), dominant, run.settings.offers)
+    _, dominant = _profiles_and_causes(run)
+    triaged = findings.apply_rules(_indexed(run), dominant, run.settings.offers)
     return findings.work_list(triaged)
 
 
@@ -121,5 +141,13 @@ def class_offer_index(run: Run) -> DataFrame:
 
 
 def _profiles_and_causes(run: Run) -> list[DataFrame]:
-    columns = ("offer", "price", "error_description")
-    return run.from_one_scan([offer_profiles, offer_causes], *columns, only=TRANSACTIONS)
+    run.share(offer_tallies.name)
+    return run.side_by_side(offer_profiles, offer_causes)
+
+
+def _indexed(run: Run) -> DataFrame:
+    return offers.indexed(offer_profiles(run), _BY_CODE)
+
+
+def _named(run: Run, rows: DataFrame) -> DataFrame:
+    return cleaning.with_offer_name(rows, run.inputs.offer_catalog(), "offer_code")

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starhash.functions import times
-from starhash.operators import documents
+from starhash.operators import alerts, documents
 from starhash.plans import alerting, clients, forecasting, indicators, offers
 from starhash.plans.run import Run
 from starhash.sources.inputs import ALERT_SCHEMA
-from starhash.sources.tables import Table
+from starhash.sources.serving import ServingTable
 
 
 @dataclass(frozen=True)
@@ -25,6 +25,9 @@ class Declaration:
     schema: str
     file_format: str = "parquet"
 
+    def table(self, run: Run) -> ServingTable:
+        return run.serving_table(self.path, self.schema, self.file_format)
+
 
 OFFERS = Declaration(
     "serving/offers",
@@ -61,7 +64,8 @@ REPORT = Declaration(
 )
 KPI_DAILY = Declaration("serving/kpi_daily", ("event_date",), indicators.kpi_daily.schema)
 NEW_ALERTS = Declaration("new_alerts", ("alert_id",), ALERT_SCHEMA)
-ALERTS_PATH = "serving/alerts"
+ALERTS = Declaration("serving/alerts", ("alert_id",), ALERT_SCHEMA)
+REPLACED = (OFFERS, CLIENTS, FORECASTS, EXPLANATIONS, REPORT, OFFERS_DAILY)
 
 
 def publish(run: Run, declared: Declaration, build: Callable[[], DataFrame]) -> DataFrame:
@@ -70,20 +74,20 @@ def publish(run: Run, declared: Declaration, build: Callable[[], DataFrame]) ->
     If rows are refused, they are kept under ``refused/`` with the columns that did not fit.
     """
 
-    def write(table: Table) -> DataFrame:
+    def write(table: ServingTable) -> DataFrame:
         checked = documents.conform(build(), declared.schema, declared.key)
         fits, counts = F.col(documents.BAD_COLUMNS) == "", Observation()
         counted = checked.observe(
             counts, F.count_if(fits).alias("written"), F.count_if(~fits).alias("refused")
         )
         accepted = counted.where(fits).drop(documents.BAD_COLUMNS)
-        stored = table.replace(accepted, file_format=declared.file_format)
+        stored = table.replace(accepted)
         if counts.get["refused"]:
             run.table(f"refused/{declared.path}").replace(checked.where(~fits))
         run.report(declared.path, counts.get)
         return stored
 
-    return run.write_once(declared.path, write)
+    return run.write_once(declared.path, write, declared.table(run))
 
 
 def publish_offers(run: Run) -> DataFrame:
@@ -159,7 +163,13 @@ def publish_alerts(run: Run) -> DataFrame:
         stages = alerting.alerts_incident, alerting.alerts_blind, forecasting.forecast_confidence
         return documents.alert_documents(*run.side_by_side(*stages))
 
-    def write(table: Table) -> DataFrame:
+    def write(table: ServingTable) -> DataFrame:
         return alerting.upsert_alerts(run, table, publish(run, NEW_ALERTS, build))
 
-    return run.write_once(ALERTS_PATH, write)
+    return run.write_once(ALERTS.path, write, ALERTS.table(run))
+
+
+def acknowledge_alerts(run: Run, status: str = "acknowledged") -> DataFrame:
+    """Give every active alert another status, as operators do once they have seen them."""
+    table = ALERTS.table(run)
+    return table.replace(table.read().replace(alerts.NEW_STATUS, status, ["alert_status"]))

@@ -6,7 +6,9 @@ import json
 import logging
 import threading
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import TypeVar
@@ -18,6 +20,7 @@ from starhash.functions.privacy import HashKey
 from starhash.operators import cleaning
 from starhash.session import concurrently, prepare, size_tasks
 from starhash.sources.inputs import Inputs
+from starhash.sources.serving import ServingTable
 from starhash.sources.storage import Location, scratch_folder
 from starhash.sources.tables import Table, VersionedFolder
 from starhash.vocabulary import RAW_FIELDS
@@ -26,6 +29,20 @@ T = TypeVar("T")
 
 logger = logging.getLogger("starhash")
 
+_defaults: ContextVar[tuple[Settings, DataFrame | None]] = ContextVar(
+    "defaults", default=(Settings(), None)
+)
+
+
+@contextmanager
+def run_defaults(settings: Settings, clean_events: DataFrame | None = None) -> Iterator[None]:
+    """Have the runs started meanwhile, such as those of queries, use these settings and events."""
+    token = _defaults.set((settings, clean_events))
+    try:
+        yield
+    finally:
+        _defaults.reset(token)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -33,6 +50,7 @@ class Run:
 
     Jobs ask for ``events`` and do not care where they come from. By default they are derived from
     the raw records, which suits a single question. ``over`` switches to a stored clean table.
+    A run with ``only`` writes just those tables, and takes all others as they are stored.
     """
 
     spark: SparkSession
@@ -42,9 +60,10 @@ class Run:
     key: HashKey | None = None
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     write_every_stage: bool = False
+    only: Collection[str] | None = None
     reports: dict[str, object] = field(default_factory=dict)
     _events: DataFrame | None = None
-    _pseudonymised: bool = False
+    _shared: set[str] = field(default_factory=set)
     _observer: Callable[[DataFrame], DataFrame] | None = None
     _results: dict[str, object] = field(default_factory=dict)
     _locks: dict[str, threading.Lock] = field(default_factory=dict)
@@ -55,13 +74,15 @@ class Run:
         spark: SparkSession,
         input_folder: str,
         output_folder: str | None = None,
-        settings: Settings = Settings(),
+        settings: Settings | None = None,
         key: HashKey | None = None,
     ) -> Run:
         """Prepare the session and begin. Without an output folder, a scratch folder is used."""
         inputs = Inputs(prepare(spark), input_folder)
         size_tasks(spark, Location(spark, inputs.path("cdr_records")).size())
-        return cls(spark, inputs, output_folder or scratch_folder(spark), settings, key)
+        usual, events = _defaults.get()
+        output = output_folder or scratch_folder(spark)
+        return cls(spark, inputs, output, settings or usual, key, _events=events)
 
     def require_hash_key(self) -> HashKey:
         """The key given to the run, else the environment's. Raises if there is none."""
@@ -78,7 +99,7 @@ class Run:
 
     def over(self, clean_events: DataFrame) -> Run:
         """The same run, with its jobs reading a clean event table instead of raw records."""
-        return replace(self, _events=clean_events, _pseudonymised=True)
+        return replace(self, _events=clean_events)
 
     def observing(self, observer: Callable[[DataFrame], DataFrame]) -> Run:
         """The same run, with the events that a job asks for passed through ``observer``."""
@@ -99,7 +120,7 @@ class Run:
 
     def protected(self, per_client: DataFrame) -> DataFrame:
         """Make sure ``subscriber`` is a pseudonym. Hashing late costs one digest per client."""
-        if self._pseudonymised:
+        if self._events is not None:
             return per_client
         return cleaning.pseudonymise(per_client, self.require_hash_key())
 
@@ -107,17 +128,22 @@ class Run:
         """Run independent jobs at the same time."""
         return concurrently(self.spark, [partial(job, self) for job in jobs])
 
-    def from_one_scan(
-        self, jobs: Sequence[Callable[[Run], T]], *columns: str, only: Collection[str] | None = None
-    ) -> list[T]:
-        """Run jobs that each write a table from events, scanning and deduplicating only once."""
-        if self._events is not None:
-            return self.side_by_side(*jobs)
-        shared = self.events(*columns, only=only).persist()
-        try:
-            return replace(self, _events=shared).side_by_side(*jobs)
-        finally:
-            shared.unpersist()
+    def share(self, *tallies: str) -> None:
+        """Have stages roll these stored tallies up instead of each reading the events.
+
+        Call this before starting the stages, so that no plan depends on which comes first.
+        """
+        self._shared.update(tallies)
+
+    def shares(self, tallies: str) -> bool:
+        return tallies in self._shared
+
+    def may_write(self, name: str) -> bool:
+        return self.only is None or name in self.only
+
+    def serving_table(self, name: str, schema: str, file_format: str = "parquet") -> ServingTable:
+        places = f"{self.output}/{name}", f"{self.output}/history/{name}"
+        return ServingTable(self.spark, *places, schema, file_format, self.run_id)
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.output}/{name}", self.run_id)
@@ -132,12 +158,15 @@ class Run:
                 self._results[name] = work()
             return self._results[name]
 
-    def write_once(self, name: str, write: Callable[[Table], DataFrame]) -> DataFrame:
+    def write_once(
+        self, name: str, write: Callable[..., DataFrame], table: ServingTable | None = None
+    ) -> DataFrame:
         """Have ``write`` fill a table, unless this run has done so, even before a restart."""
 
         def read_or_write() -> DataFrame:
-            table = self.table(name)
-            return table.read() if table.written_by_this_run() else write(table)
+            target = table or self.table(name)
+            is_due = self.may_write(name) and not target.written_by_this_run()
+            return write(target) if is_due else target.read()
 
         return self.once(name, read_or_write)
 

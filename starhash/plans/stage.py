@@ -28,7 +28,8 @@ class Stage:
 
     The table has the columns that ``schema`` declares. ``figures`` gives aggregates that are
     measured while writing and then reported. ``reconcile`` publishes the table only if its
-    successes and failures add up to those of the events.
+    successes and failures add up to those of the events, or to those of the reconciled
+    ``tallies`` if the run shares them.
     """
 
     build: Callable[[Run], DataFrame]
@@ -37,6 +38,7 @@ class Stage:
     partition_by: Sequence[str] = ()
     figures: Callable[[], list[Column]] | None = None
     reconcile: bool = False
+    tallies: Stage | None = None
 
     @property
     def name(self) -> str:
@@ -83,7 +85,9 @@ class Stage:
         def check(stored: DataFrame) -> None:
             if any(written.get.values()) and any(read.get == written.get for read in reads):
                 return
-            expected, found = run.events().agg(*counts).first(), stored.agg(*sums).first()
+            shared = self.tallies and run.shares(self.tallies.name)
+            source = self.tallies(run).agg(*sums) if shared else run.events().agg(*counts)
+            expected, found = source.first(), stored.agg(*sums).first()
             if found != expected:
                 raise CheckFailed(f"{self.name} holds {found}, but the events give {expected}.")
 

@@ -1,8 +1,8 @@
 """Ready-made questions. Each takes a session and a folder of input tables, and returns rows.
 
 A query starts from the raw input with the default settings. Whatever it writes goes to a new
-folder below ``spark.checkpoint.dir``. To keep the tables, or to change settings, start a ``Run``
-and call the jobs in ``starhash.plans`` instead.
+folder below ``spark.checkpoint.dir``. ``starhash.plans.run.run_defaults`` gives queries other
+settings or stored events. To keep the tables, start a ``Run`` and call its jobs instead.
 """
 
 from __future__ import annotations

@@ -63,3 +63,8 @@ def stored_alert_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run.start(spark, data_dir)
     inputs, failures = run.inputs, run.events("result_code", "msg", only=FAILURES)
     return intervals.recount_alert_causes(failures, inputs.alert_store(), inputs.error_codes())
+
+
+def incident_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of adjacent alerts, each with its size, its cause and whether it is logged yet."""
+    return stages.incident_episodes(Run.start(spark, data_dir))

@@ -8,7 +8,6 @@ from starhash.operators import audits, indicators, intervals
 from starhash.plans import clients, offers
 from starhash.plans import indicators as stages
 from starhash.plans.run import Run
-from starhash.vocabulary import TRANSACTIONS
 
 
 def kpi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,15 +50,18 @@ def kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     The ranking is expected to fall short by the transactions that name no offer.
     """
     run = Run.start(spark, data_dir)
-    derived = [stages.kpi_daily, offers.offers_daily, stages.slot_series]
-    totals, *_ = run.from_one_scan([stages.event_totals, *derived], "offer", "price")
-    tables = {stage.name: stage.rows(run) for stage in (*derived, offers.offers_ranking)}
+    run.share(stages.offer_tallies.name)
+    derived = {
+        "kpi_daily": stages.kpi_daily,
+        "offers_daily": offers.offer_days,
+        "slot_series": stages.slot_series,
+    }
+    totals, *written = run.side_by_side(stages.event_totals, *derived.values())
+    tables = dict(zip(derived, written), offers_ranking=offers.offer_profiles.rows(run))
     return audits.reconcile(totals, tables)
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of headline figures: usable offers, peak client impact and blocked clients."""
     sources = [offers.offer_profiles, clients.client_impact_slots, clients.blocked_clients]
-    run = Run.start(spark, data_dir)
-    tables = run.from_one_scan(sources, "offer", "price", "subscriber", only=TRANSACTIONS)
-    return audits.run_summary(*tables)
+    return audits.run_summary(*Run.start(spark, data_dir).side_by_side(*sources))

@@ -5,7 +5,8 @@ WITH numbers AS (
         try_cast(regexp_extract(price, '^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$', 1)
             AS DOUBLE) AS parsed_price,
         try_cast(regexp_extract(result_code, '^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$', 1)
-            AS DOUBLE) AS parsed_code
+            AS DOUBLE) AS parsed_code,
+        trim(regexp_replace(result_code, '[eE].*|\D', '', 'g'), '0') AS code_digits
     FROM raw_rows
 )
 SELECT
@@ -17,6 +18,7 @@ SELECT
                 || unhex(sha256(unhex('${inner_pad}') || encode(subscriber)))) END AS subscriber,
         CASE WHEN isfinite(parsed_price) THEN parsed_price END AS price,
         CASE WHEN parsed_code = floor(parsed_code)
+                AND code_digits = trim(try_cast(abs(parsed_code) AS BIGINT)::VARCHAR, '0')
             THEN try_cast(parsed_code AS INTEGER) END AS result_code
     ),
     event_time AS raw_time,

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhash.operators import offers
-from starhash.plans import deliveries
+from starhash.plans import deliveries, ingest, rerun
 from starhash.plans import offers as stages
 from starhash.plans.run import Run
+from starhash.sources import replay
 
 
 def offers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +88,36 @@ def offer_rule_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
 def offer_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A priority and a written finding per indexed offer, from rules, causes and anomalies."""
     return stages.offer_findings(Run.start(spark, data_dir))
+
+
+def rerun_from_clean(
+    spark: SparkSession, data_dir: str, thresholds: tuple[int, ...] = (1000, 100)
+) -> DataFrame:
+    """How the offers are assessed under several volume thresholds, from one ingestion.
+
+    The archived lines are ingested once. Ranking, trend and index then run alone for each one.
+    """
+    first = Run.start(spark, data_dir)
+    first.require_hash_key()
+    landing = f"{first.output}/landing"
+    replay.lay_out_lines(first.inputs, landing)
+    ingest.ingest_files(first, landing)
+    rerun.run_stage(Run.start(spark, data_dir, first.output), "offers_daily")
+
+    def assessed(threshold: int) -> DataFrame:
+        rules = replace(first.settings.offers, min_transactions=threshold)
+        settings = replace(first.settings, offers=rules)
+        ranking, trend, index = (
+            rerun.run_stage(Run.start(spark, data_dir, first.output, settings), name)
+            for name in ("offers_ranking", "offers_trend", "offer_performance_index")
+        )
+        totals = (*offers.OFFER, "transactions", "revenue", "success_rate", "reliable")
+        changes = trend.select("offer_code", "revenue_change_pct", "revenue_trend")
+        return (
+            ranking.select(*totals)
+            .join(changes, "offer_code", "left")
+            .join(index.select("offer_code", "performance_index"), "offer_code", "left")
+            .select(F.lit(threshold).alias("min_transactions"), "*")
+        )
+
+    return reduce(DataFrame.union, map(assessed, thresholds))

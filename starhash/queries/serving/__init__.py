@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starhash.plans import publishing
-from starhash.plans.everything import run_all
+from starhash.operators import documents, merging
+from starhash.plans import exports, publishing
+from starhash.plans.everything import complete, run_all
 from starhash.plans.run import Run
+from starhash.sources.storage import materialise
 
 
 def publish_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +56,43 @@ def publish_kpi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything from raw records to the serving tables; returns each table's row count."""
     return run_all(spark, data_dir)
+
+
+def serving_refresh(
+    spark: SparkSession, data_dir: str, first_new_delivery: str = "cdr_20260801"
+) -> DataFrame:
+    """What republishing after new deliveries changes in each serving table.
+
+    A full run covers the deliveries before ``first_new_delivery``, and its alerts are acknowledged.
+    A second one covers all deliveries and publishes to the same places.
+    """
+    run = Run.start(spark, data_dir)
+    earlier = replace(run.inputs, delivered_before=first_new_delivery)
+    complete(replace(run, inputs=earlier))
+    before = {
+        declared: materialise(declared.table(run).read().select(*declared.key))
+        for declared in (*publishing.REPLACED, publishing.ALERTS)
+    }
+    publishing.acknowledge_alerts(run)
+    complete(Run.start(spark, data_dir, run.output))
+
+    alert_ids = before.pop(publishing.ALERTS)
+    changes = {
+        declared.path.removeprefix("serving/"): documents.replacement_counts(
+            keys, declared.table(run).read(), declared.key
+        )
+        for declared, keys in before.items()
+    }
+    changes["alerts"] = documents.upsert_counts(alert_ids, publishing.ALERTS.table(run).read())
+    stacked = merging.stack(changes, "table_name")
+    return stacked.select("table_name", *changes["offers"].columns, *changes["alerts"].columns)
+
+
+def export_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export five tables as sorted CSV files; returns the rows of all but the alerts, numbered."""
+    exported = exports.export_tables(Run.start(spark, data_dir))
+    del exported["alerts_blind"]
+    numbered = {name: exports.with_row_numbers(rows) for name, rows in exported.items()}
+    names = ("event_date", "offer_code", "offer_name", "subscriber")
+    figures = ("transactions", "failures", "revenue", "performance_index")
+    return merging.stack(numbered, "table_name").select("table_name", "row_no", *names, *figures)

@@ -14,6 +14,9 @@ from starhash.streaming import aggregates, events
 from starhash.streaming.sinks import LiveTable, StreamOptions
 from starhash.vocabulary import EVENT_COLUMNS
 
+# An archive of about a month keeps all tasks writing.
+_USUAL_DATES = 30
+
 
 def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live log: every readable line of the record files, typed and enriched."""
@@ -60,4 +63,5 @@ def _backfill(run: Run, job: Callable[[Run, DataFrame, StreamOptions], LiveTable
     records = replay.replay_records(run.inputs, f"{run.output}/landing")
     needed = partitions_for(Location(run.spark, run.inputs.path("cdr_records")).size())
     partitions = max(needed, run.spark.sparkContext.defaultParallelism)
-    return job(run, records, StreamOptions(state_partitions=partitions)).wait()
+    options = StreamOptions(state_partitions=partitions, files_per_date=needed // _USUAL_DATES + 1)
+    return job(run, records, options).wait()

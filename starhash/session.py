@@ -15,6 +15,7 @@ T = TypeVar("T")
 INPUT_BYTES_PER_TASK = 32 << 20
 MAX_SPLIT_BYTES = 256 << 20
 MAX_TASKS = 100_000
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # Records carry UTC times, and joins on hot keys depend on adaptive skew splitting.
 REQUIRED_SETTINGS = {
@@ -59,10 +60,14 @@ def size_tasks(spark: SparkSession, input_bytes: int) -> None:
     if input_bytes > INPUT_BYTES_PER_TASK and spark.conf.get(split, None) is None:
         split_bytes = max(INPUT_BYTES_PER_TASK, input_bytes // MAX_TASKS)
         spark.conf.set(split, min(split_bytes, MAX_SPLIT_BYTES))
-    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-    current = spark.conf.get(setting, None) or spark.conf.get("spark.sql.shuffle.partitions")
-    if partitions_for(input_bytes) > int(current):
-        spark.conf.set(setting, partitions_for(input_bytes))
+    if partitions_for(input_bytes) > shuffle_width(spark):
+        spark.conf.set(_INITIAL_PARTITIONS, partitions_for(input_bytes))
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get(_INITIAL_PARTITIONS, None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -57,11 +57,13 @@ def read_dictionary(spark: SparkSession, path: str, schema: str) -> DataFrame:
 class Inputs:
     """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files.
 
-    A dictionary that is kept by hand can be given as ``<name>.csv`` instead.
+    A dictionary that is kept by hand can be given as ``<name>.csv`` instead. With
+    ``delivered_before``, the records are those of the files whose names sort before it.
     """
 
     spark: SparkSession
     folder: str
+    delivered_before: str | None = None
 
     def path(self, name: str) -> str:
         by_hand = f"{self.folder}/{name}.csv"
@@ -71,7 +73,8 @@ class Inputs:
 
     def records(self) -> DataFrame:
         """Raw records: the nine text fields and the file that delivered them."""
-        return self._table("cdr_records")
+        records, before = self._table("cdr_records"), self.delivered_before
+        return records.where(F.col("source_file") < before) if before else records
 
     def lines(self) -> DataFrame:
         """Archived record files, one row per unsplit line."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starhash.sources import files
 from starhash.sources.inputs import Inputs
@@ -17,8 +18,13 @@ MAX_ROWS_PER_FILE = 5_000_000
 
 
 def lay_out_lines(inputs: Inputs, folder: str) -> None:
-    """Restore the archived lines as text files in a new folder."""
-    _write(inputs.lines().select("line_text"), folder, "text")
+    """Restore the archived lines as text files in a new folder.
+
+    A reader drops a byte-order mark that opens a file, so such a line gets a blank one before it.
+    """
+    line = F.col("line_text")
+    guarded = F.when(line.startswith("\N{BYTE ORDER MARK}"), F.concat(F.lit(files.LINE_END), line))
+    _write(inputs.lines().select(guarded.otherwise(line)), folder, "text")
 
 
 def replay_lines(inputs: Inputs, folder: str) -> DataFrame:

@@ -62,6 +62,20 @@ class Location:
         if not self._fs.rename(draft, self._path):
             raise OSError(f"Could not create {self._path.toString()}")
 
+    def write_text(self, text: str) -> None:
+        """Write a small file in place. A reader may find it empty meanwhile."""
+        stream = self._fs.create(self._path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder another path, where nothing may be yet."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"Could not move {self._path.toString()} to {target._path.toString()}")
+
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self._jvm, class_name)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,6 +21,7 @@ VERSION = "version"
 DELETED = "is_deleted"
 MAX_UPSERT_VERSIONS = 20
 
+_LATEST = "_latest"
 _NO_TABLE = {"parts": [], "key": []}
 _WRITE_OPTIONS = {"json": {"ignoreNullFields": "false"}}
 _READ_OPTIONS = {"json": {"mode": "FAILFAST"}, "text": {"wholetext": "true"}}
@@ -41,7 +43,7 @@ class VersionedFolder:
 
     def manifest(self) -> dict | None:
         """The manifest of the newest complete version, if there is one."""
-        for number in reversed(self._versions()):
+        for number in reversed(self._recent_versions()):
             file = self._manifest_file(number)
             if file.exists():
                 return json.loads(file.read_text())
@@ -56,16 +58,31 @@ class VersionedFolder:
 
     def next_version(self) -> int:
         """A number that no write has used, not even one that stopped half way."""
-        return max(self._versions(), default=0) + 1
+        return max(self._recent_versions(), default=0) + 1
 
     def commit(self, number: int, **notes: object) -> None:
         """Make a fully written version the current one."""
         manifest = {"run_id": self.run_id, **notes, VERSION: number}
         self._manifest_file(number).create_text(json.dumps(manifest))
+        Location(self.spark, f"{self.path}/{_LATEST}").write_text(str(number))
 
     def _manifest_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.version_path(number)}/_manifest.json")
 
+    def _recent_versions(self) -> list[int]:
+        """The versions from the one that the last commit noted on; all, if it left no note."""
+        note = Location(self.spark, f"{self.path}/{_LATEST}")
+        if not note.exists():
+            return self._versions()
+        try:
+            numbers = [int(note.read_text())]
+        except (Py4JJavaError, ValueError):
+            # The note is being rewritten, or a stop left it empty.
+            return self._versions()
+        while Location(self.spark, self.version_path(numbers[-1] + 1)).exists():
+            numbers.append(numbers[-1] + 1)
+        return numbers
+
     def _versions(self) -> list[int]:
         return Location(self.spark, self.path).numbered(f"{VERSION}=")
 
@@ -108,11 +125,11 @@ class Table(VersionedFolder):
         """Insert or replace rows by key; a row whose ``is_deleted`` is true removes its key.
 
         Only the changes are written, and readers take the newest row of each key, so repeating
-        an upsert is harmless. When the changes pile up they are first folded into one version.
+        an upsert is harmless. When the changes pile up the recent ones are first folded together.
         """
         parts = (self.manifest() or _NO_TABLE)["parts"]
         if len(parts) >= MAX_UPSERT_VERSIONS:
-            self.replace(self.read(), partition_by=partition_by)
+            self._fold(partition_by)
             parts = self._layout()["parts"]
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
@@ -132,6 +149,16 @@ class Table(VersionedFolder):
         parts = self._layout()["parts"]
         return [self.version_path(n) for n in self._versions() if n < parts[-1] and n not in parts]
 
+    def _fold(self, partition_by: Sequence[str]) -> None:
+        """Merge versions, leaving the old ones alone while each outweighs all that follow it."""
+        layout = self._layout()
+        parts = layout["parts"]
+        sizes = [Location(self.spark, folder).size() for folder in self.folders()]
+        outweighed = (at for at in range(len(parts)) if sizes[at] <= sum(sizes[at + 1 :]))
+        first = next(outweighed, len(parts) - 2)
+        rows = self._load({**layout, "parts": parts[first:]}, with_deletions=first > 0)
+        self._write(rows, parts[:first], partition_by, key=layout["key"] if first else ())
+
     def _layout(self) -> dict:
         manifest = self.manifest()
         if manifest is None:
@@ -163,9 +190,9 @@ class Table(VersionedFolder):
         self.commit(number, **layout)
         return stored
 
-    def _load(self, layout: dict) -> DataFrame:
+    def _load(self, layout: dict, with_deletions: bool = False) -> DataFrame:
         schema = StructType.fromJson(layout["schema"])
-        columns = [name for name in schema.names if name != DELETED]
+        columns = [name for name in schema.names if with_deletions or name != DELETED]
         rows = (
             self.spark.read.format(layout["format"])
             .options(basePath=self.path, **_READ_OPTIONS.get(layout["format"], {}))
@@ -175,5 +202,5 @@ class Table(VersionedFolder):
         if layout["key"]:
             age = F.row_number().over(Window.partitionBy(*layout["key"]).orderBy(F.desc(VERSION)))
             newest = rows.withColumn("_age", age).where(F.col("_age") == 1)
-            rows = newest.where(~F.col(DELETED).eqNullSafe(True))
+            rows = newest if with_deletions else newest.where(~F.col(DELETED).eqNullSafe(True))
         return rows.select(*columns)

@@ -22,11 +22,11 @@ def new_events(records: DataFrame, columns: Collection[str], options: StreamOpti
     so the checkpoint folder needs the same protection as the input.
     """
     typed = cleaning.comparable_records(records, columns)
-    identified = _without_nearby_copies(cleaning.with_digest(typed, typed.columns))
+    identified = _without_nearby_copies(typed)
     if options.max_lateness:
         identified = identified.withWatermark("event_time", options.max_lateness)
-    first_seen = identified.dropDuplicates(["event_time", *cleaning.DIGEST])
-    return cleaning.with_event_type(first_seen.drop(*cleaning.DIGEST))
+    first_seen = identified.dropDuplicates(["event_time", cleaning.DIGEST])
+    return cleaning.with_event_type(first_seen.drop(cleaning.DIGEST))
 
 
 def record_log(run: Run, lines: DataFrame, options: StreamOptions = StreamOptions()) -> LiveTable:
@@ -50,7 +50,9 @@ def clean_events(
     key = run.require_same_hash_key()
     events = cleaning.pseudonymise(new_events(records, RAW_FIELDS, options), key)
     dated = _enriched(run, events).select("*", times.event_date())
-    clean = append_to(run, "clean_events", dated, options, partition_by=["event_date"])
+    file = F.pmod(F.hash("event_time", "subscriber", "params"), F.lit(options.files_per_date))
+    gathered = dated.repartition("event_date", file)
+    clean = append_to(run, "clean_events", gathered, options, partition_by=["event_date"])
     rejected = cleaning.invalid_records(records, key)
     return clean.with_side_output(append_to(run, "quarantine", rejected, options))
 
@@ -63,10 +65,10 @@ def _without_nearby_copies(records: DataFrame) -> DataFrame:
     """
 
     @F.pandas_udf("boolean")
-    def is_first(digests: pd.DataFrame) -> pd.Series:
+    def is_first(digests: pd.Series) -> pd.Series:
         return ~digests.duplicated()
 
-    return records.where(is_first.asNondeterministic()(F.struct(*cleaning.DIGEST)))
+    return records.where(is_first.asNondeterministic()(cleaning.DIGEST))
 
 
 def _enriched(run: Run, events: DataFrame) -> DataFrame:

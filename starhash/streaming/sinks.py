@@ -8,10 +8,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starhash.plans.run import Run
-from starhash.sources.tables import DELETED
+from starhash.sources.tables import DELETED, Table
 
 # State lives on disk, and each batch uploads only its changes to the checkpoint.
 STATE_SETTINGS = {
@@ -31,13 +32,15 @@ class StreamOptions:
 
     ``interval``, such as "1 minute", keeps it running; without one it takes in what has arrived
     and stops. Repeats are recognised for ever by default, at 24 bytes of key per record.
-    ``max_lateness``, such as "7 days", bounds that state, and gives up records later than that.
-    ``state_partitions`` is fixed by a stream's first start.
+    ``max_lateness``, such as "7 days", bounds that state, and gives up records later than that;
+    their number is reported, and the next batch run takes them in. ``state_partitions`` is fixed
+    by a stream's first start. A batch adds at most ``files_per_date`` files to a date's events.
     """
 
     interval: str | None = None
     max_lateness: str | None = None
     state_partitions: int | None = None
+    files_per_date: int = 4
 
 
 @dataclass(frozen=True)
@@ -46,17 +49,19 @@ class LiveTable:
 
     queries: tuple[StreamingQuery, ...]
     read: Callable[[], DataFrame]
+    report: Callable[[], None]
 
     def with_side_output(self, side: LiveTable) -> LiveTable:
-        return LiveTable((*self.queries, *side.queries), self.read)
+        return LiveTable((*self.queries, *side.queries), self.read, self.report)
 
     def wait(self) -> DataFrame:
         """Block until the queries end, and return the table. If one fails, all are stopped."""
         try:
             while not all([query.awaitTermination(1) for query in self.queries]):
-                continue
+                self.report()
         finally:
             self.stop()
+            self.report()
         return self.read()
 
     def stop(self) -> None:
@@ -71,7 +76,8 @@ def append_to(
     path = f"{run.output}/live/{name}"
     writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
     query = _start(run, name, writer, options)
-    return LiveTable((query,), lambda: run.spark.read.schema(rows.schema).parquet(path))
+    report = _lateness_report(run, name, query, options)
+    return LiveTable((query,), lambda: run.spark.read.schema(rows.schema).parquet(path), report)
 
 
 def upsert_into(
@@ -91,7 +97,7 @@ def upsert_into(
     table = run.table(f"live/{name}")
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        table.upsert(present(complete(batch)), key)
+        table.upsert(_without_idle_deletions(present(complete(batch)), table, key), key)
 
     def read() -> DataFrame:
         if table.exists():
@@ -99,7 +105,35 @@ def upsert_into(
         return present(run.spark.createDataFrame([], updates.schema)).drop(DELETED)
 
     writer = updates.writeStream.outputMode("update").foreachBatch(upsert)
-    return LiveTable((_start(run, name, writer, options),), read)
+    query = _start(run, name, writer, options)
+    return LiveTable((query,), read, _lateness_report(run, name, query, options))
+
+
+def _without_idle_deletions(changes: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
+    """Leave out the deletions of keys that the table does not hold."""
+    if DELETED not in changes.columns:
+        return changes
+    if not table.exists():
+        return changes.where(~F.col(DELETED))
+    marked = changes.join(table.read().select(*key, F.lit(True).alias("_held")), list(key), "left")
+    return marked.where(~F.col(DELETED) | F.col("_held")).select(*changes.columns)
+
+
+def _lateness_report(
+    run: Run, name: str, query: StreamingQuery, options: StreamOptions
+) -> Callable[[], None]:
+    """A function that reports how many records the stream has given up since it started."""
+    last_batch, total = -1, 0
+
+    def report() -> None:
+        nonlocal last_batch, total
+        for progress in query.recentProgress if options.max_lateness else ():
+            late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if late and progress.batchId > last_batch:
+                last_batch, total = progress.batchId, total + late
+                run.report(f"live/{name}", {"too_late": total})
+
+    return report
 
 
 def _start(run: Run, name: str, writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import io
 import os
+import re
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -25,6 +27,8 @@ KEY = HashKey("k" * 32)
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -81,8 +85,31 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 
 def expected(name: str, folder: str) -> pd.DataFrame:
     """What a SQL definition gives over an input folder."""
+    return to_pandas(expected_table(name, folder))
+
+
+def expected_table(name: str, folder: str) -> pa.Table:
     with duckdb_over(folder) as connection:
-        return to_pandas(connection.sql(sql.statement(name, KEY)).to_arrow_table())
+        return connection.sql(sql.statement(name, KEY)).to_arrow_table()
+
+
+def scans_during(spark: SparkSession, work: Callable[[], object]) -> list[str]:
+    """The columns of every Parquet scan in the final plans of the queries that ``work`` runs."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def last_query() -> int:
+        spark.range(1).collect()
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    first = last_query()
+    work()
+    plans = [store.execution(number) for number in range(first, last_query())]
+    scans = []
+    for text in (plan.get().physicalPlanDescription() for plan in plans if plan.isDefined()):
+        outputs = set(re.findall(r"Scan parquet.*\nOutput \[\d+\]: \[(.*)\]", text))
+        scans += [re.sub(r"#\d+L?", "", output) for output in outputs]
+    return scans
 
 
 def to_arrow(table: DataFrame | pa.Table) -> pa.Table:

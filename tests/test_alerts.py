@@ -85,7 +85,9 @@ def test_daily_offer_documents_are_typed_json_lines(spark, tmp_path):
     records = [record(offer=code) for code in ("", "0450", 'é "x" ')]
     run = Run.start(spark, write_inputs(tmp_path / "in", cdr_records=records), str(tmp_path))
     publishing.publish_offers_daily(run)
-    (folder,) = run.table(publishing.OFFERS_DAILY.path).folders()
+    publishing.publish_offers_daily(Run.start(spark, run.inputs.folder, run.output))
+    folder = f"{run.output}/serving/offers_daily"
+    assert spark.read.json(folder).count() == len(records)
     lines = b"".join(file.read_bytes() for file in Path(folder).glob("part-*")).splitlines()
     documents = {document["offer_code"]: document for document in map(json.loads, lines)}
     assert set(documents) == {"", "0450", 'é "x" '}

@@ -60,6 +60,15 @@ def test_gaps_longer_than_a_chunk_are_filled_whole(spark):
     assert rows_of(indicators.fill_slot_gaps(series, ["id"])) == wanted
 
 
+def test_a_gap_of_decades_is_filled_by_all_tasks(spark):
+    ends = [*half_hours(1, "1970-01-01 00:00:00"), *half_hours(1)]
+    filled = indicators.fill_slot_gaps(frame(spark, [(slot,) for slot in ends], "slot timestamp"))
+    by_task = filled.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [size for _, size in by_task.collect()]
+    assert sum(sizes) == (ends[1] - ends[0]).days * 48 + 1
+    assert max(sizes) < sum(sizes) / 4
+
+
 @pytest.mark.parametrize(("size", "wanted"), [(5, []), (20, [(n, 3) for n in (5, 8, 11, 14, 17)])])
 def test_expanding_folds_end_with_the_data(spark, size, wanted):
     rows = [(slot, "calibration") for slot in half_hours(size)]

@@ -15,6 +15,8 @@ from starhash.operators import alerts, indicators, report
 from starhash.plans import indicators as indicator_stages
 from starhash.plans.everything import SERVING_TABLES
 from starhash.plans.stage import CheckFailed, as_declared
+from starhash.sources.serving import read_published
+from starhash.vocabulary import SERIES
 from tests.support import KEY, assert_same_rows, duckdb_over, expected, to_pandas
 
 SETTINGS = Settings(models=ModelSettings(forest_trees=10))
@@ -23,6 +25,8 @@ SETTINGS = Settings(models=ModelSettings(forest_trees=10))
 def commits(output: Path) -> dict[str, int]:
     """How often each table or model has been written."""
     names = [str(file.parents[1].relative_to(output)) for file in output.rglob("_manifest.json")]
+    places = [file.parent.relative_to(output) for file in output.rglob("_published.json")]
+    names += ["/".join(at.parts[1:-1] if at.parts[0] == "history" else at.parts) for at in places]
     return {name: names.count(name) for name in names}
 
 
@@ -34,7 +38,8 @@ def history(spark, odd_dir, tmp_path_factory) -> SimpleNamespace:
         return dict(run_all(spark, odd_dir, str(output), KEY, SETTINGS).collect())
 
     def read(name: str) -> pd.DataFrame:
-        return to_pandas(Table(spark, str(output / name)).read())
+        path = str(output / name)
+        return to_pandas(read_published(spark, path) or Table(spark, path).read())
 
     def stop(*_):
         raise RuntimeError("stopped")
@@ -120,7 +125,34 @@ def test_stored_alerts_and_their_statuses_survive(history, odd_dir):
     assert sorted(zip(served.alert_id, served.alert_status)) == sorted(wanted.items())
 
 
-def test_the_report_file_holds_the_lines_in_order(spark, history):
+def test_a_plain_reader_finds_only_the_current_rows(spark, history):
+    for name, count in history.counts.items():
+        reader = spark.read.format("json" if name == "offers_daily" else "parquet")
+        assert reader.load(str(history.output / "serving" / name)).count() == count
+
+
+def test_served_forecasts_and_alerts_carry_their_confidence(history, odd_dir):
+    confidence = expected("forecast_confidence", odd_dir)
+    assert_same_rows(history.served["forecasts"][confidence.columns], confidence)
+    new = history.read("new_alerts").merge(confidence, on="slot", how="left")
+    assert (new.revenue_outside_x == new.revenue_outside_y).all()
+
+
+def test_served_explanations_are_the_importances_and_the_extremes(history):
+    served = history.served["explanations"]
+    overall = pd.concat([history.read(f"shap_importance/{series}") for series in SERIES])
+    overall = overall[["series", "feature", "importance"]].assign(period_type="calibration")
+    slots = history.read("shap_slot_extremes")
+    kinds = {
+        "importance_globale": overall.assign(doc_id=list(overall.series + ":" + overall.feature)),
+        "explication_creneau": slots.assign(doc_id=slots.slot.dt.strftime("%Y-%m-%dT%H:%M:%S")),
+    }
+    assert set(served.document_type) == set(kinds)
+    for kind, wanted in kinds.items():
+        assert_same_rows(served.loc[served.document_type == kind, wanted.columns], wanted)
+
+
+def test_the_report_file_holds_the_lines_in_order(history):
     lines = history.read("incident_report").sort_values("line_no")
     raised = history.read("alerts_incident").sort_values("slot")
     texts = dict(zip(lines.section, lines.line_text))
@@ -132,8 +164,7 @@ def test_the_report_file_holds_the_lines_in_order(spark, history):
     assert importance.feature[1] in texts["main_factor"]
     assert "0450 (Twin)" in texts["best_volume"]
 
-    (folder,) = Table(spark, str(history.output / "report_file")).folders()
-    (file,) = Path(folder).glob("part-*")
+    (file,) = (history.output / "report_file").glob("part-*")
     assert file.read_text(encoding="utf-8").splitlines() == list(lines.line_text)
     assert list(history.served["report"].report_text) == ["\n".join(lines.line_text)]
 

@@ -42,6 +42,8 @@ def test_prices_are_finite_decimal_numbers(spark):
 def test_result_codes_are_whole_32_bit_numbers(spark):
     good = {"12.0": 12, " 0012": 12, "1.2e1": 12, "-2147483648": -(2**31), "-0.0": 0}
     wanted = good | dict.fromkeys(["1.5", "2147483648", "1e999", "ERR", ""])
+    wanted |= {"12.00000000000000001": None, "1e-400": None, "11.99999999999999999": None}
+    wanted |= {"12.000000000000000000": 12, "0e-400": 0, "2.147483647e9": 2**31 - 1}
     assert parsed(spark, "result_code", wanted) == wanted
 
 
@@ -70,11 +72,15 @@ def test_rates_round_exact_halves_to_even(spark):
 
 
 def test_money_is_summed_and_rounded_as_written(spark):
-    prices = [("tie up", 2.675), ("tie down", 1.005), ("none", None), ("junk", 1e300)]
+    prices = [("tie up", 2.675), ("tie down", 1.005), ("none", None), ("huge", 1e300)]
+    prices += [("large", 1e15), ("large", 2.0), ("fine", 0.00500000001), ("cents", 3e9 + 0.125)]
     prices += [("many", 0.1), ("many", 0.2), ("many", 0.005)]
     by_name = frame(spark, prices, "name string, price double").groupBy("name")
-    totals = dict(by_name.agg(exact.money(F.sum(exact.amount("price")))).collect())
-    assert totals == {"tie up": 2.68, "tie down": 1.0, "none": 0.0, "junk": 0.0, "many": 0.3}
+    sums = F.sum(exact.amount("price")).alias("amount"), F.sum(exact.excess("price")).alias("excess")
+    assert dict(by_name.agg(*sums).select("name", exact.revenue()).collect()) == {
+        **{"tie up": 2.68, "tie down": 1.0, "none": 0.0, "many": 0.3},
+        **{"huge": 1e300, "large": 1e15 + 2, "fine": 0.01, "cents": 3000000000.12},
+    }
 
 
 def test_slots_start_on_the_half_hour_even_before_1970(spark):

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from starhash import Run
 from starhash.functions.privacy import KEY_VARIABLE, MissingHashKey
-from starhash.operators import cleaning, validation
+from starhash.operators import audits, cleaning, validation
 from starhash.plans import ingest
 from starhash.plans.stage import CheckFailed
 from starhash.queries import catalog
 from starhash.sources import files
+from starhash.streaming.events import new_events
+from starhash.streaming.sinks import StreamOptions
 from starhash.vocabulary import RAW_FIELDS
 from tests.support import KEY, assert_same_rows, failure, frame, record, rows_of, write_inputs
 
@@ -70,6 +72,30 @@ def test_any_differing_raw_field_keeps_two_records_apart(spark, columns):
     assert events.count() == len(different)
 
 
+def test_records_crafted_to_collide_under_a_fast_hash_stay_apart(spark):
+    filler = "x" * 24
+    twins = [f"!!!~~~~!{filler}!!!!~!~~{filler}", f'5#j^"SK"{filler}!!!!81>g{filler}']
+    records = frame(spark, [record(params=params) for params in twins])
+    assert cleaning.distinct_events(records, ["offer", "price"]).count() == 2
+    assert cleaning.first_deliveries(records, KEY).count() == 2
+    assert new_events(records, RAW_FIELDS, StreamOptions()).count() == 2
+    assert audits.ingest_audit(records, KEY).first().events == 2
+
+
+def test_a_byte_order_mark_spoils_a_line_wherever_it_lands(spark, tmp_path):
+    lines = [("a", at, f"\N{BYTE ORDER MARK}{LINE}{at}") for at in range(1, 4)] + [("a", 4, LINE)]
+    folder = write_inputs(tmp_path, cdr_lines=lines)
+    assert catalog()["ingest_cdr_files"](spark, folder).count() == 1
+
+
+def test_quarantine_keeps_repeats_and_tells_missing_from_empty(spark, tmp_path):
+    run = Run.start(spark, write_inputs(tmp_path, cdr_records=[record(None), *[record("")] * 2]))
+    ingest.clean_events(run)
+    stored = run.table(ingest.REJECTED_RECORDS).read()
+    assert rows_of(stored, "event_time") == [(None,), ("",), ("",)]
+    assert_same_rows(catalog()["quarantined_records"](spark, str(tmp_path)), stored)
+
+
 def test_names_and_causes_fall_back_in_order(spark):
     records = [
         failure(params="listed", offer="A", result_code="12.0"),
@@ -131,6 +157,7 @@ def test_file_ingestion_accounts_for_every_line(spark, empty_dir, landing):
     assert rows_of(ingest.ingest_files(run, landing), "params") == [("one",), ("t\rwo",)]
     figures = {"read": 7, "blank": 1, "rejected": 3, "repeated": 1, "written": 2}
     assert run.reports[ingest.CLEAN_EVENTS] == figures
+    assert run.reports["subscribers"] == {"subscribers_before": 1, "subscribers_after": 1}
     rejected = rows_of(run.table(ingest.REJECTED_LINES).read(), "file_name", "reason")
     assert rejected == [("a.cdr", reason) for reason in sorted(validation.REJECTIONS)]
 

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import re
+import shutil
 
 import pytest
 
-from starhash import Run
+from starhash import Run, Settings, run_all
+from starhash.config import ModelSettings
 from starhash.plans import ingest
 from starhash.plans.indicators import slot_impact, slot_series
 from starhash.queries import catalog
 from starhash.vocabulary import FAILURES
-from tests.support import assert_same_rows, expected, plan_of
+from tests.support import assert_same_rows, expected, plan_of, scans_during
 
 LAZY_QUERIES = [
     *["event_type_counts", "dictionary_gaps", "incident_impact", "kpi_outside_incidents"],
     *["slot_dominant_cause", "offer_dominant_cause", "reliability_flips", "approx_offer_reach"],
     *["alert_summary", "baseline_drop_detection", "stored_alert_causes", "offer_slot_alerts"],
-    *["offer_forecast_confidence", "offer_smoothing_fit", "top_blocked_clients"],
+    *["offer_slot_series", "offer_smoothing_fit", "top_blocked_clients"],
 ]
 
 
@@ -57,13 +59,26 @@ def test_jobs_over_the_clean_table_read_only_their_columns(spark, odd_dir):
 
 def test_the_series_is_taken_from_the_alert_context_without_another_scan(spark, odd_dir):
     run = Run.start(spark, odd_dir)
-    slot_impact(run)
+    run.share(slot_impact.name)
     assert "digest" not in plan_of(slot_series.rows(run))
     assert_same_rows(slot_series(run), expected("slot_series", odd_dir))
 
 
-def test_sharing_a_scan_leaves_nothing_cached(spark, odd_dir):
-    run = Run.start(spark, odd_dir)
-    (inside,) = run.from_one_scan([lambda shared: plan_of(shared.events())], "price")
-    assert "InMemoryTableScan" in inside
-    assert "InMemoryTableScan" not in plan_of(run.events("price"))
+def test_a_full_run_scans_the_records_twice_and_the_events_three_times(spark, odd_dir):
+    settings = Settings(models=ModelSettings(forest_trees=2))
+    scans = scans_during(spark, lambda: run_all(spark, odd_dir, settings=settings))
+    assert sum("params" in columns for columns in scans) == 2
+    assert sum("event_type" in columns for columns in scans) == 3
+
+
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        *[(name, []) for name in ("offer_zscores", "run_summary", "kpi_reconciliation")],
+        ("offer_rule_priorities", ["error_codes", "cause_classes"]),
+    ],
+)
+def test_jobs_that_return_no_names_need_no_catalog(spark, odd_dir, tmp_path, name, tables):
+    for table in ("cdr_records", *tables):
+        shutil.copy(f"{odd_dir}/{table}.parquet", tmp_path)
+    assert_same_rows(catalog()[name](spark, str(tmp_path)), expected(name, odd_dir))

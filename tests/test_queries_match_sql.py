@@ -8,7 +8,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from starhash.queries import catalog, sql
-from tests.support import assert_same_rows, data_dir, expected, rows_of, to_pandas
+from tests.support import assert_same_rows, data_dir, expected_table, rows_of, to_arrow
 
 QUERIES = catalog()
 WITH_SQL = [name for name in QUERIES if name in sql.definitions()]
@@ -21,6 +21,7 @@ ROWS_WITHOUT_INPUT = {
     "full_run": 7,
     "incident_report": 4,
     "publish_report": 1,
+    "serving_refresh": 7,
 }
 
 
@@ -34,7 +35,7 @@ def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
     """Run the selected comparisons' queries a few at a time; alone, each leaves most cores idle."""
 
     def run(name: str, source: str) -> object:
-        return to_pandas(QUERIES[name](spark, folders[source]))
+        return to_arrow(QUERIES[name](spark, folders[source]))
 
     cases = [
         (item.callspec.params["name"], item.callspec.params["source"])
@@ -49,7 +50,9 @@ def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
 @pytest.mark.parametrize("source", INPUTS)
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(results, folders, name, source):
-    assert_same_rows(results[name, source].result(), expected(name, folders[source]))
+    found, wanted = results[name, source].result(), to_arrow(expected_table(name, folders[source]))
+    assert_same_rows(found, wanted)
+    assert found.schema.types == wanted.schema.types
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])

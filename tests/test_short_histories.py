@@ -77,3 +77,18 @@ def test_smoothing_is_left_out_where_it_cannot_be_fitted(run):
 def test_nothing_is_compared_without_a_blind_period(run):
     assert model_selection.compare_feature_sets(run).isEmpty()
     assert model_selection.smoothing_forecast(run).isEmpty()
+
+
+@pytest.mark.parametrize("run", ["one calibration day"], indirect=True)
+def test_no_fold_learns_from_its_test_rows(run, monkeypatch):
+    fit, last_learned = model_selection.fit_series_forest, []
+
+    def watched(*arguments):
+        forest = fit(*arguments)
+        last_learned.append(forest.training["to"])
+        return forest
+
+    monkeypatch.setattr(model_selection, "fit_series_forest", watched)
+    folds = model_selection.backtest_scores(run).where("model = 'forest'")
+    for last, (start,) in zip(sorted(last_learned), rows_of(folds, "test_start"), strict=True):
+        assert last < str(start)

@@ -40,12 +40,14 @@ def fit_by_loop(series: dict) -> tuple:
     return next(result for result in results if result[3] <= least + 1e-9 * (1 + least))
 
 
-def test_offer_fits_equal_a_plain_loop(spark):
+def test_offer_fits_equal_a_plain_loop(spark, monkeypatch):
+    monkeypatch.setattr(smoothing, "_SLOTS_AT_ONCE", 2 * smoothing.SEASON)
     random = np.random.default_rng(2)
     wave = 10 + 5 * np.sin(np.arange(400) * np.pi / 24)
     offers = {
         "noisy": dict(zip(SLOTS, wave + random.normal(size=400))),
         "drifting": dict(zip(SLOTS[7:], wave + random.normal(size=400).cumsum())),
+        "with gaps": dict(zip(SLOTS, wave * (np.arange(400) % 133 == 0))),
         "all weights tie": dict(zip(SLOTS, wave.round(2))),
         "ends before the cutoff": dict(zip(SLOTS[:200], -random.random(200))),
         "just long enough": dict(zip(SLOTS[156:], random.random(400))),
@@ -55,6 +57,7 @@ def test_offer_fits_equal_a_plain_loop(spark):
         (code, slot, float(value))
         for code, series in {**offers, "too short": too_short}.items()
         for slot, value in reversed(series.items())
+        if value
     ]
     table = frame(spark, rows, "offer_code string, slot timestamp, revenue double")
     found = smoothing.fit_offers(table, str(CUTOFF))

@@ -23,3 +23,13 @@ def test_tables_by_date_hold_them(spark, folder, name):
 
 def test_smoothing_passes_over_them(spark, folder):
     assert len(catalog()["smoothing_forecast"](spark, folder).toArrow()) == 3 * 8
+
+
+@pytest.mark.parametrize(
+    "name", ["slot_series_filled", "offer_forecast_features", "offer_slot_alerts"]
+)
+def test_filled_series_are_windowed_across_their_blocks(spark, tmp_path, name):
+    slots = ["2025-01-01 00:00:00", *half_hours(4500, "2026-05-01 00:00:00")]
+    records = [record(slot, price=str(2 + at % 7)) for at, slot in enumerate(slots)]
+    folder = write_inputs(tmp_path, cdr_records=records)
+    assert_same_rows(catalog()[name](spark, folder), expected(name, folder))

@@ -75,12 +75,25 @@ def test_a_file_that_arrives_with_an_old_timestamp_is_still_read(deliver):
     assert deliver(aggregates.slot_kpi, [record(JULY)], modified=0).count() == 2
 
 
-def test_a_lateness_limit_gives_up_older_records(deliver):
+def test_a_lateness_limit_gives_up_older_records_and_counts_them(run, deliver):
     options = StreamOptions(max_lateness="7 days", state_partitions=2)
     deliver(aggregates.slot_kpi, [record(JULY), record(AUGUST)], options)
     late = [record(JULY, subscriber="too late"), record(AUGUST, subscriber="in time")]
     table = deliver(aggregates.slot_kpi, [*late, record(AUGUST)], options)
     assert [total for _, total in rows_of(table, "slot", "events")] == [1, 2]
+    assert run.reports["live/slot_kpi"] == {"too_late": 1}
+
+
+def test_prices_of_any_size_are_summed_across_batches(deliver):
+    deliver(aggregates.slot_kpi, [record(JULY, price="1e15"), record(AUGUST, price="0.005")])
+    table = deliver(aggregates.slot_kpi, [record(JULY, price="2"), record(AUGUST, price="1e-11")])
+    assert rows_of(table, "revenue") == [(0.01,), (1e15 + 2,)]
+
+
+def test_a_batch_writes_few_files_however_its_state_is_divided(deliver):
+    records = [record(JULY, params=str(number)) for number in range(200)]
+    options = StreamOptions(state_partitions=6, files_per_date=1)
+    assert len(deliver(events.clean_events, records, options).inputFiles()) == 1
 
 
 def test_a_batch_replayed_after_a_stop_counts_once(deliver, monkeypatch):
@@ -98,7 +111,7 @@ def test_a_batch_replayed_after_a_stop_counts_once(deliver, monkeypatch):
     assert rows_of(table, "events", "revenue", "distinct_offers") == [(1, 1.0, 1), (3, 2.0, 2)]
 
 
-def test_clients_join_and_leave_the_blocked_list(deliver):
+def test_clients_join_and_leave_the_blocked_list(run, deliver):
     attempts = [failure(AUGUST, params=str(number)) for number in range(5)]
     steps = [
         (attempts[:2], []),
@@ -109,6 +122,7 @@ def test_clients_join_and_leave_the_blocked_list(deliver):
     ]
     for records, wanted in steps:
         assert rows_of(deliver(aggregates.blocked_clients, records), "failures") == wanted
+    assert run.table("live/blocked_clients").last_changes().isEmpty()
 
 
 def test_an_alert_is_withdrawn_when_late_records_disprove_it(deliver):

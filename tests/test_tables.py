@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from starhash import Table
 from starhash.session import size_tasks
 from starhash.sources import tables
-from starhash.sources.storage import scratch_folder
+from starhash.sources.serving import ServingTable
+from starhash.sources.storage import Location, scratch_folder
 from tests.support import frame, rows_of
 
 SCHEMA = "id string, amount long"
@@ -69,6 +70,35 @@ def test_upserts_and_deletions_survive_folding(spark, table, monkeypatch):
         assert len(table.folders()) <= 3
 
 
+def test_an_upsert_neither_lists_old_versions_nor_rewrites_a_large_one(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_UPSERT_VERSIONS", 3)
+    table.replace(spark.range(50_000).selectExpr("string(id) AS id", "id AS amount"))
+    monkeypatch.delattr(Location, "numbered")
+    for key in "1234":
+        table.upsert(frame(spark, [(key, 0, True)], f"{SCHEMA}, is_deleted boolean"), ["id"])
+    assert table.folders()[0] == table.version_path(1) and len(table.folders()) == 3
+    assert table.read().count() == 49_996
+
+
+def test_a_serving_table_survives_a_failed_write_and_a_stop(spark, tmp_path, monkeypatch):
+    table = ServingTable(spark, str(tmp_path / "place"), str(tmp_path / "history"), SCHEMA)
+    table.replace(frame(spark, [("old", 1)], SCHEMA))
+    with pytest.raises(Exception, match="broken"):
+        table.replace(table.read().withColumn("id", F.raise_error("broken").cast("string")))
+    assert rows_of(spark.read.parquet(table.path)) == [("old", 1)]
+    move = Location.move_to
+
+    def stop_when_vacant(source: Location, target: Location) -> None:
+        move(source, target)
+        if not (tmp_path / "place").exists():
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(Location, "move_to", stop_when_vacant)
+        table.replace(frame(spark, [("new", 2)], SCHEMA))
+    assert rows_of(table.create_if_absent(frame(spark, [], SCHEMA))) == [("new", 2)]
+
+
 def test_appending_cannot_bring_back_rows_that_an_upsert_replaced(spark, table):
     rows = frame(spark, [("a", 1)], SCHEMA)
     table.upsert(rows, ["id"])

@@ -74,7 +74,7 @@ def test_contributions_are_the_exact_shapley_values(spark, rows, forest):
     for row in shapley.explain(forest, table).collect():
         base_value, shares = shapley_by_enumeration(forest.saved_at, [row[n] for n in INPUTS])
         assert row.contributions == pytest.approx(shares, abs=1e-12)
-        assert row.base_value == pytest.approx(base_value)
+        assert row.base_value == pytest.approx(base_value + forest.offset)
         assert row.base_value + sum(row.contributions) == pytest.approx(row.prediction)
         assert row.contributions[INPUTS.index("flat")] == 0
 
@@ -101,10 +101,17 @@ def test_rounding_labels_costs_no_accuracy_even_beside_an_absurd_one(rows, monke
         return predicted.agg(F.median(F.abs(F.col("p") - F.col("y")))).first()[0]
 
     with_rounding = typical_miss()
-    monkeypatch.setattr(trees, "_label_step", lambda *_: 2.0**-80)
+    monkeypatch.setattr(trees, "LABEL_STEP", 2.0**-80)
     assert with_rounding == pytest.approx(typical_miss(), rel=0.05)
 
 
+def test_a_tiny_training_set_is_bootstrapped_like_any_other(rows):
+    few = rows.where("slot < 3").withColumn("y", F.col("slot") + 100.0)
+    fitted = trees.fit_forest(few, INPUTS, "y", ModelSettings(min_leaf_rows=1))
+    assert fitted.model.getBootstrap()
+    assert all(100 <= value <= 102 for (value,) in rows_of(fitted.predict(rows, "p"), "p"))
+
+
 def test_a_saved_forest_predicts_the_same_after_loading(rows, forest, folder):
     loaded = trees.load_forest(folder)
     assert loaded.training == {"rows": 300, "from": "0", "to": "299"}

@@ -107,7 +107,7 @@ def audit_conversations(parts: DataFrame, template: Template = Template()) -> Da
     """Counts and digests of what can be read back from each conversation's formatted parts.
 
     ``turns_sha256`` covers role, line feed, text, line feed of each turn, and ``loss_sha256`` the
-    text under the mask. Spark cannot compute SHA-256 in pieces, so here a conversation is one value.
+    text under the mask. Spark cannot hash in pieces, so here a conversation is one value.
     """
 
     def lines(turn: Column) -> Column:

@@ -14,7 +14,7 @@ from starhash.llm.bpe_vocabulary import build_vocabulary, load_vocabulary, suffi
 from tests.llm.corpus import documents, sample_texts, unpacked
 from tests.support import data_dir, rows_of
 
-PARTS = [" ", "  ", "\n", "\t", "\x1c", " ", "'", "'s", "'ll", "re", "the", "é", "😀", "𝐀", "7"]
+PARTS = [" ", "  ", "\n", "\t", "\x1c", "\u00a0", "'", "'s", "'ll", "re", "the", "é", "😀", "𝐀", "7"]
 PARTS += ["<|endoftext|>", "<|end", "<", "!", "\x00", "中", "\U000323b0"]
 
 
@@ -41,7 +41,8 @@ def test_the_query_matches_the_library(spark, library):
     for doc_id, text in sample_texts("sf0.001").items():
         ids = library.encode(text, add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False).encode()
-        digests = (hashlib.sha256(x).hexdigest() for x in (struct.pack(f"<{len(ids)}I", *ids), decoded))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        digests = (hashlib.sha256(data).hexdigest() for data in (packed, decoded))
         wanted.append((doc_id, len(ids), *digests))
     assert rows_of(queries.token_round_trip(spark, data_dir("sf0.001"))) == sorted(wanted)
 

@@ -54,7 +54,8 @@ def test_mixed_json_records_become_canonical_turns(spark):
 def test_a_typed_table_is_mapped_by_its_schema(spark):
     schema = "conv_id long, messages array<struct<role: string, content: string>>, text string"
     rows = [(1, [{"role": "human", "content": None}, None], "stray"), (2, None, None), (3, [], "")]
-    assert rows_of(canonical_turns(frame(spark, rows, schema))) == [(1, 0, "user", ""), (1, 1, "", "")]
+    found = canonical_turns(frame(spark, rows, schema))
+    assert rows_of(found) == [(1, 0, "user", ""), (1, 1, "", "")]
     with pytest.raises(ValueError, match="No chat layout"):
         canonical_turns(frame(spark, [], "conv_id long, prompt string"))
 
@@ -75,8 +76,9 @@ def test_hostile_and_odd_turns_survive_the_round_trip(spark):
     def text() -> str | None:
         return chance.choice([None, "", *["".join(chance.choices(parts, k=6))] * 4])
 
+    numbers = [None, *range(-3, 20)]
     rows = [
-        (conv_id, chance.choice([None, *range(-3, 20)]), chance.choice(["assistant", text()]), text())
+        (conv_id, chance.choice(numbers), chance.choice(["assistant", text()]), text())
         for conv_id in chance.choices([None, *range(30)], k=400)
     ]
     rows += [*rows[:20], (99, 0, "assistant", "long\\" * 200_000), (98, 0, "user", "alone")]

@@ -57,8 +57,8 @@ def test_deletions_match_brute_force(spark, scattered):
     chance = random.Random(2)
     pool = ["", "}", "é😀", "short", "a longer line", "a line that is long enough alone"]
     texts = [
-        "\n".join(chance.choice([*pool, str(chance.random())]) for _ in range(chance.randint(1, 14)))
-        for _ in range(70)
+        "\n".join(chance.choice([*pool, str(chance.random())]) for _ in range(size))
+        for size in chance.choices(range(1, 15), k=70)
     ]
     texts += [texts[3]] * 30 + [texts[5] + "\nmore", "first\n" + texts[8]]
     found = remove_repeated_lines(documents(spark, list(enumerate(texts))[::-1]), min_chars=18)

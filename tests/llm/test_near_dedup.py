@@ -54,7 +54,7 @@ def test_groups_around_the_threshold_and_odd_rows_match_brute_force(spark, scatt
     texts = [edited(chance, base, chance.randint(1, 5)) for _ in range(120)] + chain
     texts += [texts[0]] * 40 + [prose(chance, 60) for _ in range(20)]
     texts += [long, long + " end", long[:2000] + prose(chance, 30_000)]
-    texts += [None, "", " \t\n", "", "One", "oNE ", "É", "é", "a b", "a b"]
+    texts += [None, "", " \t\n", "", "One", "oNE ", "É", "é", "a b", "a\u00a0b"]
     texts += ["a b c d e f", "a b c d e f g", "h i j k l", "h i j k l m"]
     rows = list(zip(chance.sample(range(-50, 1000), len(texts)), texts))
     rows += [rows[1], (None, texts[2]), (None, "alone without an id"), (rows[4][0], "same id")]

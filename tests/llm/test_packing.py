@@ -38,7 +38,8 @@ def sequence_lengths(pieces: list) -> list[int]:
 def test_the_query_places_every_id_once_and_fills_its_sequences(spark):
     library = Tokenizer.from_file(queries.tokenizer_path("word_bpe_49k.json"))
     texts = sample_texts("sf0.001")
-    ids = {at: [*library.encode(text, add_special_tokens=False).ids, 1] for at, text in texts.items()}
+    encodings = library.encode_batch(list(texts.values()), add_special_tokens=False)
+    ids = {at: [*encoding.ids, 1] for at, encoding in zip(texts, encodings)}
     pieces = queries.packed_sequences(spark, data_dir("sf0.001")).collect()
     placed = Counter()
     for piece in sorted(pieces, key=lambda piece: piece.start):
@@ -53,7 +54,8 @@ def test_the_query_places_every_id_once_and_fills_its_sequences(spark):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_match_the_library_on_odd_texts(spark, name):
     chance = random.Random(1)
-    parts = [" ", "\n", "\x1c", " ", "́", "e", "'s", "ΑΣ", "İ", "😀", "12", "<|endoftext|>"]
+    parts = [" ", "\n", "\x1c", "\u00a0", "\u0301", "e", "'s", "ΑΣ", "İ", "😀", "12"]
+    parts += [".", ",", "<|endoftext|>"]
     texts = [None, "", "a" * 5000, *("".join(chance.choices(parts, k=12)) for _ in range(500))]
     path = queries.tokenizer_path(name)
     wanted = Tokenizer.from_file(path).encode_batch([text or "" for text in texts])

@@ -24,7 +24,8 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest_alone(spark, tmp_path)
     clean = {at: prose(chance, 150) for at in range(100)}
     toxic = {at: f"{prose(chance, 20)} nitwit {prose(chance, 20)}" for at in range(100, 125)}
     own, key = prose(chance, 80), "AKIA" + "MADEUPFORTHETEST"
-    planted = {200: clean[0], 201: f"{own}\n{clean[1]}", 202: f"{clean[2]} Bade.", 203: f"Ba {key}."}
+    planted = {200: clean[0], 201: f"{own}\n{clean[1]}", 202: f"{clean[2]} Bade."}
+    planted[203] = f"Ba {key}."
     odd = {None: prose(chance, 30), 300: None, 301: "", 302: prose(chance, 40_000)}
     texts = [*(clean | toxic | planted | odd).items(), (3, clean[3])]
     labels = [(at, int(at in toxic)) for at in range(120)] + [(None, 1), (300, None), (5, 0)]
@@ -42,7 +43,8 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest_alone(spark, tmp_path)
         assert docs.dtypes == given.dtypes
         rows = rows_of(docs)
         assert {row[0]: row[1] for row in rows} == wanted, name
-        assert all(row[2:] == (None if row[1] is None else len(row[1]), "a", "b", None) for row in rows)
+        for _, text, *others in rows:
+            assert others == [None if text is None else len(text), "a", "b", None]
     assert len(rows) == len(wanted)
 
     pieces = packing(spark, docs, folder).collect()

@@ -30,7 +30,7 @@ def test_isotonic_regression_matches_the_max_min_formula():
     def mean(start: int, end: int) -> float:
         return np.average(values[start : end + 1], weights=weights[start : end + 1])
 
-    wanted = [max(min(mean(a, b) for b in range(at, 25)) for a in range(at + 1)) for at in range(25)]
+    wanted = [max(min(mean(a, b) for b in range(i, 25)) for a in range(i + 1)) for i in range(25)]
     np.testing.assert_allclose(isotonic(values, weights), wanted)
 
 
@@ -41,8 +41,8 @@ def test_partition_sums_give_the_ridge_solution_and_calibrated_scores(spark, sca
     labels = (chance.random(3000) < truth).astype(int)
     rows = frame(spark, list(enumerate(points.tolist())), "doc_id long, statistics array<double>")
     model = fit_quality(rows, frame(spark, list(enumerate(labels.tolist())), LABELS), penalty=0.1)
-    mapped = model.features(points)
-    wanted = np.linalg.solve(mapped.T @ mapped + 0.1 * np.eye(384), mapped.T @ (labels - labels.mean()))
+    mapped, centred = model.features(points), labels - labels.mean()
+    wanted = np.linalg.solve(mapped.T @ mapped + 0.1 * np.eye(384), mapped.T @ centred)
     np.testing.assert_allclose(model.weights, wanted, atol=1e-7)
     found = np.array(rows_of(score_quality(rows, model), "doc_id", "score"))[:, 1]
     assert np.abs(found - truth).mean() < 0.05
@@ -59,7 +59,8 @@ def test_odd_rows_are_scored_even_without_two_classes(spark, labels, score):
 
 def test_an_empty_table_has_no_scores(spark):
     described = with_statistics(documents(spark, []))
-    assert score_quality(described, fit_quality(described, frame(spark, [], LABELS))).collect() == []
+    model = fit_quality(described, frame(spark, [], LABELS))
+    assert score_quality(described, model).collect() == []
 
 
 def test_held_out_documents_are_classified_well_without_their_labels(spark, tmp_path):

@@ -60,7 +60,7 @@ def test_the_query_matches_plain_patterns(spark):
 PARTS = ["Token", "secret", "ſecret", "api_key", "=", " : ", '"', "abcdef012", "AKIA", "XYZ1234"]
 
 
-@given(st.lists(st.sampled_from([*PARTS, "é😀", "\n", "%41", "%C3", "\\u200b", "​", "Ａ"])))
+@given(st.lists(st.sampled_from([*PARTS, "é😀", "\n", "%41", "%C3", "\\u200b", "\u200b", "Ａ"])))
 def test_findings_in_the_clear_are_the_plain_matches(parts):
     text = "".join(parts * 3)
     assert [one[:3] for one in find_secrets(text) if not one.encodings] == in_the_clear(text)
@@ -80,7 +80,7 @@ def test_spans_cover_just_what_encodes_the_secret():
     for text, part in [
         ("é %20 password%3Dmade-up-value! %20", "password%3Dmade-up-value"),
         (f"é {wide} x", wide),
-        (f"é AK​{ACCESS[2:]} x", f"AK​{ACCESS[2:]}"),
+        (f"é AK\u200b{ACCESS[2:]} x", f"AK\u200b{ACCESS[2:]}"),
         (f"é data/{blob} x", blob[40:67]),
     ]:
         (found,) = find_secrets(text)

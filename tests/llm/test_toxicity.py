@@ -46,7 +46,8 @@ def test_the_kernel_matches_its_definition():
         return sum(value * features(other)[key] for key, value in features(one).items())
 
     words = ["a", "banana", "bandana", "cat", "cart", "été", "𠀀𠀁a"]
-    wanted = [[product(a, b) / math.sqrt(product(a, a) * product(b, b)) for b in words] for a in words]
+    norms = {word: math.sqrt(product(word, word)) for word in words}
+    wanted = [[product(a, b) / norms[a] / norms[b] for b in words] for a in words]
     np.testing.assert_allclose(SubsequenceKernel().gram(words, words), wanted, atol=1e-12)
 
 
@@ -59,7 +60,8 @@ def test_disguised_insults_are_found_and_clean_text_is_not(spark, machine):
 
 def test_nulls_repeats_long_texts_and_empty_tables(spark, machine):
     long = prose(random.Random(10), 100_000)
-    found = scores(spark, machine, [None, "", "12 !", "nitwit", "nitwit", f"{long} nitwit", "z" * 99_999])
+    texts = [None, "", "12 !", "nitwit", "nitwit", f"{long} nitwit", "z" * 99_999]
+    found = scores(spark, machine, texts)
     assert found[:3] == [0, 0, 0]
     assert found[3] == found[4] == found[5] > 0.9 > 0.3 > found[6]
     assert scores(spark, machine, []) == []

@@ -76,7 +76,7 @@ def test_money_is_summed_and_rounded_as_written(spark):
     prices += [("large", 1e15), ("large", 2.0), ("fine", 0.00500000001), ("cents", 3e9 + 0.125)]
     prices += [("many", 0.1), ("many", 0.2), ("many", 0.005)]
     by_name = frame(spark, prices, "name string, price double").groupBy("name")
-    sums = F.sum(exact.amount("price")).alias("amount"), F.sum(exact.excess("price")).alias("excess")
+    sums = [F.sum(part("price")).alias(part.__name__) for part in (exact.amount, exact.excess)]
     assert dict(by_name.agg(*sums).select("name", exact.revenue()).collect()) == {
         **{"tie up": 2.68, "tie down": 1.0, "none": 0.0, "many": 0.3},
         **{"huge": 1e300, "large": 1e15 + 2, "fine": 0.01, "cents": 3000000000.12},

@@ -21,7 +21,7 @@ from starhash.session import build_session
 from starhash.sources import files
 from starhash.sources.serving import read_published
 from starhash.sources.tables import Table
-from starhash.streaming import aggregates, events
+from starhash.streaming import aggregates, events, scoring
 from starhash.streaming.sinks import StreamOptions, append_to
 
 RECORD_STREAMS = {
@@ -31,6 +31,7 @@ RECORD_STREAMS = {
     "client_impact": aggregates.client_impact,
     "blocked_clients": aggregates.blocked_clients,
     "alerts": aggregates.slot_alerts,
+    "forecasts": scoring.slot_forecasts,
 }
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]

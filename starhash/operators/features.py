@@ -62,21 +62,30 @@ def in_time_blocks(series: DataFrame) -> DataFrame:
 
 
 def forecast_rows(
-    slots: DataFrame, periods: Periods, keys: Sequence[str] = (), gap_free: bool = False
+    slots: DataFrame,
+    periods: Periods,
+    keys: Sequence[str] = (),
+    gap_free: bool = False,
+    with_newest: bool = False,
 ) -> DataFrame:
     """Lags, rolling means and the next value, for every slot with a day before and a row after.
 
     Offsets count rows, so fill the gaps first if they should be clock times. Beside
     ``DATASET_COLUMNS``, each series S has its own value ``S_now`` and ``S_day_earlier``, the value
     one day before the target. Means are summed in whole units, so equal ones are equal doubles.
+    ``with_newest`` also keeps the last slot, aimed at the next half hour and with null targets.
     """
     history = Window.partitionBy(*keys).orderBy("slot")
     is_own = F.lit(True)
     if gap_free:
         slots, is_own = in_time_blocks(slots), F.col("is_own")
         history = history.partitionBy(*keys, "block")
+    target_slot = F.lead("slot").over(history)
+    if with_newest:
+        upcoming = F.timestamp_seconds(F.unix_seconds("slot") + times.SLOT_SECONDS)
+        target_slot = F.coalesce(target_slot, upcoming)
     columns = {
-        "target_slot": F.lead("slot").over(history),
+        "target_slot": target_slot,
         "period_type": times.period_type("slot", periods),
         **times.calendar_fields("slot"),
     }

@@ -10,7 +10,7 @@ from starhash.plans.run import Run
 from starhash.session import partitions_for
 from starhash.sources import replay
 from starhash.sources.storage import Location
-from starhash.streaming import aggregates, events
+from starhash.streaming import aggregates, events, scoring
 from starhash.streaming.sinks import LiveTable, StreamOptions
 from starhash.vocabulary import EVENT_COLUMNS
 
@@ -59,6 +59,11 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfill(Run.start(spark, data_dir), aggregates.slot_alerts)
 
 
+def live_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved forests' forecasts, kept current up to the half hour that is still to come."""
+    return _backfill(Run.start(spark, data_dir), scoring.slot_forecasts)
+
+
 def _backfill(run: Run, job: Callable[[Run, DataFrame, StreamOptions], LiveTable]) -> DataFrame:
     records = replay.replay_records(run.inputs, f"{run.output}/landing")
     needed = partitions_for(Location(run.spark, run.inputs.path("cdr_records")).size())

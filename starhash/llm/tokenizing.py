@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import json
+import string
 import struct
 from collections.abc import Callable
+from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from starhash.llm.frames import batch_function, readable_text, values
+from starhash.llm.word_merges import WordMerger
 
-CACHED_WORDS = 1_300_000
-CACHED_WORD_BYTES = 48
+# Longer words are too few to be merged together, and go to the library.
+MERGED_WORD_BYTES = 48
 # Latin, Greek and Cyrillic letters end here.
 _ALPHABETS_END = 0x530
-_PROBE = " Two  words,\tit's 42\nÉté. \N{COMBINING ACUTE ACCENT}x 's ΟΔΟΣ., Straße\r\n"
+_PROBE = " Two  words,\tit's 42\nÉté. \N{COMBINING ACUTE ACCENT}x 's ΟΔΟΣ., Straße?!\r\n"
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -27,75 +33,91 @@ def tokenize(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     word_by_word = _ignores_white_space(tokenizer)
-    # A Python worker keeps a broadcast between tasks, and with it the words it has encoded.
+    # A Python worker keeps a broadcast between tasks, and with it the encoder that it has built.
     per_worker = docs.sparkSession.sparkContext.broadcast({"definition": tokenizer.to_str()})
 
     def start() -> Callable[[pa.Array], pa.Array]:
         kept = per_worker.value
-        if "words" not in kept:
-            kept["words"] = _WordIds(Tokenizer.from_str(kept["definition"]))
-        words = kept["words"]
-        encode = words.one_by_one if word_by_word else words.all_at_once
-        return lambda texts: pa.array(map(encode, values(texts)), pa.binary())
+        if "encoder" not in kept:
+            own = Tokenizer.from_str(kept["definition"])
+            kept["encoder"] = _WordEncoder(own) if word_by_word else partial(_by_library, own)
+        return kept["encoder"]
 
-    return docs.withColumn("ids", batch_function(start, "binary")(readable_text().cast("binary")))
+    return docs.withColumn("ids", batch_function(start, "binary")(readable_text()))
 
 
 def packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _by_library(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    encodings = (tokenizer.encode(text, add_special_tokens=False) for text in values(texts))
+    return pa.array([packed(encoding.ids) for encoding in encodings], pa.binary())
+
+
 def _ignores_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer marks word ends itself, so that words can be encoded one by one."""
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    if not getattr(tokenizer.model, "end_of_word_suffix", None) or any(map(str.isalpha, added)):
+    """Whether this is plain BPE that marks word ends itself, so that words can be encoded apart."""
+    model, added = tokenizer.model, _added_tokens(tokenizer)
+    if not (isinstance(model, BPE) and model.end_of_word_suffix and tokenizer.pre_tokenizer):
+        return False
+    if model.dropout or model.ignore_merges or model.continuing_subword_prefix:
+        return False
+    if any(map(str.isalpha, added)):
         return False
-    probe, words = " ".join([_PROBE, *added]).encode(), _WordIds(tokenizer)
-    return words.one_by_one(probe) == words.all_at_once(probe)
+    probe = pa.array([" ".join([_PROBE, *added])])
+    return _WordEncoder(tokenizer)(probe) == _by_library(tokenizer, probe)
 
 
-class _WordIds(dict):
-    """The packed ids of words, of which a bounded number is remembered.
+class _WordEncoder:
+    """Encodes each distinct word of a batch of texts once, and keeps nothing between batches.
 
     The library spends most of its time on normalising and splitting. So it is asked once how it
-    spells each common letter, and words made of those go straight to its model.
+    spells each common letter and which marks it cuts off a word. Words of those letters are merged
+    all together, and the library gets only their closing marks and the other words.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
-        self._merge = tokenizer.model.tokenize
-        self._spellings = _letter_spellings(tokenizer)
-        self._letters = frozenset(map(chr, self._spellings))
-
-    def all_at_once(self, text: bytes) -> bytes:
-        return packed(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
-
-    def one_by_one(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(b".,")
-        letters = stem.decode()
-        if not (letters and self._letters.issuperset(letters)):
-            ids = self.all_at_once(word)
-        elif stem != word:
-            ids = self[stem] + self[word[len(stem) :]]
-        else:
-            ids = packed([token.id for token in self._merge(letters.translate(self._spellings))])
-        if len(word) <= CACHED_WORD_BYTES:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-
-def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+        self._merger = WordMerger(json.loads(tokenizer.to_str())["model"], _spellings(tokenizer))
+        marks = set(string.punctuation).difference(*_added_tokens(tokenizer))
+        self._marks = "".join(one for one in marks if _pieces(tokenizer, f"a{one}") == ["a", one])
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        ids = _once_per_value(self._word_ids, words.flatten())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        tails = pc.utf8_ltrim(words, self._merger.letters)
+        is_short = pc.less_equal(pc.binary_length(words), MERGED_WORD_BYTES)
+        is_plain = pc.and_(is_short, pc.equal(pc.ascii_ltrim(tails, self._marks), ""))
+        stems = pc.if_else(is_plain, pc.ascii_rtrim(words, self._marks), "")
+        rests = pc.if_else(is_plain, tails, words)
+        stem_ids = _once_per_value(self._merger.encode, stems)
+        rest_ids = _once_per_value(partial(_by_library, self._tokenizer), rests)
+        return pc.binary_join_element_wise(stem_ids, rest_ids, b"")
+
+
+def _once_per_value(function: Callable[[pa.Array], pa.Array], column: pa.Array) -> pa.Array:
+    encoded = pc.dictionary_encode(column)
+    return function(encoded.dictionary).take(encoded.indices)
+
+
+def _added_tokens(tokenizer: Tokenizer) -> list[str]:
+    return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+
+def _pieces(tokenizer: Tokenizer, text: str) -> list[str]:
+    """The strings that the model gets for a text."""
+    normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[str, str]:
     """What the model gets for each letter that does not divide a word."""
-    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
     spellings = {}
-    for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END if splitter else 0))):
-        word = normalizer.normalize_str(f"a{letter}a") if normalizer else f"a{letter}a"
-        (spelled, _), *more = splitter.pre_tokenize_str(word)
+    for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END))):
+        spelled, *more = _pieces(tokenizer, f"a{letter}a")
         if not more and spelled[0] == spelled[-1] == "a":
-            spellings[ord(letter)] = spelled[1:-1]
+            spellings[letter] = spelled[1:-1]
     return spellings

@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import string
 import struct
 import zlib
 from collections import Counter
@@ -63,6 +64,17 @@ def test_ids_match_the_library_on_odd_texts(spark, name):
     assert [unpacked(ids) for _, ids in found] == [encoding.ids for encoding in wanted]
 
 
+def test_ids_match_the_library_for_all_common_letters_marks_and_word_lengths(spark, scattered):
+    chance = random.Random(4)
+    characters = [*map(chr, range(0x600)), *string.punctuation * 4, *"aaeetthhs   " * 200]
+    texts = ["".join(chance.choices(characters, k=300)) for _ in range(300)]
+    texts += [letter * length for letter in "aé" for length in range(60)]
+    path = queries.tokenizer_path("word_bpe_49k.json")
+    wanted = Tokenizer.from_file(path).encode_batch(texts)
+    found = rows_of(tokenize(documents(spark, list(enumerate(texts))), path), "doc_id", "ids")
+    assert [unpacked(ids) for _, ids in found] == [encoding.ids for encoding in wanted]
+
+
 def test_scores_are_bm25():
     chance = random.Random(2)
     texts = [chance.choices(range(20), k=chance.randint(1, 30)) for _ in range(40)]

@@ -122,6 +122,7 @@ def impact(
 
     Every event is tallied under its cause, and a failure a second time under its client, in the
     same shuffle. A busy key is thus spread over its clients, and a busy client shrinks map-side.
+    Finding the leading cause takes a sort, so the clients are counted before it.
     """
     nobody = F.lit(None).cast("string")
     clients = F.when(F.col("event_type") == FAILURE, F.array(nobody, "subscriber"))
@@ -133,12 +134,13 @@ def impact(
         F.when(by_cause, F.col("error_description")).alias("cause"),
     )
     retrying = ~by_cause & (F.col("failures") >= rules.retry_failures)
-    totals = tallies.groupBy(*keys).agg(
+    per_cause = tallies.groupBy(*keys, "cause").agg(
         *[F.sum(F.when(by_cause, F.col(name))).alias(name) for name in indicators.TALLIES],
         F.count("client").alias("impacted_clients"),
         F.count_if(retrying).alias("retrying_clients"),
-        _leader("cause").alias("leader"),
     )
+    counts = (F.sum(name).alias(name) for name in ("impacted_clients", "retrying_clients"))
+    totals = indicators.roll_up(per_cause, keys, *counts, _leader("cause").alias("leader"))
     return _spell_out_leader(totals)
 
 

@@ -25,6 +25,17 @@ def test_a_run_from_record_files_can_be_shown(folders, tmp_path, capsys):
     assert "Code non documente (12)" in capsys.readouterr().out
 
 
+def test_a_run_from_stored_events_needs_neither_records_nor_key(
+    spark, folders, tmp_path, monkeypatch
+):
+    assert main(["ingest", *folders]) == 0
+    monkeypatch.delenv(KEY_VARIABLE)
+    places = ["--output", str(tmp_path / "later"), "--events", str(tmp_path / "out/clean_events")]
+    assert main(["run", *folders[:2], *places]) == 0
+    published = spark.read.parquet(str(tmp_path / "later/serving/kpi_daily"))
+    assert rows_of(published, "failures") == [(2,)]
+
+
 def test_validation_names_the_first_bad_line(folders, capsys):
     assert main(["validate", *folders]) == 0
     assert "|a.cdr|3|0|0|0|1|2|2|3|" in capsys.readouterr().out.replace(" ", "")

@@ -8,6 +8,7 @@ weights advance together as the columns of one array.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 from itertools import product
 
 import numpy as np
@@ -68,7 +69,8 @@ def fit_offers(offer_series: DataFrame, cutoff: str) -> DataFrame:
 
     The first day gives the starting state. Offers with less than three days before the cutoff
     are left out. Half hours without a row have no revenue; they are filled in a stretch at a time
-    and only running sums are kept, so memory does not grow with a gap.
+    and only running sums are kept, so memory does not grow with a gap. A stretch without any
+    revenue is crossed by one matrix product instead of step by step.
     """
 
     def fit_offer(series: pa.Table) -> pa.Table:
@@ -87,7 +89,10 @@ def fit_offers(offer_series: DataFrame, cutoff: str) -> DataFrame:
         sums = np.zeros((3, len(OFFER_GRID)))
         for start in range(first + SEASON, end, _SLOTS_AT_ONCE):
             values = filled(start, min(start + _SLOTS_AT_ONCE, end))
-            predictions, states = _advance(values, states, OFFER_GRID)
+            if len(values) == _SLOTS_AT_ONCE and not values.any():
+                predictions, states = _coast(len(values), states)
+            else:
+                predictions, states = _advance(values, states, OFFER_GRID)
             before, after = np.split(values[:, None] - predictions[:-1], [max(-start, 0)])
             sums += [part.sum(axis=0) for part in (before**2, np.abs(after), after**2)]
         best, tested = _least_of(sums[0]), max(end, 0)
@@ -161,3 +166,20 @@ def _advance(
         season[step % SEASON] = season[step % SEASON] + gamma * error
     predictions[-1] = level + trend + season[len(values) % SEASON]
     return predictions, np.column_stack([level, trend, *season])
+
+
+def _coast(slots: int, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``_advance`` over zeros with the offers' weights, where all is linear in the states."""
+    responses, transitions = _unit_responses(slots)
+    rows = np.broadcast_to(states, transitions.shape[:2])[:, None]
+    return (rows @ responses)[:, 0].T, (rows @ transitions)[:, 0]
+
+
+@cache
+def _unit_responses(slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """By weights and unit state: the predictions over so many zeros, and the state after them."""
+    candidates, terms = len(OFFER_GRID), SEASON + 2
+    units = np.tile(np.eye(terms), (candidates, 1))
+    predictions, states = _advance(np.zeros(slots), units, OFFER_GRID.repeat(terms, axis=0))
+    responses = np.ascontiguousarray(predictions.T)
+    return responses.reshape(candidates, terms, -1), states.reshape(candidates, terms, terms)

@@ -65,6 +65,16 @@ def test_offer_fits_equal_a_plain_loop(spark, monkeypatch):
     assert_same_rows(found, pd.DataFrame(wanted, columns=found.columns))
 
 
+def test_years_of_silence_on_either_side_of_the_cutoff_equal_a_plain_loop(spark):
+    slots = [SLOTS[0] + step * (SLOTS[1] - SLOTS[0]) for step in range(-20_000, 20_000)]
+    sales = {slots[0]: 7.0, **{slot: 1.0 + at % 5 for at, slot in enumerate(SLOTS)}, slots[-1]: 3.0}
+    rows = [("stray", slot, value) for slot, value in sales.items()]
+    table = frame(spark, rows, "offer_code string, slot timestamp, revenue double")
+    found = smoothing.fit_offers(table, str(CUTOFF))
+    wanted = [("stray", *fit_by_loop(dict.fromkeys(slots, 0.0) | sales))]
+    assert_same_rows(found, pd.DataFrame(wanted, columns=found.columns))
+
+
 @pytest.fixture(scope="module")
 def forecasts(spark):
     steps = np.arange(400)

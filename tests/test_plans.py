@@ -13,7 +13,7 @@ from starhash.plans import ingest
 from starhash.plans.indicators import slot_impact, slot_series
 from starhash.queries import catalog
 from starhash.vocabulary import FAILURES
-from tests.support import assert_same_rows, expected, plan_of, scans_during
+from tests.support import assert_same_rows, expected, plan_of, scans_during, to_pandas
 
 LAZY_QUERIES = [
     *["event_type_counts", "dictionary_gaps", "incident_impact", "kpi_outside_incidents"],
@@ -82,3 +82,9 @@ def test_jobs_that_return_no_names_need_no_catalog(spark, odd_dir, tmp_path, nam
     for table in ("cdr_records", *tables):
         shutil.copy(f"{odd_dir}/{table}.parquet", tmp_path)
     assert_same_rows(catalog()[name](spark, str(tmp_path)), expected(name, odd_dir))
+
+
+def test_anomaly_scores_need_only_the_records(spark, odd_dir, tmp_path):
+    shutil.copy(f"{odd_dir}/cdr_records.parquet", tmp_path)
+    scores = catalog()["offer_anomaly_scores"]
+    assert_same_rows(scores(spark, str(tmp_path)), to_pandas(scores(spark, odd_dir)))

@@ -63,6 +63,17 @@ def sequences(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("sequence_id").agg(joined.alias("ids"))
 
 
+def padded(packed: DataFrame, window: int, padding: int) -> DataFrame:
+    """``sequences`` filled up to ``window`` with the id ``padding``, and their ``length`` before.
+
+    A sequence whose length is a power of two stays as it is, since it fits a batch of that width.
+    """
+    length = (F.length("ids") / _ID.itemsize).cast("long")
+    filled = F.rpad("ids", window * _ID.itemsize, F.lit(np.array([padding], _ID).tobytes()))
+    ids = F.when((F.bit_count(length) == 1) | (length >= window), F.col("ids")).otherwise(filled)
+    return packed.withColumns({"ids": ids, "length": length})
+
+
 class Bm25Index:
     """An inverted index of documents whose terms are token ids."""
 

@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from starhash.llm import queries
-from starhash.llm.packing import Bm25Index, pack, sequences
+from starhash.llm.packing import Bm25Index, pack, padded, sequences
 from starhash.llm.tokenizing import tokenize
 from tests.llm.corpus import documents, sample_texts, unpacked
 from tests.support import data_dir, frame, rows_of
@@ -108,3 +108,12 @@ def test_a_flood_of_identical_rows_and_odd_rows_are_spread_over_shards(spark):
     assert max(lengths) == 64 and len(lengths) - lengths.count(64) <= 9
     found = Counter(token for _, ids in rows_of(sequences(pieces)) for token in unpacked(ids))
     assert found == Counter(token for _, ids in rows for token in [*(ids or []), 1])
+
+
+def test_sequences_are_padded_to_the_window_except_at_a_power_of_two(spark):
+    rows = [(size, packed([70_000] * size)) for size in (1, 3, 4, 11, 12)]
+    found = padded(frame(spark, rows, "sequence_id long, ids binary"), window=12, padding=258)
+    assert [(length, unpacked(ids)) for length, ids in rows_of(found, "length", "ids")] == [
+        (size, [70_000] * size + [258] * added)
+        for size, added in [(1, 0), (3, 9), (4, 0), (11, 1), (12, 0)]
+    ]

@@ -15,6 +15,7 @@ from starhash.llm.near_dedup import drop_near_duplicates
 from starhash.llm.queries import TOXIC_FROM, read_table, toxicity_machine, training_pieces
 from starhash.llm.secret_scan import redact_secrets
 from starhash.llm.toxicity import toxicity
+from starhash.sources.tables import Table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,6 +66,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_into(spark: SparkSession, sf_dir: str, output: str, run_id: str) -> DataFrame:
+    """The same, with each stage kept as the table ``<output>/<name>``.
+
+    A job that was stopped goes on after its last finished stage when it is started again with the
+    same ``run_id``. Another id computes every stage anew.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        table = Table(spark, f"{output}/{name}", run_id)
+        finished = table.written_by_this_run()
+        docs = table.read() if finished else table.replace(stage(spark, docs, sf_dir))
+    return docs
+
+
 def _measured(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs

@@ -2,11 +2,13 @@
 
 import os
 import random
+from collections import defaultdict
 
-from starhash.llm.line_dedup import remove_repeated_lines
+from starhash.llm import queries
+from starhash.llm.line_dedup import MIN_RUN_CHARS, remove_repeated_lines
 from starhash.llm.suffix_array import earlier_repeats, suffix_array
-from tests.llm.corpus import CLASHING, documents
-from tests.support import frame, rows_of
+from tests.llm.corpus import CLASHING, documents, sample_texts
+from tests.support import data_dir, frame, rows_of
 
 
 def shared_length(one: list, other: list) -> int:
@@ -24,10 +26,11 @@ def suffixes_and_symbols(spark):
 
 
 def by_brute_force(texts: list[str], min_chars: int) -> list[str]:
-    earlier, results = [], []
+    by_first_line, results = defaultdict(list), []
     for text in texts:
         lines, deleted = text.split("\n"), set()
         for start in range(len(lines)):
+            earlier = by_first_line[lines[start]]
             size = max((shared_length(lines[start:], suffix) for suffix in earlier), default=0)
             if sum(len(line) + 1 for line in lines[start : start + size]) >= min_chars:
                 deleted.update(range(start, start + size))
@@ -65,6 +68,13 @@ def test_deletions_match_brute_force(spark, scattered):
     assert rows_of(found, "doc_id", "text") == list(enumerate(by_brute_force(texts, 18)))
 
 
+def test_the_query_matches_brute_force(spark):
+    ids, texts = zip(*sorted(sample_texts("sf0.01").items()))
+    found = rows_of(queries.deduplicated_lines(spark, data_dir("sf0.01")), "doc_id", "text")
+    assert found == list(zip(ids, by_brute_force(texts, MIN_RUN_CHARS)))
+    assert found != list(zip(ids, texts))
+
+
 def test_nulls_repeats_and_long_texts(spark):
     notice, long = "All rights are reserved by nobody.", "y" * 1_000_000
     rows = [(None, f"own\n{notice}"), (1, None), (2, ""), (3, ""), (4, notice), (4, notice)]

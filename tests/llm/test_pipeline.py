@@ -3,6 +3,7 @@
 import random
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from starhash.llm.frames import stored
@@ -55,3 +56,27 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest_alone(spark, tmp_path)
 
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder = write_corpus(tmp_path, [(1, "token = madeupforthetest"), (2, None)], [])
+    output, calls = str(tmp_path / "stages"), []
+
+    def mask(*arguments):
+        calls.append("mask")
+        return corpus_pipeline.mask_secrets(*arguments)
+
+    def pack_at_second_try(*arguments):
+        calls.append("pack")
+        if calls.count("pack") == 1:
+            raise InterruptedError
+        return corpus_pipeline.pack_sequences(*arguments)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("mask", mask), ("pack", pack_at_second_try)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_into(spark, folder, output, "first")
+    resumed = rows_of(corpus_pipeline.run_into(spark, folder, output, "first"))
+    assert calls == ["mask", "pack", "pack"]
+    assert [piece[0] for piece in resumed] == [1, 2]
+    assert rows_of(corpus_pipeline.run_into(spark, folder, output, "second")) == resumed
+    assert calls[3:] == ["mask", "pack"]

@@ -3,9 +3,12 @@
 import itertools
 import math
 import random
+import shutil
+import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +83,17 @@ def test_labels_are_made_unique_and_the_sample_is_bounded(spark):
     assert labelled_sample(docs, labels, 2).count() == 2
 
 
+def test_held_out_labels_never_reach_the_training(spark, tmp_path, monkeypatch):
+    shutil.copy(f"{data_dir('sf0.001')}/documents.parquet", tmp_path)
+    labels = pd.read_parquet(tmp_path / "documents.parquet", columns=["doc_id"])
+    labels["toxic"] = [int(zlib.crc32(b"%d" % at) % 4 == 2) for at in labels.doc_id]
+    labels.to_parquet(tmp_path / "labels.parquet")
+    monkeypatch.setattr(queries, "fit_toxicity", lambda labelled: labelled)
+    learned_from = queries.toxicity_machine(spark, str(tmp_path))
+    assert learned_from.columns == ["text", "label"]
+    assert rows_of(learned_from, "label") == [(0,)] * int((labels.toxic == 0).sum())
+
+
 def test_held_out_documents_are_classified_well(spark):
     verdicts = queries.toxicity_scores(spark, data_dir("sf0.1"))
     assert held_out_f1(verdicts, "sf0.1", "toxic", rare=1) > 0.85

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhash.llm.frames import batch_function, stored, values
+from starhash.llm.bm25 import TOKEN, best_matches, corpus_statistics
+from starhash.llm.frames import batch_function, numbered, stored, values
 
 SHARD_TOKENS = 1 << 22
-# What a document costs a shard besides its tokens; it bounds the number of tiny documents in one.
+# What a piece costs a shard besides its tokens; it bounds the number of tiny documents in one.
 DOCUMENT_WEIGHT = 128
-TOPICS = 1 << 16
-QUERY_TERMS = 24
-# The usual BM25 constants: saturation of term counts, and the weight of a document's length.
-K1, B = 1.2, 0.75
+# The size of one search. A seed whose matches do not fill its sequence is searched for again.
+SEEDS_AT_ONCE = 1 << 13
+MATCHES_AT_ONCE = 1 << 21
 
-_ID = np.dtype("<u4")
-_PIECE = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"]
+_PIECE = ["start", "length", "doc_tokens", "sequence_id", "offset"]
+_PIECES_AT_ONCE = 1 << 17
 _SEQUENCE_BITS = 32
 
 
@@ -32,28 +33,33 @@ def pack(
     Each document ends with ``separator``. A piece has its ``doc_id``, its ``start`` and ``length``
     among the document's ``doc_tokens``, its ``sequence_id`` and ``offset`` there, and its ``ids``.
 
-    Documents with similar vocabulary go to the same shard of about ``shard_tokens``, which indexes
-    them. A sequence opens with a seed, and the seed's best unused neighbours fill it. The last is
-    cut to fit and its rest seeds the next, so only the last sequence of a shard is not full.
+    A sequence opens with a seed, and the seed's best unused neighbours in the whole corpus fill it.
+    The last is cut to fit and its rest seeds a later sequence. Rests that find no unused documents
+    fill each other's, so only the very last sequence is not full. The search is exact, and its work
+    grows with the square of the corpus. Sequences are numbered in shards of about ``shard_tokens``,
+    which the high half of their id names; shards have no bearing on what is packed together.
 
     Null or empty ids give the separator alone. Repeated rows are each packed, and a null id is
     carried along. Equal scores go to the smaller id.
     """
     # As the only reader of the ids, this shares the Python worker of a tokenizer before it.
-    with_topic = batch_function(lambda: _with_topics, "struct<ids: binary, topic: int>")
-    documents = tokenized.select(F.col("doc_id").cast("long"), with_topic("ids").alias("found"))
-    described = documents.select("doc_id", "found.*").select(
-        "*",
-        (F.length("ids") / _ID.itemsize + DOCUMENT_WEIGHT).cast("long").alias("weight"),
-        F.xxhash64("doc_id", "ids").alias("lot"),
+    with_terms = batch_function(
+        lambda: partial(_with_terms, separator=separator),
+        "struct<ids: binary, terms: binary, counts: binary, tokens: long>",
     )
+    documents = tokenized.select(F.col("doc_id").cast("long"), with_terms("ids").alias("found"))
+    described = documents.select("doc_id", "found.*").withColumn("lot", F.xxhash64("doc_id", "ids"))
     rows = stored(described.withColumn("row", F.monotonically_increasing_id()))
+    bags, _ = numbered(rows.drop("ids"), ["doc_id", "lot", "row"], "number")
 
-    def pack_shard(shard: pa.Table) -> pa.Table:
-        return _pieces(shard, window, separator)
+    def with_ids(piece: Column) -> Column:
+        start, length = (piece[name] * TOKEN.itemsize for name in ("start", "length"))
+        return piece.withField("ids", F.substring("ids", start + 1, length))
 
-    schema = ", ".join([*(f"{name} long" for name in _PIECE), "ids binary"])
-    return _sharded(rows, shard_tokens).groupBy("shard").applyInArrow(pack_shard, schema)
+    parts = map(rows.sparkSession.createDataFrame, _placements(bags, window, shard_tokens))
+    placed = reduce(lambda one, other: one.union(other), map(stored, parts))
+    by_row = placed.groupBy("row").agg(F.collect_list(F.struct(*_PIECE)).alias("pieces"))
+    return rows.join(by_row, "row").select("doc_id", F.inline(F.transform("pieces", with_ids)))
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
@@ -68,96 +74,99 @@ def padded(packed: DataFrame, window: int, padding: int) -> DataFrame:
 
     A sequence whose length is a power of two stays as it is, since it fits a batch of that width.
     """
-    length = (F.length("ids") / _ID.itemsize).cast("long")
-    filled = F.rpad("ids", window * _ID.itemsize, F.lit(np.array([padding], _ID).tobytes()))
+    length = (F.length("ids") / TOKEN.itemsize).cast("long")
+    filled = F.rpad("ids", window * TOKEN.itemsize, F.lit(np.array([padding], TOKEN).tobytes()))
     ids = F.when((F.bit_count(length) == 1) | (length >= window), F.col("ids")).otherwise(filled)
     return packed.withColumns({"ids": ids, "length": length})
 
 
-class Bm25Index:
-    """An inverted index of documents whose terms are token ids."""
-
-    def __init__(self, documents: Sequence[np.ndarray]) -> None:
-        terms, counts = zip(*(np.unique(ids, return_counts=True) for ids in documents))
-        sizes = np.array([len(own) for own in terms])
-        lengths = np.array([len(ids) for ids in documents])
-        self._terms, counts = np.concatenate(terms), np.concatenate(counts)
-        self._starts = np.append(0, np.cumsum(sizes))
-        holders = np.bincount(self._terms)
-        rarity = np.log1p((len(documents) - holders + 0.5) / (holders + 0.5))
-        damping = np.repeat(K1 * (1 - B + B * lengths / lengths.mean()), sizes)
-        impacts = rarity[self._terms] * counts * (K1 + 1) / (counts + damping)
-        # A term that no other document has would be wasted in a query.
-        self._salience = np.where(holders[self._terms] > 1, impacts, 0)
-
-        by_term = np.argsort(self._terms.astype(np.min_scalar_type(len(holders))), kind="stable")
-        self._postings = np.repeat(np.arange(len(documents)), sizes)[by_term]
-        self._impacts = impacts[by_term]
-        self._posting_starts = np.append(0, np.cumsum(holders))
-
-    def scores(self, seed: int) -> np.ndarray:
-        """Every document's BM25 score for the query made of the seed's most telling terms."""
-        own = slice(*self._starts[seed : seed + 2])
-        query = self._terms[own][np.argsort(-self._salience[own], kind="stable")[:QUERY_TERMS]]
-        starts, ends = self._posting_starts[query], self._posting_starts[query + 1]
-        sizes = ends - starts
-        entries = np.arange(sizes.sum()) + np.repeat(ends - np.cumsum(sizes), sizes)
-        return np.bincount(self._postings[entries], self._impacts[entries], len(self._starts) - 1)
-
-
-def _with_topics(packed: pa.Array) -> pa.Array:
-    """The ids with a min-hash of them, which two documents share as often as they share terms."""
-    packed, multiplier = packed.fill_null(b""), np.uint32(0x9E3779B1)
-    hashed = ((np.frombuffer(ids, _ID) + 1) * multiplier for ids in values(packed))
-    topics = pa.array([int(ids.min(initial=2**32 - 1)) % TOPICS for ids in hashed], pa.int32())
-    return pa.StructArray.from_arrays([packed, topics], ["ids", "topic"])
-
-
-def _sharded(rows: DataFrame, shard_tokens: int) -> DataFrame:
-    """Lay the topics end to end and cut them into equal shards, however large one topic is.
-
-    A document's place in its topic is drawn from its id and content, so runs are repeatable. If
-    identical rows alone would overfill a shard, places are drawn from row numbers instead. The
-    table of topics has at most ``TOPICS`` rows, so it is summed in one task and broadcast.
-    """
-    through = F.sum("size").over(Window.orderBy("topic"))
-    sizes = rows.groupBy("topic").agg(F.sum("weight").alias("size"))
-    topics = sizes.withColumn("begin", through - F.col("size"))
-    repeats = rows.groupBy("lot").agg((F.sum("weight") - F.max("weight")).alias("weight"))
-    lot = F.xxhash64("row") if repeats.where(F.col("weight") > shard_tokens).count() else "lot"
-    place = F.col("begin") + F.pmod(lot, "size")
-    shard = F.floor(place / shard_tokens).alias("shard")
-    return rows.join(F.broadcast(topics), "topic").select(shard, "doc_id", "lot", "ids")
-
-
-def _pieces(shard: pa.Table, window: int, separator: int) -> pa.Table:
-    shard = shard.sort_by([("doc_id", "ascending"), ("lot", "ascending")])
-    ending = np.array([separator], _ID).tobytes()
-    documents = [np.frombuffer(ids + ending, _ID) for ids in values(shard["ids"])]
-    doc_ids = shard["doc_id"].to_pylist()
-    first_sequence = shard["shard"][0].as_py() << _SEQUENCE_BITS
-    pieces, filled = [], 0
-    for row in _retrieval_order(documents, window):
-        ids, start = documents[row], 0
-        while start < len(ids):
-            sequence, offset = divmod(filled, window)
-            piece = ids[start : start + window - offset]
-            place = (start, len(piece), len(ids), first_sequence + sequence, offset)
-            pieces.append((doc_ids[row], *place, piece.tobytes()))
-            start, filled = start + len(piece), filled + len(piece)
-    schema = pa.schema([*((name, pa.int64()) for name in _PIECE), ("ids", pa.binary())])
-    return pa.table(list(map(list, zip(*pieces))), schema=schema)
-
-
-def _retrieval_order(documents: Sequence[np.ndarray], window: int) -> Iterator[int]:
-    """Every document once: a seed, then its neighbours until one reaches the window's end."""
-    index = Bm25Index(documents)
-    used = np.zeros(len(documents))
-    row, room, scores = 0, window, None
-    for _ in documents:
-        yield row
-        used[row] = -np.inf
-        room -= len(documents[row])
-        if room <= 0 or scores is None:
-            room, scores = room % window or window, index.scores(row)
-        row = int(np.argmax(scores + used))
+def _with_terms(packed: pa.Array, separator: int) -> pa.Array:
+    """The ids with their separator, their distinct terms, the terms' counts and their sum."""
+    ending = np.array([separator], TOKEN).tobytes()
+    documents = [ids + ending for ids in values(packed.fill_null(b""))]
+    bags = [np.unique(np.frombuffer(ids, TOKEN), return_counts=True) for ids in documents]
+    columns = [
+        pa.array(documents, pa.binary()),
+        pa.array([terms.tobytes() for terms, _ in bags], pa.binary()),
+        pa.array([counts.astype(TOKEN).tobytes() for _, counts in bags], pa.binary()),
+        pa.array([len(ids) // TOKEN.itemsize for ids in documents], pa.int64()),
+    ]
+    return pa.StructArray.from_arrays(columns, ["ids", "terms", "counts", "tokens"])
+
+
+def _placements(bags: DataFrame, window: int, shard_tokens: int) -> Iterator[pa.Table]:
+    """The ``row`` and place of every piece, in at least one table of bounded size."""
+    sizes = bags.select("number", "row", "tokens").toArrow().sort_by("number")
+    rows, lengths = sizes["row"].to_numpy(), sizes["tokens"].to_numpy()
+    statistics = corpus_statistics(bags, lengths) if len(lengths) else None
+    layout, count = _Layout(rows, lengths, window, shard_tokens), SEEDS_AT_ONCE
+    while layout.tokens_left:
+        if len(layout.pieces) >= _PIECES_AT_ONCE:
+            yield layout.take_pieces()
+        seeds = layout.next_seeds(count)
+        depth = max(MATCHES_AT_ONCE, window) // len(seeds)
+        matches = best_matches(bags, statistics, seeds, layout.unused, depth)
+        for seed in seeds.tolist():
+            while seed in matches:
+                seed = layout.fill(seed, matches.pop(seed))
+        # Where seeds compete for the same documents, fewer of them get longer lists.
+        count = min(SEEDS_AT_ONCE, np.count_nonzero(layout.left[seeds] == 0) * 3 // 2 + 1)
+    yield layout.take_pieces()
+
+
+class _Layout:
+    """Deals documents out to sequences. It knows their lengths, and never sees their ids."""
+
+    def __init__(
+        self, rows: np.ndarray, lengths: np.ndarray, window: int, shard_tokens: int
+    ) -> None:
+        self.left, self.tokens_left = lengths.copy(), int(lengths.sum())
+        self.unused = np.ones(len(lengths), dtype=bool)
+        self.pieces: list[tuple] = []
+        self._rows, self._lengths = rows, lengths
+        self._window, self._shard_tokens = window, shard_tokens
+        self._sequence = self._offset = self._weight = 0
+
+    def next_seeds(self, count: int) -> np.ndarray:
+        """Rests, then unused documents. When these cannot fill a window, rests count as unused."""
+        if self.left[self.unused].sum() < self._window:
+            self.unused = self.left > 0
+        rests = np.flatnonzero((self.left > 0) & ~self.unused)
+        return np.concatenate([rests, np.flatnonzero(self.unused)[:count]])[:count]
+
+    def fill(self, seed: int, matches: np.ndarray) -> int | None:
+        """Place the seed and its best unused matches, if they suffice, and return the last."""
+        while self.left[seed] >= self._window:
+            self._place(seed)
+        if not self.left[seed]:
+            return None
+        members = np.append(seed, matches[self.unused[matches] & (matches != seed)][: self._window])
+        last = np.searchsorted(np.cumsum(self.left[members]), min(self._window, self.tokens_left))
+        if last == len(members):
+            return None
+        for member in members[: last + 1].tolist():
+            self._place(member)
+        while self.left[member] >= self._window:
+            self._place(member)
+        return member
+
+    def take_pieces(self) -> pa.Table:
+        """The pieces that were placed since the last call."""
+        columns, self.pieces = np.array(self.pieces, np.int64).reshape(-1, len(_PIECE) + 1).T, []
+        return pa.table(list(columns), names=["row", *_PIECE])
+
+    def _place(self, document: int) -> None:
+        left, tokens = int(self.left[document]), int(self._lengths[document])
+        length = min(left, self._window - self._offset)
+        place = (tokens - left, length, tokens, self._sequence, self._offset)
+        self.pieces.append((self._rows[document], *place))
+        self.left[document], self.unused[document] = left - length, False
+        self.tokens_left -= length
+        self._weight += length + DOCUMENT_WEIGHT
+        self._offset = (self._offset + length) % self._window
+        if self._offset:
+            return
+        self._sequence += 1
+        if self._weight >= self._shard_tokens:
+            shard = (self._sequence >> _SEQUENCE_BITS) + 1
+            self._sequence, self._weight = shard << _SEQUENCE_BITS, 0

@@ -12,8 +12,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from starhash.llm import queries
-from starhash.llm.packing import Bm25Index, pack, padded, sequences
+from starhash.llm import packing, queries
+from starhash.llm.bm25 import Bm25Index
+from starhash.llm.packing import pack, padded, sequences
 from starhash.llm.tokenizing import tokenize
 from tests.llm.corpus import documents, sample_texts, unpacked
 from tests.support import data_dir, frame, rows_of
@@ -98,6 +99,29 @@ def test_neighbours_in_a_sequence_share_their_subject(spark):
     assert changes < 30
 
 
+@pytest.mark.parametrize("small_searches", [False, True])
+def test_each_neighbour_is_the_best_unused_one_in_the_corpus(
+    spark, scattered, monkeypatch, small_searches
+):
+    if small_searches:
+        monkeypatch.setattr(packing, "SEEDS_AT_ONCE", 16)
+        monkeypatch.setattr(packing, "MATCHES_AT_ONCE", 96)
+        monkeypatch.setattr(packing, "_PIECES_AT_ONCE", 30)
+    chance = random.Random(5)
+    texts = [chance.choices(range(2, 90), k=chance.randint(5, 20)) for _ in range(60)]
+    index = Bm25Index([np.array([*text, 1]) for text in texts])
+    pieces = pack(tokenized(spark, list(enumerate(texts))), 48, 1, shard_tokens=1500).collect()
+    unused = set(range(len(texts)))
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        if piece.offset == 0:
+            scores = index.scores(piece.doc_id)
+        else:
+            assert piece.doc_id == max(unused | {piece.doc_id}, key=lambda at: (scores[at], -at))
+        unused.discard(piece.doc_id)
+    assert sum(piece.length for piece in pieces) == sum(len(text) + 1 for text in texts)
+    assert not unused and set(sequence_lengths(pieces)[1:]) == {48}
+
+
 def test_a_flood_of_identical_rows_and_odd_rows_are_spread_over_shards(spark):
     rows = [(7, [5, 6, 7])] * 600 + [(None, [9]), (1, None), (2, []), (3, list(range(2, 5000)))]
     pieces = pack(tokenized(spark, rows), 64, 1, shard_tokens=10_000)

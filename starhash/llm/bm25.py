@@ -14,7 +14,6 @@ from starhash.llm.frames import stored, values
 
 # The usual BM25 constants: saturation of term counts, and the weight of a document's length.
 K1, B = 1.2, 0.75
-QUERY_TERMS = 24
 TOKEN = np.dtype("<u4")
 
 # Sums of multiples of this are exact, so scores do not depend on the order of addition.
@@ -54,9 +53,7 @@ class Bm25Index:
         damping = K1 * (1 - B + B * lengths / mean)
         impacts = rarity[terms] * counts * (K1 + 1) / (counts + damping[owners])
         impacts = np.rint(impacts / _GRID) * _GRID
-        salience = np.where(holders[terms] > 1, impacts, 0)
-        each = zip(documents, np.split(salience, np.cumsum([len(own) for own in documents])))
-        self.queries = [own[np.argsort(-one, kind="stable")[:QUERY_TERMS]] for own, one in each]
+        self._documents = documents
 
         held = np.bincount(terms, minlength=len(holders))
         is_dense = held > _DENSE_SHARE * len(documents)
@@ -70,8 +67,8 @@ class Bm25Index:
         self._ends = np.cumsum(self._sizes)
 
     def scores(self, seed: int) -> np.ndarray:
-        """Every document's BM25 score for the query made of the seed's most telling terms."""
-        return self.search([self.queries[seed]])[0]
+        """Every document's BM25 score for the query made of all of the seed's terms."""
+        return self.search([self._documents[seed]])[0]
 
     def search(self, queries: Sequence[np.ndarray]) -> np.ndarray:
         """For each query of distinct terms, a row with every document's score."""
@@ -111,9 +108,8 @@ def best_matches(
     spark = bags.sparkSession
     bags = bags.select("number", "terms", "counts")
     wanted = F.broadcast(spark.createDataFrame(pa.table({"number": seeds})))
-    asking = bags.join(wanted, "number").toArrow()
-    own = Bm25Index(_unpacked(asking["terms"]), _unpacked(asking["counts"]), statistics)
-    shared = spark.sparkContext.broadcast((own.queries, eligible))
+    asking = bags.join(wanted, "number").drop("counts").toArrow()
+    shared = spark.sparkContext.broadcast((_unpacked(asking["terms"]), eligible))
     # A score's bits sort as the score does. The lowest give way to the number, which breaks ties.
     low_bits = (1 << len(eligible).bit_length()) - 1
 

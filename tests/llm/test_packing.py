@@ -76,9 +76,10 @@ def test_ids_match_the_library_for_all_common_letters_marks_and_word_lengths(spa
     assert [unpacked(ids) for _, ids in found] == [encoding.ids for encoding in wanted]
 
 
-def test_scores_are_bm25():
+@pytest.mark.parametrize("vocabulary, lengths", [(20, (1, 30)), (2000, (100, 300))])
+def test_scores_are_bm25(vocabulary, lengths):
     chance = random.Random(2)
-    texts = [chance.choices(range(20), k=chance.randint(1, 30)) for _ in range(40)]
+    texts = [chance.choices(range(vocabulary), k=chance.randint(*lengths)) for _ in range(40)]
     mean = sum(map(len, texts)) / len(texts)
 
     def weight(term: int, text: list[int]) -> float:

@@ -9,15 +9,18 @@ from starhash.llm.frames import KEY, digest, document_key, keyed_rows, stored
 from starhash.llm.suffix_array import earlier_repeats
 
 MIN_RUN_CHARS = 20
+# A line that the corpus holds this often is boilerplate rather than a chance match.
+BOILERPLATE_COUNT = 10
 _PLACE = [*KEY, "first_line"]
 
 
 def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
     """Delete every run of whole lines that has occurred before and has ``min_chars`` characters.
 
-    Lines end at a line feed, which counts as a character, and are compared exactly. So a blank or
-    very short line goes only as part of a longer run. "Before" means in a document with a smaller
-    id or higher up in the same one, and the first occurrence of any line always stays.
+    Lines end at a line feed, which counts as a character, and are compared exactly. A line that is
+    not blank and occurs ``BOILERPLATE_COUNT`` times is long enough whatever its length; other short
+    lines go only as part of a longer run. "Before" means in a document with a smaller id or higher
+    up in the same one, and the first occurrence of any line always stays.
 
     Every row is returned, with its ``text`` shortened, the number of ``removed_lines`` and the
     maximal ``removed_runs`` (line numbers from 0, end exclusive). A null text stays null, and a
@@ -85,12 +88,17 @@ def _stretches(docs: DataFrame, min_chars: int) -> DataFrame:
     texts = docs.select(*document_key(), F.monotonically_increasing_id().alias("row"), "text")
     split = texts.select(*KEY, "row", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     chars = (F.length("line") + 1).alias("chars")
-    lines = stored(split.select(*KEY, "row", "line_no", chars, digest(F.col("line")).alias("line")))
-    frequent = lines.groupBy("line").count().where(F.col("count") > 1)
-    line_ids = stored(frequent.select("line", F.monotonically_increasing_id().alias("symbol")))
+    content = [digest(F.col("line")).alias("line"), F.col("line").rlike(r"(?U)\S").alias("visible")]
+    lines = stored(split.select(*KEY, "row", "line_no", chars, *content))
+    frequent = lines.groupBy("line", "visible").count().where(F.col("count") > 1)
+    is_boilerplate = F.col("visible") & (F.col("count") >= BOILERPLATE_COUNT)
+    least = F.when(is_boilerplate, min_chars).alias("least_chars")
+    symbol = F.monotonically_increasing_id().alias("symbol")
+    line_ids = stored(frequent.select("line", least, symbol))
+    repeated = lines.join(line_ids, "line").withColumn("chars", F.greatest("chars", "least_chars"))
 
     so_far = Window.partitionBy("row").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    placed = lines.join(line_ids, "line").withColumns(
+    placed = repeated.withColumns(
         {
             "stretch": F.col("line_no") - F.row_number().over(so_far),
             "chars_so_far": F.sum("chars").over(so_far),

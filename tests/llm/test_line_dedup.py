@@ -2,10 +2,10 @@
 
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from starhash.llm import queries
-from starhash.llm.line_dedup import MIN_RUN_CHARS, remove_repeated_lines
+from starhash.llm.line_dedup import BOILERPLATE_COUNT, MIN_RUN_CHARS, remove_repeated_lines
 from starhash.llm.suffix_array import earlier_repeats, suffix_array
 from tests.llm.corpus import CLASHING, documents, sample_texts
 from tests.support import data_dir, frame, rows_of
@@ -27,12 +27,15 @@ def suffixes_and_symbols(spark):
 
 def by_brute_force(texts: list[str], min_chars: int) -> list[str]:
     by_first_line, results = defaultdict(list), []
+    counts = Counter(line for text in texts for line in text.split("\n") if line.strip())
+    boilerplate = {line for line, count in counts.items() if count >= BOILERPLATE_COUNT}
     for text in texts:
         lines, deleted = text.split("\n"), set()
         for start in range(len(lines)):
             earlier = by_first_line[lines[start]]
             size = max((shared_length(lines[start:], suffix) for suffix in earlier), default=0)
-            if sum(len(line) + 1 for line in lines[start : start + size]) >= min_chars:
+            run = lines[start : start + size]
+            if sum(len(line) + 1 for line in run) >= min_chars or boilerplate.intersection(run):
                 deleted.update(range(start, start + size))
             earlier.append(lines[start:])
         results.append("\n".join(line for at, line in enumerate(lines) if at not in deleted))
@@ -75,6 +78,14 @@ def test_the_query_matches_brute_force(spark):
     assert found != list(zip(ids, texts))
 
 
+def test_short_boilerplate_goes_but_blank_lines_and_chance_matches_stay(spark):
+    texts = [f"top {at}\nShare this\nmiddle {at}\n \nend {at}" for at in range(10)]
+    texts += [f"question {at}\nYes.\nanswer {at}" for at in range(9)]
+    wanted = [texts[0], *(text.replace("Share this\n", "") for text in texts[1:])]
+    found = remove_repeated_lines(documents(spark, list(enumerate(texts))))
+    assert rows_of(found, "doc_id", "text") == list(enumerate(wanted))
+
+
 def test_nulls_repeats_and_long_texts(spark):
     notice, long = "All rights are reserved by nobody.", "y" * 1_000_000
     rows = [(None, f"own\n{notice}"), (1, None), (2, ""), (3, ""), (4, notice), (4, notice)]

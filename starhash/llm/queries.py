@@ -22,11 +22,10 @@ from starhash.llm.near_dedup import near_duplicate_groups
 from starhash.llm.packing import pack
 from starhash.llm.quality import fit_quality, score_quality
 from starhash.llm.secret_scan import KINDS, scan_secrets
-from starhash.llm.string_kernel import KernelMachine
 from starhash.llm.text_statistics import with_statistics
 from starhash.llm.tokenizing import tokenize
 from starhash.llm.top_k import quantised, top_k
-from starhash.llm.toxicity import fit_toxicity, score_toxicity
+from starhash.llm.toxicity import ToxicityMachine, fit_toxicity, score_toxicity
 from starhash.session import size_tasks
 from starhash.sources.storage import Location, scratch_folder
 
@@ -139,7 +138,7 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 
 def toxicity_machine(
     spark: SparkSession, data_dir: str, max_documents: int = TOXICITY_TRAINING_DOCUMENTS
-) -> KernelMachine:
+) -> ToxicityMachine:
     """The machine learned from at most ``max_documents`` labelled ones that are not held out."""
     usable = read_table(spark, data_dir, "labels").where(~_toxicity_held_out())
     labels = binary_labels(usable, "toxic")

@@ -13,6 +13,7 @@ _WORDS_AT_ONCE = 512
 _CHARACTER_BITS = 20
 _GAP_BITS = 3
 _NEWTON_STEPS = 30
+_CLASSES = 64
 
 
 @dataclass(frozen=True)
@@ -94,6 +95,59 @@ class KernelMachine:
         return margins
 
 
+class MarginBounds:
+    """Upper bounds on a machine's margins for spans of a text, at a constant cost for each.
+
+    A margin's numerator is a sum over places, and so a difference of running sums. Its norm is
+    smallest if no subsequence repeats. Rare characters share a class, with their largest weight.
+    """
+
+    def __init__(self, machine: KernelMachine) -> None:
+        self._machine = machine
+        mask = (1 << _CHARACTER_BITS) - 1
+        triples = np.array([machine.subsequences >> at * _CHARACTER_BITS & mask for at in range(3)])
+        characters, counts = np.unique(triples, return_counts=True)
+        common = characters[np.argsort(-counts, kind="stable")[: _CLASSES - 1]]
+        self._classes = np.zeros(mask + 1, np.uint8)
+        self._classes[common] = np.arange(1, len(common) + 1)
+        self._weights = np.zeros((_CLASSES,) * 3)
+        cells = tuple(self._classes[triples])
+        is_own = np.all(cells, axis=0)
+        self._weights[cells] = np.where(is_own, machine.weights, 0)
+        np.maximum.at(self._weights, cells, machine.weights)
+
+    def __call__(
+        self, characters: np.ndarray, edges: np.ndarray, first: np.ndarray, last: np.ndarray
+    ) -> np.ndarray:
+        """A bound for each span of code points from ``edges[first]`` up to ``edges[last]``.
+
+        It is infinite for spans so short that one subsequence can touch both ends.
+        """
+        kernel = self._machine.kernel
+        reach = kernel.max_gap + 2
+        text = np.pad(self._classes.take(characters, mode="wrap"), reach).astype(np.intp)
+        opening = self._weights[self._classes[ord("^")]].ravel()
+        closing = self._weights[:, :, self._classes[ord("$")]].ravel()
+        near = {step: text[edges + (reach + step)] for step in range(-reach, reach)}
+        lengths = edges[last] - edges[first]
+        squares = np.zeros(lengths.max(initial=0) + 1)
+        as_start, as_end = np.zeros((2, len(edges)))
+        high, middle = text * _CLASSES**2, text * _CLASSES
+        for two in range(2, reach + 1):
+            share, outer = kernel.decay ** (two - 2), high[:-two] + text[two:]
+            inner = np.zeros(len(outer) + 1)
+            for one in range(1, two):
+                inner[1:] += self._weights.take(outer + middle[one : one - two])
+                as_start += share * opening[near[one - 1] * _CLASSES + near[two - 1]]
+                as_end += share * closing[near[-two] * _CLASSES + near[one - two]]
+                squares += share**2 * np.maximum(np.arange(len(squares)) + 2 - two, 0)
+            np.cumsum(inner, out=inner)
+            as_start -= share * inner[edges + reach]
+            as_end += share * inner[edges + (reach - two)]
+        bounds = np.maximum(as_start[first] + as_end[last], 0) / np.sqrt(squares)[lengths]
+        return np.where(lengths < reach, np.inf, self._machine.bias + bounds * (1 + 1e-6))
+
+
 def fit_machine(
     kernel: SubsequenceKernel, words: Sequence[str], costs: np.ndarray, landmarks: Sequence[str]
 ) -> KernelMachine:

@@ -3,6 +3,7 @@
 A sentence is a bag of words and is as toxic as its worst one (the multiple-instance SVM of
 Andrews, Tsochantaridis and Hofmann), and a text is as toxic as its worst sentence. So one insult
 counts as much in a book as in a line, and the kernel finds it despite inserted characters.
+Neighbouring words are also read joined, for insults that are split up or made of harmless words.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import math
 import re
 import unicodedata
 from collections import Counter
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhash.llm.frames import batch_function, digest, readable_text, stored, values
+from starhash.llm.joined_words import LETTERS, JoinedWords
 from starhash.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
 
 # Longer words are read in overlapping windows, and longer sentences as several.
@@ -30,7 +33,6 @@ SLOPE = 4.0
 # An insult is taken to be this many times as likely in a toxic text as in a clean one.
 INSULT_RATIO = 500
 
-_LETTERS = re.compile(r"[^\W\d_]+")
 _SPELLED_OUT = re.compile(r"\s(\w \w(?: \w)+)\b")
 _SENTENCE_END = re.compile(r"[.!?]\s|\n")
 
@@ -40,7 +42,8 @@ class Training:
     """The machine's size, and the bounds on what it is fitted to.
 
     It sees at most ``max_sentences`` toxic sentences. All words of clean sentences are negatives:
-    in each of the ``passes`` the cluster adds the ``negatives_per_pass`` that fit worst.
+    in each of the ``passes`` the cluster adds the ``negatives_per_pass`` that fit worst. As many
+    passes over joins of clean words then give the machine for joins.
     """
 
     kernel: SubsequenceKernel = SubsequenceKernel()
@@ -51,7 +54,15 @@ class Training:
     passes: int = 4
 
 
-def score_toxicity(docs: DataFrame, machine: KernelMachine) -> DataFrame:
+@dataclass(frozen=True)
+class ToxicityMachine:
+    """Words and joins have a machine each, since clean neighbours can spell an insult by chance."""
+
+    words: KernelMachine
+    joins: KernelMachine
+
+
+def score_toxicity(docs: DataFrame, machine: ToxicityMachine) -> DataFrame:
     """Every row with a ``score`` from 0 to 1, which is 0 for a null text or one without letters.
 
     Rows are scored where they are read, from their text alone, so ids and repeats do not matter.
@@ -59,13 +70,13 @@ def score_toxicity(docs: DataFrame, machine: KernelMachine) -> DataFrame:
     return docs.withColumn("score", toxicity(machine))
 
 
-def toxicity(machine: KernelMachine) -> Column:
+def toxicity(machine: ToxicityMachine) -> Column:
     """The score of the ``text`` column."""
     margin = batch_function(lambda: _TextMargins(machine), "double")(readable_text())
     return 1 / (1 + F.exp(-SLOPE * margin))
 
 
-def fit_toxicity(labelled: DataFrame, training: Training = Training()) -> KernelMachine:
+def fit_toxicity(labelled: DataFrame, training: Training = Training()) -> ToxicityMachine:
     """Learn from rows with a ``text`` and a ``label``: single sentences or whole documents.
 
     Equal rows count once, and rows without a label not at all. Without toxic or without clean
@@ -76,8 +87,13 @@ def fit_toxicity(labelled: DataFrame, training: Training = Training()) -> Kernel
     text_id = digest(F.col("text")).alias("text_id")
     texts = stored(texts.select(text_id, "label", sentences("text").alias("sentences")))
     words = F.explode(F.array_distinct(F.flatten("sentences"))).alias("word")
-    clean = stored(texts.where(F.col("label") == 0).select(words).groupBy("word").count())
-    toxic = _toxic_sentences(texts.where(F.col("label") == 1), clean)
+    clean_texts, toxic_texts = (texts.where(F.col("label") == label) for label in (0, 1))
+    clean = stored(clean_texts.select(words).groupBy("word").count())
+    toxic = stored(_toxic_sentences(toxic_texts, clean))
+    unexplained = toxic_texts.join(toxic.where("certain"), "text_id", "anti")
+    phrased = stored(_toxic_phrases(stored(unexplained), clean_texts))
+    toxic = toxic.join(phrased, "text_id", "anti").drop("certain").unionByName(phrased)
+    toxic = toxic.select("words", "witness").distinct()
     sample = toxic.orderBy(F.xxhash64("words"), "words").take(training.max_sentences)
     bags, witnesses = [row.words for row in sample], Counter(row.witness for row in sample)
     vocabulary = sorted(set().union(*bags))
@@ -89,7 +105,12 @@ def fit_toxicity(labelled: DataFrame, training: Training = Training()) -> Kernel
         machine = _refit(machine, witnesses, negatives, training)
         margins = dict(zip(vocabulary, machine.margins(vocabulary)))
         witnesses = Counter(max(bag, key=margins.get) for bag in bags)
-    return machine
+    joins = machine
+    for _ in range(training.passes if bags else 0):
+        suspects = _suspect_joins(clean_texts, joins)
+        negatives = _hardest(suspects, joins, training.negatives_per_pass) | negatives
+        joins = _refit(joins, witnesses, negatives, training)
+    return ToxicityMachine(machine, joins)
 
 
 def _toxic_sentences(toxic_texts: DataFrame, clean: DataFrame) -> DataFrame:
@@ -97,13 +118,15 @@ def _toxic_sentences(toxic_texts: DataFrame, clean: DataFrame) -> DataFrame:
 
     A word's evidence is the log likelihood ratio that it belongs to toxic texts rather than to
     all. Occurrences between the same neighbours count once, so near copies add none. A sentence
-    is toxic if its evidence is beyond chance for a vocabulary of this size, or the text's best.
+    is toxic if its evidence is ``certain`` (beyond chance for a vocabulary of this size), or the
+    text's best.
     """
     sentences = toxic_texts.select("text_id", F.posexplode("sentences").alias("number", "words"))
     clean_uses, vocabulary = clean.agg(F.sum("count"), F.count("*")).first()
     toxic_uses = toxic_texts.agg(F.sum(F.size(F.array_distinct(F.flatten("sentences"))))).first()[0]
     if not clean_uses or not toxic_uses:
-        return sentences.select("words", F.lit("").alias("witness")).limit(0)
+        verdict = [F.lit("").alias("witness"), F.lit(False).alias("certain")]
+        return sentences.select("text_id", "words", *verdict).limit(0)
 
     def in_context(word: Column, at: Column) -> Column:
         # At the edge of a sentence, the text itself stands in for the missing neighbour.
@@ -123,10 +146,79 @@ def _toxic_sentences(toxic_texts: DataFrame, clean: DataFrame) -> DataFrame:
         .groupBy("text_id", "number")
         .agg(F.max(F.struct("evidence", "word")).alias("own"))
         .withColumn("best", F.max("own").over(Window.partitionBy("text_id")))
-        .where((F.col("own.evidence") > math.log(vocabulary)) | (F.col("own") == F.col("best")))
+        .withColumn("certain", F.col("own.evidence") > math.log(vocabulary))
+        .where(F.col("certain") | (F.col("own") == F.col("best")))
     )
     chosen = sentences.join(strongest, ["text_id", "number"])
-    return chosen.select("words", F.col("own.word").alias("witness")).distinct()
+    return chosen.select("text_id", "words", F.col("own.word").alias("witness"), "certain")
+
+
+def _toxic_phrases(toxic_texts: DataFrame, clean_texts: DataFrame) -> DataFrame:
+    """The sentences in which joined words are evidence beyond chance, with the join as a word."""
+    sentences = toxic_texts.select("text_id", F.posexplode("sentences").alias("number", "words"))
+    size = F.sum(F.size(F.flatten("sentences")))
+    toxic_size, clean_size = (texts.agg(size).first()[0] for texts in (toxic_texts, clean_texts))
+    if not toxic_size or not clean_size:
+        return sentences.select("text_id", "words", F.lit("").alias("witness")).limit(0)
+
+    def in_context(batch: pa.Array) -> pa.Array:
+        found = [
+            [(join, around[start], around[end + 1]) for join, start, end in _phrases(around[1:-1])]
+            for around in ([None, *words, None] for words in batch.to_pylist())
+        ]
+        use = pa.struct([(name, pa.string()) for name in ("word", "before", "after")])
+        return pa.array(found, pa.list_(use))
+
+    kind = "array<struct<word: string, before: string, after: string>>"
+    phrases = batch_function(lambda: in_context, kind)("words")
+    uses = sentences.withColumn("uses", phrases).select("text_id", "number", F.inline("uses"))
+    sides = (F.coalesce(F.col(name).cast("binary"), "text_id") for name in ("before", "after"))
+    independent = F.least(*map(F.count_distinct, ["text_id", *sides])).alias("toxic")
+    dilution = math.log1p((INSULT_RATIO - 1) * toxic_size / (toxic_size + clean_size))
+    at_best = F.col("toxic") * (math.log(INSULT_RATIO) - dilution)
+    chance = math.log(toxic_size + clean_size)
+    counts = stored(uses.groupBy("word").agg(independent).where(at_best > chance))
+    stems = {row.word[: at + 1] for row in counts.collect() for at in range(len(row.word))}
+
+    def held(batch: pa.Array) -> pa.Array:
+        found = [
+            list({join for words in text for join, _, _ in _phrases(words.tolist(), stems)})
+            for text in values(batch)
+        ]
+        return pa.array(found, pa.list_(pa.string()))
+
+    in_clean = F.explode(batch_function(lambda: held, "array<string>")("sentences")).alias("word")
+    counts = counts.join(clean_texts.select(in_clean).groupBy("word").count(), "word", "left")
+    evidence = (at_best - F.coalesce("count", F.lit(0)) * dilution).alias("evidence")
+    strongest = (
+        uses.join(stored(counts.select("word", evidence).where(F.col("evidence") > chance)), "word")
+        .groupBy("text_id", "number")
+        .agg(F.max(F.struct("evidence", "word"))["word"].alias("witness"))
+    )
+    words = F.array_append("words", F.col("witness")).alias("words")
+    return sentences.join(strongest, ["text_id", "number"]).select("text_id", words, "witness")
+
+
+def _phrases(
+    words: list[str], stems: Container[str] | None = None
+) -> Iterator[tuple[str, int, int]]:
+    """Each join of neighbouring words with its start and end; given ``stems``, only those."""
+    for start, join in enumerate(words):
+        for last in range(start + 1, len(words)):
+            join += words[last]
+            if len(join) > WORD_LETTERS or (stems is not None and join not in stems):
+                break
+            yield join, start, last + 1
+
+
+def _suspect_joins(clean_texts: DataFrame, machine: KernelMachine) -> DataFrame:
+    """The joins that look most toxic in a clean text, as ``word`` and ``count``."""
+
+    def suspects(texts: pa.Array) -> pa.Array:
+        return pa.array(JoinedWords(machine, WORD_LETTERS).suspects(values(texts)), pa.string())
+
+    word = batch_function(lambda: suspects, "string")(F.array_join(F.flatten("sentences"), " "))
+    return stored(clean_texts.select(word.alias("word"))).dropna().groupBy("word").count()
 
 
 def _hardest(clean: DataFrame, machine: KernelMachine, count: int) -> dict[str, int]:
@@ -157,8 +249,9 @@ def _refit(
 class _TextMargins:
     """The largest margin in each text of a batch. A bounded number of tokens is remembered."""
 
-    def __init__(self, machine: KernelMachine) -> None:
-        self._machine = machine
+    def __init__(self, machine: ToxicityMachine) -> None:
+        self._machine = machine.words
+        self._joined = JoinedWords(machine.joins, WORD_LETTERS)
         self._known: dict[str, float] = {}
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -175,7 +268,7 @@ class _TextMargins:
         for token in new:
             if len(token) > 2 * WORD_LETTERS:
                 del known[token]
-        return pa.array(margins, pa.float64())
+        return pa.array(self._joined.raised([" ".join(bag) for bag in bags], margins))
 
 
 def _split_sentences(texts: pa.Array) -> pa.Array:
@@ -200,7 +293,7 @@ def _readings(token: str) -> list[str]:
     """The words that a token may stand for: its runs of letters, and all of them joined."""
     if len(token) <= WORD_LETTERS and token.isalpha():
         return [token]
-    runs = _LETTERS.findall(token)
+    runs = LETTERS.findall(token)
     step = WORD_LETTERS // 2
     return [
         word[start : start + WORD_LETTERS]

@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starhash.llm import queries
+from starhash.llm import joined_words, queries
 from starhash.llm.labels import binary_labels, labelled_sample
 from starhash.llm.string_kernel import SubsequenceKernel
 from starhash.llm.toxicity import fit_toxicity, score_toxicity
@@ -61,6 +61,40 @@ def test_disguised_insults_are_found_and_clean_text_is_not(spark, machine):
     assert max(scores(spark, machine, [prose(chance, 200) for _ in range(50)])) < 0.3
 
 
+def test_insults_split_by_white_space_are_found(spark, machine):
+    # The split spellings are made up for the test.
+    split = ["nit wit", "di mw it", "num  bsk\tull", "sco un\ndr el", "n  i  t  w  i  t"]
+    assert min(scores(spark, machine, [f"Bade {word} kela." for word in split])) > 0.9
+
+
+def test_pruned_joins_match_brute_force(machine, monkeypatch):
+    monkeypatch.setattr(joined_words, "_RUNS_AT_ONCE", 50)
+    machine, chance = machine.joins, random.Random(11)
+    parts = ["nit", "wit", "dim", "s", "kull", "numb", "bade", "ke", "la", "é", "𠀀", "zzzz"]
+    texts = [chance.choices(parts, k=chance.randint(0, 12)) for _ in range(200)]
+    wanted = []
+    for words in texts:
+        spans = itertools.combinations(range(len(words)), 2)
+        joins = ["".join(words[first : last + 1]) for first, last in spans]
+        wanted.append(machine.margins([one for one in joins if len(one) <= 24]).max(initial=-9))
+    found = joined_words.JoinedWords(machine, 24).raised(list(map(" ".join, texts)), [-9] * 200)
+    np.testing.assert_allclose(found, wanted)
+
+
+def test_an_insult_made_of_harmless_words_is_learned(spark):
+    chance = random.Random(12)
+
+    def around(words: str) -> str:
+        return f"{prose(chance, 4)[:-1]} {words} {prose(chance, 4).lower()}"
+
+    # The insult "soggy turnip" is made up for the test.
+    rows = [(around(word), 0) for word in ["soggy", "turnip"] * 200]
+    rows += [(around("soggy turnip"), 1) for _ in range(30)]
+    machine = fit_toxicity(frame(spark, rows, "text string, label int"))
+    found = scores(spark, machine, list(map(around, ["soggy turnip", "soggy", "turnip"])))
+    assert found[0] > 0.7 and max(found[1:]) < 0.3
+
+
 def test_nulls_repeats_long_texts_and_empty_tables(spark, machine):
     long = prose(random.Random(10), 100_000)
     texts = [None, "", "12 !", "nitwit", "nitwit", f"{long} nitwit", "z" * 99_999]

@@ -5,16 +5,23 @@ Apart from the removal of repeats, everything here also works on streams.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhash.functions import parsing
+from starhash.functions import parsing, times
 from starhash.functions.privacy import HashKey, pseudonym
+from starhash.session import tasks_for
 from starhash.vocabulary import EVENT_COLUMNS, FAILURE, RAW_FIELDS, UNDOCUMENTED_CODE
 
 DIGEST = "digest"
+SPAN = "span"
+# The fields that have few different values.
+CODED_FIELDS = ("msg", "result_code", "offer", "price", "short_code", "service_class")
+COMPACTED_BYTES = 16 << 20
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -32,11 +39,18 @@ def fill_missing(records: DataFrame) -> DataFrame:
 
 def parse_fields(records: DataFrame) -> DataFrame:
     """Type the time, price and result code, with null for junk, and add the ``type_code``."""
+    return _parse_outcome(_parse_time(records))
+
+
+def _parse_time(records: DataFrame) -> DataFrame:
+    return computed_once(records, "event_time", parsing.timestamp(F.col("event_time")))
+
+
+def _parse_outcome(records: DataFrame) -> DataFrame:
     code = F.col("result_code")
     numbers = {"price": parsing.number(F.col("price")), "_code": parsing.number(code)}
     return (
-        computed_once(records, "event_time", parsing.timestamp(F.col("event_time")))
-        .withColumns(numbers)
+        records.withColumns(numbers)
         .withColumns(
             {
                 "price": parsing.finite(F.col("price")),
@@ -91,6 +105,75 @@ def distinct_events(records: DataFrame, columns: Collection[str] = RAW_FIELDS) -
     return with_event_type(comparable_records(records, columns).distinct().drop(DIGEST))
 
 
+def compacted(rows: DataFrame, drop_copies: bool = True) -> DataFrame:
+    """Whole records made ready for a shuffle: nearby ones that are alike follow each other.
+
+    In that order they compress to about half. Dropping nearby copies keeps a flood of one record
+    from reaching a single task. A task holds ``COMPACTED_BYTES`` at a time, also in a stream.
+    """
+
+    def compact(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        part = pa.Table.from_batches(batches)
+        if drop_copies:
+            part = part.group_by(part.column_names, use_threads=False).aggregate([])
+        codes = [part[name].combine_chunks().dictionary_encode("encode") for name in CODED_FIELDS]
+        return part.take(np.lexsort([code.indices for code in reversed(codes)])).to_batches()
+
+    def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            size += batch.nbytes
+            if size >= COMPACTED_BYTES:
+                yield from compact(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield from compact(waiting)
+
+    rows = rows.select(*CODED_FIELDS, *(name for name in rows.columns if name not in CODED_FIELDS))
+    return rows.mapInArrow(in_parts, rows.schema)
+
+
+def in_time_spans(rows: DataFrame, records: DataFrame, identity: Collection[str]) -> DataFrame:
+    """Shuffle typed rows so that each task gets one ``span`` of time, all equally full.
+
+    The hours of the raw ``records`` are counted, laid end to end and cut evenly; rows of other
+    hours are left out. A row's place in its hour is drawn from its ``identity``, so copies meet and
+    a busy hour is divided. The table of hours is bounded by the calendar, not by traffic.
+    """
+
+    def hour_of(time: Column) -> Column:
+        return F.floor(F.unix_seconds(time) / 3600)
+
+    written = F.substring("event_time", 1, len("yyyy-MM-dd HH")).alias("written")
+    hour = hour_of(parsing.timestamp(F.concat("written", F.lit(":00:00"))))
+    counted = computed_once(records.groupBy(written).count(), "_hour", hour).dropna()
+    hours = counted.select("_hour", F.col("count").alias("_size")).toArrow().sort_by("_hour")
+    sizes = hours["_size"].to_numpy()
+    hours = hours.append_column("_begin", pa.array(np.cumsum(sizes) - sizes))
+    spark, total = rows.sparkSession, int(sizes.sum())
+    tasks = tasks_for(spark, total)
+
+    timed = rows.withColumn("_hour", hour_of(F.col("event_time")))
+    placed = timed.join(F.broadcast(spark.createDataFrame(hours)), "_hour")
+    place = F.col("_begin") + F.pmod(F.xxhash64(*identity), "_size")
+    span = F.floor(place / (total // tasks + 1)).cast("int").alias(SPAN)
+    return placed.select(*rows.columns, span).repartitionById(tasks, SPAN)
+
+
+def distinct_events_by_date(records: DataFrame) -> DataFrame:
+    """The whole ``distinct_events`` with their ``event_date``, gathered into few files per date.
+
+    One shuffle, which carries no digests, brings together both the copies and the dates.
+    """
+    timed = _parse_time(fill_missing(records).select(*RAW_FIELDS))
+    valid = compacted(timed.where(F.col("event_time").isNotNull()))
+    distinct = in_time_spans(valid, records, RAW_FIELDS).distinct().drop(SPAN)
+    events = with_event_type(_parse_outcome(distinct)).select("*", times.event_date())
+    # Adding zero turns a price of -0.0 into 0.0.
+    return events.withColumn("price", F.col("price") + 0.0)
+
+
 def first_deliveries(records: DataFrame, key: HashKey) -> DataFrame:
     """Each distinct valid record, typed, with its first ``source_file`` and a ``record_id``.
 

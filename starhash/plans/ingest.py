@@ -107,6 +107,11 @@ def by_date(events: DataFrame) -> DataFrame:
     return events.select("*", times.event_date()).hint("rebalance", "event_date")
 
 
+def by_client(events: DataFrame) -> DataFrame:
+    """Order each task's events for writing, so that a file spends space on a pseudonym once."""
+    return events.sortWithinPartitions("event_date", "subscriber", "event_time")
+
+
 def _quarantine(rejected: DataFrame, run: Run) -> DataFrame:
     return run.write_once(REJECTED_RECORDS, lambda table: table.replace(rejected.hint("rebalance")))
 
@@ -121,11 +126,11 @@ def _check_subscribers(intake: DataFrame, run: Run) -> None:
 def _write_events(
     run: Run, table: Table, records: DataFrame, check: Callable[[DataFrame], None] | None = None
 ) -> tuple[DataFrame, int]:
-    """The stored events and their number. Pseudonyms and names are added after both shuffles."""
-    events = by_date(cleaning.distinct_events(records))
+    """The stored events and their number. Pseudonyms and names are added after the shuffle."""
+    events = cleaning.distinct_events_by_date(records)
     events = cleaning.pseudonymise(events, run.require_hash_key())
     events = cleaning.enrich(events, run.inputs.offer_catalog(), run.inputs.error_codes())
     written = Observation()
     counted = as_declared(events, EVENT_SCHEMA).observe(written, F.count("*").alias("rows"))
-    stored = table.replace(counted, partition_by=["event_date"], check=check)
+    stored = table.replace(by_client(counted), partition_by=["event_date"], check=check)
     return stored, written.get["rows"]

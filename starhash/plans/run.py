@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starhash.config import Settings
 from starhash.functions.privacy import HashKey
 from starhash.operators import cleaning
-from starhash.session import concurrently, prepare, size_tasks
+from starhash.session import compress_tables, concurrently, prepare, size_tasks
 from starhash.sources.inputs import Inputs
 from starhash.sources.serving import ServingTable
 from starhash.sources.storage import Location, scratch_folder
@@ -80,6 +80,7 @@ class Run:
         """Prepare the session and begin. Without an output folder, a scratch folder is used."""
         inputs = Inputs(prepare(spark), input_folder)
         size_tasks(spark, Location(spark, inputs.path("cdr_records")).size())
+        compress_tables(spark)
         usual, events = _defaults.get()
         output = output_folder or scratch_folder(spark)
         return cls(spark, inputs, output, settings or usual, key, _events=events)

@@ -15,6 +15,8 @@ T = TypeVar("T")
 INPUT_BYTES_PER_TASK = 32 << 20
 MAX_SPLIT_BYTES = 256 << 20
 MAX_TASKS = 100_000
+# The least and the most that a task takes when it deduplicates, sorts and writes whole records.
+MIN_TASK_RECORDS, MAX_TASK_RECORDS = 50_000, 400_000
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # Records carry UTC times, and joins on hot keys depend on adaptive skew splitting.
@@ -50,6 +52,22 @@ def partitions_for(input_bytes: int) -> int:
     return min(input_bytes // INPUT_BYTES_PER_TASK + 1, MAX_TASKS)
 
 
+def tasks_for(spark: SparkSession, records: int) -> int:
+    """How many tasks hold this many whole records in memory, and keep the cores busy."""
+    busy = min(spark.sparkContext.defaultParallelism, records // MIN_TASK_RECORDS)
+    return min(max(busy, records // MAX_TASK_RECORDS + 1), MAX_TASKS)
+
+
+def compress_tables(spark: SparkSession) -> None:
+    """Write Parquet with Zstandard, unless the session names a codec of its own.
+
+    Most of an event table is hexadecimal pseudonyms, which Spark's usual codec cannot shrink.
+    """
+    codec = "spark.sql.parquet.compression.codec"
+    if spark.conf.get(codec, None) is None:
+        spark.conf.set(codec, "zstd")
+
+
 def size_tasks(spark: SparkSession, input_bytes: int) -> None:
     """Size tasks so that the records of one fit in memory while repeats are removed.
 

@@ -22,11 +22,7 @@ def new_events(records: DataFrame, columns: Collection[str], options: StreamOpti
     so the checkpoint folder needs the same protection as the input.
     """
     typed = cleaning.comparable_records(records, columns)
-    identified = _without_nearby_copies(typed)
-    if options.max_lateness:
-        identified = identified.withWatermark("event_time", options.max_lateness)
-    first_seen = identified.dropDuplicates(["event_time", cleaning.DIGEST])
-    return cleaning.with_event_type(first_seen.drop(cleaning.DIGEST))
+    return cleaning.with_event_type(_first_seen(_without_nearby_copies(typed), options))
 
 
 def record_log(run: Run, lines: DataFrame, options: StreamOptions = StreamOptions()) -> LiveTable:
@@ -46,17 +42,28 @@ def record_log(run: Run, lines: DataFrame, options: StreamOptions = StreamOption
 def clean_events(
     run: Run, records: DataFrame, options: StreamOptions = StreamOptions()
 ) -> LiveTable:
-    """Append new events to a clean, pseudonymised table, and quarantine invalid times."""
+    """Append new events to a clean, pseudonymised table, and quarantine invalid times.
+
+    Pseudonyms and names would double the size of a shuffle, so they are added last.
+    """
     key = run.require_same_hash_key()
-    events = cleaning.pseudonymise(new_events(records, RAW_FIELDS, options), key)
-    dated = _enriched(run, events).select("*", times.event_date())
+    typed = cleaning.compacted(cleaning.comparable_records(records, RAW_FIELDS))
+    new = cleaning.compacted(_first_seen(typed, options), drop_copies=False)
     file = F.pmod(F.hash("event_time", "subscriber", "params"), F.lit(options.files_per_date))
-    gathered = dated.repartition("event_date", file)
-    clean = append_to(run, "clean_events", gathered, options, partition_by=["event_date"])
+    gathered = new.repartition(F.to_date("event_time"), file)
+    events = cleaning.pseudonymise(cleaning.with_event_type(gathered), key)
+    dated = _enriched(run, events).select("*", times.event_date())
+    clean = append_to(run, "clean_events", dated, options, partition_by=["event_date"])
     rejected = cleaning.invalid_records(records, key)
     return clean.with_side_output(append_to(run, "quarantine", rejected, options))
 
 
+def _first_seen(records: DataFrame, options: StreamOptions) -> DataFrame:
+    if options.max_lateness:
+        records = records.withWatermark("event_time", options.max_lateness)
+    return records.dropDuplicates(["event_time", cleaning.DIGEST]).drop(cleaning.DIGEST)
+
+
 def _without_nearby_copies(records: DataFrame) -> DataFrame:
     """Drop the copies within each Arrow batch of a task. Only the digests pass through Python.
 

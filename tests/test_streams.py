@@ -170,3 +170,15 @@ def test_the_log_takes_each_line_once_while_running_and_after_a_restart(spark, r
     assert log == [(None, "555999"), *[(datetime.fromisoformat(JULY), "555123")] * 2]
     side = spark.read.parquet(f"{run.output}/live/unreadable_lines")
     assert rows_of(side) == [("a.cdr", '"unclosed;7', "bad_quoting")]
+
+
+def test_pseudonyms_and_names_are_added_after_the_last_shuffle(spark, run, tmp_path, capsys):
+    landing = str(tmp_path / "copies")
+    frame(spark, [record(JULY)] * 30_000).write.parquet(landing)
+    live = events.clean_events(run, files.stream_records(spark, landing))
+    assert live.wait().count() == 1
+    live.queries[0].explain()
+    after_shuffles = capsys.readouterr().out.partition("Exchange hashpartitioning")[0]
+    assert "sha2" in after_shuffles and after_shuffles.count("Join") == 2
+    (seen,) = live.queries[0].lastProgress.stateOperators
+    assert seen.customMetrics["numDroppedDuplicateRows"] < 300

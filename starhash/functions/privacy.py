@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 KEY_VARIABLE = "STARHASH_HASH_KEY"
 _BLOCK_BYTES = 64
+_AS_BYTES, _AS_TEXT = b"b", b"t"
 
 
 class MissingHashKey(ValueError):
@@ -59,3 +60,18 @@ def pseudonym(spark: SparkSession, number: Column, key: HashKey) -> Column:
     blocks = spark.createDataFrame(pa.table({"key_blocks": [list(key.pads())]})).scalar()
     inner = F.unhex(F.sha2(F.concat(blocks[0], number.cast("binary")), 256))
     return F.when(number == "", number).otherwise(F.sha2(F.concat(blocks[1], inner), 256))
+
+
+def packed(subscriber: Column) -> Column:
+    """A subscriber as bytes to shuffle: a pseudonym takes half the space, other text is kept."""
+    digits = F.unhex(subscriber)
+    is_hex = F.lower(F.hex(digits)) == subscriber
+    as_text = F.concat(F.lit(_AS_TEXT), subscriber.cast("binary"))
+    return F.when(is_hex, F.concat(F.lit(_AS_BYTES), digits)).otherwise(as_text)
+
+
+def unpacked(subscriber: Column) -> Column:
+    """The text that a ``packed`` subscriber stands for."""
+    content = F.substr(subscriber, F.lit(2))
+    is_hex = F.substring(subscriber, 1, 1) == F.lit(_AS_BYTES)
+    return F.when(is_hex, F.lower(F.hex(content))).otherwise(content.cast("string"))

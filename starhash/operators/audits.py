@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhash.functions import exact, parsing
-from starhash.functions.privacy import HashKey
+from starhash.functions.privacy import HashKey, packed
 from starhash.operators import cleaning, indicators, merging, offers
 from starhash.vocabulary import FAILURE
 
@@ -80,7 +80,7 @@ def subscriber_counts(intake_rows: DataFrame) -> DataFrame:
     """One row: the different subscribers of the valid records, before and after hashing."""
     return intake_rows.where(F.col("rejected").isNull()).agg(
         F.count("*").alias("subscribers_before"),
-        F.count_distinct("subscriber").alias("subscribers_after"),
+        F.count_distinct(packed(F.col("subscriber"))).alias("subscribers_after"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhash.config import ClientRules
-from starhash.functions import exact, times
+from starhash.functions import exact, privacy, times
 from starhash.operators import indicators, ordering
 from starhash.operators.cleaning import events_of_type
 from starhash.vocabulary import (
@@ -124,8 +124,8 @@ def impact(
     same shuffle. A busy key is thus spread over its clients, and a busy client shrinks map-side.
     Finding the leading cause takes a sort, so the clients are counted before it.
     """
-    nobody = F.lit(None).cast("string")
-    clients = F.when(F.col("event_type") == FAILURE, F.array(nobody, "subscriber"))
+    nobody, client = F.lit(None).cast("binary"), privacy.packed(F.col("subscriber"))
+    clients = F.when(F.col("event_type") == FAILURE, F.array(nobody, client))
     by_cause = F.col("client").isNull()
     tallies = indicators.tally(
         events.withColumn("client", F.explode(clients.otherwise(F.array(nobody)))),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhash.config import ClientRules
-from starhash.functions import exact, times
+from starhash.functions import exact, privacy, times
 from starhash.operators import indicators, ordering
 from starhash.operators.cleaning import events_of_type
 from starhash.vocabulary import FAILURE, FAILURES, SUCCESS, TRANSACTIONS
@@ -42,7 +42,9 @@ def attempts(events: DataFrame) -> DataFrame:
 def blocked(events: DataFrame, rules: ClientRules) -> DataFrame:
     """The clients who keep failing and have never completed a purchase."""
     stuck = (F.col("successes") == 0) & (F.col("failures") >= rules.blocked_failures)
-    return attempts(events).where(stuck).select(*BLOCKED_COLUMNS)
+    client = F.col("subscriber")
+    found = attempts(events.withColumn("subscriber", privacy.packed(client))).where(stuck)
+    return found.withColumn("subscriber", privacy.unpacked(client)).select(*BLOCKED_COLUMNS)
 
 
 def top_blocked(blocked_clients: DataFrame, count: int = 5) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from starhash.config import ClientRules
 from starhash.functions import privacy
-from starhash.operators import audits
-from tests.support import KEY, frame, plan_of, record, rows_of
+from starhash.operators import audits, causes, cleaning, clients
+from tests.support import KEY, failure, frame, plan_of, record, rows_of
 
 SUBSCRIBERS = ["", "0", "00", "012", "0012", "ab", "AB", "61", "a", "é", " 12", "0f" * 32]
 
@@ -24,3 +25,14 @@ def test_the_hashing_check_shuffles_packed_pseudonyms(spark):
     counts = audits.subscriber_counts(audits.intake(records, KEY).localCheckpoint())
     assert "unhex(subscriber" in plan_of(counts).rpartition("Exchange")[2]
     assert rows_of(counts) == [(len(SUBSCRIBERS), len(SUBSCRIBERS))]
+
+
+def test_blocked_and_impacted_clients_are_found_from_packed_subscribers(spark):
+    records = [failure(subscriber=text, params=turn) for text in SUBSCRIBERS for turn in "123"]
+    events = cleaning.distinct_events(frame(spark, records))
+    events = events.withColumn("error_description", F.col("msg")).localCheckpoint()
+    blocked, impact = clients.blocked(events, ClientRules()), causes.impact(events, ["offer"])
+    for table in (blocked, impact):
+        assert "unhex(subscriber" in plan_of(table).rpartition("Exchange")[2]
+    assert rows_of(blocked, "subscriber", "failures") == [(text, 3) for text in sorted(SUBSCRIBERS)]
+    assert rows_of(impact, "impacted_clients", "retrying_clients") == [(len(SUBSCRIBERS),) * 2]

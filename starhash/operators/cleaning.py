@@ -174,19 +174,23 @@ def distinct_events_by_date(records: DataFrame) -> DataFrame:
     return events.withColumn("price", F.col("price") + 0.0)
 
 
-def first_deliveries(records: DataFrame, key: HashKey) -> DataFrame:
+def first_deliveries(records: DataFrame, key: HashKey, known: DataFrame | None = None) -> DataFrame:
     """Each distinct valid record, typed, with its first ``source_file`` and a ``record_id``.
 
     The id recognises the record in later deliveries, and is keyed so that it can be stored: with
-    a plain digest, a reader could find the subscriber's number by trying them all.
+    a plain digest, a reader could find the subscriber's number by trying them all. Records that the
+    ``known`` events hold are left out, in the same shuffle that gathers copies and dates.
     """
     typed = comparable_records(records, ("source_file", *RAW_FIELDS))
     digest = pseudonym(records.sparkSession, F.hex(DIGEST), key)
     record_id = F.unhex(F.substring(digest, 1, 32)).alias("record_id")
-    record = F.struct("source_file", *RAW_FIELDS, "type_code").alias("record")
-    identified = typed.select(record_id, record)
-    first = identified.groupBy("record_id").agg(F.min("record").alias("record"))
-    return first.select("record_id", "record.*")
+    rows = compacted(typed.select(record_id, "*").drop(DIGEST))
+    if known is not None:
+        rows = rows.unionByName(known.select("record_id", "event_time"), allowMissingColumns=True)
+    record = F.min(F.struct("source_file", *RAW_FIELDS, "type_code")).alias("record")
+    is_new = F.every(F.col("type_code").isNotNull()).alias("is_new")
+    first = in_time_spans(rows, records, ["record_id"]).groupBy("record_id", SPAN).agg(record, is_new)
+    return first.where("is_new").select("record_id", "record.*")
 
 
 def invalid_records(records: DataFrame, key: HashKey) -> DataFrame:

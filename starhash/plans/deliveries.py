@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starhash.functions import parsing, times
 from starhash.operators import cleaning, merging, offers
-from starhash.plans.ingest import by_date
+from starhash.plans.ingest import by_client
 from starhash.plans.run import Run
 from starhash.sources.storage import materialise
 from starhash.sources.tables import Table
@@ -94,13 +94,13 @@ def _not_in(records: DataFrame, table: Table) -> DataFrame:
 def _add_events(run: Run, batch: DataFrame, dates: list[str]) -> DataFrame:
     """Append the records not yet stored, and return the table's rows on these dates."""
     key = run.require_hash_key()
-    new = cleaning.first_deliveries(batch, key)
     table, touched = run.table(LOADED_EVENTS), times.on_dates(dates)
-    if table.exists():
-        new = new.join(table.read().where(touched), "record_id", "left_anti")
-    events = cleaning.pseudonymise(cleaning.with_event_type(by_date(new)), key)
+    stored = table.read().where(touched) if table.exists() else None
+    new = cleaning.first_deliveries(batch, key, stored)
+    events = cleaning.pseudonymise(cleaning.with_event_type(new), key)
+    events = events.select("*", times.event_date())
     events = cleaning.enrich(events, run.inputs.offer_catalog(), run.inputs.error_codes())
-    return table.append(events, partition_by=["event_date"]).where(touched)
+    return table.append(by_client(events), partition_by=["event_date"]).where(touched)
 
 
 def _add_rejected(run: Run, batch: DataFrame) -> DataFrame:

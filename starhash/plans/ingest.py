@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starhash.functions import times
 from starhash.operators import audits, cleaning, validation
 from starhash.plans.run import Run
 from starhash.plans.stage import CheckFailed, as_declared
@@ -102,11 +101,6 @@ def validate_lines(run: Run, lines: DataFrame) -> DataFrame:
     return validation.validate_files(split)
 
 
-def by_date(events: DataFrame) -> DataFrame:
-    """Add ``event_date`` and gather each date into few, large files; busy dates are split."""
-    return events.select("*", times.event_date()).hint("rebalance", "event_date")
-
-
 def by_client(events: DataFrame) -> DataFrame:
     """Order each task's events for writing, so that a file spends space on a pseudonym once."""
     return events.sortWithinPartitions("event_date", "subscriber", "event_time")

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhash import HashKey, Run
+from starhash.operators import cleaning
 from starhash.plans import deliveries
 from starhash.vocabulary import EVENT_COLUMNS
-from tests.support import assert_same_rows, expected, frame, record, rows_of
+from tests.support import KEY, assert_same_rows, expected, frame, plan_of, record, rows_of
 
 
 def test_a_load_stopped_before_its_ledger_is_completed_by_the_next(spark, odd_dir, monkeypatch):
@@ -64,3 +65,12 @@ def test_a_refresh_writes_only_the_dates_with_new_transactions(spark, empty_dir)
         ]
         written = run.table(deliveries.OFFERS_DAILY).last_changes()
         assert rows_of(written, "event_date") == [(date(2026, 7, 1),), (date(2026, 7, 4),)]
+
+
+def test_one_shuffle_drops_both_known_records_and_later_copies(spark):
+    known = cleaning.first_deliveries(frame(spark, [record(), record(params="old")]), KEY)
+    copies = [record(params="new", source_file=name) for name in ("c.cdr", "b.cdr")]
+    arrived = frame(spark, [record(source_file="a.cdr"), *copies, record("never")])
+    new = cleaning.first_deliveries(arrived, KEY, known.localCheckpoint())
+    assert plan_of(new).count(" Exchange") == 1
+    assert rows_of(new, "params", "source_file") == [("new", "b.cdr")]

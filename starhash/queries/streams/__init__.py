@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from starhash.plans.run import Run
-from starhash.session import partitions_for
+from starhash.session import in_whole_waves, partitions_for
 from starhash.sources import replay
 from starhash.sources.storage import Location
 from starhash.streaming import aggregates, events, scoring
@@ -67,6 +67,6 @@ def live_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def _backfill(run: Run, job: Callable[[Run, DataFrame, StreamOptions], LiveTable]) -> DataFrame:
     records = replay.replay_records(run.inputs, f"{run.output}/landing")
     needed = partitions_for(Location(run.spark, run.inputs.path("cdr_records")).size())
-    partitions = max(needed, run.spark.sparkContext.defaultParallelism)
+    partitions = in_whole_waves(run.spark, needed)
     options = StreamOptions(state_partitions=partitions, files_per_date=needed // _USUAL_DATES + 1)
     return job(run, records, options).wait()

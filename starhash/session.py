@@ -58,6 +58,11 @@ def tasks_for(spark: SparkSession, records: int) -> int:
     return min(max(busy, records // MAX_TASK_RECORDS + 1), MAX_TASKS)
 
 
+def in_whole_waves(spark: SparkSession, tasks: int) -> int:
+    """At least this many equal tasks, but so many that no core idles while the last ones run."""
+    return tasks + -tasks % spark.sparkContext.defaultParallelism
+
+
 def compress_tables(spark: SparkSession) -> None:
     """Write Parquet with Zstandard, unless the session names a codec of its own.
 

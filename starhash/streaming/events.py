@@ -59,9 +59,15 @@ def clean_events(
 
 
 def _first_seen(records: DataFrame, options: StreamOptions) -> DataFrame:
+    """The state's keys start with the half hour, so that records of a time are looked up close by.
+
+    Times alone scatter them over the whole state, which gets slower the larger it grows.
+    """
+    records = records.withColumn("_period", times.slot_number("event_time"))
     if options.max_lateness:
         records = records.withWatermark("event_time", options.max_lateness)
-    return records.dropDuplicates(["event_time", cleaning.DIGEST]).drop(cleaning.DIGEST)
+    first_seen = records.dropDuplicates(["_period", "event_time", cleaning.DIGEST])
+    return first_seen.drop("_period", cleaning.DIGEST)
 
 
 def _without_nearby_copies(records: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ class StreamOptions:
     """How a stream runs.
 
     ``interval``, such as "1 minute", keeps it running; without one it takes in what has arrived
-    and stops. Repeats are recognised for ever by default, at 24 bytes of key per record.
+    and stops. Repeats are recognised for ever by default, at 32 bytes of key per record.
     ``max_lateness``, such as "7 days", bounds that state, and gives up records later than that;
     their number is reported, and the next batch run takes them in. ``state_partitions`` is fixed
     by a stream's first start. A batch adds at most ``files_per_date`` files to a date's events.

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starhash import Run, Table
+from starhash.queries import streams
 from starhash.sources import files, replay
 from starhash.sources.inputs import RECORD_SCHEMA
 from starhash.streaming import aggregates, events
@@ -182,3 +183,17 @@ def test_pseudonyms_and_names_are_added_after_the_last_shuffle(spark, run, tmp_p
     assert "sha2" in after_shuffles and after_shuffles.count("Join") == 2
     (seen,) = live.queries[0].lastProgress.stateOperators
     assert seen.customMetrics["numDroppedDuplicateRows"] < 300
+
+
+def test_remembered_records_are_keyed_by_their_half_hour_first(spark, run, deliver):
+    deliver(events.clean_events, [record(f"2026-07-01 10:{minute}:00") for minute in (10, 20, 40)])
+    keys = spark.read.format("statestore").load(f"{run.output}/state/clean_events").select("key.*")
+    assert [size for _, size in rows_of(keys.groupBy(keys.columns[0]).count())] == [2, 1]
+
+
+def test_a_backfill_divides_its_state_evenly_over_the_cores(spark, run, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(streams, "partitions_for", lambda _: cores + 1)
+    assert streams._backfill(run, aggregates.slot_kpi).count() == 100
+    states = spark.read.format("state-metadata").load(f"{run.output}/state/slot_kpi")
+    assert set(rows_of(states, "numPartitions")) == {(2 * cores,)}

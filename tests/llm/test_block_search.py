@@ -1,5 +1,6 @@
 """The BM25 search finds what brute force finds, and scores far fewer pairs."""
 
+import pickle
 import random
 from types import SimpleNamespace
 
@@ -62,3 +63,15 @@ def test_most_pairs_are_never_scored(search, texts, monkeypatch):
     shared = SimpleNamespace(value=(*queries, search._statistics, np.ones(len(texts), bool)))
     assert list(block_search._search(shared, 5, batches))
     assert 0 < sum(scored) < len(asking) * len(texts) / 2
+
+
+def test_broadcasts_can_be_read_without_this_package(spark, search, texts, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+
+    def noted(value):
+        sent.append(pickle.dumps(value))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", noted)
+    search.best_matches(np.array([0]), np.ones(len(texts), bool), 1)
+    assert sent and not any(b"starhash" in value for value in sent)

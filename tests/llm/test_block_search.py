@@ -1,15 +1,17 @@
 """The BM25 search finds what brute force finds, and scores far fewer pairs."""
 
+import copy
 import pickle
 import random
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starhash.llm import block_search
 from starhash.llm.block_search import BlockSearch
-from starhash.llm.bm25 import TOKEN, Bm25Index, corpus_statistics
+from starhash.llm.bm25 import TOKEN, Bm25Index, Statistics, corpus_statistics
 from tests.support import frame
 
 
@@ -75,3 +77,60 @@ def test_broadcasts_can_be_read_without_this_package(spark, search, texts, monke
     monkeypatch.setattr(spark.sparkContext, "broadcast", noted)
     search.best_matches(np.array([0]), np.ones(len(texts), bool), 1)
     assert sent and not any(b"starhash" in value for value in sent)
+
+
+@pytest.mark.parametrize("long_one_is_used", [False, True])
+def test_one_long_document_does_not_get_the_short_ones_beside_it_scored(
+    monkeypatch, long_one_is_used
+):
+    texts = [np.arange(at % 7, 40 + at % 7, dtype=TOKEN) for at in range(1024)]
+    texts += [np.arange(300, dtype=TOKEN)] + [np.array([300], TOKEN)] * 511
+    statistics = Statistics(
+        len(texts), np.mean([*map(len, texts)]), np.bincount(np.concatenate(texts))
+    )
+    described = {
+        "number": range(len(texts)),
+        "terms": [ids.tobytes() for ids in texts],
+        "counts": [np.ones_like(ids).tobytes() for ids in texts],
+        "topic": [0] * len(texts),
+    }
+    cores, eligible = np.ones((1, 301), bool), np.ones(len(texts), bool)
+    eligible[1024] = not long_one_is_used
+    scored, score = [], Bm25Index.search
+
+    def counted(index: Bm25Index, queries: list[np.ndarray]) -> np.ndarray:
+        scores = score(index, queries)
+        scored.append(scores.size)
+        return scores
+
+    monkeypatch.setattr(Bm25Index, "search", counted)
+    queries = [texts[0].tobytes()], TOKEN, np.array([0]), cores
+    blocks = block_search._blocks(statistics, cores, [pa.record_batch(described)])
+    shared = SimpleNamespace(value=(*queries, statistics, eligible))
+    assert list(block_search._search(shared, 5, blocks))
+    assert sum(scored) == np.count_nonzero(eligible[:1025])
+
+
+@pytest.mark.parametrize("run_bytes", [1, 20_000, 1 << 30])
+@pytest.mark.parametrize("every", [5, 3000])
+def test_an_index_sheds_used_documents_and_still_equals_brute_force(
+    search, texts, monkeypatch, every, run_bytes
+):
+    monkeypatch.setattr(block_search, "_RUN_BYTES", run_bytes)
+    numbers, thinned = np.arange(len(texts)), copy.copy(search)
+    wanted, eligible = numbers % every == 0, numbers % (2 * every) == 0
+    thinned.retain(wanted)
+    blocks = block_search.Block.read(thinned._blocks.toArrow().to_batches())
+    assert sorted(number for block in blocks for number in block.numbers) == [*numbers[wanted]]
+    found, index = thinned.best_matches(numbers[wanted], eligible, 10), Bm25Index(texts)
+    assert sorted(found) == [*numbers[wanted]]
+    for seed, matches in found.items():
+        ranked = np.argsort(-index.scores(seed), kind="stable")
+        assert matches.tolist() == ranked[eligible[ranked]][:10].tolist()
+
+
+def test_a_part_of_an_index_keeps_its_scores(texts):
+    index, chosen = Bm25Index(texts), np.arange(len(texts)) % 7 == 3
+    queries = [np.unique(ids) for ids in texts[::100]] + [np.array([], TOKEN)]
+    assert np.array_equal(index.only(chosen).search(queries), index.search(queries)[:, chosen])
+    assert np.array_equal(index.only(chosen).scores(1), index.scores(10)[chosen])

@@ -11,7 +11,7 @@ import pytest
 
 from starhash.llm import block_search
 from starhash.llm.block_search import BlockSearch
-from starhash.llm.bm25 import TOKEN, Bm25Index, Statistics, corpus_statistics
+from starhash.llm.bm25 import TOKEN, Bm25Index, InvertedIndex, Statistics, corpus_statistics
 from tests.support import frame
 
 
@@ -134,3 +134,49 @@ def test_a_part_of_an_index_keeps_its_scores(texts):
     queries = [np.unique(ids) for ids in texts[::100]] + [np.array([], TOKEN)]
     assert np.array_equal(index.only(chosen).search(queries), index.search(queries)[:, chosen])
     assert np.array_equal(index.only(chosen).scores(1), index.scores(10)[chosen])
+
+
+@pytest.mark.parametrize("copies", [0, 600])
+def test_documents_of_like_weight_are_screened_and_still_equal_brute_force(monkeypatch, copies):
+    chance = np.random.default_rng(7)
+    texts = [np.sort(chance.choice(400, 60, replace=False)).astype(TOKEN) for _ in range(8192)]
+    texts += [texts[0]] * copies
+    statistics = Statistics(len(texts), 60.0, np.bincount(np.concatenate(texts)))
+    wanted = np.argsort(-Bm25Index(texts).search(texts[:6]), kind="stable")[:, :5]
+    described = {
+        "number": range(len(texts)),
+        "terms": [ids.tobytes() for ids in texts],
+        "counts": [np.ones_like(ids).tobytes() for ids in texts],
+        "topic": [0] * len(texts),
+    }
+    cores, eligible = np.ones((1, 400), bool), np.ones(len(texts), bool)
+    scored, score = [], Bm25Index.search
+
+    def counted(index: Bm25Index, queries: list[np.ndarray]) -> np.ndarray:
+        scores = score(index, queries)
+        scored.append(scores.size)
+        return scores
+
+    monkeypatch.setattr(Bm25Index, "search", counted)
+    queries = described["terms"][:6], TOKEN, np.zeros(6, int), cores
+    blocks = block_search._blocks(statistics, cores, [pa.record_batch(described)])
+    shared = SimpleNamespace(value=(*queries, statistics, eligible))
+    [found] = block_search._search(shared, 5, blocks)
+    keys = np.sort(np.frombuffer(found["keys"][0].as_py(), np.int64).reshape(6, 5))[:, ::-1]
+    assert np.array_equal(~keys & block_search._low_bits(eligible), wanted)
+    assert sum(scored) < 6 * len(texts) / 4
+
+
+def test_most_pairs_are_neither_screened_nor_scored(search, texts, monkeypatch):
+    batches, touched, add = search._blocks.toArrow().to_batches(), [], InvertedIndex._add_postings
+
+    def counted(index: InvertedIndex, scores: np.ndarray, *queries: np.ndarray) -> None:
+        touched.append(scores.size)
+        add(index, scores, *queries)
+
+    monkeypatch.setattr(InvertedIndex, "_add_postings", counted)
+    [asking] = block_search._asking(np.arange(0, 3000, 10), TOKEN, batches)
+    queries = asking["terms"].to_pylist(), TOKEN, asking["topic"].to_numpy(), search._cores
+    shared = SimpleNamespace(value=(*queries, search._statistics, np.ones(len(texts), bool)))
+    assert list(block_search._search(shared, 5, batches))
+    assert 0 < sum(touched) < len(asking) * len(texts) / 2

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -91,6 +92,18 @@ def test_scores_are_bm25(vocabulary, lengths):
     np.testing.assert_allclose(Bm25Index([np.array(text) for text in texts]).scores(3), wanted)
 
 
+@pytest.mark.parametrize("largest", [0, 49_407, 2**30, 2**32 - 1])
+def test_terms_are_counted_for_each_document_of_a_batch(largest):
+    texts = [[largest, 0, largest], None, [], [1, 1, 0], [largest]]
+    batch = pa.array([None if ids is None else packed(ids) for ids in texts], pa.binary())
+    for ids, found in zip(texts, packing._with_terms(batch, 1).to_pylist(), strict=True):
+        whole = [*(ids or []), 1]
+        assert (unpacked(found["ids"]), found["tokens"]) == (whole, len(whole))
+        counted = zip(unpacked(found["terms"]), unpacked(found["counts"]), strict=True)
+        assert list(counted) == sorted(Counter(whole).items())
+    assert not len(packing._with_terms(batch[:0], 1))
+
+
 def test_neighbours_in_a_sequence_share_their_subject(spark):
     chance = random.Random(3)
     subjects = [range(100 * number, 100 * number + 30) for number in range(1, 9)]
